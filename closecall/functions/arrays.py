@@ -1,0 +1,11 @@
+"""Help for expressions built from higher-order array functions."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once; inside a lambda Spark redoes it per element."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
