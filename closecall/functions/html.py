@@ -8,10 +8,10 @@ so matching needs no stack however long a page is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The tags that break a line, and the entities that are decoded. The ampersand comes last so that
-# nothing is decoded twice.
+# The tags that break a line, and the entities that are decoded besides the non-breaking space.
+# The ampersand comes last so that nothing is decoded twice.
 LINE_BREAK_TAGS = "p|div|br|li|h[1-6]"
-ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
+ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
 _REST_OF_TAG = r"(?=[\s/>])[^>]*+>"
 
@@ -49,13 +49,14 @@ def body_markup(markup: Column) -> Column:
 
 def plain_text(markup: Column) -> Column:
     """The markup's non-empty lines, joined by newline, with entities decoded and spaces tidied."""
-    text = F.regexp_replace(markup, r"[\t-\r]", " ")
-    text = F.regexp_replace(text, tag_pattern(LINE_BREAK_TAGS), "\n$0")
-    text = F.regexp_replace(text, "<[^>]*+>", "")
+    # Once the other tags are gone, "<>" cannot occur in the text, so it can stand for a break.
+    text = F.regexp_replace(markup, rf"(<)/?(?i:{LINE_BREAK_TAGS})(?=[\s/>])[^>]*+(>)|<[^>]*+>", "$1$2")
+    text = F.regexp_replace(F.replace(text, F.lit("&nbsp;"), F.lit(" ")), r"\s(?:\s++|(?<! ))", " ")
+    lines = F.array_remove(F.transform(F.split(text, "<>"), lambda line: F.trim(line)), "")
+    text = F.array_join(lines, "\n")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    text = F.regexp_replace(text, "  +", " ")
-    return F.btrim(F.regexp_replace(text, " ?\n[ \n]*", "\n"), F.lit(" \n"))
+    return text
 
 
 def _first_element(markup: Column, name: str) -> Column:

@@ -1,9 +1,12 @@
-"""Terms, keywords and extractive summaries. Each works within one row, so none needs a shuffle."""
+"""Terms, keywords and extractive summaries. Each works within one row, so none needs a shuffle.
+
+The array functions take the names of their input columns.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closecall.functions.arrays import once
+from closecall.functions.reuse import let
 
 # What counts as a term, as a word that can carry sentiment, as a possible ticker and as a sentence.
 TERM = r"\p{L}+"
@@ -27,53 +30,26 @@ def sentences(text: Column) -> Column:
     return F.array_remove(F.transform(matches(text, SENTENCE), lambda found: F.trim(found)), "")
 
 
-def top_terms(tokens: Column, stop_words: Column, k: int) -> Column:
-    """The ``k`` most frequent tokens that are no stop words, ties by term, as (term, n) structs."""
-
-    def runs(ordered: Column) -> Column:
-        starts = F.filter(
-            F.sequence(F.lit(0), F.size(ordered)),
-            lambda i: ~F.get(ordered, i).eqNullSafe(F.get(ordered, i - 1)),
-        )
-        return once(
-            starts,
-            lambda bounds: F.zip_with(
-                bounds,
-                F.slice(bounds, 2, F.size(bounds)),
-                lambda start, end: F.struct(
-                    (start - end).alias("minus_n"), F.get(ordered, start).alias("term")
-                ),
-            ),
-        )
-
-    counted = F.filter(
-        once(F.sort_array(tokens), runs), lambda run: ~F.array_contains(stop_words, run["term"])
-    )
-    return F.transform(
-        F.slice(F.sort_array(counted), 1, k),
-        lambda run: F.struct(run["term"].alias("term"), (-run["minus_n"]).cast("long").alias("n")),
-    )
-
-
-def best_sentences(candidates: Column, keywords: Column, title_terms: Column, k: int) -> Column:
-    """The ``k`` sentences with the most keywords plus title terms, in text order.
+def top_terms(tokens: str, k: int) -> Column:
+    """The ``k`` most frequent of the sorted ``tokens``, ties by term, as (term, n) structs.
 
-    Ties go to the earlier sentence. The cues are those of Luhn (1958) and Edmundson (1969).
+    Equal tokens stand together, so a term's count is the distance from its start to the next one's.
     """
+    starts = f"filter(sequence(0, size({tokens})), i -> NOT get({tokens}, i) <=> get({tokens}, i - 1))"
+    runs = f"""transform(slice(starts, 2, size(starts)),
+                         (next, i) -> struct(starts[i] - next AS minus_n, starts[i] AS start))"""
+    ranked = let("starts", starts, f"slice(sort_array({runs}), 1, {k})")
+    return F.expr(f"transform({ranked}, run -> struct({tokens}[run.start] AS term, -bigint(run.minus_n) AS n))")
+
 
-    def choose(cues: Column) -> Column:
-        def points(found: Column) -> Column:
-            hits = F.concat(
-                F.array_intersect(found, cues["keywords"]), F.array_intersect(found, cues["title"])
-            )
-            return F.size(hits)
-
-        ranked = F.transform(
-            candidates,
-            lambda sentence, i: F.struct(-once(terms(sentence), points), i.alias("position")),
-        )
-        positions = F.sort_array(F.slice(F.sort_array(ranked), 1, k)["position"])
-        return F.transform(positions, lambda i: F.get(candidates, i))
-
-    cues = F.struct(keywords.alias("keywords"), title_terms.alias("title"))
-    return F.when(F.size(candidates) <= k, candidates).otherwise(once(cues, choose))
+def best_sentences(candidates: str, keywords: str, title_terms: str, k: int) -> Column:
+    """The ``k`` candidates with the most keywords plus title terms, in text order.
+
+    Ties go to the earlier sentence. The cues are those of Luhn (1958) and Edmundson (1969).
+    """
+    found = f"regexp_extract_all(lower(sentence), r'{TERM}', 0)"
+    hits = "size(array_intersect(found, cues[0])) + size(array_intersect(found, cues[1]))"
+    scored = f"transform({candidates}, (sentence, i) -> struct(-{let('found', found, hits)}, i AS place))"
+    ranked = let("cues", f"array({keywords}, {title_terms})", f"sort_array({scored})")
+    best = f"transform(sort_array(slice({ranked}, 1, {k}).place), place -> {candidates}[place])"
+    return F.expr(f"if(size({candidates}) <= {k}, {candidates}, {best})")

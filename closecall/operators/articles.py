@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from closecall.functions import html, text
 from closecall.operators.keyed import latest_row
+from closecall.session import spread
 
 PAGE_VERSION = ["fetched_at", "fetch_id"]
 N_KEYWORDS = 10
@@ -22,7 +23,8 @@ def downloads(fetches: DataFrame) -> DataFrame:
 
 def latest_pages(fetches: DataFrame) -> DataFrame:
     """Each link's latest successful download. A later failure changes nothing."""
-    return latest_row(downloads(fetches), ["link"], PAGE_VERSION).select("link", *PAGE_VERSION, "html")
+    latest = latest_row(downloads(fetches), ["link"], PAGE_VERSION)
+    return spread(latest.select("link", *PAGE_VERSION, "html"), "link")
 
 
 def extract_article(pages: DataFrame) -> DataFrame:
@@ -42,21 +44,25 @@ def summarize_article(
     n_sentences: int = SUMMARY_SENTENCES,
 ) -> DataFrame:
     """Add ``keywords`` as ranked (term, n) structs, ``n_sentences`` and the ``summary``."""
-    body, stop_list = F.col("body_text"), F.col("stop_words")
-    title_terms = F.array_except(text.terms(F.col("title")), stop_list)
-    best = text.best_sentences(F.col("sentences"), F.col("keywords.term"), title_terms, n_sentences)
+    articles, is_stop_word = _with_stop_words(articles, stop_words)
+    best = text.best_sentences("sentences", "keywords.term", "title_terms", n_sentences)
     return (
-        _with_stop_words(articles, stop_words)
-        .withColumns(
+        articles.withColumns(
             {
-                "keywords": text.top_terms(text.terms(body), stop_list, n_keywords),
-                "sentences": text.sentences(body),
+                "body_terms": text.terms(F.col("body_text")),
+                "title_terms": text.terms(F.col("title")),
+                "sentences": text.sentences(F.col("body_text")),
             }
         )
         .withColumns(
-            {"n_sentences": F.size("sentences").cast("long"), "summary": F.array_join(best, "\n")}
+            {
+                "body_terms": F.expr(f"sort_array(filter(body_terms, term -> NOT {is_stop_word}))"),
+                "title_terms": F.expr(f"array_distinct(filter(title_terms, term -> NOT {is_stop_word}))"),
+            }
         )
-        .drop("stop_words", "sentences")
+        .withColumn("keywords", text.top_terms("body_terms", n_keywords))
+        .withColumns({"n_sentences": F.expr("bigint(size(sentences))"), "summary": F.array_join(best, "\n")})
+        .drop("stop_words", "body_terms", "title_terms", "sentences")
     )
 
 
@@ -73,12 +79,15 @@ def article_table(stories: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
-def _with_stop_words(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Add ``stop_words``: a short list as a literal, else those that the article uses, by a join."""
+def _with_stop_words(articles: DataFrame, stop_words: DataFrame) -> tuple[DataFrame, str]:
+    """The articles, and the SQL that tests on them whether ``term`` is a stop word.
+
+    A short list becomes part of the test. A long one is joined, to give each article its own.
+    """
     words = [row.word for row in stop_words.select("word").take(MAX_INLINE_STOP_WORDS + 1)]
     if len(words) <= MAX_INLINE_STOP_WORDS:
-        listed = "\n".join(word for word in words if word and "\n" not in word)
-        return articles.withColumn("stop_words", F.split(F.lit(listed), "\n"))
+        possible_terms = ["", *filter(str.isalpha, words)]
+        return articles, "term IN ('" + "', '".join(possible_terms) + "')"
     vocabulary = F.array_distinct(text.terms(F.concat_ws(" ", "title", "body_text")))
     used = (
         articles.select("link", F.explode(vocabulary).alias("word"))
@@ -86,6 +95,4 @@ def _with_stop_words(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
         .groupBy("link")
         .agg(F.collect_list("word").alias("stop_words"))
     )
-    return articles.join(used, "link", "left").withColumn(
-        "stop_words", F.coalesce("stop_words", F.array())
-    )
+    return articles.join(used, "link", "left"), "coalesce(array_contains(stop_words, term), false)"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from closecall.functions import prices
 from closecall.functions.dates import trading_date
+from closecall.functions.reuse import computed_once
 from closecall.operators.keyed import latest_row
 
 BAR_KEY = ["symbol", "trade_date"]
@@ -173,7 +174,7 @@ def dividends_and_splits(bars: DataFrame) -> DataFrame:
 
 
 def _dated(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("trade_date", trading_date(F.col("bar_time")))
+    return feed.withColumn("trade_date", computed_once(trading_date(F.col("bar_time"))))
 
 
 def _chain_versions(stretches: DataFrame, key: list[str], order: str) -> DataFrame:

@@ -8,6 +8,7 @@ A walk-forward run needs a model for many prefixes of the same history. They are
 side, which spreads NumPy's call overhead, and no model's numbers depend on its neighbours.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,9 @@ import numpy as np
 # Derived inputs carry rounding noise; values closer than this are never told apart.
 _RESOLUTION = 1e-9
 
+# From this many cells per bin, adding bin to bin beats cumsum, which is not vectorised.
+_VECTOR_WIDTH = 250
+
 
 class Ensembles(NamedTuple):
     """Fitted models, indexed by model first. Trees are complete and stored in heap order."""
@@ -45,11 +49,14 @@ def fit_prefixes(
     scale = np.array([np.ptp(label[:size]) or 1.0 for size in sizes])
     residual = np.concatenate([label[:size] - origin for size in sizes]) / scale[model]
 
+    histogram = np.empty((max_bins, n_models * 2 ** (max_depth - 1), n_inputs), dtype=np.complex64)
+    cells = bins * histogram[0].size + np.arange(n_inputs)
+
     trees, gain = [], np.zeros((n_models, n_inputs))
     models = np.arange(n_models)[:, None]
     for tree_no in range(n_trees):
         split_input, split_bin, split_gain, leaf_mean, fitted = _grow_trees(
-            bins, model, residual, n_models, max_depth, max_bins
+            cells, model, residual, histogram, max_depth
         )
         weight = 2 * step_size if tree_no else 1.0
         residual -= weight * fitted
@@ -103,80 +110,80 @@ def _bin_prefixes(inputs, sizes, max_bins):
     return edges, np.ascontiguousarray(np.hstack(bins).T)
 
 
-def _grow_trees(bins, model, target, n_models, depth, n_bins):
-    """Grow one tree per model, level by level.
+def _grow_trees(cells, model, target, histogram, depth):
+    """Grow one tree per model, level by level, using ``histogram`` (bin, node, input) as scratch.
 
-    The smaller child of node ``i`` keeps the number ``i`` and the larger becomes ``i + n_nodes``.
+    The larger child of node ``i`` keeps the number ``i`` and the smaller becomes ``i + n_nodes``.
     Only the smaller child's rows are counted again; the larger one's histogram is the remainder.
     """
-    n_rows, n_inputs = bins.shape
-    n_inner = 2**depth - 1
+    n_models, n_inner = model[-1] + 1, 2**depth - 1
     split_input, split_bin = np.zeros((2, n_models, n_inner), dtype=np.intp)
     split_gain = np.zeros((n_models, n_inner))
 
-    node, row_start = model, np.arange(n_rows) * n_inputs
+    node, row_start = model.copy(), np.arange(0, cells.size, cells.shape[1])
     owner, place = np.arange(n_models), np.zeros(n_models, dtype=np.intp)
-    size = np.bincount(node)
-    mean = np.bincount(node, target) / size
-    histogram = _histogram(bins, node, target, n_models, n_bins)
+    tally = (target + 1j).astype(np.complex64)
+    histogram.fill(0)
+    _count(histogram, slice(n_models), cells, node, tally)
     for level in range(depth):
-        n_nodes = len(size)
-        best_input, best_bin = _best_splits(histogram, size, mean)
-        child = 2 * node + (bins.take(row_start + best_input[node]) > best_bin[node])
-        child_size = np.bincount(child, minlength=2 * n_nodes)
-        child_mean = np.bincount(child, target, 2 * n_nodes) / np.maximum(child_size, 1)
-        explained = child_size * (child_mean - mean.repeat(2)) ** 2
-        split_input[owner, place], split_bin[owner, place] = best_input, best_bin
-        split_gain[owner, place] = explained[::2] + explained[1::2]
-
-        smaller = 2 * np.arange(n_nodes) + (child_size[1::2] < child_size[::2])
-        children = np.concatenate([smaller, smaller ^ 1])
-        node = children.argsort()[child]
-        size, mean = child_size[children], child_mean[children]
-        owner, place = owner[children // 2], 2 * place[children // 2] + 1 + (children & 1)
+        n_nodes = len(owner)
+        best_input, best_bin, gain, right_is_smaller = _best_splits(histogram[:, :n_nodes])
+        at = owner, place
+        split_input[at], split_bin[at], split_gain[at] = best_input, best_bin, gain
+
+        last_left_cell = best_bin * histogram[0].size + best_input
+        goes_right = cells.take(row_start + best_input.take(node)) > last_left_cell.take(node)
+        moved = np.flatnonzero(goes_right == right_is_smaller.take(node))
+        node[moved] += n_nodes
+        owner = np.concatenate([owner, owner])
+        place = np.concatenate([2 * place + 2 - right_is_smaller, 2 * place + 1 + right_is_smaller])
         if level + 1 < depth:
-            rows = np.flatnonzero(node < n_nodes)
-            counted = _histogram(bins.take(rows, 0), node[rows], target[rows], n_nodes, n_bins)
-            histogram = np.concatenate([counted, histogram - counted], axis=2)
+            smaller = slice(n_nodes, 2 * n_nodes)
+            _count(histogram, smaller, cells.take(moved, 0), node.take(moved), tally.take(moved))
+            histogram[:, :n_nodes] -= histogram[:, smaller]
 
+    mean = np.bincount(node, target, len(owner)) / np.bincount(node, minlength=len(owner)).clip(1)
     leaf_mean = np.zeros((n_models, n_inner + 1))
     leaf_mean[owner, place - n_inner] = mean
-    return split_input, split_bin, split_gain, leaf_mean, mean[node]
-
-
-def _histogram(bins, node, target, n_nodes, n_bins):
-    """Row counts and target sums up to each bin, as (count or sum, bin, node and input)."""
-    n_inputs = bins.shape[1]
-    width = n_nodes * n_inputs
-    cell = bins * width
-    cell += np.arange(width).reshape(n_nodes, n_inputs).take(node, 0)
-    histogram = np.empty((2, n_bins * width), dtype=np.float32)
-    histogram[0] = np.bincount(cell.ravel(), minlength=n_bins * width)
-    histogram[1] = np.bincount(cell.ravel(), target.repeat(n_inputs), n_bins * width)
-    histogram = histogram.reshape(2, n_bins, width)
-    if width < 150:
-        return histogram.cumsum(axis=1)
-    # Adding whole slices is vectorised and cumsum is not, which pays once the slices are long.
-    slices = list(histogram.swapaxes(0, 1))
-    for below, above in zip(slices, slices[1:]):
-        above += below
-    return histogram
-
-
-def _best_splits(histogram, size, mean):
-    """Each node's input and bin with the greatest variance reduction; the last bin if none."""
-    n_left, sum_left = histogram
-    n_bins, n_nodes = len(n_left), len(size)
-    n_inputs = n_left.shape[1] // n_nodes
-    score = n_left * mean.astype(np.float32).repeat(n_inputs)
-    score -= sum_left
+    return split_input, split_bin, split_gain, leaf_mean, mean.take(node)
+
+
+def _count(histogram, nodes, cells, node, tally):
+    """Fill the empty ``nodes`` of the histogram with their rows' totals up to each bin.
+
+    A cell's real part sums the target and its imaginary part counts rows, so one pass does both.
+    """
+    n_inputs = cells.shape[1]
+    index = (node * n_inputs).repeat(n_inputs)
+    index += cells.ravel()
+    np.add.at(histogram.ravel(), index, tally.repeat(n_inputs))
+    filled = histogram[:, nodes]
+    if filled[0].size < _VECTOR_WIDTH:
+        filled.cumsum(axis=0, out=filled)
+    else:
+        for below, above in pairwise(filled.view(np.float32)):
+            above += below
+
+
+def _best_splits(histogram):
+    """Per node: the input and bin that reduce variance most, that gain, and the smaller side."""
+    n_bins, n_nodes, _ = histogram.shape
+    n_left = histogram.imag.copy()
+    size = n_left[-1]
+    score = n_left * (histogram[-1].real / size.clip(1))
+    score -= histogram.real
     score *= score
-    balance = size.astype(np.float32).repeat(n_inputs) - n_left
+    balance = size - n_left
     balance *= n_left
-    balance += np.float32(0.01)
-    score /= balance
+    # A true split scores below 1 and has a balance of 1 or more, so fmin only zeroes empty sides.
+    with np.errstate(divide="ignore", invalid="ignore"):
+        score /= balance
+    np.fmin(score, balance, out=score)
 
-    score = score.reshape(n_bins, n_nodes, n_inputs)
+    nodes = np.arange(n_nodes)
     best_input = score.max(axis=0).argmax(axis=1)
-    by_bin = score[:, np.arange(n_nodes), best_input]
-    return best_input, np.where(by_bin.any(axis=0), by_bin.argmax(axis=0), n_bins - 1)
+    by_bin = score[:, nodes, best_input]
+    best_bin = by_bin.argmax(axis=0)
+    gain = by_bin[best_bin, nodes] * size[:, 0]
+    best_bin[gain == 0] = n_bins - 1
+    return best_input, best_bin, gain, 2 * n_left[best_bin, nodes, best_input] >= size[:, 0]

@@ -11,6 +11,7 @@ from closecall.functions import prices
 from closecall.functions.dates import future_dates
 from closecall.operators.bars import BAR_KEY
 from closecall.operators.keyed import latest_row
+from closecall.session import spread
 from closecall.settings import FORECAST_DAYS, MOVING_AVG_BARS, PRICE_INPUTS
 
 BAR_INPUTS = ["open_price", "high_price", "low_price", "close_price", "volume"]
@@ -44,7 +45,8 @@ def build_features(
         "moving_avg": prices.moving_avg(close, series),
     }
     return (
-        bars.withColumns(derived)
+        spread(bars, "symbol")
+        .withColumns(derived)
         .where("lag_close IS NOT NULL AND open_price != 0")
         .select(*FEATURE_COLUMNS, *keep)
     )
@@ -81,13 +83,14 @@ def carry_forward(latest: DataFrame, dates: Column) -> DataFrame:
     )
 
 
-def future_features(features: DataFrame, as_of: date, days: int = FORECAST_DAYS) -> DataFrame:
-    """Each symbol's last row, carried over the ``days`` after ``as_of``.
+def forecast_dates(as_of: date, days: int = FORECAST_DAYS) -> Column:
+    """The ``days`` after ``as_of`` but the first, whose copy has no earlier one to take a lag from."""
+    return F.slice(future_dates(F.lit(as_of), days), 2, days)
 
-    The first of those days has no earlier copy to take a lag from, and so gives no row.
-    """
-    dates = F.slice(future_dates(F.lit(as_of), days), 2, days)
-    return carry_forward(latest_features(features), dates)
+
+def future_features(features: DataFrame, as_of: date, days: int = FORECAST_DAYS) -> DataFrame:
+    """Each symbol's last row, carried onto the forecast dates."""
+    return carry_forward(latest_features(features), forecast_dates(as_of, days))
 
 
 def assemble_features(

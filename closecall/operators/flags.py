@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.functions.dates import calendar_date
+from closecall.functions.reuse import computed_once
 from closecall.functions.prices import by_trade_date
 from closecall.operators.bars import BAR_KEY
 
@@ -87,5 +88,5 @@ def _checked(lines: DataFrame) -> DataFrame:
              WHEN coalesce(ticker, '') = '' THEN 'no_ticker'
              WHEN (sentiment IN (0, 1)) IS NOT TRUE THEN 'bad_flag'
         END""")
-    dated = lines.withColumn("sentiment_date", calendar_date(F.col("date_text")))
+    dated = lines.withColumn("sentiment_date", computed_once(calendar_date(F.col("date_text"))))
     return dated.withColumn("reason", reason)

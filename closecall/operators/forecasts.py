@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from closecall.functions import prices
 from closecall.functions.metrics import regression_metrics
-from closecall.operators.features import build_features, future_features, latest_features
+from closecall.operators.features import (
+    build_features,
+    carried_features,
+    forecast_dates,
+    future_features,
+    latest_features,
+)
 from closecall.operators.series_models import fit_per_series, predict, with_models
-from closecall.operators.splits import holdout_split, time_split, trailing_slice, train_split
+from closecall.operators.splits import is_recent, time_split, train_split
 from closecall.settings import FORECAST_DAYS, MOVING_AVG_BARS, RECENT_DAYS, ModelSpec
 
 
@@ -37,22 +43,12 @@ def model_study(features: DataFrame, spec: ModelSpec, as_of: date, keep: Sequenc
     The holdout's metrics repeat on all of a symbol's rows. Forecast rows have no close.
     """
     rows = time_split(features)
-    kinds = {
-        "holdout": holdout_split(rows),
-        "recent": trailing_slice(rows, as_of, RECENT_DAYS),
-        "forecast": future_features(rows.where("row_no = n_rows"), as_of).withColumn(
-            "trade_date", F.col("future_date")
-        ),
-    }
-    holdout, recent, future = (
-        part.select(*rows.columns, F.lit(kind).alias("kind")) for kind, part in kinds.items()
-    )
-    scored = predict(holdout.union(recent).union(future), fit_per_series(train_split(rows), spec))
+    scored = predict(_rows_to_score(rows, as_of), fit_per_series(train_split(rows), spec))
     holdout_close = F.expr("if(kind = 'holdout', close_price, NULL)")
     return scored.select(
         "symbol",
         "kind",
-        F.col("trade_date").alias("row_date"),
+        "row_date",
         F.expr("if(kind = 'forecast', NULL, close_price) AS close_price"),
         *keep,
         "n_train",
@@ -101,6 +97,26 @@ def fed_back_forecast(bars: DataFrame, models: DataFrame, steps: int = FORECAST_
     )
 
 
+def _rows_to_score(rows: DataFrame, as_of: date) -> DataFrame:
+    """Repeat each split row under every ``kind`` and ``row_date`` that it is scored for."""
+    own_date = F.array("trade_date")
+    dates = {
+        "holdout": F.when(F.col("split") == "holdout", own_date),
+        "recent": F.when(is_recent(as_of, RECENT_DAYS), own_date),
+        "forecast": F.when(F.expr("row_no = n_rows"), forecast_dates(as_of)),
+    }
+    carried = {
+        name: F.when(F.col("kind") == "forecast", value).otherwise(F.col(name))
+        for name, value in carried_features().items()
+    }
+    return (
+        rows.withColumns(dates)
+        .unpivot(rows.columns, list(dates), "kind", "dates")
+        .withColumn("row_date", F.explode("dates"))
+        .withColumns(carried)
+    )
+
+
 def _predicted_bar() -> dict[str, Column]:
     """The features of a bar that opens at the current close and closes as predicted."""
     opening, closing = F.col("close_price"), F.col("predicted_close")

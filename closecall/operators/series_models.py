@@ -51,20 +51,13 @@ def with_models(rows: DataFrame, models: DataFrame, keep: Sequence[str] = ()) ->
     Models grow with the number of symbols, so they are merged with the rows and never broadcast.
     """
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    available = F.split(F.lit("\n".join(numeric)), "\n")
-
-    def position(name: Column) -> Column:
-        missing = F.raise_error(F.concat(F.lit("the rows to score lack the model input "), name))
-        return F.coalesce(F.nullifzero(F.array_position(available, name)), missing).cast("int")
-
-    usable = models.select(
-        "symbol",
-        *keep,
-        F.struct("trees", "max_depth", F.transform("inputs", position).alias("positions")).alias("model"),
-    )
-    values = F.array(*numeric).cast("array<double>")
-    model = F.col("model")
-    prediction = ensemble_prediction(model["trees"], model["max_depth"], values, model["positions"])
+    names, values = (", ".join(form.format(name) for name in numeric) for form in ("'{}'", "double(`{}`)"))
+    position = f"""int(coalesce(nullifzero(array_position(array({names}), input)) - 1,
+                                raise_error('the rows to score lack the model input ' || input)))"""
+    model = f"""struct(trees, sequence(1, max_depth) AS levels,
+                       transform(inputs, input -> {position}) AS positions)"""
+    usable = models.selectExpr("symbol", *keep, f"{model} AS model")
+    prediction = ensemble_prediction("model", f"array({values})")
     return rows.join(usable.hint("merge"), "symbol"), prediction
 
 

@@ -60,9 +60,14 @@ def next_close_split(features: DataFrame, horizon: int = 1) -> DataFrame:
     return time_split(labelled.where("label_date IS NOT NULL"), horizon=horizon)
 
 
+def is_recent(as_of: date, days: int) -> Column:
+    """Whether a row is dated from ``days`` before ``as_of`` through ``as_of``."""
+    return F.col("trade_date").between(as_of - timedelta(days), as_of)
+
+
 def trailing_slice(rows: DataFrame, as_of: date, days: int) -> DataFrame:
-    """The rows dated from ``days`` before ``as_of`` through ``as_of``."""
-    return rows.where(F.col("trade_date").between(as_of - timedelta(days), as_of))
+    """The rows that are that recent."""
+    return rows.where(is_recent(as_of, days))
 
 
 def as_of_calendar(run_date: date, days: int = REPORT_DAYS) -> list[date]:

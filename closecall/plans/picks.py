@@ -12,7 +12,7 @@ from closecall.operators import picks, splits
 from closecall.operators.features import build_features
 from closecall.operators.series_models import walk_forward_summary
 from closecall.plans.market import Market
-from closecall.session import materialize
+from closecall.session import concurrently, materialize
 from closecall.settings import REPORT_DAYS, RUN_DATE
 from closecall.sources.price_csv import write_bars
 from closecall.sources.report_csv import REPORT_COLUMNS, report_dates, write_report
@@ -48,10 +48,12 @@ def daily_pick_reports(
     finished = set() if redo else _finished_dates(warehouse, run)
     pending = [as_of for as_of in calendar if as_of not in finished]
     if pending:
-        universe = materialize(market.universe(symbol_limit))
-        history = materialize(market.history(run_date, universe))
-        write_bars(history, warehouse.path("histories"))
-        scores = materialize(_week_scores(market, pending)) if sentiment else None
+        universe = market.universe(symbol_limit)
+        history, scores = concurrently(
+            spark,
+            lambda: _keep_histories(market.history(run_date, universe), warehouse),
+            lambda: materialize(_week_scores(market, pending)) if sentiment else None,
+        )
         for dates in batched(pending, math.ceil(len(pending) / (instalments or market.instalments()))):
             _report_dates(warehouse, build_features(history), universe, scores, dates, run)
     report = warehouse.table("picks").read().where(F.col("as_of").between(calendar[0], calendar[-1]))
@@ -147,6 +149,12 @@ def pick_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.forward_returns(market.bars(), market.universe())
 
 
+def _keep_histories(history: DataFrame, warehouse: Warehouse) -> DataFrame:
+    history = materialize(history)
+    write_bars(history, warehouse.path("histories"))
+    return history
+
+
 def _report_dates(
     warehouse: Warehouse,
     features: DataFrame,
@@ -159,11 +167,15 @@ def _report_dates(
     summary = walk_forward_summary(features, dates).withColumn(
         "delta", predicted_delta(F.col("predicted_close"), F.col("actual_close"))
     )
-    signals = materialize(picks.join_signals(picks.with_priority(summary, universe), week_scores))
-    report = picks.pick_report(signals)
+    signals = picks.join_signals(picks.with_priority(summary, universe), week_scores)
+    unmodelled = splits.unmodelled(features, universe, dates)
+    redone = warehouse.spark.range(1, numPartitions=1).select(F.explode(splits.date_array(dates)).alias("as_of"))
+    report, _ = concurrently(
+        warehouse.spark,
+        lambda: picks.pick_report(materialize(signals)),
+        lambda: warehouse.table("unmodelled_symbols").upsert(unmodelled, cleared=redone),
+    )
     write_report(report, warehouse.path("reports"))
-    redone = warehouse.spark.range(1).select(F.explode(splits.date_array(dates)).alias("as_of"))
-    warehouse.table("unmodelled_symbols").upsert(splits.unmodelled(features, universe, dates), cleared=redone)
     warehouse.table("picks").upsert(report.withColumn("run", F.lit(run)), cleared=redone)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closecall.operators import bars, keyed, price_files
 from closecall.operators.bars import BAR_KEY, BAR_NUMBERS
 from closecall.plans.market import Market
-from closecall.session import materialize
+from closecall.session import concurrently, materialize
 from closecall.settings import HISTORY_START, RUN_DATE
 from closecall.sources import price_csv
 from closecall.sources.tables import check_table
@@ -18,8 +18,13 @@ def bars_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None
     """Validate the price feed, store one clean bar per symbol and date, and set bad rows aside."""
     check_table(spark, data_dir, "price_bars")
     market, warehouse = Market(spark, data_dir), Warehouse(spark, output)
-    warehouse.table("rejected_bars").replace(bars.rejected_bars(market.table("price_bars")))
-    return warehouse.table("bars").replace(market.bars())
+    clean, rejected = market.bars(), bars.rejected_bars(market.table("price_bars"))
+    stored, _ = concurrently(
+        spark,
+        lambda: warehouse.table("bars").replace(clean),
+        lambda: warehouse.table("rejected_bars").replace(rejected),
+    )
+    return stored
 
 
 def price_files_load(

@@ -1,53 +1,85 @@
-"""What the jobs need from the Spark session: shared scratch space, lineage cuts and caching."""
+"""What the jobs need from the Spark session: shared scratch space and use of all cores."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_TASKS_PER_CORE = 3
+_LEAST_TASK_BYTES = 2**15
+_SMALL_TASK_BYTES = 2**21
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may do without one."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="closecall-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="closecall-"))
+    return context.getCheckpointDir()
 
 
 def new_shared_folder(spark: SparkSession) -> str:
-    """The path of an unused folder under the checkpoint root."""
-    return f"{checkpoint_root(spark).rstrip('/')}/closecall-{uuid.uuid4().hex}"
+    """The path of an unused folder of this application under the checkpoint root."""
+    application = spark.sparkContext.applicationId
+    return f"{checkpoint_root(spark).rstrip('/')}/closecall/{application}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the checkpoint folder, where they outlive any executor."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    As Parquet, they can be read by column and filter, and joins see their true size.
+    """
+    spark = rows.sparkSession
+    path = new_shared_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, in the caller's job group, and wait for all."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in started]
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a block of several actions. Lost blocks are rebuilt from lineage."""
-    rows.persist()
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give a setting that the user has left unset a value, for the length of a block."""
+    unset = spark.conf.get(key, None) is None
+    if unset:
+        spark.conf.set(key, str(value))
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        if unset:
+            spark.conf.unset(key)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, ahead of work that costs far more than its bytes.
+    """Partition a small input by ``keys`` over all cores, ahead of work that outweighs its bytes.
 
-    Adaptive execution sizes partitions by bytes alone, and leaves an explicit count as it is.
+    Spark sizes partitions by bytes, and would leave a few megabytes of pages or training rows to
+    one or two tasks. A large input fills the cores anyway, and is returned as it is.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    n_tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    size = input_bytes(rows)
+    if size > n_tasks * _SMALL_TASK_BYTES:
+        return rows
+    return rows.repartition(min(n_tasks, 1 + size // _LEAST_TASK_BYTES), *keys)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files, or other sources, that ``rows`` is computed from."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecall.session import spread
+from closecall.session import setting, spread
 from closecall.sources.folders import Folder
 
 # The file's header, in order, with each field's column name and type.
@@ -18,6 +18,8 @@ HISTORY_FIELDS = {
     "Stock Splits": ("stock_splits", "double"),
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def write_bars(bars: DataFrame, folder: str) -> None:
     """Write each symbol's bars in date order to ``folder/symbol=<symbol>/``.
@@ -29,7 +31,7 @@ def write_bars(bars: DataFrame, folder: str) -> None:
         F.url_encode("symbol").alias("symbol"), *(name for name, _ in HISTORY_FIELDS.values())
     ).toDF("symbol", *HISTORY_FIELDS)
     (
-        spread(lines, "symbol")
+        spread(lines.repartition("symbol"), "symbol")
         .sortWithinPartitions("symbol", "Date")
         .write.partitionBy("symbol")
         .option("partitionOverwriteMode", "dynamic")
@@ -41,7 +43,9 @@ def read_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Read the histories that ``write_bars`` left in ``folder``."""
     fields = ", ".join(f"`{header}` {kind}" for header, (_, kind) in HISTORY_FIELDS.items())
     names = [name for name, _ in HISTORY_FIELDS.values()]
-    lines = spark.read.csv(folder, schema=f"{fields}, symbol string", header=True, mode="FAILFAST")
+    # Spark would else list the symbols' folders with one task each.
+    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        lines = spark.read.csv(folder, schema=f"{fields}, symbol string", header=True, mode="FAILFAST")
     return lines.toDF(*names, "symbol").select(F.url_decode("symbol").alias("symbol"), *names)
 
 

@@ -8,10 +8,9 @@ writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +19,20 @@ from closecall.sources.folders import Folder
 _COMMIT_NAME = re.compile(r"(\d{8})_(full|delta)_(.*)_[0-9a-f]{8}")
 
 
+class Layout(NamedTuple):
+    """How a table's rows replace each other.
+
+    A ``key`` may stand for one row or for a group; without one, rows are only appended. With
+    ``version`` columns, a key's greatest version is in force whenever it was written, so late rows
+    can be upserted without a look at the stored ones. Compaction orders rows by the key column
+    ``time``, so that reads of a period skip the rest.
+    """
+
+    key: tuple[str, ...] = ()
+    version: tuple[str, ...] = ()
+    time: str | None = None
+
+
 class _Commit(NamedTuple):
     number: int
     is_full: bool
@@ -28,17 +41,11 @@ class _Commit(NamedTuple):
 
 
 class StoredTable:
-    """A table whose rows are replaced by ``key``, which may stand for one row or for a group.
+    """A stored table. A write with a ``label`` happens once only, so a retry is harmless."""
 
-    With ``version`` columns, the greatest version of a key is in force whenever it was written, so
-    late rows can be upserted without a look at the stored ones. A write with a ``label`` happens
-    once only, which makes a retried batch harmless.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), version: Sequence[str] = ()
-    ) -> None:
-        self.spark, self.key, self.version = spark, list(key), list(version)
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()) -> None:
+        self.spark, self.key, self.version = spark, list(layout.key), list(layout.version)
+        self._time = layout.time
         self._folder = Folder(spark, path)
         self._schema: StructType | None = None
         self._finished: dict[str, _Commit] = {}
@@ -56,14 +63,17 @@ class StoredTable:
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        rows = self._scan(commits)
-        if scope is not None:
-            rows = rows.join(scope, scope.columns, "left_semi").select(rows.columns)
-        if self.key and (len(commits) > 1 or self.version and not commits[0].is_full):
-            newest_first = [F.desc(name) for name in (*self.version, "_commit")]
-            age = F.rank().over(Window.partitionBy(self.key).orderBy(newest_first))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return _visible(rows)
+        if not self.key or len(commits) == 1 and (commits[0].is_full or not self.version):
+            return _visible(self._scan(commits, scope))
+        if scope is not None or not commits[0].is_full:
+            return _visible(self._newest(self._scan(commits, scope)))
+
+        # Most of a full write is untouched by the upserts after it, and need not be ranked.
+        base, later = self._scan(commits[:1]), self._scan(commits[1:])
+        touched = later.select(self.key)
+        if self.version:
+            later = later.unionByName(base.join(touched, self.key, "left_semi"))
+        return _visible(self._newest(later).unionByName(base.join(touched, self.key, "left_anti")))
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -90,7 +100,11 @@ class StoredTable:
             cleared = self._scan(commits).where("_cleared").groupBy(self.key)
             cleared = cleared.agg(F.max(F.struct(*self.version)).alias("newest"))
             cleared = cleared.select(*self.key, "newest.*")
-        self._write("full", self.read(), cleared, "")
+        rows = self.read()
+        if self._time:
+            order = [self._time, *(name for name in self.key if name != self._time)]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        self._write("full", rows, cleared, "")
 
     def _write(
         self, kind: str, rows: DataFrame, cleared: DataFrame | None, label: str
@@ -110,11 +124,20 @@ class StoredTable:
             self._schema, commit = marked.schema, _Commit(number, kind == "full", label, path)
         return _visible(self._scan([commit]))
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _scan(self, commits: list[_Commit], scope: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(*(commit.path for commit in commits))
         self._schema = self._schema or rows.schema
-        return rows
+        if scope is None:
+            return rows
+        if self._time in scope.columns:
+            rows = rows.where(F.col(self._time).between(*span(scope, self._time)))
+        return rows.join(scope, scope.columns, "left_semi").selectExpr(*rows.columns)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = [F.desc(name) for name in (*self.version, "_commit")]
+        age = F.rank().over(Window.partitionBy(self.key).orderBy(newest_first))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _commits(self) -> list[_Commit]:
         for name in set(self._folder.names()) - set(self._finished):
@@ -131,5 +154,10 @@ class StoredTable:
         return [commit for commit in commits if commit.number >= base]
 
 
+def span(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The first and last ``time`` in ``rows``, as bounds that Spark pushes into a Parquet scan."""
+    return rows.agg(F.min(time)).scalar(), rows.agg(F.max(time)).scalar()
+
+
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where("NOT _cleared").drop("_cleared", "_commit", "_age")
+    return rows.where("NOT _cleared").drop("_cleared", "_commit")

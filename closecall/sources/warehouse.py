@@ -1,56 +1,48 @@
 """The output folder that jobs share, and the layout of the tables in it."""
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 from closecall.session import new_shared_folder
-from closecall.sources.stored import StoredTable
-
-
-class _Layout(NamedTuple):
-    key: tuple[str, ...] = ()
-    version: tuple[str, ...] = ()
-
+from closecall.sources.stored import Layout, StoredTable
 
 _BAR_KEY = ("symbol", "trade_date")
 
 _LAYOUTS = {
     # Written by batch jobs.
-    "bars": _Layout(_BAR_KEY),
-    "features": _Layout(_BAR_KEY),
-    "flags": _Layout(("symbol", "sentiment_date")),
-    "flag_run": _Layout(),
-    "articles": _Layout(("symbol", "link")),
-    "scored_articles": _Layout(("link",), version=("fetched_at", "fetch_id")),
-    "sampled_stories": _Layout(("symbol", "link")),
-    "model_sets": _Layout(_BAR_KEY),
-    "next_close_sets": _Layout(_BAR_KEY),
-    "models": _Layout(("symbol",)),
-    "forecasts": _Layout(("symbol",)),
-    "picks": _Layout(("as_of",)),
-    "unmodelled_symbols": _Layout(("as_of",)),
+    "bars": Layout(_BAR_KEY),
+    "features": Layout(_BAR_KEY),
+    "flags": Layout(("symbol", "sentiment_date")),
+    "flag_run": Layout(),
+    "articles": Layout(("symbol", "link")),
+    "scored_articles": Layout(("link",), version=("fetched_at", "fetch_id")),
+    "sampled_stories": Layout(("symbol", "link")),
+    "model_sets": Layout(_BAR_KEY),
+    "next_close_sets": Layout(_BAR_KEY),
+    "models": Layout(("symbol",)),
+    "forecasts": Layout(("symbol",)),
+    "picks": Layout(("as_of",)),
+    "unmodelled_symbols": Layout(("as_of",)),
     # Kept current by streams.
-    "bar_versions": _Layout(_BAR_KEY, version=("fetched_at", "bar_id")),
-    "bar_deliveries": _Layout((*_BAR_KEY, "bar_id")),
-    "file_histories": _Layout(("symbol",), version=("written_at", "file_id")),
-    "file_status": _Layout(("symbol",), version=("written_at", "file_id")),
-    "latest_features": _Layout(("symbol",)),
-    "daily_movers": _Layout(("trade_date",)),
-    "greatest_flags": _Layout(_BAR_KEY, version=("sentiment",)),
-    "flagged_bars": _Layout(_BAR_KEY),
-    "predictions": _Layout(_BAR_KEY),
-    "stories": _Layout(("symbol", "link")),
-    "daily_polarity": _Layout(("symbol", "published")),
-    "sentiment_alerts": _Layout(("symbol",)),
-    "hits": _Layout(("link", "hit_id")),
-    "fetches": _Layout(("link", "fetch_id")),
-    "hit_pages": _Layout(("hit_id",)),
+    "bar_versions": Layout(_BAR_KEY, version=("fetched_at", "bar_id"), time="trade_date"),
+    "bar_deliveries": Layout((*_BAR_KEY, "bar_id")),
+    "file_histories": Layout(("symbol",), version=("written_at", "file_id")),
+    "file_status": Layout(("symbol",), version=("written_at", "file_id")),
+    "latest_features": Layout(("symbol",)),
+    "daily_movers": Layout(("trade_date",)),
+    "greatest_flags": Layout(_BAR_KEY, version=("sentiment",), time="trade_date"),
+    "flagged_bars": Layout(_BAR_KEY),
+    "predictions": Layout(_BAR_KEY, time="trade_date"),
+    "stories": Layout(("symbol", "link")),
+    "daily_polarity": Layout(("symbol", "published")),
+    "sentiment_alerts": Layout(("symbol",)),
+    "hits": Layout(("link", "seen_at", "hit_id"), time="seen_at"),
+    "fetches": Layout(("link", "fetched_at", "fetch_id"), time="fetched_at"),
+    "hit_pages": Layout(("hit_id",)),
     # Input that was set aside, with the reason.
-    "rejected_bars": _Layout(),
-    "rejected_price_lines": _Layout(),
-    "rejected_flag_lines": _Layout(),
-    "skipped_entries": _Layout(),
+    "rejected_bars": Layout(),
+    "rejected_price_lines": Layout(),
+    "rejected_flag_lines": Layout(),
+    "skipped_entries": Layout(),
 }
 
 
@@ -70,7 +62,7 @@ class Warehouse:
         """A stored table; with ``run``, such as a run date, that run's own copy of it."""
         path = self.path(name if run is None else f"{name}/{run}")
         if path not in self._tables:
-            self._tables[path] = StoredTable(self.spark, path, *_LAYOUTS[name])
+            self._tables[path] = StoredTable(self.spark, path, _LAYOUTS[name])
         return self._tables[path]
 
     def compact(self, max_commits: int) -> None:

@@ -3,12 +3,14 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closecall.functions.sentiment import COUNTS, summed_counts
 from closecall.operators import articles, news_scores, stories
-from closecall.operators.page_matches import match_pages
+from closecall.operators.page_matches import HOURS_AFTER, HOURS_BEFORE, match_pages
 from closecall.operators.stories import STORY_KEY
 from closecall.session import materialize
+from closecall.sources.stored import span
 from closecall.streaming.job import StreamJob
 
 
@@ -82,15 +84,23 @@ class HitPageMatch(StreamJob):
     sources = ("news_hits", "news_pages")
 
     def update(self, label: str, hits: DataFrame, fetches: DataFrame) -> None:
-        hit_table, fetch_table = self.table("hits"), self.table("fetches")
-        linked = hits.where("link != ''").select("hit_id", "symbol", "link", "seen_at")
-        new_hits = hit_table.upsert(linked.distinct(), label)
-        pages = articles.downloads(fetches).select("fetch_id", "link", "fetched_at")
-        new_pages = fetch_table.upsert(pages.distinct(), label)
-
-        due = new_hits.unionByName(hit_table.read(new_pages.select("link"))).distinct()
-        links = new_hits.select("link").union(new_pages.select("link")).distinct()
-        self.table("hit_pages").upsert(match_pages(due, fetch_table.read(links)), label)
+        new_hits, new_pages = self.upsert(
+            label,
+            hits=hits.where("link != ''").select("hit_id", "symbol", "link", "seen_at").distinct(),
+            fetches=articles.downloads(fetches).select("fetch_id", "link", "fetched_at").distinct(),
+        )
+        news = new_hits.select("link", "seen_at").union(new_pages.select("link", "fetched_at"))
+
+        # A new page reaches hits one window away, and those hits reach pages one window further.
+        first, last = span(news, "seen_at")
+        reach = F.expr(f"INTERVAL {HOURS_BEFORE + HOURS_AFTER} HOURS")
+        near_hits = self.table("hits").read(news.select("link"))
+        near_pages = self.table("fetches").read(news.select("link"))
+        matches = match_pages(
+            near_hits.where(F.col("seen_at").between(first - reach, last + reach)),
+            near_pages.where(F.col("fetched_at").between(first - 2 * reach, last + 2 * reach)),
+        )
+        self.table("hit_pages").upsert(matches, label)
 
     def result(self) -> DataFrame:
         return self.table("hit_pages").read()
