@@ -1,7 +1,7 @@
 """Text from raw HTML with regular expressions, which no broken page can make fail.
 
 A tag runs from ``<`` to the next ``>`` and its name ignores case. An element ends at the next
-closing tag of its name; without one, its opening tag is just a tag. No pattern repeats a group,
+closing tag of its name; without one, its opening tag is just a tag. No pattern loops over a group,
 so matching needs no stack however long a page is.
 """
 
@@ -14,6 +14,8 @@ LINE_BREAK_TAGS = "p|div|br|li|h[1-6]"
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
 _REST_OF_TAG = r"(?=[\s/>])[^>]*+>"
+_PAIRED_TAGS = ("script", "style", "title", "article", "nav", "footer")
+_LONG_PAGE_BYTES = 2**15
 
 
 def tag_pattern(names: str) -> str:
@@ -28,6 +30,7 @@ def element_pattern(names: str) -> str:
 
 def visible_markup(html: Column) -> Column:
     """The page without its comments, scripts and styles, which may hold tags of their own."""
+    html = F.when(F.octet_length(html) > _LONG_PAGE_BYTES, _unclosed_renamed(html)).otherwise(html)
     return F.regexp_replace(html, rf"(?s)<!--.*?-->|{element_pattern('script|style')}", "")
 
 
@@ -50,7 +53,8 @@ def body_markup(markup: Column) -> Column:
 def plain_text(markup: Column) -> Column:
     """The markup's non-empty lines, joined by newline, with entities decoded and spaces tidied."""
     # Once the other tags are gone, "<>" cannot occur in the text, so it can stand for a break.
-    text = F.regexp_replace(markup, rf"(<)/?(?i:{LINE_BREAK_TAGS})(?=[\s/>])[^>]*+(>)|<[^>]*+>", "$1$2")
+    line_break = rf"(<)/?(?i:{LINE_BREAK_TAGS})(?=[\s/>])[^>]*+(>)"
+    text = F.regexp_replace(markup, f"{line_break}|<[^>]*+>|(<[^>]*+)", "$1$2$3")
     text = F.regexp_replace(F.replace(text, F.lit("&nbsp;"), F.lit(" ")), r"\s(?:\s++|(?<! ))", " ")
     lines = F.array_remove(F.transform(F.split(text, "<>"), lambda line: F.trim(line)), "")
     text = F.array_join(lines, "\n")
@@ -63,3 +67,15 @@ def _first_element(markup: Column, name: str) -> Column:
     """The first such element up to its closing tag, or null."""
     pattern = rf"<(?is:{name}{_REST_OF_TAG}.*?(?=</{name}{_REST_OF_TAG}))"
     return F.get(F.regexp_extract_all(markup, F.lit(pattern), 0), 0)
+
+
+def _unclosed_renamed(html: Column) -> Column:
+    """The same text, with everything that opens after its last closer made into an ordinary tag.
+
+    Each such opener would send a search to the end of the page, in all taking quadratic time.
+    """
+    pairs = [("<", ">", "&lt;"), ("<!--", "-->", "<!")]
+    pairs += [(rf"<{name}(?=[\s/>])", rf"</{name}[\s/>]", "<x") for name in _PAIRED_TAGS]
+    for opener, closer, harmless in pairs:
+        html = F.regexp_replace(html, rf"(?is)\G((?>\A.*{closer}|).*?){opener}", f"$1{harmless}")
+    return html

@@ -55,11 +55,8 @@ def build_features(
 def affected_features(bars: DataFrame, changed: DataFrame) -> DataFrame:
     """The feature rows that depend on one of the ``changed`` bars, all of which are in ``bars``."""
     reach = prices.by_trade_date().rowsBetween(1 - MOVING_AVG_BARS, 0)
-    marked = (
-        bars.join(changed.select("symbol").distinct(), "symbol", "left_semi")
-        .join(changed.selectExpr(*BAR_KEY, "true AS changed"), BAR_KEY, "left")
-        .withColumn("affected", F.max("changed").over(reach))
-    )
+    marked = bars.join(changed.selectExpr(*BAR_KEY, "true AS changed"), BAR_KEY, "left")
+    marked = spread(marked, "symbol").withColumn("affected", F.max("changed").over(reach))
     return build_features(marked, keep=["affected"]).where("affected").drop("affected")
 
 

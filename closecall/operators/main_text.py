@@ -19,6 +19,7 @@ MIN_TEMPLATE_STORIES = 3
 MIN_TEMPLATE_SHARE = 0.01
 
 _ALL_SITES = "*"
+_BRAND_IN_HOST = r"([^.]{4,})(?:\.[^.]{2,3})?\.[^.]+\z"
 _SENTENCE_END = r"""[.!?…。！？]["'”’)]*\z"""
 
 
@@ -88,8 +89,14 @@ def _templates(blocks: DataFrame) -> DataFrame:
 
 
 def _story_spans(blocks: DataFrame) -> DataFrame:
-    """The story runs from its first heading or prose block to its last prose block."""
-    is_prose = F.col("text").rlike(_SENTENCE_END) | (F.length("text") >= MIN_PROSE_CHARS)
+    """The story runs from its first heading or prose block to its last prose block.
+
+    A short block that names the site itself is a credit or notice, even if it forms a sentence.
+    """
+    text = F.col("text")
+    brand = F.nullif(F.regexp_extract("site", _BRAND_IN_HOST, 1), F.lit(""))
+    names_site = F.replace(F.lower(text), F.lit(" ")).contains(brand).eqNullSafe(True)
+    is_prose = (F.length(text) >= MIN_PROSE_CHARS) | text.rlike(_SENTENCE_END) & ~names_site
     return (
         blocks.withColumn("is_prose", is_prose & ~F.col("is_heading"))
         .groupBy("link")

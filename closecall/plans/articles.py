@@ -1,19 +1,37 @@
 """Jobs on news pages and search hits: texts, summaries, polarity, terms and coverage."""
 
 from datetime import datetime, timedelta
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.operators import articles, keyed, news_scores, stories, terms, universe
 from closecall.operators.full_polarity import full_polarity_scores
 from closecall.operators.main_text import detect_main_text
 from closecall.plans.market import Market
-from closecall.sources.stored import StoredTable
 from closecall.sources.warehouse import Warehouse
 
 FIRST_LOAD_END = datetime(2024, 4, 1)
-_READ_UNTIL_LABEL = "until-%Y%m%dT%H%M%S.%f"
+
+
+class _Progress(NamedTuple):
+    """How far the fetches have been read. As a write's label, it is saved together with the rows."""
+
+    fetched_before: datetime
+    last_fetch_id: int
+
+    @classmethod
+    def from_label(cls, label: str) -> Self:
+        moment, fetch_id = label.split("_")
+        return cls(datetime.fromisoformat(moment), int(fetch_id))
+
+    def label(self) -> str:
+        return f"{self.fetched_before:%Y%m%dT%H%M%S.%f}_{self.last_fetch_id}"
+
+    def covered(self) -> Column:
+        in_time = F.expr(f"fetched_at < TIMESTAMP_NTZ '{self.fetched_before}'")
+        return in_time & (F.col("fetch_id") <= self.last_fetch_id)
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,22 +85,23 @@ def article_store_refresh(
     data_dir: str,
     *,
     first_load_end: datetime = FIRST_LOAD_END,
-    overlap_hours: int = 0,
     output: str | None = None,
 ) -> DataFrame:
-    """Score only the pages fetched since the last run, upsert them, and say what changed.
+    """Score only the pages fetched or delivered since the last run, upsert them, say what changed.
 
     If ``output`` holds no scored articles yet, those fetched before ``first_load_end`` (UTC) are
-    stored first. Where fetches are delivered late, ``overlap_hours`` reads that far back again.
+    stored first.
     """
     market, table = Market(spark, data_dir), Warehouse(spark, output).table("scored_articles")
+    fetches = market.table("news_pages")
+    latest, last_id = fetches.agg(F.max("fetched_at"), F.max("fetch_id")).first()
     if not table.exists():
-        _score_fetches(market, table, None, first_load_end)
-    before, read_until = table.read(), _read_until(table)
-    latest = market.table("news_pages").agg(F.max("fetched_at")).first()[0]
-    if latest is not None and latest >= read_until:
-        start = read_until - timedelta(hours=overlap_hours)
-        _score_fetches(market, table, start, latest + timedelta(microseconds=1))
+        first_load = _Progress(first_load_end, -1 if last_id is None else last_id)
+        table.upsert(market.scored_articles(fetches.where(first_load.covered())), first_load.label())
+    before, done = table.read(), _Progress.from_label(table.last_write().label)
+    if latest is not None:
+        now = _Progress(latest + timedelta(microseconds=1), last_id)
+        table.upsert(market.scored_articles(fetches.where(~done.covered())), now.label())
     shown = ["link", "fetch_id", "polarity", "compound"]
     actions = keyed.merge_actions(before.select(shown), table.read().select(shown), ["link"], ["fetch_id"])
     return actions.selectExpr(
@@ -117,7 +136,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, *, min_share: floa
 
 
 def headline_polarity_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often a headline has its summary's class, to judge whether downloads are needed."""
+    """Count how often a headline has its summary's class, to tell whether downloads are needed."""
     market = Market(spark, data_dir)
     hits = market.table("news_hits").where("headline IS NOT NULL")
     headlines = keyed.top_per_key(hits, ["link"], ["hit_id"], 1, "hit_no").select("link", "headline")
@@ -145,15 +164,3 @@ def fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_news_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different articles and outlets cover each symbol, by month and overall."""
     return stories.news_reach(Market(spark, data_dir).table("news_hits"))
-
-
-def _score_fetches(market: Market, table: StoredTable, start: datetime | None, end: datetime) -> None:
-    """The write's label records how far it has read, so rows and progress are saved as one."""
-    fetches = market.table("news_pages").where(f"fetched_at < TIMESTAMP_NTZ '{end}'")
-    if start is not None:
-        fetches = fetches.where(f"fetched_at >= TIMESTAMP_NTZ '{start}'")
-    table.upsert(market.scored_articles(fetches), end.strftime(_READ_UNTIL_LABEL))
-
-
-def _read_until(table: StoredTable) -> datetime:
-    return datetime.strptime(table.labels()[-1], _READ_UNTIL_LABEL)

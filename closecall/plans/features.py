@@ -10,6 +10,7 @@ from closecall.operators.evaluation import bin_edges
 from closecall.operators.features import BAR_INPUTS, DERIVED_FEATURES
 from closecall.plans.market import Market
 from closecall.plans.prices import download_actions, stored_bars
+from closecall.session import concurrently
 from closecall.settings import (
     PRICE_INPUTS,
     REPORT_DAYS,
@@ -17,8 +18,11 @@ from closecall.settings import (
     SENTIMENT_STUDY_END,
     SENTIMENT_STUDY_START,
 )
+from closecall.sources.stored import StoredTable
 from closecall.sources.warehouse import Warehouse
 
+_BARS_LABEL = "bars-"
+
 
 def price_features(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Derive the seven daily price features of all symbols and store the feature table."""
@@ -47,17 +51,23 @@ def features_refresh(
 ) -> DataFrame:
     """Merge the newest downloads into the stored bars and redo just the feature rows they affect.
 
-    Tables that ``output`` lacks are first built from the feed. The bars are merged last, so a run
-    that stops in between finds the same changes again.
+    Tables that ``output`` lacks are first built from the feed. The feature table records which
+    state of the bars it reflects, so it also catches up after a stop or another job's merge.
     """
     market, warehouse = Market(spark, data_dir), Warehouse(spark, output)
-    old_bars, table = stored_bars(market, warehouse), warehouse.table("features")
-    old_features = table.read() if table.exists() else table.replace(features.build_features(old_bars))
+    old_bars = stored_bars(market, warehouse)
+    bar_table, table = warehouse.table("bars"), warehouse.table("features")
+    reflected, actions = concurrently(
+        spark,
+        lambda: _reflected_write(table, bar_table),
+        lambda: download_actions(market, old_bars, downloads),
+    )
+    old_features = table.read()
+    bar_table.upsert(keyed.changed_rows(actions))
 
-    changed = keyed.changed_rows(download_actions(market, old_bars, downloads))
-    new_bars = old_bars.join(changed, BAR_KEY, "left_anti").unionByName(changed)
-    redone = table.upsert(features.affected_features(new_bars, changed), cleared=changed.select(BAR_KEY))
-    warehouse.table("bars").upsert(changed)
+    changed = bar_table.keys_upserted_after(reflected)
+    affected = features.affected_features(bar_table.read(changed.select("symbol").distinct()), changed)
+    redone = table.upsert(affected, f"{_BARS_LABEL}{bar_table.last_write().number}", cleared=changed)
     return keyed.merge_actions(old_features, redone, BAR_KEY, ["close_price"]).selectExpr(
         *BAR_KEY, "close_price", *DERIVED_FEATURES, "action = 'inserted' AS is_new"
     )
@@ -115,3 +125,15 @@ def feature_bin_edges(
     """Find equal-frequency bins of each continuous model input over all training rows."""
     continuous = [name for name in PRICE_INPUTS if not name.endswith("_flag")]
     return bin_edges(splits.train_split(Market(spark, data_dir).model_rows(run_date)), continuous, bins)
+
+
+def _reflected_write(table: StoredTable, bar_table: StoredTable) -> int:
+    """The write of the bars that the features reflect. If only a rebuild can catch up, it is done."""
+    label = table.last_write().label if table.exists() else ""
+    if label.startswith(_BARS_LABEL):
+        number = int(label.removeprefix(_BARS_LABEL))
+        if bar_table.keys_upserted_after(number) is not None:
+            return number
+    number = bar_table.last_write().number
+    table.replace(features.build_features(bar_table.read()))
+    return number

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Writer options that leave a _SUCCESS file even where the cluster has switched that off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 class Folder:
     """A folder, which need not exist yet."""
@@ -24,7 +27,7 @@ class Folder:
 
     def size(self) -> int:
         """The bytes stored under this path."""
-        return self._store.getContentSummary(self._root).getLength()
+        return self._store.getContentSummary(self._root).getLength() if self.has(".") else 0
 
     def rename(self, name: str, new_name: str) -> None:
         """Move an entry within the folder, never over another one."""

@@ -1,10 +1,12 @@
 """Price histories as CSV, one file per symbol. The symbol stands only in the path."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from closecall.session import setting, spread
 from closecall.sources.folders import Folder
+from closecall.sources.tables import file_stream_reader
 
 # The file's header, in order, with each field's column name and type.
 HISTORY_FIELDS = {
@@ -54,9 +56,17 @@ def has_histories(spark: SparkSession, folder: str) -> bool:
     return Folder(spark, folder).has(".")
 
 
-def read_download_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The raw ``<symbol>.csv`` downloads under ``folder``, as rows of the ``price_files`` table."""
-    reader = spark.readStream if streaming else spark.read
+    return _downloads(spark.read, folder)
+
+
+def stream_download_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same as a stream. Spark reads each path once, so new downloads need new subfolders."""
+    return _downloads(file_stream_reader(spark, files_per_batch), folder)
+
+
+def _downloads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     files = (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from closecall.sources.csv_format import CSV_OPTIONS
-from closecall.sources.folders import Folder
+from closecall.sources.folders import MARK_SUCCESS, Folder
 
 
 def read_sentiment(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -33,8 +33,7 @@ def append_sentiment(flags: DataFrame, folder: str, run: str) -> None:
         (
             flags.select("sentiment_date", "symbol", "sentiment")
             .toDF("Date", "Ticker", "Sentiment")
-            .write.options(**CSV_OPTIONS)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .write.options(**CSV_OPTIONS, **MARK_SUCCESS)
             .csv(f"{target.path}/{attempt}")
         )
     for name in _waiting_files(target, attempt):

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closecall.sources.folders import Folder
+from closecall.sources.folders import MARK_SUCCESS, Folder
 
-_COMMIT_NAME = re.compile(r"(\d{8})_(full|delta)_(.*)_[0-9a-f]{8}")
+MAX_UPSERTS = 32
+
+_WRITE_NAME = re.compile(r"(\d{8})_(replace|upsert|compact)_(.*)_[0-9a-f]{8}")
 
 
 class Layout(NamedTuple):
@@ -33,125 +35,127 @@ class Layout(NamedTuple):
     time: str | None = None
 
 
-class _Commit(NamedTuple):
+class Write(NamedTuple):
+    """A finished write to a table."""
+
     number: int
-    is_full: bool
+    kind: str
     label: str
     path: str
 
 
 class StoredTable:
-    """A stored table. A write with a ``label`` happens once only, so a retry is harmless."""
+    """A table in the folder ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()) -> None:
         self.spark, self.key, self.version = spark, list(layout.key), list(layout.version)
         self._time = layout.time
         self._folder = Folder(spark, path)
         self._schema: StructType | None = None
-        self._finished: dict[str, _Commit] = {}
+        self._finished: dict[str, Write] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits())
+        return bool(self._writes())
 
-    def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
-        return [commit.label for commit in self._commits() if commit.label]
+    def last_write(self) -> Write:
+        """The newest write. A compaction passes on the label of the write before it."""
+        return self._live_writes()[-1]
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
         """The rows in force; with ``scope``, a table of key columns, only those that match it."""
-        commits = self._live_commits()
-        if not commits:
-            raise FileNotFoundError(f"no table at {self._folder.path}")
-        if not self.key or len(commits) == 1 and (commits[0].is_full or not self.version):
-            return _visible(self._scan(commits, scope))
-        if scope is not None or not commits[0].is_full:
-            return _visible(self._newest(self._scan(commits, scope)))
-
-        # Most of a full write is untouched by the upserts after it, and need not be ranked.
-        base, later = self._scan(commits[:1]), self._scan(commits[1:])
-        touched = later.select(self.key)
+        first, *later = writes = self._live_writes()
+        if not self.key or not later and (first.kind != "upsert" or not self.version):
+            return _visible(self._scan(writes, scope))
+        if scope is not None or first.kind == "upsert":
+            return _visible(self._newest(self._scan(writes, scope)))
+
+        # Most of a whole table is untouched by the upserts after it, and need not be ranked.
+        base, contested = self._scan([first]), self._scan(later)
+        touched = contested.select(self.key)
         if self.version:
-            later = later.unionByName(base.join(touched, self.key, "left_semi"))
-        return _visible(self._newest(later).unionByName(base.join(touched, self.key, "left_anti")))
+            contested = contested.unionByName(base.join(touched, self.key, "left_semi"))
+        return _visible(self._newest(contested).unionByName(base.join(touched, self.key, "left_anti")))
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def keys_upserted_after(self, number: int) -> DataFrame | None:
+        """The keys that writes after ``number`` touched; None if one of them replaced the table."""
+        later = [write for write in self._writes() if write.number > number and write.kind != "compact"]
+        if any(write.kind == "replace" for write in later):
+            return None
+        return (self._scan(later) if later else self.read().limit(0)).select(self.key).distinct()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write("full", rows, None, label)
+        return self._write("replace", "", rows)
 
-    def upsert(
-        self, rows: DataFrame, label: str = "", cleared: DataFrame | None = None
-    ) -> DataFrame:
+    def upsert(self, rows: DataFrame, label: str = "", cleared: DataFrame | None = None) -> DataFrame:
         """Replace the rows of the keys in ``rows``, and return what this write stored.
 
-        Keys in ``cleared`` lose their earlier rows even if they get no new ones. In a table without
-        a key, this appends.
+        Keys in ``cleared`` lose their earlier rows even if they get no new ones. An upsert with a
+        ``label`` happens once only, so a retry is harmless.
         """
-        return self._write("delta", rows, cleared, label)
-
-    def compact(self, max_commits: int = 1) -> None:
-        """Fold the table into one full write if a read has to merge more than ``max_commits``."""
-        commits = self._live_commits()
-        if len(commits) <= max_commits:
-            return
-        cleared = None
+        for write in self._writes():
+            if label and write.label == label:
+                return _visible(self._scan([write]))
+        written = self._write("upsert", label, rows, cleared)
+        if len(self._live_writes()) > MAX_UPSERTS:
+            self.compact()
+        return written
+
+    def compact(self) -> None:
+        """Write the rows in force afresh, so that reads no longer merge the earlier writes."""
+        rows, cleared = self.read(), None
         if self.version:
             # A removal must outlive compaction, or an older version arriving later would stand.
-            cleared = self._scan(commits).where("_cleared").groupBy(self.key)
-            cleared = cleared.agg(F.max(F.struct(*self.version)).alias("newest"))
-            cleared = cleared.select(*self.key, "newest.*")
-        rows = self.read()
+            removals = self._scan(self._live_writes()).where("_cleared")
+            cleared = self._newest(removals).select(*self.key, *self.version)
         if self._time:
             order = [self._time, *(name for name in self.key if name != self._time)]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        self._write("full", rows, cleared, "")
+        self._write("compact", self.last_write().label, rows, cleared)
 
-    def _write(
-        self, kind: str, rows: DataFrame, cleared: DataFrame | None, label: str
-    ) -> DataFrame:
+    def _write(self, kind: str, label: str, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"a label becomes part of a folder name and cannot be {label!r}")
-        commits = self._commits()
-        commit = next((done for done in commits if label and done.label == label), None)
-        if commit is None:
-            number = commits[-1].number + 1 if commits else 0
-            path = f"{self._folder.path}/{number:08d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
-            marked = rows.selectExpr("*", "false AS _cleared", f"{number} AS _commit")
-            if cleared is not None:
-                removals = cleared.selectExpr("*", "true AS _cleared", f"{number} AS _commit")
-                marked = marked.unionByName(removals, allowMissingColumns=True)
-            marked.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-            self._schema, commit = marked.schema, _Commit(number, kind == "full", label, path)
-        return _visible(self._scan([commit]))
-
-    def _scan(self, commits: list[_Commit], scope: DataFrame | None = None) -> DataFrame:
+        number = max((write.number + 1 for write in self._writes()), default=0)
+        path = f"{self._folder.path}/{number:08d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
+        marked = rows.selectExpr("*", "false AS _cleared", f"{number} AS _write")
+        if cleared is not None:
+            removals = cleared.selectExpr("*", "true AS _cleared", f"{number} AS _write")
+            marked = marked.unionByName(removals, allowMissingColumns=True)
+        marked.write.options(**MARK_SUCCESS).parquet(path)
+        self._schema = marked.schema
+        return _visible(self._scan([Write(number, kind, label, path)]))
+
+    def _scan(self, writes: list[Write], scope: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(commit.path for commit in commits))
+        rows = reader.parquet(*(write.path for write in writes))
         self._schema = self._schema or rows.schema
         if scope is None:
             return rows
         if self._time in scope.columns:
             rows = rows.where(F.col(self._time).between(*span(scope, self._time)))
-        return rows.join(scope, scope.columns, "left_semi").selectExpr(*rows.columns)
+        return rows.join(scope, scope.columns, "left_semi").selectExpr(*self._schema.names)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = [F.desc(name) for name in (*self.version, "_commit")]
+        newest_first = [F.desc(name) for name in (*self.version, "_write")]
         age = F.rank().over(Window.partitionBy(self.key).orderBy(newest_first))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _commits(self) -> list[_Commit]:
+    def _writes(self) -> list[Write]:
         for name in set(self._folder.names()) - set(self._finished):
-            match = _COMMIT_NAME.fullmatch(name)
+            match = _WRITE_NAME.fullmatch(name)
             if match and self._folder.has(f"{name}/_SUCCESS"):
                 number, kind, label = match.groups()
-                path = f"{self._folder.path}/{name}"
-                self._finished[name] = _Commit(int(number), kind == "full", label, path)
+                self._finished[name] = Write(int(number), kind, label, f"{self._folder.path}/{name}")
         return sorted(self._finished.values())
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        base = max((commit.number for commit in commits if commit.is_full), default=0)
-        return [commit for commit in commits if commit.number >= base]
+    def _live_writes(self) -> list[Write]:
+        writes = self._writes()
+        if not writes:
+            raise FileNotFoundError(f"no table at {self._folder.path}")
+        base = max((write.number for write in writes if write.kind != "upsert"), default=0)
+        return [write for write in writes if write.number >= base]
 
 
 def span(rows: DataFrame, time: str) -> tuple[Column, Column]:
@@ -160,4 +164,4 @@ def span(rows: DataFrame, time: str) -> tuple[Column, Column]:
 
 
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where("NOT _cleared").drop("_cleared", "_commit")
+    return rows.where("NOT _cleared").drop("_cleared", "_write")

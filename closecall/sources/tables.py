@@ -1,8 +1,11 @@
 """The Parquet input tables and their declared schemas. Timestamps carry no zone and mean UTC."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from closecall.sources.folders import Folder
+
 SCHEMAS = {
     "price_bars": (
         "bar_id bigint, symbol string, bar_time string, open_price double, high_price double, "
@@ -44,10 +47,13 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder into which Parquet files of the table ``name`` keep landing."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those a week behind the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
@@ -63,3 +69,10 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
             faults.append(f"{field.name} should be {declared} but is {found.get(field.name, 'absent')}")
     if faults:
         raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
+
+
+def check_tables(spark: SparkSession, data_dir: str) -> None:
+    """Check every input table that has data in ``data_dir``."""
+    for name in SCHEMAS:
+        if Folder(spark, table_path(data_dir, name)).size():
+            check_table(spark, data_dir, name)

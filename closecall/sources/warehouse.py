@@ -64,8 +64,3 @@ class Warehouse:
         if path not in self._tables:
             self._tables[path] = StoredTable(self.spark, path, _LAYOUTS[name])
         return self._tables[path]
-
-    def compact(self, max_commits: int) -> None:
-        """Compact those tables opened so far that have piled up more than ``max_commits`` writes."""
-        for table in list(self._tables.values()):
-            table.compact(max_commits)

@@ -1,6 +1,8 @@
 """Helpers for building input tables and comparing results."""
 
+import itertools
 import math
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -45,7 +47,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that floating-point noise cannot change."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     floating = [pa.types.is_floating(field.type) for field in table.schema]
     order = sorted(range(table.num_columns), key=floating.__getitem__)
     rows = zip(*(column.to_pylist() for column in table.columns))
@@ -54,7 +56,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, up to order and floating-point noise."""
-    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert list(zip(actual.schema.names, actual.schema.types)) == list(
         zip(expected.schema.names, expected.schema.types)
     )
@@ -63,6 +65,35 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
 
 
+def feed_row(bar_id: int, symbol: str, day: object, close: float | None, opening: float = 1.0) -> tuple:
+    """A row of the price feed; a greater ``bar_id`` was fetched later."""
+    fetched_at = datetime(2024, 5, 1) + timedelta(seconds=bar_id)
+    return (bar_id, symbol, f"{day} 00:00:00-05:00", opening, 99.0, 0.5, close, 100, 0.0, 0.0, fetched_at)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(monkeypatch, owner: object, name: str, call: int, once_done: bool = False) -> None:
+    """Stop the job when the given call of ``owner.name``, counted from 1, starts or is done."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        if not once_done and next(calls) == call:
+            raise Stopped
+        result = original(*args, **kwargs)
+        if once_done and next(calls) == call:
+            raise Stopped
+        return result
+
+    monkeypatch.setattr(owner, name, interrupted)
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=2e-9)
