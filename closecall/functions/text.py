@@ -39,7 +39,8 @@ def top_terms(tokens: str, k: int) -> Column:
     runs = f"""transform(slice(starts, 2, size(starts)),
                          (next, i) -> struct(starts[i] - next AS minus_n, starts[i] AS start))"""
     ranked = let("starts", starts, f"slice(sort_array({runs}), 1, {k})")
-    return F.expr(f"transform({ranked}, run -> struct({tokens}[run.start] AS term, -bigint(run.minus_n) AS n))")
+    counted = f"struct({tokens}[run.start] AS term, -bigint(run.minus_n) AS n)"
+    return F.expr(f"transform({ranked}, run -> {counted})")
 
 
 def best_sentences(candidates: str, keywords: str, title_terms: str, k: int) -> Column:

@@ -21,9 +21,11 @@ def downloads(fetches: DataFrame) -> DataFrame:
     return fetches.where("html IS NOT NULL")
 
 
-def latest_pages(fetches: DataFrame) -> DataFrame:
-    """Each link's latest successful download. A later failure changes nothing."""
+def latest_pages(fetches: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """The latest successful download of each link, or of those in ``links``."""
     latest = latest_row(downloads(fetches), ["link"], PAGE_VERSION)
+    if links is not None:
+        latest = latest.join(links.select("link").distinct(), "link", "left_semi")
     return spread(latest.select("link", *PAGE_VERSION, "html"), "link")
 
 

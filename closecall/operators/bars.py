@@ -13,6 +13,7 @@ from closecall.functions import prices
 from closecall.functions.dates import trading_date
 from closecall.functions.reuse import computed_once
 from closecall.operators.keyed import latest_row
+from closecall.session import materialize
 
 BAR_KEY = ["symbol", "trade_date"]
 BAR_VERSION = ["fetched_at", "bar_id"]
@@ -48,7 +49,9 @@ def drop_incomplete(bars: DataFrame) -> DataFrame:
 
 def clean_bars(feed: DataFrame) -> DataFrame:
     """One bar per symbol and date. An incomplete latest fetch withdraws its day."""
-    return drop_incomplete(versions_in_force(feed)).drop("fetched_at")
+    # Tested before the shuffle, the numbers that a caller does not select need not pass through it.
+    versions = bar_versions(feed).withColumn("complete", prices.all_finite(*BAR_NUMBERS))
+    return latest_row(versions, BAR_KEY, BAR_VERSION).where("complete").drop("fetched_at", "complete")
 
 
 def rejected_bars(feed: DataFrame) -> DataFrame:
@@ -61,18 +64,26 @@ def rejected_bars(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def price_history(
-    bars: DataFrame,
-    symbols: DataFrame | None = None,
-    start: date | None = None,
-    end: date | None = None,
-) -> DataFrame:
-    """The bars of the distinct ``symbols`` from ``start`` up to but not including ``end``."""
+def feed_between(feed: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The feed rows dated from ``start`` up to but not including ``end``.
+
+    Dates written year first compare as text, so the filter reaches the Parquet scan.
+    """
     if start is not None:
-        bars = bars.where(F.col("trade_date") >= start)
-    if end is not None:
-        bars = bars.where(F.col("trade_date") < end)
-    return bars if symbols is None else bars.join(symbols.select("symbol"), "symbol")
+        feed = feed.where(F.col("bar_time") >= start.isoformat())
+    return feed if end is None else feed.where(F.col("bar_time") < end.isoformat())
+
+
+def price_history(feed: DataFrame, symbols: DataFrame | None = None, few: bool = False) -> DataFrame:
+    """The clean bars of the distinct ``symbols``, or of all.
+
+    A ``few`` symbols are picked straight from the feed. Many are joined once it has been reduced.
+    """
+    if symbols is None:
+        return clean_bars(feed)
+    if few:
+        return clean_bars(feed.join(symbols, "symbol", "left_semi"))
+    return clean_bars(feed).join(symbols.select("symbol"), "symbol")
 
 
 def feed_quality(feed: DataFrame) -> DataFrame:
@@ -128,14 +139,17 @@ def restatements(feed: DataFrame) -> DataFrame:
         .where(prices.all_finite("close_price"))
         .select(*BAR_KEY, *BAR_VERSION, "close_price")
     )
-    restated = (
+    restated = materialize(
         versions.groupBy(BAR_KEY)
         .agg(F.expr("max(close_price) - min(close_price) AS close_spread"))
         .where("close_spread > 0")
+        .select(F.struct(BAR_KEY).alias("bar"), "close_spread")
     )
+    # Joined on its two columns, a hot day would keep that partitioning through all steps below.
     day = [*BAR_KEY, "close_spread"]
     single = (
-        versions.join(restated, BAR_KEY)
+        versions.join(restated, F.struct(BAR_KEY) == F.col("bar"))
+        .drop("bar")
         .distinct()
         .selectExpr(
             *day,

@@ -1,14 +1,15 @@
-"""The numeric step of a per-symbol fit: least-squares boosting on binned inputs.
+"""The numeric step of the per-symbol fits: least-squares boosting on binned inputs.
 
-Spark builds, splits and groups the rows; this module is what one task does with one symbol. It
-follows Friedman (2001) with MLlib's conventions, so that per-symbol and pooled models compare: the
-first tree fits the label at weight 1, later trees fit twice the residual at the step size.
+Spark builds, splits and partitions the rows; this is what a task does with its symbols. It follows
+Friedman (2001) with MLlib's conventions, so that per-symbol and pooled models compare: the first
+tree fits the label at weight 1, later trees fit twice the residual at the step size.
 
-A walk-forward run needs a model for many prefixes of the same history. They are grown side by
-side, which spreads NumPy's call overhead, and no model's numbers depend on its neighbours.
+The models are small, so several are grown side by side to spread NumPy's call overhead. No model's
+numbers depend on its neighbours.
 """
 
-from itertools import pairwise
+from collections.abc import Sequence
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,39 +19,46 @@ _RESOLUTION = 1e-9
 
 # From this many cells per bin, adding bin to bin beats cumsum, which is not vectorised.
 _VECTOR_WIDTH = 250
+_MODELS_AT_ONCE = 20
 
 
-class Ensembles(NamedTuple):
-    """Fitted models, indexed by model first. Trees are complete and stored in heap order."""
+class Ensemble(NamedTuple):
+    """A fitted model. Its trees are complete and stored in heap order."""
 
-    split_input: np.ndarray  # (model, tree, inner node)
-    threshold: np.ndarray  # (model, tree, inner node); greater values go right
-    leaf_value: np.ndarray  # (model, tree, leaf), with the tree's weight applied
-    gain: np.ndarray  # (model, input): squared error removed by splits on the input
+    split_input: np.ndarray  # (tree, inner node)
+    threshold: np.ndarray  # (tree, inner node); greater values go right
+    leaf_value: np.ndarray  # (tree, leaf), with the tree's weight applied
+    gain: np.ndarray  # (input,): squared error removed by splits on the input
 
+    def staged_predictions(self, inputs: np.ndarray) -> np.ndarray:
+        """The predictions for ``inputs`` (input, row) after each tree, as (tree, row)."""
+        (n_trees, n_inner), n_rows = self.threshold.shape, inputs.shape[1]
+        values, rows = inputs.ravel(), np.arange(n_rows)
+        root = np.arange(n_trees)[:, None] * n_inner
+        node = np.zeros((n_trees, n_rows), dtype=np.intp)
+        for _ in range(n_inner.bit_length()):
+            tested = values[self.split_input.take(root + node) * n_rows + rows]
+            node = 2 * node + 1 + (tested > self.threshold.take(root + node))
+        return np.take_along_axis(self.leaf_value, node - n_inner, axis=1).cumsum(axis=0)
 
-def fit_prefixes(
-    inputs: np.ndarray,
-    label: np.ndarray,
-    sizes: np.ndarray,
-    *,
-    n_trees: int,
-    max_depth: int,
-    max_bins: int,
-    step_size: float,
-) -> Ensembles:
-    """Fit one model on the first ``size`` rows of ``inputs`` (input, row) for each size."""
-    n_models, n_inputs = len(sizes), len(inputs)
-    edges, bins = _bin_prefixes(inputs, sizes, max_bins)
-    model = np.repeat(np.arange(n_models), sizes)
 
-    # Labels are shifted and scaled so that single-precision histograms suit any price level.
-    origin = label[0]
-    scale = np.array([np.ptp(label[:size]) or 1.0 for size in sizes])
-    residual = np.concatenate([label[:size] - origin for size in sizes]) / scale[model]
+def fit_ensembles(training_sets: Sequence[tuple[np.ndarray, np.ndarray]], **settings) -> list[Ensemble]:
+    """Fit one model on each pair of inputs (input, row) and labels."""
+    groups = batched(training_sets, _MODELS_AT_ONCE)
+    return [model for group in groups for model in _fit_side_by_side(*zip(*group), **settings)]
+
 
+def _fit_side_by_side(inputs, labels, *, n_trees, max_depth, max_bins, step_size):
+    n_models, n_inputs = len(inputs), len(inputs[0])
+    edges, bins = zip(*(_bin_inputs(values, max_bins) for values in inputs))
+    edges, model = np.stack(edges), np.arange(n_models).repeat([len(label) for label in labels])
     histogram = np.empty((max_bins, n_models * 2 ** (max_depth - 1), n_inputs), dtype=np.complex64)
-    cells = bins * histogram[0].size + np.arange(n_inputs)
+    cells = np.ascontiguousarray(np.hstack(bins).T) * histogram[0].size + np.arange(n_inputs)
+
+    # Labels are shifted and scaled so that single-precision histograms suit any price level.
+    origin = np.array([label[0] for label in labels])
+    scale = np.array([np.ptp(label) or 1.0 for label in labels])
+    residual = (np.concatenate(labels) - origin[model]) / scale[model]
 
     trees, gain = [], np.zeros((n_models, n_inputs))
     models = np.arange(n_models)[:, None]
@@ -66,48 +74,29 @@ def fit_prefixes(
 
     split_input, threshold, leaf_value = (np.stack(part, axis=1) for part in zip(*trees))
     leaf_value *= scale[:, None, None]
-    leaf_value[:, 0] += origin
-    return Ensembles(split_input, threshold, leaf_value, gain * scale[:, None] ** 2)
-
-
-def staged_predictions(ensembles: Ensembles, model: int, inputs: np.ndarray) -> np.ndarray:
-    """One model's predictions for ``inputs`` (input, row) after each tree, as (tree, row)."""
-    split_input, threshold = ensembles.split_input[model], ensembles.threshold[model]
-    n_trees, n_inner = threshold.shape
-    n_rows = inputs.shape[1]
-    values, rows = inputs.ravel(), np.arange(n_rows)
-    root = np.arange(n_trees)[:, None] * n_inner
-    node = np.zeros((n_trees, n_rows), dtype=np.intp)
-    for _ in range(n_inner.bit_length()):
-        at = root + node
-        node = 2 * node + 1 + (values[split_input.take(at) * n_rows + rows] > threshold.take(at))
-    return np.take_along_axis(ensembles.leaf_value[model], node - n_inner, axis=1).cumsum(axis=0)
-
-
-def _bin_prefixes(inputs, sizes, max_bins):
-    """Equal-frequency upper edges (model, input, bin) and the stacked rows' bins (row, input)."""
-    edges = np.full((len(sizes), len(inputs), max_bins), np.inf)
-    order = inputs[:, : max(sizes)].argsort(axis=1)
-    bins = []
-    for model, size in enumerate(sizes):
-        ranked = order[order < size].reshape(len(inputs), size)
-        values = np.take_along_axis(inputs, ranked, axis=1)
-        cut = values[:, 1:] > values[:, :-1] + _RESOLUTION
-
-        # An input with more values than bins keeps only the first gap in each quantile.
-        quantile = np.maximum.accumulate(cut * (np.arange(1, size) * max_bins // size), axis=1)
-        crowded = cut.sum(axis=1) >= max_bins
-        cut[crowded] = np.diff(quantile[crowded], prepend=0) > 0
-
-        ranked_bin = np.zeros_like(ranked)
-        cut.cumsum(axis=1, out=ranked_bin[:, 1:])
-        column, rank = cut.nonzero()
-        midpoints = (values[column, rank] + values[column, rank + 1]) / 2
-        edges[model, column, ranked_bin[column, rank]] = midpoints
-        row_bin = np.empty_like(ranked)
-        np.put_along_axis(row_bin, ranked, ranked_bin, axis=1)
-        bins.append(row_bin)
-    return edges, np.ascontiguousarray(np.hstack(bins).T)
+    leaf_value[:, 0] += origin[:, None]
+    return map(Ensemble, split_input, threshold, leaf_value, gain * scale[:, None] ** 2)
+
+
+def _bin_inputs(inputs, max_bins):
+    """Equal-frequency upper edges (input, bin), and the bin of each value (input, row)."""
+    n_inputs, n_rows = inputs.shape
+    order = inputs.argsort(axis=1) + n_rows * np.arange(n_inputs)[:, None]
+    values = inputs.take(order)
+    cut = values[:, 1:] > values[:, :-1] + _RESOLUTION
+
+    # An input with more values than bins keeps only the first gap in each quantile.
+    crowded = cut.sum(axis=1) >= max_bins
+    quantile = np.maximum.accumulate(cut[crowded] * (np.arange(1, n_rows) * max_bins // n_rows), axis=1)
+    cut[crowded] = np.diff(quantile, prepend=0) > 0
+
+    ranked_bins, bins = np.zeros((2, n_inputs, n_rows), dtype=np.intp)
+    cut.cumsum(axis=1, out=ranked_bins[:, 1:])
+    bins.put(order, ranked_bins)
+    column, rank = cut.nonzero()
+    edges = np.full((n_inputs, max_bins), np.inf)
+    edges[column, ranked_bins[column, rank]] = (values[column, rank] + values[column, rank + 1]) / 2
+    return edges, bins
 
 
 def _grow_trees(cells, model, target, histogram, depth):

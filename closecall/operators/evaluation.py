@@ -90,16 +90,15 @@ def flag_ablation(rows: DataFrame, spec: ModelSpec) -> DataFrame:
         "*", "name = 'with' AND NOT element_at(input_constant, -1) AS flag_varies"
     )
     scored = predict(holdout_split(rows), models, keep=["name", "flag_varies"])
-    names, symbol = [variant.name for variant in specs], Window.partitionBy("symbol")
+    symbol = Window.partitionBy("symbol")
+    predictions, errors = [], {}
+    for name in ("without", "with"):
+        predictions.append(F.expr(f"max(prediction) FILTER (WHERE name = '{name}') AS prediction_{name}"))
+        errors[f"rmse_{name}"] = metrics.rmse(F.expr(f"prediction_{name} - close_price"), symbol)
     return (
         scored.groupBy(*BAR_KEY, "close_price", "sentiment")
-        .agg(
-            F.bool_or("flag_varies").alias("flag_varies"),
-            *(F.expr(f"max(if(name = '{name}', prediction, NULL)) AS prediction_{name}") for name in names),
-        )
-        .withColumns(
-            {f"rmse_{name}": metrics.rmse(F.expr(f"prediction_{name} - close_price"), symbol) for name in names}
-        )
+        .agg(F.bool_or("flag_varies").alias("flag_varies"), *predictions)
+        .withColumns(errors)
     )
 
 

@@ -1,101 +1,111 @@
-"""What an executor does with one symbol's rows: Arrow in, a fit, Arrow out.
+"""What a task does with a partition that is sorted by symbol and date: Arrow in, fits, Arrow out.
 
 Specs arrive as plain dictionaries and nothing here imports Spark, so this module and ``boosting``
 can be sent along with each task and the package need not be installed on the executors.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from closecall.operators.boosting import Ensembles, fit_prefixes, staged_predictions
+from closecall.operators.boosting import Ensemble, fit_ensembles
 
 _TREE_SETTINGS = ("n_trees", "max_depth", "max_bins", "step_size")
 
-# Walk-forward models are fitted together until they have about this many training rows in all.
-_ROWS_PER_FIT = 16_000
-
-
-def fit_models(rows: pa.Table, specs: list[dict], schema: pa.Schema) -> pa.Table:
-    """One row of the model table per spec, fitted on all of ``rows``."""
-    rows = rows.sort_by("trade_date")
-    models = []
-    for spec in specs:
-        inputs, label = _matrix(rows, spec["inputs"]), rows[spec["label"]].to_numpy()
-        fitted = _fit(inputs, label, [len(rows)], spec)
-        trees = zip(fitted.split_input[0].astype(np.int32), fitted.threshold[0], fitted.leaf_value[0])
-        models.append(
-            {
-                **spec,
-                "symbol": rows["symbol"][0].as_py(),
-                "n_train": len(rows),
-                "train_end": rows["trade_date"][-1].as_py(),
-                "label_min": label.min(),
-                "label_max": label.max(),
-                "label_std": (label - label[0]).std(),
-                "train_rmse": _rmse(staged_predictions(fitted, 0, inputs)[-1] - label),
-                "input_gain": fitted.gain[0],
-                "input_constant": inputs.min(axis=1).round(9) == inputs.max(axis=1).round(9),
-                "trees": list(trees),
-            }
-        )
-    return pa.Table.from_pylist(models, schema)
+
+class History:
+    """One symbol's rows in date order, with the inputs (input, row) and labels of a spec."""
+
+    def __init__(self, rows: pa.Table, spec: dict) -> None:
+        self.rows, self.symbol = rows, rows["symbol"][0].as_py()
+        self.inputs = np.array([rows[name].to_numpy() for name in spec["inputs"]], dtype=float)
+        self.label = rows[spec["label"]].to_numpy().astype(float)
+
+
+Task = Callable[[list[History], dict], Iterator[dict]]
+
+
+def run_partition(
+    batches: Iterator[pa.RecordBatch], task: Task, specs: list[dict], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Run ``task`` for every spec, holding no more than a batch and one symbol at a time."""
+    for symbols in _whole_symbols(batches):
+        for spec in specs:
+            results = list(task([History(rows, spec) for rows in symbols], spec))
+            if results:
+                yield pa.RecordBatch.from_pylist(results, schema)
+
+
+def fit_models(histories: list[History], spec: dict) -> Iterator[dict]:
+    """One row of the model table per symbol, fitted on all of its rows."""
+    for history, model in zip(histories, _fit([(history, None) for history in histories], spec)):
+        inputs, label = history.inputs, history.label
+        yield {
+            **spec,
+            "symbol": history.symbol,
+            "n_train": len(label),
+            "train_end": history.rows["trade_date"][-1].as_py(),
+            "label_min": label.min(),
+            "label_max": label.max(),
+            "label_std": (label - label[0]).std(),
+            "train_rmse": _rmse(model.staged_predictions(inputs)[-1] - label),
+            "input_gain": model.gain,
+            "input_constant": inputs.min(axis=1).round(9) == inputs.max(axis=1).round(9),
+            "trees": list(zip(model.split_input.astype(np.int32), model.threshold, model.leaf_value)),
+        }
 
 
-def trace_errors(rows: pa.Table, specs: list[dict], schema: pa.Schema) -> pa.Table:
+def trace_errors(histories: list[History], spec: dict) -> Iterator[dict]:
     """Fit on the leading ``train`` rows; give each split's error after every tree."""
-    rows = rows.sort_by("trade_date")
-    split = rows["split"].to_numpy()
-    curves = []
-    for spec in specs:
-        inputs, label = _matrix(rows, spec["inputs"]), rows[spec["label"]].to_numpy()
-        fitted = _fit(inputs, label, [np.sum(split == "train")], spec)
-        errors = staged_predictions(fitted, 0, inputs) - label
-        curves += [
-            {
-                "symbol": rows["symbol"][0].as_py(),
+    splits = [history.rows["split"].to_numpy() for history in histories]
+    models = _fit([(history, np.sum(split == "train")) for history, split in zip(histories, splits)], spec)
+    for history, split, model in zip(histories, splits, models):
+        errors = model.staged_predictions(history.inputs) - history.label
+        for part in dict.fromkeys(split):
+            yield {
+                "symbol": history.symbol,
                 "name": spec["name"],
                 "split": part,
                 "n_rows": np.sum(split == part),
                 "rmse": _rmse(errors[:, split == part]),
             }
-            for part in dict.fromkeys(split)
-        ]
-    return pa.Table.from_pylist(curves, schema)
 
 
-def walk_forward(rows: pa.Table, spec: dict, schema: pa.Schema) -> pa.Table:
+def walk_forward(histories: list[History], spec: dict) -> Iterator[dict]:
     """For each row with a ``request``, model the history ending there: holdout error and forecast.
 
-    Histories with the same ``n_train`` have the same training rows, and so the same model.
+    A symbol's requests with the same ``n_train`` have the same training rows, and so the same model.
     """
-    rows = rows.sort_by("trade_date")
-    inputs, label = _matrix(rows, spec["inputs"]), rows[spec["label"]].to_numpy()
-    requests = pa.Table.from_struct_array(rows["request"].drop_null())
-    if not len(requests):
-        return schema.empty_table()
-    n_rows, n_train = requests["n_rows"].to_numpy(), requests["n_train"].to_numpy()
-    future_inputs = np.stack(requests["future_inputs"].to_numpy())
-
-    predicted_close, rmse = np.empty((2, len(requests)))
-    sizes = np.unique(n_train)
-    for together in np.array_split(sizes, min(len(sizes), 1 + sizes.sum() // _ROWS_PER_FIT)):
-        fitted = _fit(inputs, label, together, spec)
-        for model, size in enumerate(together):
-            for i in np.flatnonzero(n_train == size):
-                scored = np.column_stack([inputs[:, size : n_rows[i]], future_inputs[i]])
-                predictions = staged_predictions(fitted, model, scored)[-1]
-                predicted_close[i] = predictions[-1]
-                rmse[i] = _rmse(predictions[:-1] - label[size : n_rows[i]])
-    results = requests.append_column("predicted_close", [predicted_close]).append_column("rmse", [rmse])
-    return results.select(schema.names).cast(schema)
-
-
-def _fit(inputs: np.ndarray, label: np.ndarray, sizes, spec: dict) -> Ensembles:
-    return fit_prefixes(inputs, label, np.array(sizes), **{name: spec[name] for name in _TREE_SETTINGS})
-
-
-def _matrix(rows: pa.Table, names: list[str]) -> np.ndarray:
-    return np.array([rows[name].to_numpy() for name in names], dtype=float)
+    for history in histories:
+        requests = history.rows["request"].drop_null().to_pylist()
+        sizes = sorted({request["n_train"] for request in requests})
+        models = dict(zip(sizes, _fit([(history, size) for size in sizes], spec)))
+        for request in requests:
+            holdout = slice(request["n_train"], request["n_rows"])
+            scored = np.column_stack([history.inputs[:, holdout], request["future_inputs"]])
+            predictions = models[request["n_train"]].staged_predictions(scored)[-1]
+            rmse = _rmse(predictions[:-1] - history.label[holdout])
+            yield {**request, "symbol": history.symbol, "predicted_close": predictions[-1], "rmse": rmse}
+
+
+def _fit(leading_rows: list[tuple[History, int | None]], spec: dict) -> list[Ensemble]:
+    training_sets = [(history.inputs[:, :size], history.label[:size]) for history, size in leading_rows]
+    return fit_ensembles(training_sets, **{name: spec[name] for name in _TREE_SETTINGS})
+
+
+def _whole_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
+    """The symbols that each batch completes. A batch's last symbol may go on in the next one."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_tables([*unfinished, pa.table(batch)])
+        ends = pc.run_end_encode(rows["symbol"].combine_chunks()).run_ends.to_pylist()
+        symbols = [rows[start:end] for start, end in pairwise([0, *ends])]
+        unfinished = symbols[-1:]
+        yield symbols[:-1]
+    yield unfinished
 
 
 def _rmse(errors: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from closecall.functions.text import matches
 from closecall.operators import polarity
 from closecall.operators.polarity import CAPITALS_BOOST, CONTEXT_DISTANCES, MODIFIER_BOOST, NEGATION_FACTOR
+from closecall.session import broadcast_if_small
 
 # The published idioms with their valence, two-word dampeners, and strengths of the further rules.
 IDIOMS = {
@@ -38,101 +39,99 @@ def full_polarity_scores(
     key: Sequence[str] = ("link",),
 ) -> DataFrame:
     """The ``key`` of each text with its ``neg``, ``neu``, ``pos``, ``compound`` and ``polarity``."""
-    rated = _longest_entries(_tokens(texts, text, key), _entries(lexicon), key)
-    own_effects = context_words.selectExpr("word", "effect")
-    in_context = polarity.with_context_effects(rated.join(own_effects, "word", "left"), context_words)
-    weighted = in_context.withColumn("valence", F.expr(_valence_in_context()))
-    return polarity.text_scores(weighted, key, emphasis_in_compound=True)
+    rated = _rate_entries(_tokens(texts, text, key), _with_idioms(lexicon), key)
+    with_own_effect = rated.join(broadcast_if_small(context_words.select("word", "effect")), "word", "left")
+    in_context = polarity.with_context_effects(with_own_effect, context_words)
+    return polarity.text_scores(_apply_context(in_context), key, emphasis_in_compound=True)
 
 
 def _tokens(texts: DataFrame, text: str, key: Sequence[str]) -> DataFrame:
-    """One row per run of non-spaces. Its ``word`` has no punctuation around it."""
+    """One row per run of non-spaces. Its ``word`` is in lower case, without punctuation around it."""
 
     def word(token: Column) -> Column:
         return F.lower(F.regexp_extract(token, r"[\p{L}\p{N}](?:.*[\p{L}\p{N}])?", 0))
 
-    questions = F.regexp_count(text, F.lit(r"\?"))
-    emphasis = polarity.exclamation_emphasis(F.col(text)) + (
-        F.when(questions > 3, MANY_QUESTIONS_BOOST).when(questions > 1, questions * QUESTION_BOOST).otherwise(0.0)
-    )
-    return (
-        texts.select(*key, matches(F.translate(text, "’", "'"), r"\S+").alias("tokens"), emphasis.alias("emphasis"))
-        .withColumn("words", F.transform("tokens", word))
-        .selectExpr(
-            "*",
-            "size(words) AS n_words",
-            "array_position(words, 'but') - 1 AS but_at",
-            f"exists(tokens, token -> NOT {polarity.in_capitals('token')}) AS mixed_case",
-        )
-        .selectExpr("*", "posexplode_outer(words) AS (at, word)")
-    )
+    tokens = matches(F.replace(text, F.lit("’"), F.lit("'")), r"\S+")
+    emphasis = polarity.exclamation_emphasis(F.col(text)) + _question_emphasis(F.col(text))
+    tokenized = texts.select(*key, tokens.alias("tokens"), emphasis.alias("emphasis"))
+    return polarity.explode_words(tokenized.withColumn("words", F.transform("tokens", word)))
+
 
+def _question_emphasis(text: Column) -> Column:
+    n_marks = F.regexp_count(text, F.lit(r"\?"))
+    several = F.when(n_marks > 1, n_marks * QUESTION_BOOST).otherwise(0.0)
+    return F.when(n_marks > 3, MANY_QUESTIONS_BOOST).otherwise(several)
 
-def _entries(lexicon: DataFrame) -> DataFrame:
+
+def _with_idioms(lexicon: DataFrame) -> DataFrame:
     """The lexicon plus the idioms that it does not rate itself."""
-    idioms = lexicon.sparkSession.range(1).select(
-        F.explode(F.create_map(*(F.lit(part) for idiom in IDIOMS.items() for part in idiom))).alias("term", "valence")
-    )
-    return lexicon.select("term", "valence").unionByName(idioms.join(lexicon, "term", "left_anti"))
+    listed = ", ".join(f"('{idiom}', {valence}D)" for idiom, valence in IDIOMS.items())
+    idioms = lexicon.sparkSession.sql(f"SELECT * FROM VALUES {listed} AS idioms(term, valence)")
+    return lexicon.select("term", "valence").union(idioms.join(lexicon, "term", "left_anti"))
 
 
-def _longest_entries(tokens: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rate each place where an entry starts. Words inside a phrase get no valence of their own."""
-    by_first_word = (
-        entries.selectExpr("split(term, ' ') AS parts", "valence")
-        .groupBy(F.expr("parts[0]").alias("word"))
-        .agg(F.expr("sort_array(collect_list(struct(size(parts) AS n, parts, valence)), false) AS options"))
+def _rate_entries(tokens: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each word the valence of the longest entry starting there, unless a phrase has taken it."""
+    phrases = entries.selectExpr("split(term, ' ') AS parts", "valence")
+    by_first_word = phrases.groupBy(F.expr("parts[0]").alias("word")).agg(
+        F.expr("sort_array(collect_list(struct(size(parts) AS n, parts, valence)), false) AS options")
     )
-    emoticons = entries.where(F.col("term").rlike(r"\A[^\p{L}\p{N}]|[^\p{L}\p{N}]\z")).toDF("face", "face_valence")
+    has_punctuation = F.col("term").rlike(r"\A[^\p{L}\p{N}]|[^\p{L}\p{N}]\z")
+    emoticons = entries.where(has_punctuation).toDF("face", "face_valence")
+    longest = phrases.selectExpr("greatest(max(size(parts)), 2)").scalar()
     earlier = Window.partitionBy(*key).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    longest = entries.selectExpr("max(size(split(term, ' ')))").scalar()
     return (
         tokens.withColumn("ahead", F.slice("words", F.col("at") + 1, longest))
         .selectExpr(
-            *key,
-            *("n_words", "emphasis", "but_at", "mixed_case", "at", "word", "ahead", "tokens[at] AS token"),
-            "rtrim('.,!?', lower(tokens[at])) AS face",
-            *(f"get(words, at - {back}) AS word_{back}" for back in CONTEXT_DISTANCES),
+            "* EXCEPT (tokens, words)",
+            "rtrim('.,!?', lower(token)) AS face",
             *(f"get(tokens, at - {back}) AS token_{back}" for back in CONTEXT_DISTANCES),
         )
-        .join(by_first_word, "word", "left")
-        .join(emoticons, "face", "left")
+        .join(broadcast_if_small(by_first_word), "word", "left")
+        .join(broadcast_if_small(emoticons), "face", "left")
         .where("options IS NOT NULL OR face_valence IS NOT NULL OR coalesce(at, 0) = 0")
-        .selectExpr("*", "get(filter(options, entry -> entry.parts = slice(ahead, 1, entry.n)), 0) AS entry")
+        .withColumn("entry", F.expr("get(filter(options, it -> it.parts = slice(ahead, 1, it.n)), 0)"))
         .withColumn("taken_until", F.max(F.expr("at + entry.n")).over(earlier))
-        .selectExpr("*", "if(at < taken_until, NULL, coalesce(face_valence, entry.valence)) AS valence")
+        .withColumn("valence", F.expr("if(at < taken_until, NULL, coalesce(face_valence, entry.valence))"))
     )
 
 
-def _valence_in_context() -> str:
-    """The SQL that applies the three preceding words to a valence, from the nearest outwards."""
+def _apply_context(words: DataFrame) -> DataFrame:
+    """Adjust each ``valence`` for capitals, the three words before it from the nearest, and "but"."""
     pairs = ", ".join(f"'{pair}'" for pair in DAMPENING_PAIRS)
-    valence = f"valence + sign(valence) * {_capitals_boost('token')}"
-    for back in CONTEXT_DISTANCES:
-        strength = f"({MODIFIER_BOOST}D + {_capitals_boost(f'token_{back}')}) * {MODIFIER_WEIGHTS[back]}D"
-        push = f"sign(valence) * {polarity.modifier_direction(f'effect_{back}')} * {strength}"
-        valence = f"({valence} + {push}) * {_negation_factor(back)}"
-    dampened = f"word_2 || ' ' || word_1 IN ({pairs}) OR word_3 || ' ' || word_2 IN ({pairs})"
-    least = "word_1 = 'least' AND coalesce(word_2, '') NOT IN ('at', 'very')"
     is_modifier = f"effect IN ('boost', 'dampen') OR word || ' ' || get(ahead, 1) IN ({pairs})"
-    return f"""
-        if(entry.n = 1 AND ({is_modifier}), NULL,
-           ({valence} - if({dampened}, sign({valence}) * {MODIFIER_BOOST}D, 0))
-           * if({least}, {NEGATION_FACTOR}D, 1)
-           * {polarity.contrast_factor()})"""
+    after_pair = f"word_2 || ' ' || word_1 IN ({pairs}) OR word_3 || ' ' || word_2 IN ({pairs})"
+    after_least = "word_1 = 'least' AND coalesce(word_2, '') NOT IN ('at', 'very')"
+    steps = [
+        f"if(entry.n = 1 AND ({is_modifier}), NULL, valence)",
+        f"valence + sign(valence) * {_capitals_boost('token')}",
+        *(f"(valence + {_modifier_push(back)}) * {_negation_factor(back)}" for back in CONTEXT_DISTANCES),
+        f"valence - if({after_pair}, sign(valence) * {MODIFIER_BOOST}D, 0)",
+        f"valence * if({after_least}, {NEGATION_FACTOR}D, 1) * {polarity.contrast_factor()}",
+    ]
+    for step in steps:
+        words = words.withColumn("valence", F.expr(step))
+    return words
 
 
 def _capitals_boost(token: str) -> str:
     return f"if(mixed_case AND {polarity.in_capitals(token)}, {CAPITALS_BOOST}D, 0)"
 
 
+def _modifier_push(back: int) -> str:
+    strength = f"({MODIFIER_BOOST}D + {_capitals_boost(f'token_{back}')}) * {MODIFIER_WEIGHTS[back]}D"
+    return f"sign(valence) * {polarity.modifier_direction(f'effect_{back}')} * {strength}"
+
+
 def _negation_factor(back: int) -> str:
-    """ "Never so good" strengthens and "without doubt good" is plain; other negations turn round."""
+    """A negation changes the sign, but "never so good" is stronger and "without doubt good" plain."""
     word = f"word_{back}"
     between = ", ".join(["NULL", *(f"word_{nearer}" for nearer in range(1, back))])
+    never_so = f"{word} = 'never' AND ('so' IN ({between}) OR 'this' IN ({between}))"
+    negates = f"effect_{back} = 'negate' OR {word} = 'no' OR endswith({word}, 'n\\'t')"
     return f"""
-        CASE WHEN {word} = 'never' AND ('so' IN ({between}) OR 'this' IN ({between})) THEN {NEVER_SO_FACTOR}D
+        CASE WHEN {never_so} THEN {NEVER_SO_FACTOR}D
              WHEN {word} IN ('without', 'no') AND 'doubt' IN ({between}) THEN 1
-             WHEN effect_{back} = 'negate' OR {word} = 'no' OR endswith({word}, 'n\\'t') THEN {NEGATION_FACTOR}D
+             WHEN {negates} THEN {NEGATION_FACTOR}D
              ELSE 1
         END"""

@@ -78,11 +78,13 @@ def _templates(blocks: DataFrame) -> DataFrame:
     """The blocks that stand under a good share of the stories of one site, or of all sites."""
     sightings = blocks.select(F.explode(F.array("site", F.lit(_ALL_SITES))).alias("site"), "story", "block")
     n_stories = F.count_distinct("story")
+    # Spark splits a skewed join only between plain tables, and the site of all sites is hot.
+    site_sizes = materialize(sightings.groupBy("site").agg(n_stories.alias("n_on_site")))
     return (
         sightings.groupBy("site", "block")
         .agg(n_stories.alias("n_with_block"))
         .where(F.col("n_with_block") >= MIN_TEMPLATE_STORIES)
-        .join(sightings.groupBy("site").agg(n_stories.alias("n_on_site")), "site")
+        .join(site_sizes, "site")
         .where(F.col("n_with_block") >= MIN_TEMPLATE_SHARE * F.col("n_on_site"))
         .select("site", "block")
     )

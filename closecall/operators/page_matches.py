@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 HOURS_BEFORE = 168
 HOURS_AFTER = 1
 
+_HIT = ["hit_id", "symbol", "link", "seen_at"]
+
 # The order of events at one instant, which puts a fetch on either bound inside the window.
 _OPENS, _FETCH, _CLOSES = -1, 0, 1
 
@@ -16,18 +18,17 @@ def match_pages(hits: DataFrame, fetches: DataFrame) -> DataFrame:
     A link can have very many hits and fetches, so they are never paired. Both ends of each window
     go on a timeline with the fetches, and the answer is the difference of two running counts.
     """
-    opens, closes = f"seen_at - INTERVAL {HOURS_BEFORE} HOURS", f"seen_at + INTERVAL {HOURS_AFTER} HOURS"
-    bounds = hits.selectExpr(
-        "hit_id", "symbol", "link", "seen_at", f"stack(2, {opens}, {_OPENS}, {closes}, {_CLOSES}) AS (at, event)"
-    )
+    opens = f"seen_at - INTERVAL {HOURS_BEFORE} HOURS, {_OPENS}"
+    closes = f"seen_at + INTERVAL {HOURS_AFTER} HOURS, {_CLOSES}"
+    bounds = hits.selectExpr(*_HIT, f"stack(2, {opens}, {closes}) AS (at, event)")
     downloads = fetches.selectExpr(
         "link", "fetched_at AS at", f"{_FETCH} AS event", "struct(fetched_at, fetch_id) AS page"
     )
     return (
         _pages_so_far(bounds.unionByName(downloads, allowMissingColumns=True))
         .where(f"event != {_FETCH}")
-        .groupBy("hit_id", "symbol", "link", "seen_at")
-        .agg(F.expr("sum(event * n_so_far) AS n_pages"), F.max("latest").alias("latest"))
+        .groupBy(_HIT)
+        .agg(F.expr("max(n_so_far) - min(n_so_far) AS n_pages"), F.max("latest").alias("latest"))
         .withColumn("latest", F.expr("if(n_pages > 0, latest, NULL)"))
         .selectExpr(
             *("hit_id", "symbol", "link", "n_pages", "latest.fetch_id"),
@@ -42,8 +43,9 @@ def _pages_so_far(events: DataFrame) -> DataFrame:
     The timeline is cut into hours, each summed on its own; only hourly totals meet per link.
     """
     hour = ["link", "day", "hour"]
-    events = events.selectExpr("*", "date(at) AS day", "extract(HOUR FROM at) AS hour")
-    earlier_hours = Window.partitionBy("link").orderBy("day", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    events = events.selectExpr("*", "date(at) AS day", "extract(HOUR FROM at) AS hour").repartition(*hour)
+    by_hour = Window.partitionBy("link").orderBy("day", "hour")
+    earlier_hours = by_hour.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         events.groupBy(hour)
         .agg(F.count("page").alias("n"), F.max("page").alias("page"))

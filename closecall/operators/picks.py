@@ -1,7 +1,10 @@
 """Buy and sell picks across symbols, and measures of how good they were.
 
 A date can hold every symbol, so its leaders come from an aggregate that combines before the
-shuffle, never from a window over the date. Ties go to the symbol listed first, by ``entry_no``.
+shuffle, never from a window over the date. Such aggregates hold one or two short rows per calendar
+day however large the data is, and so can be broadcast.
+
+Ties go to the symbol listed first, by ``entry_no``.
 """
 
 from collections.abc import Sequence
@@ -79,7 +82,7 @@ def pick_report(signals: DataFrame) -> DataFrame:
         "predicted_sell": F.expr("int(symbol = sell)"),
         **actual_picks(),
     }
-    return signals.join(leaders, "as_of").withColumns(flags).select(*signals.columns, *flags)
+    return signals.join(F.broadcast(leaders), "as_of").withColumns(flags).select(*signals.columns, *flags)
 
 
 def predicted_picks(value: Column | str, signal: str, suffix: str = "") -> list[Column]:
@@ -107,7 +110,7 @@ def actual_movers(listed_bars: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(array_distinct(array(best_change, worst_change))) AS actual_change")
     )
     return (
-        moves.join(extremes, ["trade_date", "actual_change"])
+        moves.join(F.broadcast(extremes), ["trade_date", "actual_change"])
         .withColumns(actual_picks())
         .select("trade_date", "symbol", "actual_change", "actual_buy", "actual_sell", "n_symbols")
     )

@@ -1,7 +1,7 @@
 """Lexicon-and-rule polarity of texts, after Hutto and Gilbert (2014).
 
-Texts are exploded into words, joined to the word tables and summed again. The word tables carry no
-broadcast hint: Spark broadcasts them after checking their size, and shuffles if they are too large.
+Texts are exploded into words, joined to the word tables and summed again. With small word tables
+that takes no shuffle, because a text's words never leave its partition.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from closecall.functions.sentiment import polarity_class
 from closecall.functions.text import WORD, matches
+from closecall.session import broadcast_if_small
 
 # The published strengths of the context rules.
 CAPITALS_BOOST = 0.733
@@ -34,27 +35,18 @@ def polarity_scores(
     """The ``key`` of each text with its ``neg``, ``neu``, ``pos``, ``compound`` and ``polarity``.
 
     A word's valence grows if it stands out in capitals, moves with each booster or dampener among
-    the three words before it, turns round after a negation there, and is weighted around "but".
+    the three words before it, changes sign after a negation there, and is weighted around "but".
     """
     tokenized = texts.select(
         *key,
         matches(F.col(text), WORD).alias("tokens"),
         exclamation_emphasis(F.col(text)).alias("emphasis"),
-    ).selectExpr(
-        "*",
-        "transform(tokens, token -> lower(token)) AS words",
-        f"exists(tokens, token -> NOT {in_capitals('token')}) AS mixed_case",
-    )
+    ).withColumn("words", F.expr("transform(tokens, token -> lower(token))"))
+    valences = lexicon.where("valence != 0").selectExpr("term AS word", "valence")
     # A text's first row stays even without a valence, so that every text reaches the sums.
     rated = (
-        tokenized.selectExpr("*", "size(words) AS n_words", "array_position(words, 'but') - 1 AS but_at")
-        .selectExpr("*", "posexplode_outer(words) AS (at, term)")
-        .selectExpr(
-            *key,
-            *("n_words", "emphasis", "but_at", "mixed_case", "at", "term", "tokens[at] AS token"),
-            *(f"get(words, at - {back}) AS word_{back}" for back in CONTEXT_DISTANCES),
-        )
-        .join(lexicon.where("valence != 0").select("term", "valence"), "term", "left")
+        explode_words(tokenized)
+        .join(broadcast_if_small(valences), "word", "left")
         .where("valence IS NOT NULL OR coalesce(at, 0) = 0")
     )
     effects = [f"effect_{back}" for back in CONTEXT_DISTANCES]
@@ -68,8 +60,30 @@ def polarity_scores(
     return text_scores(weighted, key, emphasis_in_compound=False)
 
 
+def explode_words(texts: DataFrame) -> DataFrame:
+    """One row for each of a text's ``tokens`` and ``words``, or one of nulls for a text without any.
+
+    A row has its position ``at``, the three words before it, and what the rules ask of the text.
+    """
+    return (
+        texts.selectExpr(
+            "*",
+            "size(words) AS n_words",
+            "array_position(words, 'but') - 1 AS but_at",
+            f"exists(tokens, token -> NOT {in_capitals('token')}) AS mixed_case",
+        )
+        .selectExpr("*", "posexplode_outer(words) AS (at, word)")
+        .selectExpr(
+            "*",
+            "tokens[at] AS token",
+            *(f"get(words, at - {back}) AS word_{back}" for back in CONTEXT_DISTANCES),
+        )
+    )
+
+
 def with_context_effects(words: DataFrame, context_words: DataFrame) -> DataFrame:
     """Add ``effect_1`` to ``effect_3``: what the preceding ``word_1`` to ``word_3`` do, if anything."""
+    context_words = broadcast_if_small(context_words)
     for back in CONTEXT_DISTANCES:
         effects = context_words.selectExpr(f"word AS word_{back}", f"effect AS effect_{back}")
         words = words.join(effects, f"word_{back}", "left")

@@ -1,13 +1,14 @@
 """Independent boosted-tree models for many symbols, as rows of a table.
 
-MLlib spreads one model over a cluster; this work is very many small models. Spark groups the rows
-by symbol and each task fits the symbols it gets. A group has one row per trading day, some 250 a
-year, so its size is bounded by the calendar and not by the size of the data.
+MLlib spreads one model over a cluster; this work is very many small models. Spark partitions the
+rows by symbol and each task fits the symbols it gets. A symbol has one row per trading day, some 250
+a year, so its size is bounded by the calendar and not by the size of the data.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -41,7 +42,7 @@ _WALK_SCHEMA = """
 def fit_per_series(train: DataFrame, *specs: ModelSpec) -> DataFrame:
     """One model per symbol and spec, with its settings, inputs, training summary and trees."""
     rows = train.select(*BAR_KEY, *_columns_used(specs))
-    return _per_symbol(rows, fit_tasks.fit_models, [asdict(spec) for spec in specs], MODEL_SCHEMA)
+    return _per_symbol(rows, fit_tasks.fit_models, specs, MODEL_SCHEMA)
 
 
 def with_models(rows: DataFrame, models: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, Column]:
@@ -73,7 +74,7 @@ def error_curves(rows: DataFrame, *specs: ModelSpec) -> DataFrame:
     Every symbol must have training rows, and they must be its earliest.
     """
     rows = rows.select(*BAR_KEY, "split", *_columns_used(specs))
-    return _per_symbol(rows, fit_tasks.trace_errors, [asdict(spec) for spec in specs], _CURVE_SCHEMA)
+    return _per_symbol(rows, fit_tasks.trace_errors, specs, _CURVE_SCHEMA)
 
 
 def walk_forward_summary(
@@ -86,7 +87,7 @@ def walk_forward_summary(
     """
     carried = carried_features()
     request = F.struct(
-        *("symbol", "as_of_dates", "n_rows", "n_train", "open_price", "close_price"),
+        *("as_of_dates", "n_rows", "n_train", "open_price", "close_price"),
         F.array(*(carried.get(name, name) for name in spec.inputs))
         .cast("array<double>")
         .alias("future_inputs"),
@@ -98,7 +99,7 @@ def walk_forward_summary(
         .withColumn("request", F.when(F.size("as_of_dates") > 0, request))
         .select(*BAR_KEY, *_columns_used([spec]), "request")
     )
-    results = _per_symbol(rows, fit_tasks.walk_forward, asdict(spec), _WALK_SCHEMA)
+    results = _per_symbol(rows, fit_tasks.walk_forward, [spec], _WALK_SCHEMA)
     return latest_actuals(results).select(
         "symbol",
         F.explode("as_of_dates").alias("as_of"),
@@ -120,14 +121,12 @@ def input_importance(models: DataFrame) -> DataFrame:
     )
 
 
-def _per_symbol(rows: DataFrame, task: Callable, settings: object, ddl: str) -> DataFrame:
+def _per_symbol(rows: DataFrame, task: fit_tasks.Task, specs: Sequence[ModelSpec], ddl: str) -> DataFrame:
+    """Rows that come from the feature windows are already in place, and Spark skips the shuffle."""
     schema = StructType.fromDDL(ddl)
-    arrow_schema = to_arrow_schema(schema)
-    return (
-        spread(rows, "symbol")
-        .groupBy("symbol")
-        .applyInArrow(lambda group: task(group, settings, arrow_schema), schema)
-    )
+    settings = [asdict(spec) for spec in specs]
+    run = partial(fit_tasks.run_partition, task=task, specs=settings, schema=to_arrow_schema(schema))
+    return spread(rows.repartition("symbol"), "symbol").sortWithinPartitions(BAR_KEY).mapInArrow(run, schema)
 
 
 def _columns_used(specs: Sequence[ModelSpec]) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closecall.functions import text
 from closecall.operators.keyed import top_per_key
+from closecall.session import broadcast_if_small
 
 
 def term_frequencies(
@@ -24,7 +25,7 @@ def weightiest_terms(stories: DataFrame, articles: DataFrame, lexicon: DataFrame
     """Per symbol and side, the ``k`` lexicon terms with the most valence in its summaries."""
     words = _words(articles, text.matches(F.col("summary"), text.WORD))
     rated = words.withColumn("term", F.lower("term")).join(
-        lexicon.where("valence != 0").select("term", "valence"), "term"
+        broadcast_if_small(lexicon.where("valence != 0").select("term", "valence")), "term"
     )
     impacts = _count_by_symbol(stories, rated, "valence").selectExpr(
         "*", "if(valence > 0, 'positive', 'negative') AS side", "round(n * valence, 6) AS impact"
@@ -73,7 +74,7 @@ def _words(articles: DataFrame, tokens: Column) -> DataFrame:
 
 
 def _without(words: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return words.join(stop_words.selectExpr("word AS term"), "term", "left_anti")
+    return words.join(broadcast_if_small(stop_words.selectExpr("word AS term")), "term", "left_anti")
 
 
 def _count_by_symbol(stories: DataFrame, words: DataFrame, *attributes: str) -> DataFrame:

@@ -28,7 +28,7 @@ def universe_top_symbols(spark: SparkSession, data_dir: str, *, limit: int = 10)
     market = Market(spark, data_dir)
     first = market.universe(limit)
     histories = (
-        market.bars(first)
+        market.bars(first, few=limit > 0)
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n_bars"),

@@ -4,10 +4,11 @@ import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closecall.operators import articles, bars, features, flags, news_scores, splits, stories, universe
 from closecall.operators.polarity import polarity_scores
-from closecall.settings import HISTORY_START
+from closecall.settings import HISTORY_START, NEWS_DAYS
 from closecall.sources.folders import Folder
 from closecall.sources.sentiment_csv import read_sentiment
 from closecall.sources.tables import read_table, table_path
@@ -34,17 +35,22 @@ class Market:
         """The symbols that a caller named, as a table; None stands for no choice."""
         if symbols is None:
             return None
-        return self.spark.createDataFrame([(symbol,) for symbol in set(symbols)], "symbol string")
+        names = F.lit(sorted(set(symbols))).cast("array<string>")
+        return self.spark.tvf.explode(names).toDF("symbol")
 
     def bars(
-        self, symbols: DataFrame | None = None, start: date | None = None, end: date | None = None
+        self,
+        symbols: DataFrame | None = None,
+        start: date | None = None,
+        end: date | None = None,
+        few: bool = False,
     ) -> DataFrame:
-        """The clean bars of ``symbols`` from ``start`` up to but not including ``end``."""
-        return bars.price_history(bars.clean_bars(self.table("price_bars")), symbols, start, end)
+        """The clean bars of ``symbols``, which may be ``few``, from ``start`` to before ``end``."""
+        return bars.price_history(bars.feed_between(self.table("price_bars"), start, end), symbols, few)
 
-    def history(self, run_date: date, symbols: DataFrame | None = None) -> DataFrame:
+    def history(self, run_date: date, symbols: DataFrame | None = None, few: bool = False) -> DataFrame:
         """The bars that models may use on ``run_date``."""
-        return self.bars(symbols, HISTORY_START, run_date + timedelta(1))
+        return self.bars(symbols, HISTORY_START, run_date + timedelta(1), few)
 
     def features(self, run_date: date, symbols: DataFrame | None = None) -> DataFrame:
         """The feature rows of that history."""
@@ -62,14 +68,14 @@ class Market:
         """The flags in those lines, one per symbol and day."""
         return flags.daily_flags(self.flag_lines(csv_path))
 
-    def page_texts(self, fetches: DataFrame | None = None) -> DataFrame:
-        """Title and text of each link's latest page among ``fetches``, by default all."""
+    def page_texts(self, fetches: DataFrame | None = None, links: DataFrame | None = None) -> DataFrame:
+        """Title and text of the latest of the ``fetches`` of each of the ``links``; by default all."""
         fetches = self.table("news_pages") if fetches is None else fetches
-        return articles.extract_article(articles.latest_pages(fetches))
+        return articles.extract_article(articles.latest_pages(fetches, links))
 
-    def articles(self, fetches: DataFrame | None = None) -> DataFrame:
+    def articles(self, fetches: DataFrame | None = None, links: DataFrame | None = None) -> DataFrame:
         """Those texts with their keywords and summaries."""
-        return articles.summarize_article(self.page_texts(fetches), self.table("stop_words"))
+        return articles.summarize_article(self.page_texts(fetches, links), self.table("stop_words"))
 
     def polarity(self, texts: DataFrame, text: str = "summary", keep: tuple[str, ...] = ()) -> DataFrame:
         """Score a text column of rows with a ``link`` by this folder's word tables."""
@@ -84,17 +90,23 @@ class Market:
         """One row per symbol and link that a search found."""
         return stories.distinct_stories(self.table("news_hits"))
 
-    def classed_stories(self) -> DataFrame:
-        """The stories with the polarity of their articles."""
-        return stories.with_polarity(self.stories(), self.polarity(self.articles()))
-
-    def daily_news(self) -> DataFrame:
-        """The stories of each class per symbol and day."""
-        return news_scores.daily_counts(self.classed_stories())
-
-    def week_scores(self) -> DataFrame:
-        """The news score of the week up to each day that has one."""
-        return news_scores.past_week_scores(self.daily_news())
+    def classed(self, linked: DataFrame, few: bool = False) -> DataFrame:
+        """Rows with a ``link``, with its article's polarity. For a ``few``, no other page is scored."""
+        return stories.with_polarity(linked, self.polarity(self.articles(links=linked if few else None)))
+
+    def daily_news(self, run_date: date | None = None, days: int = 0) -> DataFrame:
+        """The stories of each class per symbol and day: all, or those that the last ``days`` need."""
+        if run_date is None:
+            return news_scores.daily_counts(self.classed(self.stories()))
+        needed = F.col("published").between(run_date - timedelta(days + NEWS_DAYS), run_date)
+        return news_scores.daily_counts(self.classed(self.stories().where(needed), few=True))
+
+    def week_scores(self, run_date: date | None = None, days: int = 0) -> DataFrame:
+        """The score of the week up to each day that has one: all, or of the last ``days`` only."""
+        scores = news_scores.past_week_scores(self.daily_news(run_date, days))
+        if run_date is None:
+            return scores
+        return scores.where(F.col("day").between(run_date - timedelta(days), run_date))
 
     def instalments(self) -> int:
         """In how many separately saved parts to train: the more data, the more a stop would lose."""

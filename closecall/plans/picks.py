@@ -51,8 +51,8 @@ def daily_pick_reports(
         universe = market.universe(symbol_limit)
         history, scores = concurrently(
             spark,
-            lambda: _keep_histories(market.history(run_date, universe), warehouse),
-            lambda: materialize(_week_scores(market, pending)) if sentiment else None,
+            lambda: _keep_histories(market.history(run_date, universe, few=symbol_limit > 0), warehouse),
+            lambda: materialize(market.week_scores(run_date, days)) if sentiment else None,
         )
         for dates in batched(pending, math.ceil(len(pending) / (instalments or market.instalments()))):
             _report_dates(warehouse, build_features(history), universe, scores, dates, run)
@@ -70,9 +70,8 @@ def daily_pick_reports_with_news(
     output: str | None = None,
 ) -> DataFrame:
     """Write the daily reports with each forecast move scaled by the past week's news."""
-    return daily_pick_reports(
-        spark, data_dir, run_date=run_date, days=days, symbol_limit=symbol_limit, sentiment=True, output=output
-    )
+    options = {"symbol_limit": symbol_limit, "sentiment": True, "output": output}
+    return daily_pick_reports(spark, data_dir, run_date=run_date, days=days, **options)
 
 
 def series_summary(
@@ -169,7 +168,7 @@ def _report_dates(
     )
     signals = picks.join_signals(picks.with_priority(summary, universe), week_scores)
     unmodelled = splits.unmodelled(features, universe, dates)
-    redone = warehouse.spark.range(1, numPartitions=1).select(F.explode(splits.date_array(dates)).alias("as_of"))
+    redone = warehouse.spark.tvf.explode(splits.date_array(dates)).toDF("as_of")
     report, _ = concurrently(
         warehouse.spark,
         lambda: picks.pick_report(materialize(signals)),
@@ -187,11 +186,7 @@ def _finished_dates(warehouse: Warehouse, run: str) -> set[date]:
     return {row.as_of for row in recorded} & report_dates(warehouse.spark, warehouse.path("reports"))
 
 
-def _week_scores(market: Market, calendar: list[date]) -> DataFrame:
-    return market.week_scores().where(F.array_contains(splits.date_array(calendar), F.col("day")))
-
-
 def _baseline_signals(market: Market, run_date: date, days: int) -> DataFrame:
-    calendar = splits.as_of_calendar(run_date, days)
-    summary = picks.baseline_summary(market.features(run_date), calendar)
-    return picks.join_signals(picks.with_priority(summary, market.universe()), _week_scores(market, calendar))
+    summary = picks.baseline_summary(market.features(run_date), splits.as_of_calendar(run_date, days))
+    listed = picks.with_priority(summary, market.universe())
+    return picks.join_signals(listed, market.week_scores(run_date, days))

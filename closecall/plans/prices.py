@@ -65,7 +65,8 @@ def price_history_export(
     """Write one CSV per symbol, by default per listed one, from ``start`` to the day before ``end``."""
     market = Market(spark, data_dir)
     wanted = market.universe() if symbols is None else market.named(symbols)
-    return exported_histories(market.bars(wanted, start, end), Warehouse(spark, output))
+    history = market.bars(wanted, start, end, few=symbols is not None)
+    return exported_histories(history, Warehouse(spark, output))
 
 
 def bars_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

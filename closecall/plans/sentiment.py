@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from closecall.functions.sentiment import COUNTS
 from closecall.operators import flags, keyed, news_returns, news_scores, stories, terms
 from closecall.operators.flags import FLAG_KEY
+from closecall.operators.news_scores import Lookback
 from closecall.plans.market import Market
 from closecall.session import materialize
 from closecall.settings import REPORT_DAYS, RUN_DATE, SERIES_DAYS, ClassWeights
@@ -31,8 +32,7 @@ def first_page_sentiment(
     market = Market(spark, data_dir)
     requests = market.table("sentiment_requests")
     page = stories.search_news(market.stories(), requests, page_size)
-    classed = stories.with_polarity(page, market.polarity(market.articles()))
-    return news_scores.request_scores(classed, requests, weights)
+    return news_scores.request_scores(market.classed(materialize(page), few=True), requests, weights)
 
 
 def sentiment_series_append(
@@ -55,7 +55,7 @@ def sentiment_series_append(
     table = warehouse.table("flag_run", run)
     if not table.exists():
         wanted = market.universe() if symbols is None else market.named(symbols)
-        series = news_scores.sentiment_series(market.daily_news(), wanted, run_date, days, "expanding")
+        series = _series(market, wanted, run_date, days, "expanding")
         table.replace(series.select(*FLAG_KEY, "n_stories", "score", "sentiment"))
     append_sentiment(table.read(), warehouse.path("sentiment_csv"), run)
     return table.read()
@@ -88,7 +88,7 @@ def sentiment_series_upsert(
     market, table = Market(spark, data_dir), Warehouse(spark, output).table("flags")
     columns = [*FLAG_KEY, "sentiment"]
     stored = table.read() if table.exists() else table.replace(market.flags().select(columns))
-    series = news_scores.sentiment_series(market.daily_news(), market.universe(), run_date, days, "expanding")
+    series = _series(market, market.universe(), run_date, days, "expanding")
     actions = materialize(keyed.merge_actions(stored, series.select(columns), FLAG_KEY, ["sentiment"]))
     table.upsert(keyed.changed_rows(actions))
     merged = keyed.with_kept_rows(actions, stored, FLAG_KEY)
@@ -100,7 +100,7 @@ def trailing_sentiment_series(
 ) -> DataFrame:
     """Build daily scores and flags from each day's past week only, so that none looks ahead."""
     market = Market(spark, data_dir)
-    series = news_scores.sentiment_series(market.daily_news(), market.universe(), run_date, days, "trailing")
+    series = _series(market, market.universe(), run_date, days, "trailing")
     return series.select(*FLAG_KEY, *COUNTS, "score", "sentiment")
 
 
@@ -109,19 +109,20 @@ def sentiment_lookahead_audit(
 ) -> DataFrame:
     """Show how far flags built from later news differ from those that could be known on the day."""
     market = Market(spark, data_dir)
-    return news_scores.lookahead_audit(market.daily_news(), market.universe(), run_date, days)
+    return news_scores.lookahead_audit(market.daily_news(run_date, days), market.universe(), run_date, days)
 
 
 def polarity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each symbol's split of good, neutral and bad news, and the effect of failed downloads."""
-    return news_scores.class_shares(Market(spark, data_dir).classed_stories())
+    market = Market(spark, data_dir)
+    return news_scores.class_shares(market.classed(market.stories()))
 
 
 def media_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare news outlets by volume, tone and failed downloads. Each link counts once."""
     market = Market(spark, data_dir)
     links = stories.link_outlets(market.table("news_hits"))
-    tones = news_scores.tone_by(stories.with_polarity(links, market.polarity(market.articles())), "outlet")
+    tones = news_scores.tone_by(market.classed(links), "outlet")
     return tones.selectExpr("outlet", "n_stories AS n_links", "n_failed", *COUNTS, "score")
 
 
@@ -139,9 +140,7 @@ def sampled_sentiment(
     market = Market(spark, data_dir)
     drawn = stories.sample_stories(market.stories(), sample_size, seed)
     sample = Warehouse(spark, output).table("sampled_stories").replace(drawn)
-    fetches = market.table("news_pages").join(sample.select("link"), "link", "left_semi")
-    classed = stories.with_polarity(sample, market.polarity(market.articles(fetches)))
-    estimates = news_scores.tone_by(classed, "symbol").selectExpr(
+    estimates = news_scores.tone_by(market.classed(sample, few=True), "symbol").selectExpr(
         "symbol", "n_stories AS n_sampled", "score AS approx_score"
     )
     return market.stories().groupBy("symbol").agg(F.count("*").alias("n_stories")).join(estimates, "symbol")
@@ -168,6 +167,10 @@ def sentiment_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_returns.fit_class_weights(_score_return_pairs(Market(spark, data_dir)))
 
 
+def _series(market: Market, symbols: DataFrame, run_date: date, days: int, mode: Lookback) -> DataFrame:
+    return news_scores.sentiment_series(market.daily_news(run_date, days), symbols, run_date, days, mode)
+
+
 def _score_return_pairs(market: Market) -> DataFrame:
     return news_returns.score_return_pairs(market.bars(), market.week_scores())
 

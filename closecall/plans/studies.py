@@ -37,7 +37,7 @@ def price_model_run(
     The history reaches from ``start`` to the day before ``end``, by default the run date.
     """
     market = Market(spark, data_dir)
-    history = market.bars(market.named(symbols), start, end or run_date)
+    history = market.bars(market.named(symbols), start, end or run_date, few=True)
     features = build_features(exported_histories(history, Warehouse(spark, output)))
     return forecasts.model_study(features, SLOW_MODEL, run_date)
 
@@ -58,8 +58,9 @@ def sentiment_model_run(
     The flags come from the CSV file or folder ``sentiment_file``, or the ``sentiment_rows`` table.
     """
     market = Market(spark, data_dir)
-    history = exported_histories(market.bars(market.named(symbols), start, end), Warehouse(spark, output))
-    flagged = flags.join_sentiment(history, market.flags(sentiment_file))
+    history = market.bars(market.named(symbols), start, end, few=True)
+    exported = exported_histories(history, Warehouse(spark, output))
+    flagged = flags.join_sentiment(exported, market.flags(sentiment_file))
     features = build_features(flagged, keep=["sentiment"])
     return forecasts.model_study(features, SENTIMENT_MODEL, run_date, keep=["sentiment"])
 

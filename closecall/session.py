@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_BROADCAST_BYTES = 2**23
 _TASKS_PER_CORE = 3
 _LEAST_TASK_BYTES = 2**15
 _SMALL_TASK_BYTES = 2**21
@@ -66,17 +67,26 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition a small input by ``keys`` over all cores, ahead of work that outweighs its bytes.
+def spread(rows: DataFrame, key: str, always: bool = False) -> DataFrame:
+    """Partition by ``key`` over all cores, ahead of work that far outweighs the bytes it starts from.
 
     Spark sizes partitions by bytes, and would leave a few megabytes of pages or training rows to
-    one or two tasks. A large input fills the cores anyway, and is returned as it is.
+    one or two tasks. Rows from a large input fill the cores anyway, and unless ``always`` is set
+    they are returned as they are.
     """
-    n_tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows)
-    if size > n_tasks * _SMALL_TASK_BYTES:
+    spark, size = rows.sparkSession, input_bytes(rows)
+    n_tasks = min(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, 1 + size // _LEAST_TASK_BYTES)
+    if n_tasks == 1 or size > n_tasks * _SMALL_TASK_BYTES and not always:
         return rows
-    return rows.repartition(min(n_tasks, 1 + size // _LEAST_TASK_BYTES), *keys)
+    # Spark would take the session's own count for a repeat of an earlier shuffle, and drop it.
+    if n_tasks == int(spark.conf.get("spark.sql.shuffle.partitions")):
+        n_tasks += 1
+    return rows.repartition(n_tasks, key)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Hint a broadcast if ``rows`` comes from small files; a larger table is joined by shuffle."""
+    return rows.hint("broadcast") if input_bytes(rows) <= _BROADCAST_BYTES else rows
 
 
 def input_bytes(rows: DataFrame) -> int:

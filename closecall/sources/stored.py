@@ -26,8 +26,8 @@ class Layout(NamedTuple):
 
     A ``key`` may stand for one row or for a group; without one, rows are only appended. With
     ``version`` columns, a key's greatest version is in force whenever it was written, so late rows
-    can be upserted without a look at the stored ones. Compaction orders rows by the key column
-    ``time``, so that reads of a period skip the rest.
+    can be upserted without a look at the stored ones. Compaction orders rows by ``time``, which
+    must be part of any key, so that reads of a period skip the rest.
     """
 
     key: tuple[str, ...] = ()
@@ -159,8 +159,10 @@ class StoredTable:
 
 
 def span(rows: DataFrame, time: str) -> tuple[Column, Column]:
-    """The first and last ``time`` in ``rows``, as bounds that Spark pushes into a Parquet scan."""
-    return rows.agg(F.min(time)).scalar(), rows.agg(F.max(time)).scalar()
+    """The first and last ``time`` in ``rows``, as literals that Spark pushes into a Parquet scan."""
+    bounds = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
+    first, last = (F.lit(bound).cast(rows.schema[time].dataType) for bound in bounds)
+    return first, last
 
 
 def _visible(rows: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ _LAYOUTS = {
     "stories": Layout(("symbol", "link")),
     "daily_polarity": Layout(("symbol", "published")),
     "sentiment_alerts": Layout(("symbol",)),
-    "hits": Layout(("link", "seen_at", "hit_id"), time="seen_at"),
+    "hits": Layout(time="seen_at"),
     "fetches": Layout(("link", "fetched_at", "fetch_id"), time="fetched_at"),
     "hit_pages": Layout(("hit_id",)),
     # Input that was set aside, with the reason.

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.sentiment import COUNTS, summed_counts
@@ -94,13 +94,13 @@ class HitPageMatch(StreamJob):
         # A new page reaches hits one window away, and those hits reach pages one window further.
         first, last = span(news, "seen_at")
         reach = F.expr(f"INTERVAL {HOURS_BEFORE + HOURS_AFTER} HOURS")
-        near_hits = self.table("hits").read(news.select("link"))
-        near_pages = self.table("fetches").read(news.select("link"))
-        matches = match_pages(
-            near_hits.where(F.col("seen_at").between(first - reach, last + reach)),
-            near_pages.where(F.col("fetched_at").between(first - 2 * reach, last + 2 * reach)),
-        )
-        self.table("hit_pages").upsert(matches, label)
+        near_hits = self._near("hits", "seen_at", first - reach, last + reach, news)
+        near_pages = self._near("fetches", "fetched_at", first - 2 * reach, last + 2 * reach, news)
+        self.table("hit_pages").upsert(match_pages(near_hits, near_pages), label)
 
     def result(self) -> DataFrame:
         return self.table("hit_pages").read()
+
+    def _near(self, table: str, time: str, first: Column, last: Column, news: DataFrame) -> DataFrame:
+        stored = self.table(table).read().where(F.col(time).between(first, last))
+        return stored.join(news.select("link"), "link", "left_semi")

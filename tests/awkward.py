@@ -32,6 +32,7 @@ STOP_WORDS = [(word,) for word in ("the", "a", "is", "but", "not", "s", "t")]
 WORD_TABLES = {"lexicon_terms": LEXICON, "context_words": CONTEXT_WORDS, "stop_words": STOP_WORDS}
 
 _LAST_DAY = date(2024, 4, 19)
+_NUMBER_FAULTS = [(0, 0.0), (0, 0.0), (1, -1.0), (2, math.inf), (3, math.nan), (3, 0.0), (3, -2.0), (4, None)]
 _WORDS = [
     *("good", "good", "GOOD", "great", "bad", "Awful", "meh", "faint", "plain", "SCHÖN", "電網"),
     *("very", "barely", "not", "isn&#39;t", "but", "But", "the", "a", "is", "plant", "fleet", "order"),
@@ -74,6 +75,12 @@ def _recent_day(rng: random.Random) -> date:
     return _LAST_DAY - timedelta(rng.choice([rng.randrange(45), rng.randrange(400)]))
 
 
+def _bar_numbers(rng: random.Random, opening: float, close: float) -> list:
+    prices = [opening, max(opening, close) + 0.1, min(opening, close) - 0.1, close]
+    volume, dividends = rng.randrange(2**33), rng.choice([0.0] * 20 + [0.25])
+    return [*prices, volume, dividends, rng.choice([0.0] * 20 + [1.0, 2.0])]
+
+
 def _price_bars(rng: random.Random) -> list[tuple]:
     spans = {symbol: (_LAST_DAY, rng.randrange(40, 220)) for symbol in SYMBOLS if symbol != "AAA-B"}
     spans |= {
@@ -94,17 +101,15 @@ def _price_bars(rng: random.Random) -> list[tuple]:
                 continue
             for _ in range(rng.choice([1, 1, 1, 1, 2, 4])):
                 opening, price = round(price, 2), price * rng.choice([1, rng.uniform(0.96, 1.04)])
-                close = round(price, 2)
-                numbers = [opening, max(opening, close) + 0.1, min(opening, close) - 0.1, close]
-                numbers = [10.1] * 4 if symbol == "FLAT" else numbers
-                numbers += [rng.randrange(2**33), rng.choice([0.0] * 20 + [0.25]), rng.choice([0.0] * 20 + [1.0, 2.0])]
-                if symbol != "FLAT" and length > 2 and rng.random() < 0.08:
-                    place, value = rng.choice(
-                        [(0, 0.0), (0, 0.0), (1, -1.0), (2, math.inf), (3, math.nan), (3, 0.0), (3, -2.0), (4, None)]
-                    )
+                numbers = _bar_numbers(rng, opening, round(price, 2))
+                if symbol == "FLAT":
+                    numbers[:4] = [10.1] * 4
+                elif length > 2 and rng.random() < 0.08:
+                    place, value = rng.choice(_NUMBER_FAULTS)
                     numbers[place] = value
                 fetched = datetime.combine(day, time(22, rng.choice([0, 30]))) + timedelta(rng.randrange(2))
-                rows.append((symbol, f"{day} 00:00:00{rng.choice(['-05:00', '+09:00', ''])}", *numbers, fetched))
+                offset = rng.choice(["-05:00", "+09:00", ""])
+                rows.append((symbol, f"{day} 00:00:00{offset}", *numbers, fetched))
     rows += [("AAA-B", *row[1:]) for row in rows if row[0] == "AAA"]
     for text in (None, "", "2024-02-30 00:00", "2024-3-05 00:00", " 2024-03-05", "0000-01-01", "2024/03/05"):
         rows.append((rng.choice(["AAA", "UNDATED"]), text, *rows[0][2:]))
@@ -153,7 +158,8 @@ def _sentence(rng: random.Random) -> str:
 def _moment(rng: random.Random) -> datetime:
     """Whole hours around a clock change and a month's end, so that times tie and hit bounds."""
     start = rng.choice([datetime(2024, 3, 3), datetime(2024, 3, 25)])
-    return start + timedelta(hours=rng.choice([0, 1, 2, 168, 169, 170]), microseconds=rng.choice([0, 0, 0, 1]))
+    hours = rng.choice([0, 1, 2, 168, 169, 170])
+    return start + timedelta(hours=hours, microseconds=rng.choice([0, 0, 0, 1]))
 
 
 def _news_pages(rng: random.Random) -> list[tuple]:

@@ -4,13 +4,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from closecall.operators.boosting import fit_prefixes, staged_predictions
+from closecall.operators.boosting import fit_ensembles
 
 SETTINGS = {"n_trees": 10, "max_depth": 5, "max_bins": 64, "step_size": 0.25}
 
 
-def fit(inputs, label, sizes=None, **overrides):
-    return fit_prefixes(inputs, label, np.array(sizes or [len(label)]), **{**SETTINGS, **overrides})
+def fit(inputs, label, **overrides):
+    return fit_ensembles([(inputs, label)], **{**SETTINGS, **overrides})[0]
 
 
 def exhaustive_tree(inputs, target, depth):
@@ -33,32 +33,31 @@ def test_equals_exhaustive_boosting_when_every_value_has_a_bin(seed):
     for _ in range(4):
         expected.append(expected[-1] + 0.25 * exhaustive_tree(inputs, 2 * (label - expected[-1]), 4))
     fitted = fit(inputs, label, n_trees=5, max_depth=4)
-    np.testing.assert_allclose(staged_predictions(fitted, 0, inputs), expected, rtol=1e-9)
+    np.testing.assert_allclose(fitted.staged_predictions(inputs), expected, rtol=1e-9)
 
 
-def test_a_model_depends_on_neither_its_neighbours_nor_later_rows():
-    inputs = np.random.default_rng(1).normal(size=(11, 400)).cumsum(axis=1)
-    sizes = [1, 2, 70, 299, 300, 320]
-    together = fit(inputs, inputs[3], sizes)
-    for model, size in enumerate(sizes):
-        alone = fit(inputs[:, :size].copy(), inputs[3, :size])
-        for part_together, part_alone in zip(together, alone):
-            np.testing.assert_array_equal(part_together[model], part_alone[0])
+def test_a_model_does_not_depend_on_its_neighbours():
+    rng = np.random.default_rng(1)
+    walks = [size * rng.normal(size=(11, size)).cumsum(axis=1) for size in range(1, 400, 13)]
+    together = fit_ensembles([(inputs, inputs[3]) for inputs in walks], **SETTINGS)
+    for inputs, model in zip(walks, together, strict=True):
+        for part_together, part_alone in zip(model, fit(inputs, inputs[3])):
+            np.testing.assert_array_equal(part_together, part_alone)
 
 
 def test_a_rare_flag_gets_its_own_bin_and_all_the_gain():
     flag = (np.arange(1000) == 500).astype(float)
     inputs = np.array([np.arange(1000.0), 1 - flag])
     fitted = fit(inputs, 10 + 5 * flag)
-    np.testing.assert_allclose(staged_predictions(fitted, 0, inputs)[-1], 10 + 5 * flag)
-    assert fitted.gain[0, 1] == pytest.approx(fitted.gain[0].sum())
+    np.testing.assert_allclose(fitted.staged_predictions(inputs)[-1], 10 + 5 * flag)
+    assert fitted.gain[1] == pytest.approx(fitted.gain.sum())
 
 
 def test_a_constant_label_is_predicted_exactly_without_a_split():
     inputs = np.random.default_rng(2).normal(size=(3, 90))
     fitted = fit(inputs, np.full(90, 10.1))
     assert np.isinf(fitted.threshold).all() and not fitted.gain.any()
-    assert (staged_predictions(fitted, 0, inputs) == 10.1).all()
+    assert (fitted.staged_predictions(inputs) == 10.1).all()
 
 
 def test_rounding_noise_in_an_input_is_never_split_on():
@@ -72,7 +71,7 @@ def test_gains_add_up_to_the_error_removed():
     inputs = np.random.default_rng(3).normal(size=(5, 500))
     label = 40 * inputs[0] + inputs[1] ** 2
     fitted = fit(inputs, label)
-    remaining = ((staged_predictions(fitted, 0, inputs)[-1] - label) ** 2).sum()
+    remaining = ((fitted.staged_predictions(inputs)[-1] - label) ** 2).sum()
     assert fitted.gain.sum() == pytest.approx(500 * label.var() - remaining, rel=1e-4)
 
 
@@ -80,7 +79,7 @@ def test_gains_add_up_to_the_error_removed():
 def test_fits_equally_well_at_any_price_level(level):
     label = level * (1000 + np.random.default_rng(4).normal(size=3000).cumsum())
     inputs = np.array([label])
-    assert (staged_predictions(fit(inputs, label), 0, inputs)[-1] - label).std() < label.std() / 20
+    assert (fit(inputs, label).staged_predictions(inputs)[-1] - label).std() < label.std() / 20
 
 
 @settings(max_examples=60, deadline=None, derandomize=True)
@@ -88,7 +87,7 @@ def test_fits_equally_well_at_any_price_level(level):
 def test_error_never_rises_and_bins_are_limited(table):
     inputs, label = table[:2].copy(), table[2]
     fitted = fit(inputs, label, max_bins=8)
-    errors = np.sqrt(((staged_predictions(fitted, 0, inputs) - label) ** 2).mean(axis=1))
+    errors = np.sqrt(((fitted.staged_predictions(inputs) - label) ** 2).mean(axis=1))
     assert (np.diff(errors) <= 1e-6).all()
     for column in range(2):
         used = fitted.threshold[fitted.split_input == column]

@@ -8,13 +8,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 
-from closecall.operators.boosting import fit_prefixes, staged_predictions
+from closecall.operators.boosting import fit_ensembles
 from closecall.operators.features import build_features
 from closecall.operators.pooled_model import fit_gbt
 from closecall.operators.series_models import fit_per_series, predict
 from closecall.plans import features_sql, market_sql, models, picks, sentiment_sql, studies
 from closecall.plans.features import sentiment_features
 from closecall.plans.market import Market
+from closecall.session import setting
 from closecall.settings import (
     NEXT_CLOSE_MODEL,
     PRICE_INPUTS,
@@ -48,8 +49,8 @@ def direct_fit(train, spec=QUICK_MODEL):
         return np.ascontiguousarray(rows[list(spec.inputs)].to_numpy(float).T)
 
     settings = {name: getattr(spec, name) for name in ("n_trees", "max_depth", "max_bins", "step_size")}
-    fitted = fit_prefixes(matrix(train), train[spec.label].to_numpy(), np.array([len(train)]), **settings)
-    return lambda rows, tree=-1: staged_predictions(fitted, 0, matrix(rows))[tree]
+    (model,) = fit_ensembles([(matrix(train), train[spec.label].to_numpy())], **settings)
+    return lambda rows, tree=-1: model.staged_predictions(matrix(rows))[tree]
 
 
 def carried(rows):
@@ -101,6 +102,13 @@ def test_stored_models_describe_their_training_rows(spark, awkward_dir, features
     assert found["FLAT"].label_std.item() == 0
 
 
+def test_models_ignore_row_order_and_batch_boundaries(spark, awkward_dir):
+    rows = Market(spark, awkward_dir).features(RUN_DATE)
+    expected = sorted(fit_per_series(rows, QUICK_MODEL).collect())
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        assert sorted(fit_per_series(rows.orderBy("volume"), QUICK_MODEL).collect()) == expected
+
+
 def test_training_resumes_with_the_missing_symbols(spark, awkward_dir, features, output, monkeypatch):
     stop_at_call(monkeypatch, StoredTable, "upsert", 2)
     with pytest.raises(Stopped):
