@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -82,6 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then show its result or save it."""
     options = vars(build_parser().parse_args(arguments))
     run, save_to = options.pop("run"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("closecall").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("closecall").getOrCreate()
     check_tables(spark, options["data_dir"])
     result = run(spark, **options)

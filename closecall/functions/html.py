@@ -74,8 +74,9 @@ def _unclosed_renamed(html: Column) -> Column:
 
     Each such opener would send a search to the end of the page, in all taking quadratic time.
     """
-    pairs = [("<", ">", "&lt;"), ("<!--", "-->", "<!")]
-    pairs += [(rf"<{name}(?=[\s/>])", rf"</{name}[\s/>]", "<x") for name in _PAIRED_TAGS]
+    whole_tag = "(?=[^<>]*+>)"
+    pairs = [("<", ">", "&lt;"), (f"<!--{whole_tag}", "-->", "<!")]
+    pairs += [(rf"<{name}(?=[\s/>]){whole_tag}", rf"</{name}[\s/>]", "<x") for name in _PAIRED_TAGS]
     for opener, closer, harmless in pairs:
         html = F.regexp_replace(html, rf"(?is)\G((?>\A.*{closer}|).*?){opener}", f"$1{harmless}")
     return html

@@ -52,8 +52,11 @@ def _fit_side_by_side(inputs, labels, *, n_trees, max_depth, max_bins, step_size
     n_models, n_inputs = len(inputs), len(inputs[0])
     edges, bins = zip(*(_bin_inputs(values, max_bins) for values in inputs))
     edges, model = np.stack(edges), np.arange(n_models).repeat([len(label) for label in labels])
-    histogram = np.empty((max_bins, n_models * 2 ** (max_depth - 1), n_inputs), dtype=np.complex64)
-    cells = np.ascontiguousarray(np.hstack(bins).T) * histogram[0].size + np.arange(n_inputs)
+
+    # Constant inputs, as the flags often are, need no histogram. One is kept so that it is not empty.
+    varying = np.union1d(np.isfinite(edges[:, :, 0]).any(axis=0).nonzero(), [0])
+    histogram = np.empty((max_bins, n_models * 2 ** (max_depth - 1), len(varying)), dtype=np.complex64)
+    cells = np.ascontiguousarray(np.hstack(bins)[varying].T) * histogram[0].size + np.arange(len(varying))
 
     # Labels are shifted and scaled so that single-precision histograms suit any price level.
     origin = np.array([label[0] for label in labels])
@@ -66,7 +69,7 @@ def _fit_side_by_side(inputs, labels, *, n_trees, max_depth, max_bins, step_size
         split_input, split_bin, split_gain, leaf_mean, fitted = _grow_trees(
             cells, model, residual, histogram, max_depth
         )
-        weight = 2 * step_size if tree_no else 1.0
+        split_input, weight = varying[split_input], 2 * step_size if tree_no else 1.0
         residual -= weight * fitted
         # A tree applied at weight w removes w * (2 - w) of the error that its splits explain.
         np.add.at(gain, (models, split_input), split_gain * weight * (2 - weight))

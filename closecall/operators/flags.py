@@ -36,8 +36,11 @@ def by_trading_day(flags: DataFrame) -> DataFrame:
 
 
 def join_sentiment(bars: DataFrame, flags: DataFrame) -> DataFrame:
-    """The bars whose day has a flag, with that ``sentiment``."""
-    return bars.join(by_trading_day(flags), BAR_KEY)
+    """The bars whose day has a flag, with that ``sentiment``.
+
+    Flags compress so well that by the size of their files Spark would broadcast millions of them.
+    """
+    return bars.join(by_trading_day(flags).hint("merge"), BAR_KEY)
 
 
 def join_last_known(bars: DataFrame, flags: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def merge_actions(
     before = stored.select(*key, F.struct(*stored.drop(*key).columns).alias("old"))
     same = F.expr(" AND ".join(f"{name} <=> old.{name}" for name in values))
     action = F.when(F.isnull("old"), "inserted").when(same, "unchanged").otherwise("updated")
-    return update.join(before, list(key), "left").withColumn("action", action)
+    return update.join(before.hint("merge"), list(key), "left").withColumn("action", action)
 
 
 def with_kept_rows(actions: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

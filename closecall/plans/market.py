@@ -6,8 +6,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecall.operators import articles, bars, features, flags, news_scores, splits, stories, universe
+from closecall.operators.articles import PAGE_VERSION, extract_article, latest_pages, summarize_article
+from closecall.operators.bars import feed_between, price_history
+from closecall.operators.features import build_features
+from closecall.operators.flags import daily_flags
+from closecall.operators.news_scores import daily_counts, past_week_scores
 from closecall.operators.polarity import polarity_scores
+from closecall.operators.splits import time_split
+from closecall.operators.stories import distinct_stories, with_polarity
+from closecall.operators.universe import limit_universe, listed_symbols
 from closecall.settings import HISTORY_START, NEWS_DAYS
 from closecall.sources.folders import Folder
 from closecall.sources.sentiment_csv import read_sentiment
@@ -29,7 +36,7 @@ class Market:
 
     def universe(self, limit: int = 0) -> DataFrame:
         """The listed symbols, or the first ``limit`` of them."""
-        return universe.limit_universe(universe.listed_symbols(self.table("ticker_entries")), limit)
+        return limit_universe(listed_symbols(self.table("ticker_entries")), limit)
 
     def named(self, symbols: list[str] | None) -> DataFrame | None:
         """The symbols that a caller named, as a table; None stands for no choice."""
@@ -46,7 +53,7 @@ class Market:
         few: bool = False,
     ) -> DataFrame:
         """The clean bars of ``symbols``, which may be ``few``, from ``start`` to before ``end``."""
-        return bars.price_history(bars.feed_between(self.table("price_bars"), start, end), symbols, few)
+        return price_history(feed_between(self.table("price_bars"), start, end), symbols, few)
 
     def history(self, run_date: date, symbols: DataFrame | None = None, few: bool = False) -> DataFrame:
         """The bars that models may use on ``run_date``."""
@@ -54,11 +61,11 @@ class Market:
 
     def features(self, run_date: date, symbols: DataFrame | None = None) -> DataFrame:
         """The feature rows of that history."""
-        return features.build_features(self.history(run_date, symbols))
+        return build_features(self.history(run_date, symbols))
 
     def model_rows(self, run_date: date) -> DataFrame:
         """Those feature rows, split into training and holdout rows."""
-        return splits.time_split(self.features(run_date))
+        return time_split(self.features(run_date))
 
     def flag_lines(self, csv_path: str | None = None) -> DataFrame:
         """The appended sentiment lines, from their table or from a CSV file or folder."""
@@ -66,16 +73,16 @@ class Market:
 
     def flags(self, csv_path: str | None = None) -> DataFrame:
         """The flags in those lines, one per symbol and day."""
-        return flags.daily_flags(self.flag_lines(csv_path))
+        return daily_flags(self.flag_lines(csv_path))
 
     def page_texts(self, fetches: DataFrame | None = None, links: DataFrame | None = None) -> DataFrame:
         """Title and text of the latest of the ``fetches`` of each of the ``links``; by default all."""
         fetches = self.table("news_pages") if fetches is None else fetches
-        return articles.extract_article(articles.latest_pages(fetches, links))
+        return extract_article(latest_pages(fetches, links))
 
     def articles(self, fetches: DataFrame | None = None, links: DataFrame | None = None) -> DataFrame:
         """Those texts with their keywords and summaries."""
-        return articles.summarize_article(self.page_texts(fetches, links), self.table("stop_words"))
+        return summarize_article(self.page_texts(fetches, links), self.table("stop_words"))
 
     def polarity(self, texts: DataFrame, text: str = "summary", keep: tuple[str, ...] = ()) -> DataFrame:
         """Score a text column of rows with a ``link`` by this folder's word tables."""
@@ -84,26 +91,27 @@ class Market:
 
     def scored_articles(self, fetches: DataFrame) -> DataFrame:
         """The rows of the scored-article table for ``fetches``."""
-        return self.polarity(self.articles(fetches), keep=(*articles.PAGE_VERSION, "title", "summary"))
+        return self.polarity(self.articles(fetches), keep=(*PAGE_VERSION, "title", "summary"))
 
     def stories(self) -> DataFrame:
         """One row per symbol and link that a search found."""
-        return stories.distinct_stories(self.table("news_hits"))
+        return distinct_stories(self.table("news_hits"))
 
-    def classed(self, linked: DataFrame, few: bool = False) -> DataFrame:
-        """Rows with a ``link``, with its article's polarity. For a ``few``, no other page is scored."""
-        return stories.with_polarity(linked, self.polarity(self.articles(links=linked if few else None)))
+    def classed(self, linked: DataFrame, skip_other_pages: bool = False) -> DataFrame:
+        """The rows with their ``link``'s polarity. Skipping pays when they name a part of the links."""
+        articles = self.articles(links=linked if skip_other_pages else None)
+        return with_polarity(linked, self.polarity(articles))
 
     def daily_news(self, run_date: date | None = None, days: int = 0) -> DataFrame:
         """The stories of each class per symbol and day: all, or those that the last ``days`` need."""
         if run_date is None:
-            return news_scores.daily_counts(self.classed(self.stories()))
+            return daily_counts(self.classed(self.stories()))
         needed = F.col("published").between(run_date - timedelta(days + NEWS_DAYS), run_date)
-        return news_scores.daily_counts(self.classed(self.stories().where(needed), few=True))
+        return daily_counts(self.classed(self.stories().where(needed), skip_other_pages=True))
 
     def week_scores(self, run_date: date | None = None, days: int = 0) -> DataFrame:
         """The score of the week up to each day that has one: all, or of the last ``days`` only."""
-        scores = news_scores.past_week_scores(self.daily_news(run_date, days))
+        scores = past_week_scores(self.daily_news(run_date, days))
         if run_date is None:
             return scores
         return scores.where(F.col("day").between(run_date - timedelta(days), run_date))

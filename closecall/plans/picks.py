@@ -1,5 +1,6 @@
 """The walk-forward jobs that end in daily buy and sell reports, and reviews of such picks."""
 
+import logging
 import math
 from datetime import date, timedelta
 from itertools import batched
@@ -18,6 +19,8 @@ from closecall.sources.price_csv import write_bars
 from closecall.sources.report_csv import REPORT_COLUMNS, report_dates, write_report
 from closecall.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def daily_pick_reports(
     spark: SparkSession,
@@ -47,6 +50,7 @@ def daily_pick_reports(
     run = f"{run_date}, symbols: {max(symbol_limit, 0) or 'all'}, sentiment: {sentiment}"
     finished = set() if redo else _finished_dates(warehouse, run)
     pending = [as_of for as_of in calendar if as_of not in finished]
+    _log.info("run %s: %d of %d dates to report", run, len(pending), len(calendar))
     if pending:
         universe = market.universe(symbol_limit)
         history, scores = concurrently(
@@ -176,6 +180,7 @@ def _report_dates(
     )
     write_report(report, warehouse.path("reports"))
     warehouse.table("picks").upsert(report.withColumn("run", F.lit(run)), cleared=redone)
+    _log.info("reported %s to %s in %s", dates[0], dates[-1], warehouse.path("reports"))
 
 
 def _finished_dates(warehouse: Warehouse, run: str) -> set[date]:

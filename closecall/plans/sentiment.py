@@ -32,7 +32,8 @@ def first_page_sentiment(
     market = Market(spark, data_dir)
     requests = market.table("sentiment_requests")
     page = stories.search_news(market.stories(), requests, page_size)
-    return news_scores.request_scores(market.classed(materialize(page), few=True), requests, weights)
+    classed = market.classed(materialize(page), skip_other_pages=True)
+    return news_scores.request_scores(classed, requests, weights)
 
 
 def sentiment_series_append(
@@ -140,7 +141,7 @@ def sampled_sentiment(
     market = Market(spark, data_dir)
     drawn = stories.sample_stories(market.stories(), sample_size, seed)
     sample = Warehouse(spark, output).table("sampled_stories").replace(drawn)
-    estimates = news_scores.tone_by(market.classed(sample, few=True), "symbol").selectExpr(
+    estimates = news_scores.tone_by(market.classed(sample, skip_other_pages=True), "symbol").selectExpr(
         "symbol", "n_stories AS n_sampled", "score AS approx_score"
     )
     return market.stories().groupBy("symbol").agg(F.count("*").alias("n_stories")).join(estimates, "symbol")

@@ -15,11 +15,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._store = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, below: str = ".") -> list[str]:
-        """The sorted names of the entries in this folder, or in the one ``below`` it."""
-        if not self.has(below):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._at(below)))
+    def find(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match the glob ``pattern``."""
+        depth = pattern.count("/") + 1
+        found = (entry.getPath().toString() for entry in self._store.globStatus(self._at(pattern)) or ())
+        return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
     def has(self, name: str) -> bool:
         """Whether the relative path ``name`` exists."""

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closecall.session import input_bytes
 from closecall.sources.csv_format import CSV_OPTIONS
 from closecall.sources.folders import Folder
 
@@ -23,12 +24,18 @@ REPORT_FIELDS = {
 }
 REPORT_COLUMNS = [name for name, _ in REPORT_FIELDS.values()]
 
+_WHOLE_REPORTS_BYTES = 2**31
+
 
 def write_report(report: DataFrame, folder: str) -> None:
-    """Write each date of ``report`` to ``folder/as_of=<date>/``, replacing only those dates."""
+    """Write each date of ``report`` to ``folder/as_of=<date>/``, replacing only those dates.
+
+    Reports too large for one task each are cut into parts, whose names sort in listing order.
+    """
+    whole = input_bytes(report) <= _WHOLE_REPORTS_BYTES
+    parts = report.repartition("as_of") if whole else report.repartitionByRange("as_of", "entry_no")
     (
-        report.repartition("as_of")
-        .sortWithinPartitions("as_of", "entry_no")
+        parts.sortWithinPartitions("as_of", "entry_no")
         .selectExpr("as_of", *(f"{name} AS {header}" for header, (name, _) in REPORT_FIELDS.items()))
         .write.partitionBy("as_of")
         .options(partitionOverwriteMode="dynamic", **CSV_OPTIONS)
@@ -49,5 +56,4 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_dates(spark: SparkSession, folder: str) -> set[date]:
     """The dates that have a report in ``folder``."""
-    names = (name.partition("as_of=") for name in Folder(spark, folder).names())
-    return {date.fromisoformat(day) for _, found, day in names if found}
+    return {date.fromisoformat(name.removeprefix("as_of=")) for name in Folder(spark, folder).find("as_of=*")}

@@ -1,5 +1,6 @@
 """The daily sentiment flags as a ``Date,Ticker,Sentiment`` CSV that runs keep appending to."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,24 +27,10 @@ def append_sentiment(flags: DataFrame, folder: str, run: str) -> None:
     The files are written to a hidden subfolder and then moved up. A run that stopped while writing
     starts over, one that stopped while moving moves the rest, and a finished one does nothing.
     """
-    target = Folder(flags.sparkSession, folder)
-    attempt = _finished_attempt(target, run)
-    if attempt is None:
-        attempt = f"_runs/{run}/{uuid.uuid4().hex}"
-        (
-            flags.select("sentiment_date", "symbol", "sentiment")
-            .toDF("Date", "Ticker", "Sentiment")
-            .write.options(**CSV_OPTIONS, **MARK_SUCCESS)
-            .csv(f"{target.path}/{attempt}")
-        )
-    for name in _waiting_files(target, attempt):
-        target.rename(f"{attempt}/{name}", name)
-
-
-def _finished_attempt(target: Folder, run: str) -> str | None:
-    attempts = (f"_runs/{run}/{name}" for name in target.names(f"_runs/{run}"))
-    return next((attempt for attempt in attempts if target.has(f"{attempt}/_SUCCESS")), None)
-
-
-def _waiting_files(target: Folder, attempt: str) -> list[str]:
-    return [name for name in target.names(attempt) if name.startswith("part-")]
+    target, finished = Folder(flags.sparkSession, folder), f"_runs/{run}/*/_SUCCESS"
+    if not target.find(finished):
+        lines = flags.select("sentiment_date", "symbol", "sentiment").toDF("Date", "Ticker", "Sentiment")
+        lines.write.options(**CSV_OPTIONS, **MARK_SUCCESS).csv(f"{target.path}/_runs/{run}/{uuid.uuid4()}")
+    attempt = posixpath.dirname(target.find(finished)[0])
+    for path in target.find(f"{attempt}/part-*"):
+        target.rename(path, posixpath.basename(path))

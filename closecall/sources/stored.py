@@ -6,6 +6,8 @@ rows. Nothing is rewritten or deleted, so a DataFrame read earlier stays valid.
 writer at a time.
 """
 
+import logging
+import posixpath
 import re
 import uuid
 from typing import NamedTuple
@@ -18,7 +20,7 @@ from closecall.sources.folders import MARK_SUCCESS, Folder
 
 MAX_UPSERTS = 32
 
-_WRITE_NAME = re.compile(r"(\d{8})_(replace|upsert|compact)_(.*)_[0-9a-f]{8}")
+_log = logging.getLogger(__name__)
 
 
 class Layout(NamedTuple):
@@ -52,7 +54,7 @@ class StoredTable:
         self._time = layout.time
         self._folder = Folder(spark, path)
         self._schema: StructType | None = None
-        self._finished: dict[str, Write] = {}
+        self._finished: list[Write] = []
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -78,11 +80,12 @@ class StoredTable:
         return _visible(self._newest(contested).unionByName(base.join(touched, self.key, "left_anti")))
 
     def keys_upserted_after(self, number: int) -> DataFrame | None:
-        """The keys that writes after ``number`` touched; None if one of them replaced the table."""
-        later = [write for write in self._writes() if write.number > number and write.kind != "compact"]
-        if any(write.kind == "replace" for write in later):
+        """The keys that writes after ``number`` touched; None if one replaced the table or is gone."""
+        later = [write for write in self._writes() if write.number > number]
+        if number + len(later) != self.last_write().number or "replace" in {write.kind for write in later}:
             return None
-        return (self._scan(later) if later else self.read().limit(0)).select(self.key).distinct()
+        upserts = [write for write in later if write.kind == "upsert"]
+        return (self._scan(upserts) if upserts else self.read().limit(0)).select(self.key).distinct()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -124,6 +127,7 @@ class StoredTable:
             removals = cleared.selectExpr("*", "true AS _cleared", f"{number} AS _write")
             marked = marked.unionByName(removals, allowMissingColumns=True)
         marked.write.options(**MARK_SUCCESS).parquet(path)
+        _log.info("wrote %s", path)
         self._schema = marked.schema
         return _visible(self._scan([Write(number, kind, label, path)]))
 
@@ -143,12 +147,15 @@ class StoredTable:
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _writes(self) -> list[Write]:
-        for name in set(self._folder.names()) - set(self._finished):
-            match = _WRITE_NAME.fullmatch(name)
-            if match and self._folder.has(f"{name}/_SUCCESS"):
-                number, kind, label = match.groups()
-                self._finished[name] = Write(int(number), kind, label, f"{self._folder.path}/{name}")
-        return sorted(self._finished.values())
+        """All finished writes. After the first listing, only the next number is looked for."""
+        while True:
+            prefix = f"{self._finished[-1].number + 1:08d}" if self._finished else "[0-9]*"
+            markers = self._folder.find(f"{prefix}_*/_SUCCESS")
+            if not markers:
+                return self._finished
+            for name in map(posixpath.dirname, markers):
+                number, kind, label = name.rpartition("_")[0].split("_", 2)
+                self._finished.append(Write(int(number), kind, label, f"{self._folder.path}/{name}"))
 
     def _live_writes(self) -> list[Write]:
         writes = self._writes()

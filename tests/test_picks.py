@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from closecall.functions import sentiment
 from closecall.operators.picks import PICK_FLAGS, pick_report
 from closecall.plans import features_sql, market_sql, picks, picks_sql
+from closecall.session import setting
 from closecall.sources.price_csv import read_bars
-from closecall.sources.report_csv import REPORT_FIELDS, read_report
+from closecall.sources.report_csv import REPORT_COLUMNS, REPORT_FIELDS, read_report, write_report
 from closecall.sources.warehouse import Warehouse
 from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_at_call
 
@@ -105,6 +106,17 @@ def test_a_stopped_run_redoes_only_its_unfinished_dates(spark, awkward_dir, outp
     assert_same_rows(earlier, resumed.where(F.col("as_of") == day))
 
 
+def test_a_very_large_report_is_cut_into_parts_in_listing_order(spark, output, monkeypatch):
+    monkeypatch.setattr("closecall.sources.report_csv._WHOLE_REPORTS_BYTES", 0)
+    measures = (f"0 AS {name}" for name in REPORT_COLUMNS[1:])
+    keys = ["DATE '2024-04-16' AS as_of", "-id AS entry_no", "string(id) AS symbol"]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        write_report(spark.range(100).selectExpr(*keys, *measures), output)
+    parts = sorted(Path(output).glob("*/*.csv"))
+    symbols = [int(line["Stock"]) for part in parts for line in csv.DictReader(part.read_text().splitlines())]
+    assert len(parts) > 1 and symbols == list(reversed(range(100)))
+
+
 def test_a_run_without_a_weekday_is_refused(spark, awkward_dir):
     with pytest.raises(ValueError, match="no weekday"):
         picks.daily_pick_reports(spark, awkward_dir, run_date=date(2024, 4, 14), days=2)

@@ -1,6 +1,8 @@
 """Text extraction, summaries and polarity. All pages and sentences are made up, some of them broken."""
 
 import math
+import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +12,9 @@ from closecall.operators.full_polarity import full_polarity_scores
 from closecall.operators.main_text import detect_main_text
 from closecall.operators.polarity import polarity_scores
 from closecall.plans import articles_sql
-from closecall.plans.articles import article_polarity, article_summaries, full_rule_polarity
+from closecall.plans.articles import article_polarity, article_summaries, full_rule_polarity, page_text
 from closecall.plans.market import Market
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_tables
 
 # Each text with the sum of its valences, worked by hand. "good" is 1.9 and "bad" is -1.9.
 BASIC_RULES = {
@@ -99,6 +101,19 @@ def test_page_text_of_broken_and_very_long_pages(spark):
     assert [row.body_text == text for row, text in zip(found, cases.values())] == [True] * len(cases)
 
 
+@pytest.mark.parametrize("long_page_bytes", [0, 2**15])
+def test_tag_soup_gives_the_text_that_sql_states(spark, tmp_path, monkeypatch, long_page_bytes):
+    monkeypatch.setattr("closecall.functions.html._LONG_PAGE_BYTES", long_page_bytes)
+    names = ["p", "BR", "b", "pre", "script", "Style", "title", "article", "nav", "footer", "body"]
+    pieces = [form.format(name) for name in names for form in ("<{}>", "</{}>", "<{} a='1'/>")]
+    pieces += ["<!--", "-->", "<", ">", "&amp;", "&lt;", "&nbsp;", "lt;", " ", "\r\n", *["word", "é."] * 8]
+    rng = random.Random(0)
+    soups = ("".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3000))
+    fetches = [(number, str(number), datetime(2024, 1, 1), 200, soup) for number, soup in enumerate(soups)]
+    data_dir = write_tables(tmp_path, news_pages=fetches)
+    assert_same_rows(page_text(spark, data_dir), run_sql(data_dir, articles_sql.PAGE_TEXT))
+
+
 def test_a_long_stop_list_is_joined_with_the_same_result(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(articles, "MAX_INLINE_STOP_WORDS", 2)
     expected = run_sql(awkward_dir, articles_sql.ARTICLE_SUMMARIES)
