@@ -1,4 +1,4 @@
-"""Buy and sell picks across symbols, and measures of how good they were.
+"""Signals, and the buy and sell picks across symbols.
 
 A date can hold every symbol, so its leaders come from an aggregate that combines before the
 shuffle, never from a window over the date. Such aggregates hold one or two short rows per calendar
@@ -14,12 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions import prices
-from closecall.functions.sentiment import LOWERED_GAIN, RAISED_GAIN, sentiment_gain
+from closecall.functions.sentiment import sentiment_gain
 from closecall.operators.bars import BAR_KEY
-from closecall.operators.features import build_features
 from closecall.operators.keyed import top_per_key
 from closecall.operators.splits import can_be_modelled, history_as_of
-from closecall.settings import FORECAST_DAYS
 
 PICK_FLAGS = ["predicted_buy", "predicted_sell", "actual_buy", "actual_sell"]
 
@@ -76,7 +74,7 @@ def pick_report(signals: DataFrame) -> DataFrame:
     One symbol is the predicted buy and one the predicted sell, by ``signal``. Every symbol with the
     date's best or worst ``actual_change`` is an actual buy or sell.
     """
-    leaders = signals.groupBy("as_of").agg(*predicted_picks("symbol", "signal"), *_extreme_changes())
+    leaders = signals.groupBy("as_of").agg(*predicted_picks("symbol", "signal"), *extreme_changes())
     flags = {
         "predicted_buy": F.expr("int(symbol = buy)"),
         "predicted_sell": F.expr("int(symbol = sell)"),
@@ -106,7 +104,7 @@ def actual_movers(listed_bars: DataFrame) -> DataFrame:
     moves = with_actual_change(listed_bars).select(*BAR_KEY, "actual_change")
     extremes = (
         moves.groupBy("trade_date")
-        .agg(F.count("*").alias("n_symbols"), *_extreme_changes())
+        .agg(F.count("*").alias("n_symbols"), *extreme_changes())
         .selectExpr("*", "explode(array_distinct(array(best_change, worst_change))) AS actual_change")
     )
     return (
@@ -125,7 +123,7 @@ def daily_leaders(listed_bars: DataFrame) -> DataFrame:
             F.count("*").alias("n_symbols"),
             F.expr("count_if(actual_change > 0) AS n_up"),
             *predicted_picks("symbol", "actual_change"),
-            *_extreme_changes(),
+            *extreme_changes(),
         )
         .selectExpr(
             "trade_date",
@@ -139,64 +137,6 @@ def daily_leaders(listed_bars: DataFrame) -> DataFrame:
     )
 
 
-def monthly_hit_rate(bars: DataFrame, universe: DataFrame) -> DataFrame:
-    """Per month, on how many days the baseline's buy and sell were the best or the worst mover."""
-    return (
-        _baseline_candidates(bars, universe)
-        .groupBy("trade_date")
-        .agg(*predicted_picks("actual_change", "signal"), *_extreme_changes())
-        .groupBy(F.trunc("trade_date", "month").alias("month_start"))
-        .agg(
-            F.count("*").alias("n_days"),
-            *(
-                F.expr(f"count_if({side} = {extreme}_change) AS {side}_{extreme}")
-                for side in ("buy", "sell")
-                for extreme in ("best", "worst")
-            ),
-        )
-    )
-
-
-def forward_returns(bars: DataFrame, universe: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
-    """What each date's baseline picks earned by their last bar within ``days``, and the market."""
-    ahead = f"PARTITION BY symbol ORDER BY trade_date RANGE BETWEEN 1 FOLLOWING AND {days} FOLLOWING"
-    exits = {
-        "exit_date": F.expr(f"last(trade_date) OVER ({ahead})"),
-        "exit_close": F.expr(f"last(close_price) OVER ({ahead})"),
-    }
-    pick = ["symbol", "close_price", *exits]
-    return (
-        _baseline_candidates(bars.withColumns(exits), universe, keep=list(exits))
-        .selectExpr("*", "if(close_price > 0, exit_close / close_price - 1, NULL) AS move")
-        .groupBy("trade_date")
-        .agg(*predicted_picks(F.struct(*pick, "move"), "signal"), F.avg("move").alias("market_return"))
-        .selectExpr("trade_date", "market_return", "stack(2, 'buy', buy, 'sell', sell) AS (side, pick)")
-        .selectExpr(
-            "trade_date",
-            "side",
-            *(f"pick.{name}" for name in pick),
-            "if(side = 'buy', pick.move, 0 - pick.move) AS pick_return",
-            "market_return",
-        )
-    )
-
-
-def gain_effect(signals: DataFrame) -> DataFrame:
-    """Per date, how many signals the news raised or lowered, and whether it changed a pick."""
-    return (
-        signals.groupBy("as_of")
-        .agg(
-            F.count("*").alias("n_symbols"),
-            F.expr("count_if(score IS NULL) AS n_no_news"),
-            F.expr(f"count_if(gain = {RAISED_GAIN}) AS n_raised"),
-            F.expr(f"count_if(gain = {LOWERED_GAIN}) AS n_lowered"),
-            *predicted_picks("symbol", "signal", "_with"),
-            *predicted_picks("symbol", "delta", "_without"),
-        )
-        .selectExpr("*", "buy_with != buy_without OR sell_with != sell_without AS changed")
-    )
-
-
 def shortlist(signals: DataFrame, n: int) -> DataFrame:
     """Each date's ``n`` best buys and sells by signal relative to price."""
     sides = signals.where("actual_close > 0").selectExpr(
@@ -208,34 +148,6 @@ def shortlist(signals: DataFrame, n: int) -> DataFrame:
     )
 
 
-def compare_with_outcome(summary: DataFrame, bars: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
-    """Each forecast beside the symbol's last close in the ``days`` after it, if there is one."""
-    outcomes = (
-        bars.selectExpr("*", f"explode(sequence(1, {days})) AS lead_days")
-        .groupBy("symbol", F.date_sub("trade_date", "lead_days").alias("as_of"))
-        .agg(
-            F.max("trade_date").alias("later_date"),
-            F.max_by("close_price", "trade_date").alias("later_close"),
-        )
-    )
-    return summary.join(outcomes, ["symbol", "as_of"], "left").selectExpr(
-        "symbol",
-        "as_of",
-        "actual_close",
-        "later_date",
-        "later_close",
-        "actual_close - later_close AS naive_error",
-        "predicted_close",
-        "predicted_close - later_close AS model_error",
-        "sign(predicted_close - actual_close) = sign(later_close - actual_close) AS direction_hit",
-    )
-
-
-def _extreme_changes() -> list[Column]:
+def extreme_changes() -> list[Column]:
+    """Aggregates ``best_change`` and ``worst_change``."""
     return [F.max("actual_change").alias("best_change"), F.min("actual_change").alias("worst_change")]
-
-
-def _baseline_candidates(bars: DataFrame, universe: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    signal = prices.baseline_delta(F.col("moving_avg"), F.col("close_price"))
-    listed = with_priority(build_features(bars, keep), universe)
-    return with_actual_change(listed).withColumn("signal", signal)

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.functions.prices import predicted_delta
-from closecall.operators import picks, splits
+from closecall.operators import backtests, picks, splits
 from closecall.operators.features import build_features
 from closecall.operators.series_models import walk_forward_summary
 from closecall.plans.market import Market
 from closecall.session import concurrently, materialize
 from closecall.settings import REPORT_DAYS, RUN_DATE
 from closecall.sources.price_csv import write_bars
-from closecall.sources.report_csv import REPORT_COLUMNS, report_dates, write_report
+from closecall.sources.report_csv import REPORT_COLUMNS, read_report, report_dates, write_report
 from closecall.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def daily_pick_reports(
     calendar = splits.as_of_calendar(run_date, days)
     if not calendar:
         raise ValueError(f"the {days} days up to {run_date} hold no weekday")
-    run = f"{run_date}, symbols: {max(symbol_limit, 0) or 'all'}, sentiment: {sentiment}"
+    run = f"{run_date} symbols={max(symbol_limit, 0) or 'all'} sentiment={sentiment}"
     finished = set() if redo else _finished_dates(warehouse, run)
     pending = [as_of for as_of in calendar if as_of not in finished]
     _log.info("run %s: %d of %d dates to report", run, len(pending), len(calendar))
@@ -93,7 +93,22 @@ def forecast_backtest(
     """Compare each walk-forward forecast with the close that really followed."""
     summary = series_summary(spark, data_dir, run_date=run_date, days=days)
     later_bars = Market(spark, data_dir).bars(start=run_date - timedelta(days))
-    return picks.compare_with_outcome(summary, later_bars)
+    return backtests.compare_with_outcome(summary, later_bars)
+
+
+def report_pick_returns(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
+) -> DataFrame:
+    """Read the published reports back and measure what their picks earned, against the market.
+
+    If ``output`` holds no reports yet, those of ``run_date`` are written first.
+    """
+    warehouse = Warehouse(spark, output)
+    folder = warehouse.path("reports")
+    if not report_dates(spark, folder):
+        daily_pick_reports(spark, data_dir, run_date=run_date, output=warehouse.folder)
+    later_bars = Market(spark, data_dir).bars(start=min(report_dates(spark, folder), default=run_date))
+    return backtests.reported_pick_returns(read_report(spark, folder), later_bars)
 
 
 def baseline_pick_reports(
@@ -119,7 +134,7 @@ def sentiment_gain_effect(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, days: int = REPORT_DAYS
 ) -> DataFrame:
     """Show for each report date how the news gain changes the baseline's signals and picks."""
-    return picks.gain_effect(_baseline_signals(Market(spark, data_dir), run_date, days))
+    return backtests.gain_effect(_baseline_signals(Market(spark, data_dir), run_date, days))
 
 
 def pick_shortlist(
@@ -143,13 +158,13 @@ def daily_actual_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def pick_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count by month how often the baseline's picks were the day's best or worst movers."""
     market = Market(spark, data_dir)
-    return picks.monthly_hit_rate(market.bars(), market.universe())
+    return backtests.monthly_hit_rate(market.bars(), market.universe())
 
 
 def pick_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each day's baseline picks earned over the forecast horizon, against the market."""
     market = Market(spark, data_dir)
-    return picks.forward_returns(market.bars(), market.universe())
+    return backtests.forward_returns(market.bars(), market.universe())
 
 
 def _keep_histories(history: DataFrame, warehouse: Warehouse) -> DataFrame:

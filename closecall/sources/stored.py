@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from closecall.sources.folders import MARK_SUCCESS, Folder
 
-MAX_UPSERTS = 32
+MAX_UPSERTS = 16
 
 _log = logging.getLogger(__name__)
 

@@ -1,5 +1,6 @@
 """Helpers for building input tables and comparing results."""
 
+import importlib.util
 import itertools
 import math
 from datetime import datetime, timedelta
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from closecall.cli import JOBS
 from closecall.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -37,6 +39,12 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def sql_for(job: str) -> str | None:
+    """The SQL that stands beside a job, if there is any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:

@@ -1,33 +1,42 @@
 """Every job whose result SQL can state gives that result, on realistic, awkward and no data."""
 
-import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from closecall.cli import JOBS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, sql_for
 
+WITH_SQL = [name for name in JOBS if sql_for(name)]
 
-def sql_for(name):
-    module = f"{JOBS[name].__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
+@pytest.fixture(scope="module")
+def folders(awkward_dir, sample_dir, empty_dir):
+    return {"awkward": awkward_dir, "sample": sample_dir, "empty": empty_dir}
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
-@pytest.mark.parametrize("name", [name for name in JOBS if sql_for(name)])
-def test_job_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(data_dir, sql_for(name))
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
 
+@pytest.fixture(scope="module")
+def runs(spark, request, folders):
+    """The selected tests' jobs, started ahead a few at a time because each leaves most cores idle."""
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if sql_for(name):
-        assert_same_rows(result, run_sql(empty_dir, sql_for(name)))
-    elif name == "sentiment_weight_fit":
-        assert [row[1:] for row in result.collect()] == [(None, None, 0)] * 3
-    else:
-        assert result.collect() == []
+    def run(name, folder):
+        return JOBS[name](spark, folders[folder]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(3) as pool:
+        yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["awkward", "sample", "empty"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_job_matches_its_sql(runs, folders, name, folder):
+    expected = run_sql(folders[folder], sql_for(name))
+    assert expected.num_rows > 0 or folder == "empty"
+    assert_same_rows(runs[name, folder].result(), expected)
+
+
+@pytest.mark.parametrize(("name", "folder"), [(name, "empty") for name in JOBS if name not in WITH_SQL])
+def test_other_jobs_run_on_empty_tables(runs, name, folder):
+    values = [row[1:] for row in rows_of(runs[name, folder].result())]
+    assert values == ([(None, None, 0)] * 3 if name == "sentiment_weight_fit" else [])

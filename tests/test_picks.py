@@ -12,7 +12,7 @@ from closecall.session import setting
 from closecall.sources.price_csv import read_bars
 from closecall.sources.report_csv import REPORT_COLUMNS, REPORT_FIELDS, read_report, write_report
 from closecall.sources.warehouse import Warehouse
-from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_at_call
+from tests.support import Stopped, assert_same_rows, feed_row, rows_of, run_sql, stop_at_call, write_tables
 
 
 def report_files(output, folder="reports"):
@@ -127,3 +127,24 @@ def test_baseline_reports_are_written_in_the_same_format(spark, awkward_dir, out
     written = read_report(spark, f"{output}/baseline_reports").drop("rmse")
     assert_same_rows(written, report.select(written.columns))
     assert list(report_files(output, "baseline_reports")) == ["2024-04-15", "2024-04-16"]
+
+
+def test_returns_of_published_picks_worked_by_hand(spark, tmp_path, output):
+    # Reports and prices are made up. C has no bar within six days, and nothing follows the second date.
+    reports = {
+        "2024-03-01": ["A,1,1,10,1,1,1,0,0,0,0", "B,1,1,20,1,-1,0,1,0,1,0", "C,1,1,5,1,0,0,0,1,0,0"],
+        "2024-03-20": ["A,1,1,10,1,1,1,1,1,1,0"],
+    }
+    for day, lines in reports.items():
+        folder = Path(output, "reports", f"as_of={day}")
+        folder.mkdir(parents=True)
+        (folder / "report.csv").write_text("\n".join([",".join(REPORT_FIELDS), *lines]))
+    closes = [("A", "03-04", 99.0), ("A", "03-07", 15.0), ("B", "03-04", 15.0), ("C", "03-08", 50.0)]
+    feed = [feed_row(i, symbol, f"2024-{day}", close) for i, (symbol, day, close) in enumerate(closes)]
+    returns = picks.report_pick_returns(spark, write_tables(tmp_path, price_bars=feed), output=output)
+    assert rows_of(returns) == [
+        (date(2024, 3, 1), "buy", "A", False, 0.5, 0.125),
+        (date(2024, 3, 1), "sell", "B", True, 0.25, 0.125),
+        (date(2024, 3, 20), "buy", "A", True, None, None),
+        (date(2024, 3, 20), "sell", "A", True, None, None),
+    ]
