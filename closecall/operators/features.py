@@ -35,18 +35,22 @@ def build_features(
     A symbol's first bar and bars that open at 0 give no row, but count in later lags and means.
     """
     series, close = prices.by_trade_date(), F.col("close_price")
-    derived = {
+    windowed = {
+        "lag_close": prices.lag_close(close, series),
+        "daily_change": prices.daily_change(close, series),
+        "moving_avg": prices.moving_avg(close, series),
+    }
+    # Added in a second step, these are computed after the windows' shuffle and not sent through it.
+    row_wise = {
         "open_close_change": prices.open_close_change(F.col("open_price"), close),
         "day_range": prices.day_range(F.col("high_price"), F.col("low_price")),
         "dividend_flag": prices.dividend_flag(F.col("dividends")),
         "split_flag": prices.split_flag(F.col("stock_splits"), split_rule),
-        "lag_close": prices.lag_close(close, series),
-        "daily_change": prices.daily_change(close, series),
-        "moving_avg": prices.moving_avg(close, series),
     }
     return (
         spread(bars, "symbol")
-        .withColumns(derived)
+        .withColumns(windowed)
+        .withColumns(row_wise)
         .where("lag_close IS NOT NULL AND open_price != 0")
         .select(*FEATURE_COLUMNS, *keep)
     )

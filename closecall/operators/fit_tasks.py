@@ -9,7 +9,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from closecall.operators.boosting import Ensemble, fit_ensembles
 
@@ -97,15 +96,13 @@ def _fit(leading_rows: list[tuple[History, int | None]], spec: dict) -> list[Ens
 
 
 def _whole_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
-    """The symbols that each batch completes. A batch's last symbol may go on in the next one."""
+    """The symbols that end in each batch, by the column ``is_last``. The rest waits for the next."""
     unfinished = []
-    for batch in filter(len, batches):
+    for batch in batches:
         rows = pa.concat_tables([*unfinished, pa.table(batch)])
-        ends = pc.run_end_encode(rows["symbol"].combine_chunks()).run_ends.to_pylist()
-        symbols = [rows[start:end] for start, end in pairwise([0, *ends])]
-        unfinished = symbols[-1:]
-        yield symbols[:-1]
-    yield unfinished
+        bounds = [0, *np.flatnonzero(rows["is_last"]) + 1]
+        unfinished = [rows[bounds[-1] :]]
+        yield [rows[start:end] for start, end in pairwise(bounds)]
 
 
 def _rmse(errors: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
+from closecall.functions.prices import by_trade_date
 from closecall.functions.trees import TREES_TYPE, ensemble_prediction
 from closecall.operators import boosting, fit_tasks
 from closecall.operators.bars import BAR_KEY
@@ -122,11 +123,16 @@ def input_importance(models: DataFrame) -> DataFrame:
 
 
 def _per_symbol(rows: DataFrame, task: fit_tasks.Task, specs: Sequence[ModelSpec], ddl: str) -> DataFrame:
-    """Rows that come from the feature windows are already in place, and Spark skips the shuffle."""
+    """Run ``task`` over whole symbols. Rows that come from the feature windows need no new shuffle.
+
+    The window that marks each symbol's end also obliges Spark to keep the symbol in one task. A plain
+    repartition would not: after a join, adaptive execution may drop it and read the rows locally.
+    """
     schema = StructType.fromDDL(ddl)
     settings = [asdict(spec) for spec in specs]
     run = partial(fit_tasks.run_partition, task=task, specs=settings, schema=to_arrow_schema(schema))
-    return spread(rows.repartition("symbol"), "symbol").sortWithinPartitions(BAR_KEY).mapInArrow(run, schema)
+    marked = spread(rows, "symbol").withColumn("is_last", F.lead("trade_date").over(by_trade_date()).isNull())
+    return marked.sortWithinPartitions(BAR_KEY).mapInArrow(run, schema)
 
 
 def _columns_used(specs: Sequence[ModelSpec]) -> list[str]:

@@ -109,6 +109,19 @@ def test_models_ignore_row_order_and_batch_boundaries(spark, awkward_dir):
         assert sorted(fit_per_series(rows.orderBy("volume"), QUICK_MODEL).collect()) == expected
 
 
+def test_a_symbol_stays_in_one_task_when_a_join_is_replanned_as_a_broadcast(spark):
+    day = "date_add(DATE '2020-01-01', int(id)) AS trade_date"
+    rows = spark.range(0, 400, 1, 4).selectExpr("string(id % 5) AS symbol", day, "double(id) AS x")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", "1MB"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        missing = rows.join(spark.range(1).selectExpr("string(id) AS symbol"), "symbol", "left_anti")
+        fitted = fit_per_series(missing, ModelSpec(inputs=("x",), label="x")).collect()
+    assert sorted((model.symbol, model.n_train) for model in fitted) == [(symbol, 80) for symbol in "1234"]
+
+
 def test_training_resumes_with_the_missing_symbols(spark, awkward_dir, features, output, monkeypatch):
     stop_at_call(monkeypatch, StoredTable, "upsert", 2)
     with pytest.raises(Stopped):
