@@ -14,6 +14,7 @@ LINE_BREAK_TAGS = "p|div|br|li|h[1-6]"
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
 _REST_OF_TAG = r"(?=[\s/>])[^>]*+>"
+_UNTIDY_SPACE = r"\s(?:\s++|(?<! ))"  # Any run of white space but a single space.
 _PAIRED_TAGS = ("script", "style", "title", "article", "nav", "footer")
 _LONG_PAGE_BYTES = 2**15
 
@@ -55,7 +56,7 @@ def plain_text(markup: Column) -> Column:
     # Once the other tags are gone, "<>" cannot occur in the text, so it can stand for a break.
     line_break = rf"(<)/?(?i:{LINE_BREAK_TAGS})(?=[\s/>])[^>]*+(>)"
     text = F.regexp_replace(markup, f"{line_break}|<[^>]*+>|(<[^>]*+)", "$1$2$3")
-    text = F.regexp_replace(F.replace(text, F.lit("&nbsp;"), F.lit(" ")), r"\s(?:\s++|(?<! ))", " ")
+    text = F.regexp_replace(F.replace(text, F.lit("&nbsp;"), F.lit(" ")), _UNTIDY_SPACE, " ")
     lines = F.array_remove(F.transform(F.split(text, "<>"), lambda line: F.trim(line)), "")
     text = F.array_join(lines, "\n")
     for entity, character in ENTITIES.items():

@@ -31,23 +31,28 @@ def polarity_scores(
     context_words: DataFrame,
     text: str = "summary",
     key: Sequence[str] = ("link",),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``key`` of each text with its ``neg``, ``neu``, ``pos``, ``compound`` and ``polarity``.
+    """Each text's ``key`` and ``keep`` columns, ``neg``, ``neu``, ``pos``, ``compound`` and ``polarity``.
 
     A word's valence grows if it stands out in capitals, moves with each booster or dampener among
     the three words before it, changes sign after a negation there, and is weighted around "but".
     """
     tokenized = texts.select(
         *key,
+        *keep,
         matches(F.col(text), WORD).alias("tokens"),
         exclamation_emphasis(F.col(text)).alias("emphasis"),
     ).withColumn("words", F.expr("transform(tokens, token -> lower(token))"))
     valences = lexicon.where("valence != 0").selectExpr("term AS word", "valence")
-    # A text's first row stays even without a valence, so that every text reaches the sums.
+    # A text's last row stays even without a valence. It alone carries the columns to keep, because
+    # an aggregate copies what it holds at every later row.
+    is_last = "(at IS NULL OR at = n_words - 1)"
     rated = (
         explode_words(tokenized)
+        .withColumns({name: F.expr(f"if({is_last}, {name}, NULL)") for name in keep})
         .join(broadcast_if_small(valences), "word", "left")
-        .where("valence IS NOT NULL OR coalesce(at, 0) = 0")
+        .where(f"valence IS NOT NULL OR {is_last}")
     )
     effects = [f"effect_{back}" for back in CONTEXT_DISTANCES]
     net_boosts = " + ".join(modifier_direction(effect) for effect in effects)
@@ -57,7 +62,7 @@ def polarity_scores(
         * if('negate' IN ({", ".join(effects)}), {NEGATION_FACTOR}D, 1)
         * {contrast_factor()}"""
     weighted = with_context_effects(rated, context_words).withColumn("valence", F.expr(valence))
-    return text_scores(weighted, key, emphasis_in_compound=False)
+    return text_scores(weighted, key, keep)
 
 
 def explode_words(texts: DataFrame) -> DataFrame:
@@ -90,12 +95,15 @@ def with_context_effects(words: DataFrame, context_words: DataFrame) -> DataFram
     return words
 
 
-def text_scores(words: DataFrame, key: Sequence[str], emphasis_in_compound: bool) -> DataFrame:
+def text_scores(
+    words: DataFrame, key: Sequence[str], keep: Sequence[str] = (), emphasis_in_compound: bool = False
+) -> DataFrame:
     """Sum the final ``valence`` of words into the scores of their texts.
 
     The sums are rounded before they are compared, so that the order of adding decides no class.
     """
     sums = words.groupBy(*key, "n_words", "emphasis").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in keep),
         F.expr("round(sum(if(valence > 0, 1 + valence, 0)), 6) AS good"),
         F.expr("round(sum(if(valence < 0, 1 - valence, 0)), 6) AS bad"),
         F.expr("round(sum(coalesce(valence, 0)), 6) AS net"),
@@ -105,6 +113,7 @@ def text_scores(words: DataFrame, key: Sequence[str], emphasis_in_compound: bool
     net = "(net + sign(net) * emphasis)" if emphasis_in_compound else "net"
     return sums.select(
         *key,
+        *keep,
         F.expr(f"coalesce(try_divide(bad + if(bad > good, emphasis, 0), {total}), 0) AS neg"),
         F.expr(f"coalesce(try_divide(n_plain, {total}), 0) AS neu"),
         F.expr(f"coalesce(try_divide(good + if(good > bad, emphasis, 0), {total}), 0) AS pos"),

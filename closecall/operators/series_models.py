@@ -53,7 +53,8 @@ def with_models(rows: DataFrame, models: DataFrame, keep: Sequence[str] = ()) ->
     Models grow with the number of symbols, so they are merged with the rows and never broadcast.
     """
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    names, values = (", ".join(form.format(name) for name in numeric) for form in ("'{}'", "double(`{}`)"))
+    names = ", ".join(map(repr, numeric))
+    values = ", ".join(f"double(`{name}`)" for name in numeric)
     position = f"""int(coalesce(nullifzero(array_position(array({names}), input)) - 1,
                                 raise_error('the rows to score lack the model input ' || input)))"""
     model = f"""struct(trees, sequence(1, max_depth) AS levels,

@@ -146,7 +146,7 @@ def headline_polarity_agreement(spark: SparkSession, data_dir: str) -> DataFrame
         .selectExpr("link", "stack(2, 'summary', summary, 'headline', headline) AS (part, text)")
     )
     pairs = (
-        market.polarity(texts, "text", keep=("part",))
+        market.polarity(texts, text="text", key=("link", "part"))
         .groupBy("link")
         .pivot("part", ["summary", "headline"])
         .agg(F.first("polarity"))

@@ -84,10 +84,9 @@ class Market:
         """Those texts with their keywords and summaries."""
         return summarize_article(self.page_texts(fetches, links), self.table("stop_words"))
 
-    def polarity(self, texts: DataFrame, text: str = "summary", keep: tuple[str, ...] = ()) -> DataFrame:
-        """Score a text column of rows with a ``link`` by this folder's word tables."""
-        words = self.table("lexicon_terms"), self.table("context_words")
-        return polarity_scores(texts, *words, text, ["link", *keep])
+    def polarity(self, texts: DataFrame, **options) -> DataFrame:
+        """The ``polarity_scores`` of texts by this folder's word tables."""
+        return polarity_scores(texts, self.table("lexicon_terms"), self.table("context_words"), **options)
 
     def scored_articles(self, fetches: DataFrame) -> DataFrame:
         """The rows of the scored-article table for ``fetches``."""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _BROADCAST_BYTES = 2**23
+
+# An input is small if it gives each task at most _SMALL_TASK_BYTES.
 _TASKS_PER_CORE = 3
 _LEAST_TASK_BYTES = 2**15
 _SMALL_TASK_BYTES = 2**21

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
+# The run date of a call that names none, and the price history that models use. Ends are excluded.
 RUN_DATE = date(2024, 4, 16)
 HISTORY_START = date(2010, 1, 16)
 SENTIMENT_STUDY_START = date(2023, 4, 7)
@@ -24,6 +25,7 @@ TRAIN_FRACTION = 0.8
 HIGH_SCORE = 0.7
 LOW_SCORE = 0.3
 
+# The inputs of a model, in order.
 PRICE_INPUTS = (
     "open_price",
     "high_price",

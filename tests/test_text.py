@@ -14,6 +14,7 @@ from closecall.operators.polarity import polarity_scores
 from closecall.plans import articles_sql
 from closecall.plans.articles import article_polarity, article_summaries, full_rule_polarity, page_text
 from closecall.plans.market import Market
+from tests.awkward import WORD_TABLES
 from tests.support import assert_same_rows, run_sql, write_tables
 
 # Each text with the sum of its valences, worked by hand. "good" is 1.9 and "bad" is -1.9.
@@ -114,6 +115,14 @@ def test_tag_soup_gives_the_text_that_sql_states(spark, tmp_path, monkeypatch, l
     assert_same_rows(page_text(spark, data_dir), run_sql(data_dir, articles_sql.PAGE_TEXT))
 
 
+def test_a_page_that_is_one_endless_sentence_is_scored_whole(spark, tmp_path):
+    text = "good " * 100_000 + "bad " * 100_001
+    data_dir = write_tables(tmp_path, news_pages=[(1, "a", datetime(2024, 1, 1), 200, text)], **WORD_TABLES)
+    market = Market(spark, data_dir)
+    (scored,) = market.scored_articles(market.table("news_pages")).collect()
+    assert (len(scored.summary), scored.polarity) == (len(text) - 1, "negative")
+
+
 def test_a_long_stop_list_is_joined_with_the_same_result(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(articles, "MAX_INLINE_STOP_WORDS", 2)
     expected = run_sql(awkward_dir, articles_sql.ARTICLE_SUMMARIES)
