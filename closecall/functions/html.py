@@ -2,7 +2,7 @@
 
 A tag runs from ``<`` to the next ``>`` and its name ignores case. An element ends at the next
 closing tag of its name; without one, its opening tag is just a tag. No pattern loops over a group,
-so matching needs no stack however long a page is.
+so matching needs no stack, and no search that failed is repeated, so every page takes linear time.
 """
 
 from pyspark.sql import Column
@@ -13,26 +13,49 @@ from pyspark.sql import functions as F
 LINE_BREAK_TAGS = "p|div|br|li|h[1-6]"
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
-_REST_OF_TAG = r"(?=[\s/>])[^>]*+>"
+_NAME_ENDS = r"(?=[\s/>])"
+_REST_OF_TAG = rf"{_NAME_ENDS}[^>]*+>"
 _UNTIDY_SPACE = r"\s(?:\s++|(?<! ))"  # Any run of white space but a single space.
-_PAIRED_TAGS = ("script", "style", "title", "article", "nav", "footer")
-_LONG_PAGE_BYTES = 2**15
 
+# A mark that hides an opener from a search, and what stands meanwhile for the mark's first character.
+_MARK, _ESCAPED = "\x01m", "\x01e"
 
-def tag_pattern(names: str) -> str:
-    """The pattern of an opening or closing tag with one of the ``|``-separated names."""
-    return rf"</?(?i:{names}){_REST_OF_TAG}"
 
+def before_tags(names: str) -> str:
+    """The pattern of the place before a well-formed tag with one of the ``|``-separated names."""
+    return rf"(?=</?(?i:{names}){_NAME_ENDS}[^<>]*+>)"
 
-def element_pattern(names: str) -> str:
-    """The pattern of a whole element with one of the ``|``-separated names."""
-    return rf"<(?is:({names}){_REST_OF_TAG}.*?</\1{_REST_OF_TAG})"
+
+def without_elements(markup: Column, names: str, replacement: str = "", comments: bool = False) -> Column:
+    """Replace the elements with one of the ``|``-separated names, and maybe comments, left to right.
+
+    Every opener after the last closer of its kind would send a search to the end of the page. Those
+    are marked beforehand and restored afterwards, so the marks never change the result.
+    """
+    removed = rf"(?is)<({names}){_REST_OF_TAG}.*?</\1{_REST_OF_TAG}"
+    unclosed = [
+        rf"(?is)\A.*>(?=[^>]*?</{name}{_NAME_ENDS})(?=[^>]*+>)|<(?={name}{_NAME_ENDS})"
+        for name in names.split("|")
+    ]
+    if comments:
+        removed += "|<!--.*?-->"
+        unclosed.append(r"(?s)\A.*-->|<(?=!--)")
+    markup = F.replace(markup, F.lit(_MARK[0]), F.lit(_ESCAPED))
+    for pattern in unclosed:
+        markup = F.regexp_replace(markup, pattern, f"$0{_MARK}")
+    markup = F.replace(F.regexp_replace(markup, removed, replacement), F.lit(_MARK))
+    return F.replace(markup, F.lit(_ESCAPED), F.lit(_MARK[0]))
+
+
+def link_markup(markup: Column) -> Column:
+    """All links, one after the other. A link that is never closed runs to the end."""
+    links = rf"(?is)<a{_NAME_ENDS}.*?(?:</a{_NAME_ENDS}[^>]*+>?|\z)"
+    return F.array_join(F.regexp_extract_all(markup, F.lit(links), 0), "")
 
 
 def visible_markup(html: Column) -> Column:
     """The page without its comments, scripts and styles, which may hold tags of their own."""
-    html = F.when(F.octet_length(html) > _LONG_PAGE_BYTES, _unclosed_renamed(html)).otherwise(html)
-    return F.regexp_replace(html, rf"(?s)<!--.*?-->|{element_pattern('script|style')}", "")
+    return without_elements(html, "script|style", comments=True)
 
 
 def page_title(markup: Column) -> Column:
@@ -42,13 +65,13 @@ def page_title(markup: Column) -> Column:
 
 def page_body(markup: Column) -> Column:
     """The text of the first article element, or else of the body without menus and footers."""
-    fallback = F.regexp_replace(body_markup(markup), element_pattern("nav|footer"), "")
+    fallback = without_elements(body_markup(markup), "nav|footer")
     return plain_text(F.coalesce(_first_element(markup, "article"), fallback))
 
 
 def body_markup(markup: Column) -> Column:
     """Everything after the opening body tag, or everything if there is none."""
-    return F.element_at(F.split(markup, rf"<(?i:body){_REST_OF_TAG}", 2), -1)
+    return F.regexp_replace(markup, _through_first_opener("body"), "")
 
 
 def plain_text(markup: Column) -> Column:
@@ -64,20 +87,12 @@ def plain_text(markup: Column) -> Column:
     return text
 
 
-def _first_element(markup: Column, name: str) -> Column:
-    """The first such element up to its closing tag, or null."""
-    pattern = rf"<(?is:{name}{_REST_OF_TAG}.*?(?=</{name}{_REST_OF_TAG}))"
-    return F.get(F.regexp_extract_all(markup, F.lit(pattern), 0), 0)
+def _through_first_opener(name: str) -> str:
+    """Only the first opener is tried: if that one is unclosed, so are all later ones."""
+    return rf"(?is)\A(?>.*?<{name}{_NAME_ENDS})[^>]*+>"
 
 
-def _unclosed_renamed(html: Column) -> Column:
-    """The same text, with everything that opens after its last closer made into an ordinary tag.
-
-    Each such opener would send a search to the end of the page, in all taking quadratic time.
-    """
-    whole_tag = "(?=[^<>]*+>)"
-    pairs = [("<", ">", "&lt;"), (f"<!--{whole_tag}", "-->", "<!")]
-    pairs += [(rf"<{name}(?=[\s/>]){whole_tag}", rf"</{name}[\s/>]", "<x") for name in _PAIRED_TAGS]
-    for opener, closer, harmless in pairs:
-        html = F.regexp_replace(html, rf"(?is)\G((?>\A.*{closer}|).*?){opener}", f"$1{harmless}")
-    return html
+def _first_element(markup: Column, name: str) -> Column:
+    """The content of the first such element, or null."""
+    pattern = rf"{_through_first_opener(name)}(?>(.*?)</{name}{_NAME_ENDS})[^>]*+>"
+    return F.get(F.regexp_extract_all(markup, F.lit(pattern), 1), 0)

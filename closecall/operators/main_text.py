@@ -48,17 +48,16 @@ def _cut_into_blocks(pages: DataFrame) -> DataFrame:
     """Each page's site, its blocks with text, and a ``story`` hash that syndicated copies share."""
 
     def describe(block: Column, position: Column) -> Column:
-        links = F.regexp_extract_all(block, F.lit(html.element_pattern("a")), 0)
         return F.struct(
             position.alias("position"),
             html.plain_text(block).alias("text"),
-            F.length(html.plain_text(F.array_join(links, ""))).alias("link_chars"),
+            F.length(html.plain_text(html.link_markup(block))).alias("link_chars"),
             block.rlike(r"\A<(?i:h[1-6])[\s>]").alias("is_heading"),
         )
 
     markup = F.col("markup")
-    content = F.regexp_replace(html.body_markup(markup), html.element_pattern(CHROME_TAGS), "<br>")
-    pieces = F.split(content, f"(?={html.tag_pattern(BLOCK_TAGS)})")
+    content = html.without_elements(html.body_markup(markup), CHROME_TAGS, "<br>")
+    pieces = F.split(content, html.before_tags(BLOCK_TAGS))
     headline = "nullif(substring_index(title, ' | ', 1), '')"
     longest_block = "array_max(transform(blocks, block -> struct(length(block.text), block.text))).text"
     return (

@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from datetime import datetime
 
 import pytest
@@ -102,13 +103,34 @@ def test_page_text_of_broken_and_very_long_pages(spark):
     assert [row.body_text == text for row, text in zip(found, cases.values())] == [True] * len(cases)
 
 
-@pytest.mark.parametrize("long_page_bytes", [0, 2**15])
-def test_tag_soup_gives_the_text_that_sql_states(spark, tmp_path, monkeypatch, long_page_bytes):
-    monkeypatch.setattr("closecall.functions.html._LONG_PAGE_BYTES", long_page_bytes)
+def test_the_text_does_not_depend_on_the_size_of_the_page(spark):
+    cases = {
+        "<body>menu<article>story</article<!-- x -->>tail": ("", "story"),
+        "<title>T</ti<!-- -->tle><body>b": ("T", "b"),
+    }
+    for padding in ("", " " * 33_000):
+        found = articles.extract_article(pages_of(spark, {html: html + padding for html in cases}))
+        assert {row.link: (row.title, row.body_text) for row in found.collect()} == cases
+
+
+def test_two_megabytes_of_unclosed_openers_take_seconds(spark):
+    names = ["script", "style", "title", "article", "nav", "footer", "body", "a", "p", "!--"]
+    forms = ["<{0} <b>x", "<{0} </{0} "]
+    pages = {form.format(name): form.format(name) * (2**21 // len(form.format(name))) for name in names for form in forms}
+    started = time.monotonic()
+    texts = articles.extract_article(pages_of(spark, pages))
+    found = {row.link: len(row.body_text.replace("\n", "")) for row in texts.collect()}
+    assert time.monotonic() - started < 120
+    assert found == {unit: len(page) // len(unit) if ">" in unit else len(page) - 1 for unit, page in pages.items()}
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_tag_soup_gives_the_text_that_sql_states(spark, tmp_path, seed):
     names = ["p", "BR", "b", "pre", "script", "Style", "title", "article", "nav", "footer", "body"]
     pieces = [form.format(name) for name in names for form in ("<{}>", "</{}>", "<{} a='1'/>")]
     pieces += ["<!--", "-->", "<", ">", "&amp;", "&lt;", "&nbsp;", "lt;", " ", "\r\n", *["word", "é."] * 8]
-    rng = random.Random(0)
+    pieces += ["<script ", "</script ", "<nav ", "</nav", "</article", "\x01", "m", "e"] * seed
+    rng = random.Random(seed)
     soups = ("".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3000))
     fetches = [(number, str(number), datetime(2024, 1, 1), 200, soup) for number, soup in enumerate(soups)]
     data_dir = write_tables(tmp_path, news_pages=fetches)
