@@ -2,8 +2,9 @@
 
 Every write is an ordinary Spark write into a new numbered subfolder, and counts once Spark has put
 its ``_SUCCESS`` file there. An upsert writes the changed rows only; a read keeps each key's newest
-rows. Nothing is rewritten or deleted, so a DataFrame read earlier stays valid. A table has one
-writer at a time.
+rows. Every so many upserts are compacted into the partitions that they touch, and all other
+partitions stay where they are. Nothing is overwritten or deleted, so a DataFrame read earlier stays
+valid. A table has one writer at a time.
 """
 
 import logging
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from closecall.sources.folders import MARK_SUCCESS, Folder
 
 MAX_UPSERTS = 16
+N_BUCKETS = 256
 
 _log = logging.getLogger(__name__)
 
@@ -28,13 +30,14 @@ class Layout(NamedTuple):
 
     A ``key`` may stand for one row or for a group; without one, rows are only appended. With
     ``version`` columns, a key's greatest version is in force whenever it was written, so late rows
-    can be upserted without a look at the stored ones. Compaction orders rows by ``time``, which
-    must be part of any key, so that reads of a period skip the rest.
+    can be upserted without a look at the stored ones. Compaction partitions the rows by the month of
+    ``time``, or else by a hash of ``bucket``. Either must be part of any key.
     """
 
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
     time: str | None = None
+    bucket: str | None = None
 
 
 class Write(NamedTuple):
@@ -51,10 +54,12 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()) -> None:
         self.spark, self.key, self.version = spark, list(layout.key), list(layout.version)
-        self._time = layout.time
+        self._time, self._bucket = layout.time, layout.bucket
         self._folder = Folder(spark, path)
         self._schema: StructType | None = None
         self._finished: list[Write] = []
+        self._partitions: dict[int, str] = {}
+        self._loose: list[Write] = []
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -62,18 +67,41 @@ class StoredTable:
 
     def last_write(self) -> Write:
         """The newest write. A compaction passes on the label of the write before it."""
-        return self._live_writes()[-1]
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self._folder.path}")
+        return self._finished[-1]
+
+    def is_compacted(self) -> bool:
+        """Whether the table has partitions that a read can skip."""
+        return self.exists() and bool(self._partitions)
+
+    def labels(self) -> dict[str, Write]:
+        """The labelled writes from the last ``replace`` on, without the compactions."""
+        writes = [write for write in self._writes() if write.kind != "compact"]
+        first = max((write.number for write in writes if write.kind == "replace"), default=0)
+        return {write.label: write for write in writes if write.label and write.number >= first}
+
+    def live_folders(self) -> list[str]:
+        """The folders that reads need. All others are history, and may expire."""
+        self._writes()
+        return [*self._partitions.values(), *_paths(self._loose)]
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The rows in force; with ``scope``, a table of key columns, only those that match it."""
-        first, *later = writes = self._live_writes()
-        if not self.key or not later and (first.kind != "upsert" or not self.version):
-            return _visible(self._scan(writes, scope))
-        if scope is not None or first.kind == "upsert":
-            return _visible(self._newest(self._scan(writes, scope)))
+    def read(self, scope: DataFrame | None = None, periods: DataFrame | None = None) -> DataFrame:
+        """The rows in force; with ``scope``, a table of key columns, only those that match it.
+
+        ``periods`` holds pairs of a first and a last time, null for no end. Partitions outside the
+        scope or all periods are not opened; rows outside the periods may still be returned.
+        """
+        self.last_write()
+        later = _paths([write for write in self._loose if write.kind == "upsert"])
+        settled = self._partitions_for(scope, periods) + _paths(self._loose[: len(self._loose) - len(later)])
+        if not self.key or not later or len(settled + later) == 1 and not self.version:
+            return _visible(self._scan(settled + later, scope))
+        if scope is not None or not settled:
+            return _visible(self._newest(self._scan(settled + later, scope)))
 
         # Most of a whole table is untouched by the upserts after it, and need not be ranked.
-        base, contested = self._scan([first]), self._scan(later)
+        base, contested = self._scan(settled), self._scan(later)
         touched = contested.select(self.key)
         if self.version:
             contested = contested.unionByName(base.join(touched, self.key, "left_semi"))
@@ -85,43 +113,70 @@ class StoredTable:
         if number + len(later) != self.last_write().number or "replace" in {write.kind for write in later}:
             return None
         upserts = [write for write in later if write.kind == "upsert"]
-        return (self._scan(upserts) if upserts else self.read().limit(0)).select(self.key).distinct()
+        return self._scan(_paths(upserts)).select(self.key).distinct()
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write("replace", "", rows)
+        return self._write("replace", label, rows)
 
     def upsert(self, rows: DataFrame, label: str = "", cleared: DataFrame | None = None) -> DataFrame:
         """Replace the rows of the keys in ``rows``, and return what this write stored.
 
         Keys in ``cleared`` lose their earlier rows even if they get no new ones. An upsert with a
-        ``label`` happens once only, so a retry is harmless.
+        ``label`` happens only once until the table is replaced, so a retry is harmless.
         """
-        for write in self._writes():
-            if label and write.label == label:
-                return _visible(self._scan([write]))
+        if earlier := self.labels().get(label):
+            return _visible(self._scan([earlier.path]))
         written = self._write("upsert", label, rows, cleared)
-        if len(self._live_writes()) > MAX_UPSERTS:
+        if self.exists() and len(self._loose) > MAX_UPSERTS:
             self.compact()
         return written
 
     def compact(self) -> None:
-        """Write the rows in force afresh, so that reads no longer merge the earlier writes."""
-        rows, cleared = self.read(), None
-        if self.version:
-            # A removal must outlive compaction, or an older version arriving later would stand.
-            removals = self._scan(self._live_writes()).where("_cleared")
-            cleared = self._newest(removals).select(*self.key, *self.version)
+        """Merge the writes since the last compaction into new copies of the partitions they touch."""
+        last = self.last_write()
+        if not self._loose:
+            return
+        loose, part = _paths(self._loose), self._part()
+        touched = [number for (number,) in self._scan(loose).select(part).distinct().collect()]
+        rows = self._scan([self._partitions[number] for number in touched if number in self._partitions] + loose)
+        if self.key:
+            # A removal marks an emptied partition, and keeps an older version that comes later from standing.
+            needed = F.lit(bool(self.version)) | (F.col("_write") >= self._loose[0].number)
+            rows = self._newest(rows).where(~F.col("_cleared") | needed)
+        order = list(dict.fromkeys(filter(None, ("_part", self._time, self._bucket, *self.key))))
+        rows = rows.withColumns({"_part": part, "_write": F.lit(last.number + 1)})
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order[1:] else rows
+        path = self._new_path(last.number + 1, "compact", last.label)
+        rows.write.options(**MARK_SUCCESS).partitionBy("_part").parquet(path)
+        _log.info("compacted %d partitions into %s", len(touched), path)
+
+    def _part(self) -> Column:
+        """A row's partition. Rows that are only ever appended get a new one at each compaction."""
         if self._time:
-            order = [self._time, *(name for name in self.key if name != self._time)]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        self._write("compact", self.last_write().label, rows, cleared)
-
-    def _write(self, kind: str, label: str, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
+            return _month(self._time)
+        if self._bucket:
+            return F.pmod(F.xxhash64(self._bucket), F.lit(N_BUCKETS))
+        return F.lit(0 if self.key else self._finished[-1].number)
+
+    def _partitions_for(self, scope: DataFrame | None, periods: DataFrame | None) -> list[str]:
+        """The folders of the partitions in question. Buckets and months bound what is collected."""
+        numbers = set(self._partitions)
+        if numbers and scope is not None and (self._time or self._bucket) in scope.columns:
+            numbers &= {number for (number,) in scope.select(self._part()).distinct().collect()}
+        if numbers and periods is not None:
+            months = periods.select(*map(_month, periods.columns)).distinct().collect()
+            numbers = {month for month in numbers for first, last in months if first <= month <= (last or month)}
+        return [self._partitions[number] for number in sorted(numbers)]
+
+    def _new_path(self, number: int, kind: str, label: str) -> str:
         if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"a label becomes part of a folder name and cannot be {label!r}")
+        return f"{self._folder.path}/{number:08d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
+
+    def _write(self, kind: str, label: str, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         number = max((write.number + 1 for write in self._writes()), default=0)
-        path = f"{self._folder.path}/{number:08d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
+        path = self._new_path(number, kind, label)
         marked = rows.selectExpr("*", "false AS _cleared", f"{number} AS _write")
         if cleared is not None:
             removals = cleared.selectExpr("*", "true AS _cleared", f"{number} AS _write")
@@ -129,11 +184,13 @@ class StoredTable:
         marked.write.options(**MARK_SUCCESS).parquet(path)
         _log.info("wrote %s", path)
         self._schema = marked.schema
-        return _visible(self._scan([Write(number, kind, label, path)]))
+        return _visible(self._scan([path]))
 
-    def _scan(self, writes: list[Write], scope: DataFrame | None = None) -> DataFrame:
+    def _scan(self, paths: list[str], scope: DataFrame | None = None) -> DataFrame:
+        if not paths:
+            return self._scan(_paths([write for write in self._finished if write.kind != "compact"])[-1:]).limit(0)
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(write.path for write in writes))
+        rows = reader.parquet(*paths)
         self._schema = self._schema or rows.schema
         if scope is None:
             return rows
@@ -155,14 +212,19 @@ class StoredTable:
                 return self._finished
             for name in map(posixpath.dirname, markers):
                 number, kind, label = name.rpartition("_")[0].split("_", 2)
-                self._finished.append(Write(int(number), kind, label, f"{self._folder.path}/{name}"))
+                self._record(Write(int(number), kind, label, f"{self._folder.path}/{name}"))
 
-    def _live_writes(self) -> list[Write]:
-        writes = self._writes()
-        if not writes:
-            raise FileNotFoundError(f"no table at {self._folder.path}")
-        base = max((write.number for write in writes if write.kind != "upsert"), default=0)
-        return [write for write in writes if write.number >= base]
+    def _record(self, write: Write) -> None:
+        """Note a finished write, and which partitions and uncompacted writes are live after it."""
+        self._finished.append(write)
+        if write.kind == "upsert":
+            self._loose.append(write)
+        elif write.kind == "replace":
+            self._partitions, self._loose = {}, [write]
+        else:
+            self._loose = []
+            for name in Folder(self.spark, write.path).find("_part=*"):
+                self._partitions[int(name.removeprefix("_part="))] = f"{write.path}/{name}"
 
 
 def span(rows: DataFrame, time: str) -> tuple[Column, Column]:
@@ -172,5 +234,14 @@ def span(rows: DataFrame, time: str) -> tuple[Column, Column]:
     return first, last
 
 
+def _month(time: str) -> Column:
+    """The year and month as one number, such as 202404; 0 for null."""
+    return F.expr(f"coalesce(try_cast(replace(left(string({time}), 7), '-') AS int), 0)")
+
+
+def _paths(writes: list[Write]) -> list[str]:
+    return [write.path for write in writes]
+
+
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where("NOT _cleared").drop("_cleared", "_write")

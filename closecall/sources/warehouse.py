@@ -9,35 +9,37 @@ _BAR_KEY = ("symbol", "trade_date")
 
 _LAYOUTS = {
     # Written by batch jobs.
-    "bars": Layout(_BAR_KEY),
-    "features": Layout(_BAR_KEY),
-    "flags": Layout(("symbol", "sentiment_date")),
+    "bars": Layout(_BAR_KEY, time="trade_date"),
+    "features": Layout(_BAR_KEY, time="trade_date"),
+    "flags": Layout(("symbol", "sentiment_date"), time="sentiment_date"),
     "flag_run": Layout(),
     "articles": Layout(("symbol", "link")),
-    "scored_articles": Layout(("link",), version=("fetched_at", "fetch_id")),
+    "scored_articles": Layout(("link",), version=("fetched_at", "fetch_id"), bucket="link"),
+    "read_fetches": Layout(),
     "sampled_stories": Layout(("symbol", "link")),
     "model_sets": Layout(_BAR_KEY),
     "next_close_sets": Layout(_BAR_KEY),
-    "models": Layout(("symbol",)),
+    "models": Layout(("symbol",), bucket="symbol"),
+    "model_changes": Layout(),
     "forecasts": Layout(("symbol",)),
-    "picks": Layout(("as_of",)),
-    "unmodelled_symbols": Layout(("as_of",)),
+    "picks": Layout(("as_of",), time="as_of"),
+    "unmodelled_symbols": Layout(("as_of",), time="as_of"),
     # Kept current by streams.
     "bar_versions": Layout(_BAR_KEY, version=("fetched_at", "bar_id"), time="trade_date"),
-    "bar_deliveries": Layout((*_BAR_KEY, "bar_id")),
-    "file_histories": Layout(("symbol",), version=("written_at", "file_id")),
-    "file_status": Layout(("symbol",), version=("written_at", "file_id")),
-    "latest_features": Layout(("symbol",)),
-    "daily_movers": Layout(("trade_date",)),
+    "bar_deliveries": Layout((*_BAR_KEY, "bar_id"), time="trade_date"),
+    "file_histories": Layout(("symbol",), version=("written_at", "file_id"), bucket="symbol"),
+    "file_status": Layout(("symbol",), version=("written_at", "file_id"), bucket="symbol"),
+    "latest_features": Layout(("symbol",), bucket="symbol"),
+    "daily_movers": Layout(("trade_date",), time="trade_date"),
     "greatest_flags": Layout(_BAR_KEY, version=("sentiment",), time="trade_date"),
-    "flagged_bars": Layout(_BAR_KEY),
+    "flagged_bars": Layout(_BAR_KEY, time="trade_date"),
     "predictions": Layout(_BAR_KEY, time="trade_date"),
-    "stories": Layout(("symbol", "link")),
-    "daily_polarity": Layout(("symbol", "published")),
-    "sentiment_alerts": Layout(("symbol",)),
+    "stories": Layout(("symbol", "link"), bucket="link"),
+    "daily_polarity": Layout(("symbol", "published"), bucket="symbol"),
+    "sentiment_alerts": Layout(("symbol",), bucket="symbol"),
     "hits": Layout(time="seen_at"),
     "fetches": Layout(("link", "fetched_at", "fetch_id"), time="fetched_at"),
-    "hit_pages": Layout(("hit_id",)),
+    "hit_pages": Layout(("hit_id",), bucket="hit_id"),
     # Input that was set aside, with the reason.
     "rejected_bars": Layout(),
     "rejected_price_lines": Layout(),

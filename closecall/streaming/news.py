@@ -1,8 +1,9 @@
 """Streams over search hits and page downloads."""
 
+import math
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions.sentiment import COUNTS, summed_counts
@@ -10,7 +11,6 @@ from closecall.operators import articles, news_scores, stories
 from closecall.operators.page_matches import HOURS_AFTER, HOURS_BEFORE, match_pages
 from closecall.operators.stories import STORY_KEY
 from closecall.session import materialize
-from closecall.sources.stored import span
 from closecall.streaming.job import StreamJob
 
 
@@ -92,15 +92,17 @@ class HitPageMatch(StreamJob):
         news = new_hits.select("link", "seen_at").union(new_pages.select("link", "fetched_at"))
 
         # A new page reaches hits one window away, and those hits reach pages one window further.
-        first, last = span(news, "seen_at")
-        reach = F.expr(f"INTERVAL {HOURS_BEFORE + HOURS_AFTER} HOURS")
-        near_hits = self._near("hits", "seen_at", first - reach, last + reach, news)
-        near_pages = self._near("fetches", "fetched_at", first - 2 * reach, last + 2 * reach, news)
+        near_hits = self._near("hits", "seen_at", news, windows=1)
+        near_pages = self._near("fetches", "fetched_at", news, windows=2)
         self.table("hit_pages").upsert(match_pages(near_hits, near_pages), label)
 
     def result(self) -> DataFrame:
         return self.table("hit_pages").read()
 
-    def _near(self, table: str, time: str, first: Column, last: Column, news: DataFrame) -> DataFrame:
-        stored = self.table(table).read().where(F.col(time).between(first, last))
-        return stored.join(news.select("link"), "link", "left_semi")
+    def _near(self, table: str, time: str, news: DataFrame, windows: int) -> DataFrame:
+        """The stored rows of the links in ``news``, from the days within so many windows of it."""
+        reach = windows * math.ceil((HOURS_BEFORE + HOURS_AFTER) / 24)
+        first, last = F.date_sub("seen_at", reach).alias("first"), F.date_add("seen_at", reach).alias("last")
+        days = news.select("link", F.explode(F.sequence(first, last)).alias("day")).distinct()
+        stored = self.table(table).read(periods=news.select(first, last))
+        return stored.withColumn("day", F.to_date(time)).join(days, ["link", "day"], "left_semi").drop("day")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from closecall.sources.stored import Layout, StoredTable
+from closecall.sources.stored import MAX_UPSERTS, Layout, StoredTable
 from tests.support import rows_of
 
 
@@ -64,3 +64,27 @@ def test_an_unfinished_write_is_never_read(spark, output, rows):
     assert rows_of(table.read()) == [("a", 0, 1)]
     table.upsert(rows(("a", 0, 3)), "retried")
     assert rows_of(table.read()) == [("a", 0, 3)]
+
+
+@pytest.mark.parametrize("partitioning", [{"time": "day"}, {"bucket": "day"}])
+def test_small_batches_neither_read_nor_rewrite_untouched_partitions(spark, output, partitioning):
+    def months(first, end, value):
+        days = spark.range(first, end, numPartitions=1).selectExpr("add_months(DATE '2020-01-01', id) AS day")
+        return days.withColumn("value", F.lit(value))
+
+    layout = Layout(("day",), **partitioning)
+    table = StoredTable(spark, output, layout)
+    table.replace(months(0, 24, -1))
+    table.compact()
+    before = set(table.live_folders())
+    table.upsert(months(0, 0, 0), cleared=months(0, 1, 0).select("day"))
+    for batch in range(MAX_UPSERTS + 1):
+        table.upsert(months(23, 24, batch), f"batch-{batch}")
+
+    table = StoredTable(spark, output, layout)
+    assert len(before) > 20 and len(before - set(table.live_folders())) == 2
+    oldest_and_newest = table.read(months(0, 1, 0).union(months(23, 24, 0)).select("day"))
+    assert not any(f"{folder}/" in file for folder in before for file in oldest_and_newest.inputFiles())
+    assert rows_of(oldest_and_newest) == rows_of(months(23, 24, MAX_UPSERTS))
+    assert rows_of(table.read()) == rows_of(months(1, 23, -1).union(oldest_and_newest))
+    assert table.read(months(30, 31, 0).select("day")).isEmpty()
