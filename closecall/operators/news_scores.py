@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from closecall.functions import sentiment
 from closecall.functions.sentiment import CLASS_COUNTS, COUNTS
 from closecall.operators.date_ranges import range_totals
-from closecall.session import spread
+from closecall.session import fan_out
 from closecall.settings import NEWS_DAYS, ClassWeights
 
 Lookback = Literal["expanding", "trailing"]
@@ -202,7 +202,7 @@ def _every_day(daily: DataFrame, symbols: DataFrame, first: date, last: date) ->
         .agg(F.map_from_entries(entries).alias("by_day"))
     )
     return (
-        spread(symbols.select("symbol").join(by_day, "symbol", "left"), "symbol", always=True)
+        fan_out(symbols.select("symbol").join(by_day, "symbol", "left"), "symbol")
         .withColumn("sentiment_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .selectExpr("symbol", "sentiment_date", "by_day[sentiment_date] AS counts")
         .select("symbol", "sentiment_date", "counts.*")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions import text
+from closecall.functions.membership import might_be_in
 from closecall.operators.keyed import top_per_key
 from closecall.session import broadcast_if_small
 
@@ -54,10 +55,14 @@ def frequent_terms(articles: DataFrame, stop_words: DataFrame, min_share: float)
 
 
 def ticker_mentions(articles: DataFrame, listed: DataFrame, hits: DataFrame) -> DataFrame:
-    """How often each article names each ``listed`` symbol, and whether a search found it too."""
+    """How often each article names each ``listed`` symbol, and whether a search found it too.
+
+    Words that cannot be listed are dropped where they are found, so common words reach no shuffle.
+    """
     counts = (
         articles.select("link", F.posexplode(F.array("title", "body_text")).alias("part", "text"))
         .select("link", "part", F.explode(text.matches(F.col("text"), text.TICKER_WORD)).alias("symbol"))
+        .where(might_be_in(F.col("symbol"), listed.select("symbol")))
         .groupBy("link", "symbol")
         .agg(F.expr("count_if(part = 0) AS n_title"), F.expr("count_if(part = 1) AS n_body"))
     )

@@ -69,21 +69,24 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def spread(rows: DataFrame, key: str, always: bool = False) -> DataFrame:
+def spread(rows: DataFrame, key: str) -> DataFrame:
     """Partition by ``key`` over all cores, ahead of work that far outweighs the bytes it starts from.
 
     Spark sizes partitions by bytes, and would leave a few megabytes of pages or training rows to
-    one or two tasks. Rows from a large input fill the cores anyway, and unless ``always`` is set
-    they are returned as they are.
+    one or two tasks. Rows from a large input fill the cores anyway, and are returned as they are.
     """
     spark, size = rows.sparkSession, input_bytes(rows)
     n_tasks = min(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, 1 + size // _LEAST_TASK_BYTES)
-    if n_tasks == 1 or size > n_tasks * _SMALL_TASK_BYTES and not always:
-        return rows
-    # Spark would take the session's own count for a repeat of an earlier shuffle, and drop it.
-    if n_tasks == int(spark.conf.get("spark.sql.shuffle.partitions")):
-        n_tasks += 1
-    return rows.repartition(n_tasks, key)
+    return rows if n_tasks == 1 or size > n_tasks * _SMALL_TASK_BYTES else _pinned(rows, key, n_tasks)
+
+
+def fan_out(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key`` over no fewer tasks than any shuffle has, before each row becomes many.
+
+    Spark would else merge the partitions by their size before the rows multiply.
+    """
+    spark = rows.sparkSession
+    return _pinned(rows, key, max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -95,3 +98,12 @@ def input_bytes(rows: DataFrame) -> int:
     """The size of the files, or other sources, that ``rows`` is computed from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _pinned(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
+    # Spark would take the session's own count for a repeat of an earlier shuffle, and drop it.
+    return rows.repartition(n_tasks + (n_tasks == _shuffle_partitions(rows.sparkSession)), key)
