@@ -18,6 +18,7 @@ from closecall.operators.features import (
 from closecall.operators.series_models import fit_per_series, predict, with_models
 from closecall.operators.splits import is_recent, time_split, train_split
 from closecall.session import spread
+from closecall.session import materialize
 from closecall.settings import FORECAST_DAYS, MOVING_AVG_BARS, RECENT_DAYS, ModelSpec
 
 
@@ -43,7 +44,7 @@ def model_study(features: DataFrame, spec: ModelSpec, as_of: date, keep: Sequenc
 
     The holdout's metrics repeat on all of a symbol's rows. Forecast rows have no close.
     """
-    rows = time_split(features)
+    rows = materialize(time_split(features))
     scored = predict(_rows_to_score(rows, as_of), fit_per_series(train_split(rows), spec))
     holdout_close = F.expr("if(kind = 'holdout', close_price, NULL)")
     return scored.select(

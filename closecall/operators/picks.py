@@ -7,17 +7,19 @@ day however large the data is, and so can be broadcast.
 Ties go to the symbol listed first, by ``entry_no``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.functions import prices
-from closecall.functions.sentiment import sentiment_gain
+from closecall.functions.sentiment import sentiment_flag, sentiment_gain, sentiment_score
 from closecall.operators.bars import BAR_KEY
 from closecall.operators.keyed import top_per_key
 from closecall.operators.splits import can_be_modelled, history_as_of
+from closecall.session import materialize
+from closecall.settings import ClassWeights
 
 PICK_FLAGS = ["predicted_buy", "predicted_sell", "actual_buy", "actual_sell"]
 
@@ -64,23 +66,55 @@ def join_signals(summary: DataFrame, week_scores: DataFrame | None = None) -> Da
     else:
         scores = week_scores.selectExpr("symbol", "day AS as_of", "score")
         scored = summary.join(scores, ["symbol", "as_of"], "left")
+    return with_signal(scored)
+
+
+def with_delta(summary: DataFrame) -> DataFrame:
+    """Add ``delta``, the move from the latest close to the model's forecast."""
+    return summary.withColumn("delta", prices.predicted_delta(F.col("predicted_close"), F.col("actual_close")))
+
+
+def with_signal(scored: DataFrame) -> DataFrame:
+    """Add the ``gain`` that each row's news ``score`` gives its ``delta``, and the resulting ``signal``."""
     gain = sentiment_gain(F.col("delta"), F.col("score"))
     return scored.withColumn("gain", gain).withColumn("signal", F.expr("delta * gain"))
 
 
-def pick_report(signals: DataFrame) -> DataFrame:
-    """Add the four pick flags of each date.
+def pick_report(signals: DataFrame, contest: Sequence[str] = ("as_of",)) -> DataFrame:
+    """Add the four pick flags of each date, or of each value of other ``contest`` columns.
 
     One symbol is the predicted buy and one the predicted sell, by ``signal``. Every symbol with the
     date's best or worst ``actual_change`` is an actual buy or sell.
     """
-    leaders = signals.groupBy("as_of").agg(*predicted_picks("symbol", "signal"), *extreme_changes())
+    leaders = signals.groupBy(*contest).agg(*predicted_picks("symbol", "signal"), *extreme_changes())
     flags = {
         "predicted_buy": F.expr("int(symbol = buy)"),
         "predicted_sell": F.expr("int(symbol = sell)"),
         **actual_picks(),
     }
-    return signals.join(F.broadcast(leaders), "as_of").withColumns(flags).select(*signals.columns, *flags)
+    flagged = signals.join(F.broadcast(leaders), list(contest)).withColumns(flags)
+    return flagged.select(*signals.columns, *flags)
+
+
+def weighted_picks(
+    summary: DataFrame, weeks: DataFrame, series: DataFrame, weightings: Mapping[str, ClassWeights]
+) -> DataFrame:
+    """The flag, signal and picks of each row under each ``weighting``, compared with the first one.
+
+    ``weeks`` and ``series`` hold the class counts behind the gain and the flag, and are joined once.
+    """
+    scores = [sentiment_score(weights) for weights in weightings.values()]
+    day = ["symbol", "as_of"]
+    signals = with_signal(
+        summary.join(weeks.select("symbol", "day", F.array(*scores)).toDF(*day, "scores"), day, "left")
+        .join(series.select("symbol", "sentiment_date", F.array(*scores)).toDF(*day, "later"), day, "left")
+        .select("*", F.posexplode(F.lit(list(weightings))).alias("number", "weighting"))
+        .withColumn("score", F.expr("scores[number]"))
+        .withColumn("sentiment", F.when(F.isnotnull("later"), sentiment_flag(F.expr("later[number]"))))
+    )
+    picked = F.struct("predicted_buy", "predicted_sell")
+    first = F.min_by(picked, "number").over(Window.partitionBy(day))
+    return pick_report(materialize(signals), ["weighting", "as_of"]).withColumn("pick_changed", picked != first)
 
 
 def predicted_picks(value: Column | str, signal: str, suffix: str = "") -> list[Column]:

@@ -37,7 +37,7 @@ MODEL_SCHEMA = f"""
 _CURVE_SCHEMA = "symbol string, name string, split string, n_rows bigint, rmse array<double>"
 _WALK_SCHEMA = """
     symbol string, as_of_dates array<date>, n_train bigint, open_price double, close_price double,
-    predicted_close double, rmse double"""
+    last_date date, predicted_close double, rmse double"""
 
 
 def fit_per_series(train: DataFrame, *specs: ModelSpec) -> DataFrame:
@@ -82,7 +82,12 @@ def error_curves(rows: DataFrame, *specs: ModelSpec) -> DataFrame:
 def walk_forward_summary(
     features: DataFrame, calendar: Sequence[date], spec: ModelSpec = QUICK_MODEL
 ) -> DataFrame:
-    """Per symbol and date that can be modelled: latest prices, point forecast and holdout error.
+    """Per symbol and date that can be modelled: latest prices, point forecast and holdout error."""
+    return summarize_histories(mark_history_ends(features, calendar), spec).drop("last_date")
+
+
+def summarize_histories(marked: DataFrame, spec: ModelSpec = QUICK_MODEL) -> DataFrame:
+    """The ``walk_forward_summary`` of the ``as_of_dates`` with which feature rows are marked.
 
     A symbol's history reaches its task once for all dates. The rows that end an as-of history carry
     a request with that history's split and the inputs of its forecast.
@@ -90,14 +95,14 @@ def walk_forward_summary(
     carried = carried_features()
     request = F.struct(
         *("as_of_dates", "n_rows", "n_train", "open_price", "close_price"),
+        F.col("trade_date").alias("last_date"),
         F.array(*(carried.get(name, name) for name in spec.inputs))
         .cast("array<double>")
         .alias("future_inputs"),
     )
     eligible = F.filter("as_of_dates", lambda as_of: can_be_modelled(F.col("trade_date"), as_of))
     rows = (
-        mark_history_ends(features, calendar)
-        .withColumn("as_of_dates", eligible)
+        marked.withColumn("as_of_dates", eligible)
         .withColumn("request", F.when(F.size("as_of_dates") > 0, request))
         .select(*BAR_KEY, *_columns_used([spec]), "request")
     )
@@ -106,6 +111,27 @@ def walk_forward_summary(
         "symbol",
         F.explode("as_of_dates").alias("as_of"),
         *("n_train", "actual_open", "actual_close", "actual_change", "predicted_close", "rmse"),
+        "last_date",
+    )
+
+
+def stale_models(models: DataFrame, train: DataFrame, changed: DataFrame) -> DataFrame:
+    """Per symbol with a model or ``train`` rows: ``old_n_train``, and the ``action`` that brings it up to date.
+
+    A model is kept if it has as many training rows as before, and none of the ``changed`` bars
+    (symbol, trade_date) lies among or before them.
+    """
+    sizes = train.groupBy("symbol").agg(F.count("*").alias("n_train"), F.max("trade_date").alias("train_end"))
+    action = """
+        CASE WHEN old_n_train IS NULL THEN 'inserted'
+             WHEN n_train IS NULL THEN 'deleted'
+             WHEN n_train != old_n_train OR since <= train_end THEN 'refitted'
+             ELSE 'kept'
+        END"""
+    return (
+        sizes.join(models.selectExpr("symbol", "n_train AS old_n_train"), "symbol", "full")
+        .join(changed.groupBy("symbol").agg(F.min("trade_date").alias("since")), "symbol", "left")
+        .selectExpr("symbol", f"{action} AS action", "coalesce(old_n_train, 0) AS old_n_train")
     )
 
 

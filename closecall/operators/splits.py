@@ -102,23 +102,39 @@ def mark_history_ends(features: DataFrame, calendar: Sequence[date]) -> DataFram
     ).drop("next_date")
 
 
-def history_as_of(features: DataFrame, calendar: Sequence[date]) -> DataFrame:
-    """Per symbol and ``as_of`` date, the newest feature row known then and the history's sizes."""
+def mark_requested_ends(features: DataFrame, requested: DataFrame) -> DataFrame:
+    """Like ``mark_history_ends``, for the symbols and dates in ``requested`` (symbol, as_of)."""
+    requested = requested.dropna().distinct()
+    so_far = Window.partitionBy("symbol").orderBy(F.coalesce("as_of", "trade_date"), F.isnotnull("as_of"))
+    rows = features.join(requested.select("symbol").distinct(), "symbol")
+    merged = rows.unionByName(requested, allowMissingColumns=True)
     return (
-        mark_history_ends(features, calendar)
-        .withColumn("as_of", F.explode("as_of_dates"))
-        .drop("as_of_dates")
+        merged.withColumn("n_rows", F.count("trade_date").over(so_far))
+        .withColumn("as_of_dates", F.collect_list("as_of").over(Window.partitionBy("symbol", "n_rows")))
+        .where("trade_date IS NOT NULL")
+        .withColumn("n_train", train_size(F.col("n_rows")))
+        .drop("as_of")
     )
 
 
+def history_ends(marked: DataFrame) -> DataFrame:
+    """Per symbol and ``as_of`` date of marked rows, the newest row known then and the history's sizes."""
+    return marked.withColumn("as_of", F.explode("as_of_dates")).drop("as_of_dates")
+
+
+def history_as_of(features: DataFrame, calendar: Sequence[date]) -> DataFrame:
+    """The ``history_ends`` of all symbols on the calendar's dates."""
+    return history_ends(mark_history_ends(features, calendar))
+
+
 def can_be_modelled(last_date: Column, as_of: Column) -> Column:
     """Whether a history has a training row, by its ``n_train``, and has not gone stale."""
     return (F.col("n_train") >= 1) & (last_date >= F.date_sub(as_of, STALE_DAYS))
 
 
-def history_sizes(features: DataFrame, universe: DataFrame, calendar: Sequence[date]) -> DataFrame:
+def history_sizes(marked: DataFrame, universe: DataFrame, calendar: Sequence[date]) -> DataFrame:
     """For every listed symbol and date: the size and end of its history, and its eligibility."""
-    known = history_as_of(features, calendar).selectExpr(
+    known = history_ends(marked).selectExpr(
         "symbol", "as_of", "n_rows", "n_train", "trade_date AS last_date"
     )
     return (
@@ -134,7 +150,7 @@ def walk_forward_plan(features: DataFrame, universe: DataFrame, calendar: Sequen
     row_no = F.row_number().over(by_trade_date()).cast("long")
     ends = features.select("symbol", row_no.alias("n_train"), F.col("trade_date").alias("train_end"))
     return (
-        history_sizes(features, universe, calendar)
+        history_sizes(mark_history_ends(features, calendar), universe, calendar)
         .join(ends, ["symbol", "n_train"], "left")
         .withColumn("n_holdout", F.expr("n_rows - n_train"))
         .select(
@@ -143,11 +159,11 @@ def walk_forward_plan(features: DataFrame, universe: DataFrame, calendar: Sequen
     )
 
 
-def unmodelled(features: DataFrame, universe: DataFrame, calendar: Sequence[date]) -> DataFrame:
-    """The listed symbols that get no model on a date, with the ``reason``."""
+def unmodelled(marked: DataFrame, universe: DataFrame, calendar: Sequence[date]) -> DataFrame:
+    """The listed symbols that get no model on a date, with the ``reason``, from marked feature rows."""
     reason = "CASE WHEN n_rows = 0 THEN 'no_history' WHEN n_train = 0 THEN 'too_short' ELSE 'stale' END"
     return (
-        history_sizes(features, universe, calendar)
+        history_sizes(marked, universe, calendar)
         .where("NOT eligible")
         .selectExpr("as_of", "symbol", "n_rows", "last_date", f"{reason} AS reason")
     )

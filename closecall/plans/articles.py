@@ -1,9 +1,8 @@
 """Jobs on news pages and search hits: texts, summaries, polarity, terms and coverage."""
 
-from datetime import datetime, timedelta
-from typing import NamedTuple, Self
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.operators import articles, keyed, news_scores, stories, terms, universe
@@ -14,24 +13,7 @@ from closecall.sources.warehouse import Warehouse
 
 FIRST_LOAD_END = datetime(2024, 4, 1)
 
-
-class _Progress(NamedTuple):
-    """How far the fetches have been read. As a write's label, it is saved together with the rows."""
-
-    fetched_before: datetime
-    last_fetch_id: int
-
-    @classmethod
-    def from_label(cls, label: str) -> Self:
-        moment, fetch_id = label.split("_")
-        return cls(datetime.fromisoformat(moment), int(fetch_id))
-
-    def label(self) -> str:
-        return f"{self.fetched_before:%Y%m%dT%H%M%S.%f}_{self.last_fetch_id}"
-
-    def covered(self) -> Column:
-        in_time = F.expr(f"fetched_at < TIMESTAMP_NTZ '{self.fetched_before}'")
-        return in_time & (F.col("fetch_id") <= self.last_fetch_id)
+_FETCH_KEY = ["link", "fetch_id"]
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,18 +72,28 @@ def article_store_refresh(
     """Score only the pages fetched or delivered since the last run, upsert them, say what changed.
 
     If ``output`` holds no scored articles yet, those fetched before ``first_load_end`` (UTC) are
-    stored first.
+    stored first. New pages are those missing from the record of read fetches, in whatever order they land.
     """
-    market, table = Market(spark, data_dir), Warehouse(spark, output).table("scored_articles")
+    market, warehouse = Market(spark, data_dir), Warehouse(spark, output)
+    table, record = warehouse.table("scored_articles"), warehouse.table("read_fetches")
     fetches = market.table("news_pages")
-    latest, last_id = fetches.agg(F.max("fetched_at"), F.max("fetch_id")).first()
+
+    def load(candidates: DataFrame) -> None:
+        """Record the unread candidates, then score them. Both writes share a label, so each happens once."""
+        label = f"load-{table.last_write().number + 1 if table.exists() else 0}"
+        unread = candidates.select(_FETCH_KEY).distinct()
+        if record.exists():
+            unread = unread.join(record.read(), _FETCH_KEY, "left_anti")
+        pages = fetches.join(record.upsert(unread, label), _FETCH_KEY, "left_semi")
+        table.upsert(market.scored_articles(pages), label)
+
     if not table.exists():
-        first_load = _Progress(first_load_end, -1 if last_id is None else last_id)
-        table.upsert(market.scored_articles(fetches.where(first_load.covered())), first_load.label())
-    before, done = table.read(), _Progress.from_label(table.last_write().label)
-    if latest is not None:
-        now = _Progress(latest + timedelta(microseconds=1), last_id)
-        table.upsert(market.scored_articles(fetches.where(~done.covered())), now.label())
+        load(fetches.where(f"fetched_at < TIMESTAMP_NTZ '{first_load_end}'"))
+    before = table.read()
+    stopped_midway = record.labels().keys() > table.labels().keys()
+    if stopped_midway:
+        load(fetches)
+    load(fetches)
     shown = ["link", "fetch_id", "polarity", "compound"]
     actions = keyed.merge_actions(before.select(shown), table.read().select(shown), ["link"], ["fetch_id"])
     return actions.selectExpr(

@@ -9,8 +9,8 @@ from closecall.operators.bars import BAR_KEY
 from closecall.operators.evaluation import bin_edges
 from closecall.operators.features import BAR_INPUTS, DERIVED_FEATURES
 from closecall.plans.market import Market
-from closecall.plans.prices import download_actions, stored_bars
-from closecall.session import concurrently
+from closecall.plans.prices import merge_downloads, stored_bars
+from closecall.session import materialize
 from closecall.settings import (
     PRICE_INPUTS,
     REPORT_DAYS,
@@ -26,8 +26,9 @@ _BARS_LABEL = "bars-"
 
 def price_features(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Derive the seven daily price features of all symbols and store the feature table."""
-    rows = features.build_features(Market(spark, data_dir).bars())
-    return Warehouse(spark, output).table("features").replace(rows)
+    market = Market(spark, data_dir)
+    rows = features.build_features(market.bars())
+    return Warehouse(spark, output).table("features").replace(rows, market.feed_label())
 
 
 def sentiment_features(
@@ -55,19 +56,17 @@ def features_refresh(
     state of the bars it reflects, so it also catches up after a stop or another job's merge.
     """
     market, warehouse = Market(spark, data_dir), Warehouse(spark, output)
-    old_bars = stored_bars(market, warehouse)
+    stored_bars(market, warehouse)
     bar_table, table = warehouse.table("bars"), warehouse.table("features")
-    reflected, actions = concurrently(
-        spark,
-        lambda: _reflected_write(table, bar_table),
-        lambda: download_actions(market, old_bars, downloads),
-    )
-    old_features = table.read()
-    bar_table.upsert(keyed.changed_rows(actions))
+    reflected = _reflected_write(table, bar_table)
+    merge_downloads(market, warehouse, downloads)
 
     changed = bar_table.keys_upserted_after(reflected)
-    affected = features.affected_features(bar_table.read(changed.select("symbol").distinct()), changed)
-    redone = table.upsert(affected, f"{_BARS_LABEL}{bar_table.last_write().number}", cleared=changed)
+    histories = bar_table.read(changed.select("symbol").distinct())
+    redone = materialize(features.affected_features(histories, changed))
+    old_features, latest = table.read(redone.select(BAR_KEY)), bar_table.last_write().number
+    if latest > reflected:
+        table.upsert(redone, f"{_BARS_LABEL}{latest}", cleared=changed)
     return keyed.merge_actions(old_features, redone, BAR_KEY, ["close_price"]).selectExpr(
         *BAR_KEY, "close_price", *DERIVED_FEATURES, "action = 'inserted' AS is_new"
     )
@@ -132,8 +131,10 @@ def _reflected_write(table: StoredTable, bar_table: StoredTable) -> int:
     label = table.last_write().label if table.exists() else ""
     if label.startswith(_BARS_LABEL):
         number = int(label.removeprefix(_BARS_LABEL))
-        if bar_table.keys_upserted_after(number) is not None:
-            return number
-    number = bar_table.last_write().number
-    table.replace(features.build_features(bar_table.read()))
+    else:
+        from_same_feed = bar_table.labels().get(label)
+        number = from_same_feed.number if from_same_feed else None
+    if number is None or bar_table.keys_upserted_after(number) is None:
+        number = bar_table.last_write().number
+        table.replace(features.build_features(bar_table.read()), f"{_BARS_LABEL}{number}")
     return number

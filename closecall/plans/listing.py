@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from closecall.operators import universe
 from closecall.plans.market import Market
-from closecall.sources.listing import read_listing
 from closecall.sources.warehouse import Warehouse
 
 
@@ -16,8 +15,7 @@ def universe_load(
 
     The entries come from the ``ticker_entries`` table, or from the JSON ``listing_file``.
     """
-    market = Market(spark, data_dir)
-    entries = read_listing(spark, listing_file) if listing_file else market.table("ticker_entries")
+    entries = Market(spark, data_dir, listing_file).listing()
     Warehouse(spark, output).table("skipped_entries").replace(universe.skipped_entries(entries))
     listed = universe.with_list_pos(universe.listed_symbols(entries))
     return listed.select("symbol", "list_pos", "entry_no", "n_entries")

@@ -1,6 +1,5 @@
 """The input tables of a data folder, and the datasets that most jobs start from."""
 
-import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +14,61 @@ from closecall.operators.polarity import polarity_scores
 from closecall.operators.splits import time_split
 from closecall.operators.stories import distinct_stories, with_polarity
 from closecall.operators.universe import limit_universe, listed_symbols
-from closecall.settings import HISTORY_START, NEWS_DAYS
+from closecall.settings import HISTORY_START, NEWS_DAYS, ClassWeights
 from closecall.sources.folders import Folder
+from closecall.sources.listing import read_listing
 from closecall.sources.sentiment_csv import read_sentiment
 from closecall.sources.tables import read_table, table_path
-
-_FEED_BYTES_PER_INSTALMENT = 2**30
-_MAX_INSTALMENTS = 8
+from closecall.sources.warehouse import Warehouse
 
 
 class Market:
-    """Lazy views of the prices and news in ``data_dir``."""
+    """Lazy views of the prices and news in ``data_dir``.
+
+    A JSON ``listing_file`` takes the place of the listing table. The bars and scored articles of the
+    warehouse ``stored``, if it has them, take the place of the price feed and the raw pages.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, listing_file: str | None = None, stored: Warehouse | None = None
+    ) -> None:
         self.spark, self.data_dir = spark, data_dir
+        self._listing_file, self._stored = listing_file, stored
 
     def table(self, name: str) -> DataFrame:
         """An input table as it was delivered."""
         return read_table(self.spark, self.data_dir, name)
 
+    def feed_label(self) -> str:
+        """A write label for the price feed as it is now."""
+        return f"feed-{Folder(self.spark, table_path(self.data_dir, 'price_bars')).stamp()}"
+
+    def substitutes(self) -> list[str]:
+        """The state of each input that stands in for a table, so that a run can tell if it changed."""
+        stored = [name for name in ("bars", "scored_articles") if self._has_stored(name)]
+        listing = [f"listing={Folder(self.spark, self._listing_file).stamp()}"] if self._listing_file else []
+        return listing + [f"{name}={self._stored.table(name).last_write().number}" for name in stored]
+
+    def listing(self) -> DataFrame:
+        """The raw entries of the listing."""
+        return read_listing(self.spark, self._listing_file) if self._listing_file else self.table("ticker_entries")
+
     def universe(self, limit: int = 0) -> DataFrame:
         """The listed symbols, or the first ``limit`` of them."""
-        return limit_universe(listed_symbols(self.table("ticker_entries")), limit)
+        return limit_universe(listed_symbols(self.listing()), limit)
+
+    def chosen(self, symbols: list[str] | None) -> DataFrame:
+        """The symbols that a caller named, or else the listed ones."""
+        return self.universe() if symbols is None else self.named(symbols)
+
+    def requests(self, symbol: str | None = None, start: date | None = None, end: date | None = None) -> DataFrame:
+        """One request for a symbol and window, or else the table of requests."""
+        given = {"symbol": symbol, "start_date": start, "end_date": end}
+        if all(value is None for value in given.values()):
+            return self.table("sentiment_requests")
+        if None in given.values():
+            raise ValueError("a request needs a symbol, a start and an end")
+        return self.spark.range(1).toDF("request_id").withColumns({name: F.lit(given[name]) for name in given})
 
     def named(self, symbols: list[str] | None) -> DataFrame | None:
         """The symbols that a caller named, as a table; None stands for no choice."""
@@ -53,7 +85,12 @@ class Market:
         few: bool = False,
     ) -> DataFrame:
         """The clean bars of ``symbols``, which may be ``few``, from ``start`` to before ``end``."""
-        return price_history(feed_between(self.table("price_bars"), start, end), symbols, few)
+        if not self._has_stored("bars"):
+            return price_history(feed_between(self.table("price_bars"), start, end), symbols, few)
+        bars = self._stored.table("bars").read()
+        bars = bars if start is None else bars.where(F.col("trade_date") >= start)
+        bars = bars if end is None else bars.where(F.col("trade_date") < end)
+        return bars if symbols is None else bars.join(symbols, "symbol", "left_semi")
 
     def history(self, run_date: date, symbols: DataFrame | None = None, few: bool = False) -> DataFrame:
         """The bars that models may use on ``run_date``."""
@@ -69,7 +106,9 @@ class Market:
 
     def flag_lines(self, csv_path: str | None = None) -> DataFrame:
         """The appended sentiment lines, from their table or from a CSV file or folder."""
-        return read_sentiment(self.spark, csv_path) if csv_path else self.table("sentiment_rows")
+        if csv_path:
+            return read_sentiment(self.spark, csv_path, multiline=True)
+        return self.table("sentiment_rows")
 
     def flags(self, csv_path: str | None = None) -> DataFrame:
         """The flags in those lines, one per symbol and day."""
@@ -98,24 +137,26 @@ class Market:
 
     def classed(self, linked: DataFrame, skip_other_pages: bool = False) -> DataFrame:
         """The rows with their ``link``'s polarity. Skipping pays when they name a part of the links."""
+        if self._has_stored("scored_articles"):
+            return with_polarity(linked, self._stored.table("scored_articles").read())
         articles = self.articles(links=linked if skip_other_pages else None)
         return with_polarity(linked, self.polarity(articles))
 
-    def daily_news(self, run_date: date | None = None, days: int = 0) -> DataFrame:
-        """The stories of each class per symbol and day: all, or those that the last ``days`` need."""
-        if run_date is None:
-            return daily_counts(self.classed(self.stories()))
-        needed = F.col("published").between(run_date - timedelta(days + NEWS_DAYS), run_date)
-        return daily_counts(self.classed(self.stories().where(needed), skip_other_pages=True))
+    def daily_news(self, run_date: date | None = None, days: int = 0, symbol: str | None = None) -> DataFrame:
+        """The stories of each class per symbol and day: all, one ``symbol``'s, or what the last ``days`` need."""
+        stories = self.stories() if symbol is None else self.stories().where(F.col("symbol") == symbol)
+        if run_date is not None:
+            stories = stories.where(F.col("published").between(run_date - timedelta(days + NEWS_DAYS), run_date))
+        return daily_counts(self.classed(stories, skip_other_pages=(run_date, symbol) != (None, None)))
 
-    def week_scores(self, run_date: date | None = None, days: int = 0) -> DataFrame:
+    def week_scores(
+        self, run_date: date | None = None, days: int = 0, weights: ClassWeights = ClassWeights()
+    ) -> DataFrame:
         """The score of the week up to each day that has one: all, or of the last ``days`` only."""
-        scores = past_week_scores(self.daily_news(run_date, days))
+        scores = past_week_scores(self.daily_news(run_date, days), weights)
         if run_date is None:
             return scores
         return scores.where(F.col("day").between(run_date - timedelta(days), run_date))
 
-    def instalments(self) -> int:
-        """In how many separately saved parts to train: the more data, the more a stop would lose."""
-        feed_bytes = Folder(self.spark, table_path(self.data_dir, "price_bars")).size()
-        return min(max(math.ceil(feed_bytes / _FEED_BYTES_PER_INSTALMENT), 1), _MAX_INSTALMENTS)
+    def _has_stored(self, name: str) -> bool:
+        return self._stored is not None and self._stored.table(name).exists()

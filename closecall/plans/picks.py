@@ -2,23 +2,35 @@
 
 import logging
 import math
+from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecall.functions.prices import predicted_delta
-from closecall.operators import backtests, picks, splits
+from closecall.operators import backtests, news_scores, picks, splits
+from closecall.operators.date_ranges import range_totals
 from closecall.operators.features import build_features
-from closecall.operators.series_models import walk_forward_summary
+from closecall.operators.series_models import summarize_histories, walk_forward_summary
 from closecall.plans.market import Market
+from closecall.plans.prices import merge_downloads
 from closecall.session import concurrently, materialize
-from closecall.settings import REPORT_DAYS, RUN_DATE
+from closecall.settings import HISTORY_START, INSTALMENTS, REPORT_DAYS, RUN_DATE, ClassWeights
 from closecall.sources.price_csv import write_bars
 from closecall.sources.report_csv import REPORT_COLUMNS, read_report, report_dates, write_report
 from closecall.sources.warehouse import Warehouse
 
+DOWNLOADS_RUN_DATE = date(2024, 4, 26)
+
+# The class weights that the sweep compares with the first.
+WEIGHTINGS = {
+    "default": ClassWeights(),
+    "plain": ClassWeights(1, 0, -1),
+    "cautious": ClassWeights(1, 0.25, -2),
+    "hopeful": ClassWeights(1.5, 0.5, -1),
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -30,37 +42,55 @@ def daily_pick_reports(
     days: int = REPORT_DAYS,
     symbol_limit: int = 0,
     sentiment: bool = False,
-    instalments: int | None = None,
+    weights: ClassWeights = ClassWeights(),
+    listing_file: str | None = None,
+    stored: bool = False,
+    instalments: int = INSTALMENTS,
+    in_parts: bool = False,
     redo: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Retrain every listed symbol for each weekday of the last ``days`` and write daily reports.
 
-    ``symbol_limit`` keeps the first symbols of the listing (0 or less: all). With ``sentiment``,
-    each forecast move is scaled by the past week's news. The job also keeps each symbol's history
-    as CSV and lists the symbols that cannot be modelled.
+    ``symbol_limit`` keeps the first symbols of the listing (0 or less: all), which may come from the
+    JSON ``listing_file``. With ``sentiment``, each forecast move is scaled by the past week's news
+    under the class ``weights``. With ``stored``, the bars and scored articles in ``output`` are used
+    where they exist. The job also keeps each symbol's history as CSV and lists the symbols that
+    cannot be modelled. A report is one file, or several with ``in_parts``.
 
-    Dates are finished in ``instalments``, by default more of them for more data. The same run
-    started again skips its finished dates, unless ``redo`` is set.
+    Dates are finished in ``instalments``. The same run started again skips its finished dates,
+    unless ``redo`` is set or the listing file or a stored input has changed.
     """
-    market, warehouse = Market(spark, data_dir), Warehouse(spark, output)
+    warehouse = Warehouse(spark, output)
+    market = Market(spark, data_dir, listing_file, warehouse if stored else None)
     calendar = splits.as_of_calendar(run_date, days)
     if not calendar:
         raise ValueError(f"the {days} days up to {run_date} hold no weekday")
-    run = f"{run_date} symbols={max(symbol_limit, 0) or 'all'} sentiment={sentiment}"
+    news = sentiment and list(map(float, weights))
+    run = " ".join([f"{run_date} symbols={max(symbol_limit, 0) or 'all'} sentiment={news}", *market.substitutes()])
     finished = set() if redo else _finished_dates(warehouse, run)
     pending = [as_of for as_of in calendar if as_of not in finished]
     _log.info("run %s: %d of %d dates to report", run, len(pending), len(calendar))
     if pending:
+        if redo and warehouse.table("picks").exists():
+            unfinished = warehouse.table("picks").read().limit(0)
+            warehouse.table("picks").upsert(unfinished, cleared=_dates_table(spark, pending))
         universe = market.universe(symbol_limit)
-        history, scores = concurrently(
+        history = market.history(run_date, universe, few=symbol_limit > 0)
+        marked, scores = concurrently(
             spark,
-            lambda: _keep_histories(market.history(run_date, universe, few=symbol_limit > 0), warehouse),
-            lambda: materialize(market.week_scores(run_date, days)) if sentiment else None,
+            lambda: _planned_histories(warehouse, history, universe, pending),
+            lambda: materialize(market.week_scores(run_date, days, weights)) if sentiment else None,
         )
-        for dates in batched(pending, math.ceil(len(pending) / (instalments or market.instalments()))):
-            _report_dates(warehouse, build_features(history), universe, scores, dates, run)
-    report = warehouse.table("picks").read().where(F.col("as_of").between(calendar[0], calendar[-1]))
+        for dates in batched(pending, math.ceil(len(pending) / instalments)):
+            due = marked.withColumn("as_of_dates", F.array_intersect("as_of_dates", splits.date_array(dates)))
+            summary = picks.with_priority(picks.with_delta(summarize_histories(due)), universe)
+            report = picks.pick_report(materialize(picks.join_signals(summary, scores)))
+            write_report(report, warehouse.path("reports"), in_parts)
+            # Written last, the picks table marks the dates as finished.
+            warehouse.table("picks").upsert(report.withColumn("run", F.lit(run)), "", _dates_table(spark, dates))
+            _log.info("reported %s to %s in %s", dates[0], dates[-1], warehouse.path("reports"))
+    report = _stored_picks(warehouse, calendar)
     return report.select("as_of", *REPORT_COLUMNS, *(["score", "gain"] if sentiment else []))
 
 
@@ -71,22 +101,128 @@ def daily_pick_reports_with_news(
     run_date: date = RUN_DATE,
     days: int = REPORT_DAYS,
     symbol_limit: int = 0,
+    weights: ClassWeights = ClassWeights(),
+    listing_file: str | None = None,
+    stored: bool = False,
+    instalments: int = INSTALMENTS,
+    in_parts: bool = False,
+    redo: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Write the daily reports with each forecast move scaled by the past week's news."""
-    options = {"symbol_limit": symbol_limit, "sentiment": True, "output": output}
-    return daily_pick_reports(spark, data_dir, run_date=run_date, days=days, **options)
+    return daily_pick_reports(
+        spark,
+        data_dir,
+        run_date=run_date,
+        days=days,
+        symbol_limit=symbol_limit,
+        sentiment=True,
+        weights=weights,
+        listing_file=listing_file,
+        stored=stored,
+        instalments=instalments,
+        in_parts=in_parts,
+        redo=redo,
+        output=output,
+    )
+
+
+def downloads_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    listing_file: str | None = None,
+    downloads: str | None = None,
+    run_date: date = DOWNLOADS_RUN_DATE,
+    days: int = REPORT_DAYS,
+    instalments: int = INSTALMENTS,
+    output: str | None = None,
+) -> DataFrame:
+    """Merge the newest downloads into the stored bars, retrain from those and publish the reports.
+
+    The listing and the files come from ``listing_file`` and the folder ``downloads``, or else from
+    their tables. If ``output`` holds no bars yet, they are first built from the feed. ``n_fresh``
+    counts the bars of a history that downloads have added or corrected. A stopped run resumes, and a
+    run after a merge that changed any bar redoes its dates.
+    """
+    warehouse = Warehouse(spark, output)
+    merge_downloads(Market(spark, data_dir), warehouse, downloads)
+    options = {"listing_file": listing_file, "instalments": instalments, "output": warehouse.folder}
+    daily_pick_reports(spark, data_dir, run_date=run_date, days=days, stored=True, **options)
+    fresh = warehouse.table("bars").read().where("bar_id IS NULL")
+    report = _stored_picks(warehouse, splits.as_of_calendar(run_date, days))
+    report = range_totals(
+        report.withColumns({"start_date": F.lit(HISTORY_START), "end_date": F.col("as_of")}),
+        fresh.selectExpr("symbol", "trade_date AS published", "1L AS n_fresh"),
+        ["n_fresh"],
+    )
+    return report.select("as_of", "symbol", "n_train", "last_date", "n_fresh", *REPORT_COLUMNS[1:])
 
 
 def series_summary(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, days: int = REPORT_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: list[str] | None = None,
+    run_date: date = RUN_DATE,
+    days: int = REPORT_DAYS,
 ) -> DataFrame:
-    """For each listed symbol and weekday, train on the history known then; give forecast and error."""
+    """For each weekday and ``symbols``, by default all listed, train on the history known then and forecast."""
     market = Market(spark, data_dir)
-    features = market.features(run_date, market.universe())
+    features = build_features(market.history(run_date, market.chosen(symbols), few=symbols is not None))
     return walk_forward_summary(features, splits.as_of_calendar(run_date, days))
 
 
+def symbol_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbol: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    weights: ClassWeights = ClassWeights(),
+) -> DataFrame:
+    """For any symbol and window, train up to its end, forecast, score its news and give the signal.
+
+    The requests are one ``symbol`` from ``start`` through ``end``, or else those of their table. One
+    that cannot be modelled keeps its news score, is not ``eligible``, and has no prices or signal.
+    """
+    market, day = Market(spark, data_dir), ["symbol", "as_of"]
+    requests = market.requests(symbol, start, end)
+    bars = market.bars(market.named(None if symbol is None else [symbol]), HISTORY_START, few=True)
+    ends = requests.selectExpr("symbol", "end_date AS as_of")
+    marked = materialize(splits.mark_requested_ends(build_features(bars), ends))
+    summary = picks.with_delta(summarize_histories(marked)).drop("n_train")
+    outlooks = picks.with_signal(
+        news_scores.window_scores(market.daily_news(symbol=symbol), requests, weights)
+        .withColumn("as_of", F.col("end_date"))
+        .join(splits.history_ends(marked).select(*day, "n_train").join(summary, day, "left"), day, "left")
+    )
+    return outlooks.selectExpr(
+        *(*requests.columns, "n_stories", "score", "coalesce(n_train, 0) AS n_train"),
+        *("last_date IS NOT NULL AS eligible", "actual_open", "actual_close", "actual_change"),
+        *("predicted_close", "rmse", "if(last_date IS NULL, NULL, gain) AS gain", "signal"),
+    )
+
+
+def class_weight_sweep(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, days: int = REPORT_DAYS
+) -> DataFrame:
+    """Show how other class weights would change the daily flags and the model's picks.
+
+    The articles are scored and the models are fitted once for all weightings.
+    """
+    market = Market(spark, data_dir)
+    summary = picks.with_delta(series_summary(spark, data_dir, run_date=run_date, days=days))
+    daily, universe = materialize(market.daily_news(run_date, days)), market.universe()
+    series = news_scores.sentiment_series(daily, universe, run_date, days, "expanding")
+    weeks = news_scores.past_week_scores(daily)
+    return picks.weighted_picks(picks.with_priority(summary, universe), weeks, series, WEIGHTINGS).select(
+        *("weighting", "as_of", "symbol", "actual_close", "predicted_close", "score", "sentiment"),
+        *("gain", "signal", "predicted_buy", "predicted_sell", "pick_changed"),
+    )
+
+
 def forecast_backtest(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, days: int = REPORT_DAYS
 ) -> DataFrame:
@@ -117,13 +253,14 @@ def baseline_pick_reports(
     *,
     run_date: date = RUN_DATE,
     days: int = REPORT_DAYS,
+    in_parts: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Write the daily reports with the moving average as forecast: the benchmark for the models."""
     signals = materialize(_baseline_signals(Market(spark, data_dir), run_date, days))
     report = picks.pick_report(signals)
     without_model = report.withColumn("rmse", F.lit(None).cast("double"))
-    write_report(without_model, Warehouse(spark, output).path("baseline_reports"))
+    write_report(without_model, Warehouse(spark, output).path("baseline_reports"), in_parts)
     return report.select(
         *("as_of", "symbol", "predicted_close", "actual_open", "actual_close", "actual_change"),
         *("delta", "score", "gain", "signal", *picks.PICK_FLAGS),
@@ -167,35 +304,27 @@ def pick_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.forward_returns(market.bars(), market.universe())
 
 
-def _keep_histories(history: DataFrame, warehouse: Warehouse) -> DataFrame:
-    history = materialize(history)
-    write_bars(history, warehouse.path("histories"))
-    return history
+def _planned_histories(
+    warehouse: Warehouse, history: DataFrame, universe: DataFrame, dates: Sequence[date]
+) -> DataFrame:
+    """The feature rows, built and marked once for all ``dates``. Histories and omissions are stored."""
+    spark, history = warehouse.spark, materialize(history)
+
+    def plan() -> DataFrame:
+        marked = materialize(splits.mark_history_ends(build_features(history), dates))
+        left_out = splits.unmodelled(marked, universe, dates)
+        warehouse.table("unmodelled_symbols").upsert(left_out, cleared=_dates_table(spark, dates))
+        return marked
 
+    return concurrently(spark, plan, lambda: write_bars(history, warehouse.path("histories")))[0]
 
-def _report_dates(
-    warehouse: Warehouse,
-    features: DataFrame,
-    universe: DataFrame,
-    week_scores: DataFrame | None,
-    dates: tuple[date, ...],
-    run: str,
-) -> None:
-    """Model and report ``dates``. The picks table is written last, and so marks them finished."""
-    summary = walk_forward_summary(features, dates).withColumn(
-        "delta", predicted_delta(F.col("predicted_close"), F.col("actual_close"))
-    )
-    signals = picks.join_signals(picks.with_priority(summary, universe), week_scores)
-    unmodelled = splits.unmodelled(features, universe, dates)
-    redone = warehouse.spark.tvf.explode(splits.date_array(dates)).toDF("as_of")
-    report, _ = concurrently(
-        warehouse.spark,
-        lambda: picks.pick_report(materialize(signals)),
-        lambda: warehouse.table("unmodelled_symbols").upsert(unmodelled, cleared=redone),
-    )
-    write_report(report, warehouse.path("reports"))
-    warehouse.table("picks").upsert(report.withColumn("run", F.lit(run)), cleared=redone)
-    _log.info("reported %s to %s in %s", dates[0], dates[-1], warehouse.path("reports"))
+
+def _dates_table(spark: SparkSession, dates: Sequence[date]) -> DataFrame:
+    return spark.tvf.explode(splits.date_array(dates)).toDF("as_of")
+
+
+def _stored_picks(warehouse: Warehouse, calendar: Sequence[date]) -> DataFrame:
+    return warehouse.table("picks").read().where(F.col("as_of").between(calendar[0], calendar[-1]))
 
 
 def _finished_dates(warehouse: Warehouse, run: str) -> set[date]:

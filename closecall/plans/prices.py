@@ -21,7 +21,7 @@ def bars_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None
     clean, rejected = market.bars(), bars.rejected_bars(market.table("price_bars"))
     stored, _ = concurrently(
         spark,
-        lambda: warehouse.table("bars").replace(clean),
+        lambda: warehouse.table("bars").replace(clean, market.feed_label()),
         lambda: warehouse.table("rejected_bars").replace(rejected),
     )
     return stored
@@ -48,8 +48,7 @@ def bars_refresh_merge(
     """
     market, warehouse = Market(spark, data_dir), Warehouse(spark, output)
     stored = stored_bars(market, warehouse)
-    actions = download_actions(market, stored, downloads)
-    warehouse.table("bars").upsert(keyed.changed_rows(actions))
+    actions = merge_downloads(market, warehouse, downloads)
     return keyed.with_kept_rows(actions, stored, BAR_KEY).select(*BAR_KEY, *BAR_NUMBERS, "action")
 
 
@@ -64,9 +63,8 @@ def price_history_export(
 ) -> DataFrame:
     """Write one CSV per symbol, by default per listed one, from ``start`` to the day before ``end``."""
     market = Market(spark, data_dir)
-    wanted = market.universe() if symbols is None else market.named(symbols)
-    history = market.bars(wanted, start, end, few=symbols is not None)
-    return exported_histories(history, Warehouse(spark, output))
+    history = market.bars(market.chosen(symbols), start, end, few=symbols is not None)
+    return exported_histories(history, Warehouse(spark, output).path("histories"))
 
 
 def bars_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,23 +85,35 @@ def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_bars(market: Market, warehouse: Warehouse) -> DataFrame:
     """The warehouse's bar table, built from the feed if there is none."""
     table = warehouse.table("bars")
-    return table.read() if table.exists() else table.replace(market.bars())
+    return table.read() if table.exists() else table.replace(market.bars(), market.feed_label())
 
 
-def download_actions(market: Market, stored: DataFrame, downloads: str | None) -> DataFrame:
-    """The downloaded bars, each with what merging it into ``stored`` amounts to."""
-    update = price_files.file_bars(_download_lines(market, downloads)).selectExpr(
-        *BAR_KEY, "CAST(NULL AS bigint) AS bar_id", *BAR_NUMBERS
+def merge_downloads(market: Market, warehouse: Warehouse, downloads: str | None) -> DataFrame:
+    """Upsert the downloads into the stored bars, set their bad lines aside, and give each bar's action.
+
+    Downloads that change nothing leave the bar table as it is, so what was built from it stays current.
+    Bars that came from downloads have no ``bar_id``.
+    """
+    stored, lines = stored_bars(market, warehouse), _download_lines(market, downloads)
+    update = price_files.file_bars(lines).selectExpr(*BAR_KEY, "CAST(NULL AS bigint) AS bar_id", *BAR_NUMBERS)
+    actions, _ = concurrently(
+        market.spark,
+        lambda: materialize(keyed.merge_actions(stored, update, BAR_KEY, BAR_NUMBERS)),
+        lambda: warehouse.table("rejected_price_lines").replace(price_files.rejected_lines(lines)),
     )
-    return materialize(keyed.merge_actions(stored, update, BAR_KEY, BAR_NUMBERS))
+    changed = keyed.changed_rows(actions)
+    if not changed.isEmpty():
+        warehouse.table("bars").upsert(changed)
+    return actions
 
 
-def exported_histories(history: DataFrame, warehouse: Warehouse) -> DataFrame:
+def exported_histories(history: DataFrame, folder: str) -> DataFrame:
     """Write ``history`` as per-symbol CSV files and read those same symbols back."""
-    folder = warehouse.path("histories")
-    has_others = price_csv.has_histories(warehouse.spark, folder)
+    spark = history.sparkSession
+    has_others = price_csv.has_histories(spark, folder)
+    history = materialize(history) if has_others else history
     price_csv.write_bars(history, folder)
-    exported = price_csv.read_bars(warehouse.spark, folder)
+    exported = price_csv.read_bars(spark, folder)
     if has_others:
         return exported.join(history.select("symbol").distinct(), "symbol", "left_semi")
     return exported

@@ -18,11 +18,20 @@ from closecall.sources.warehouse import Warehouse
 
 
 def window_sentiment(
-    spark: SparkSession, data_dir: str, *, weights: ClassWeights = ClassWeights()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbol: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    weights: ClassWeights = ClassWeights(),
 ) -> DataFrame:
-    """Score the news of each requested symbol and date window, from raw pages to one number."""
+    """Score the news of each requested symbol and date window, from raw pages to one number.
+
+    The requests are one ``symbol`` from ``start`` through ``end``, or else those of their table.
+    """
     market = Market(spark, data_dir)
-    return news_scores.window_scores(market.daily_news(), market.table("sentiment_requests"), weights)
+    return news_scores.window_scores(market.daily_news(symbol=symbol), market.requests(symbol, start, end), weights)
 
 
 def first_page_sentiment(
@@ -43,22 +52,24 @@ def sentiment_series_append(
     symbols: list[str] | None = None,
     run_date: date = RUN_DATE,
     days: int = SERIES_DAYS,
+    weights: ClassWeights = ClassWeights(),
+    redo: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Build daily 0/1 flags for ``symbols``, by default all listed, and append them to the CSV.
 
     A day's window reaches from that day to the run date, so the flags use later news. The same run
-    started again finishes what is left and never appends a line twice.
+    started again finishes what is left and never appends a line twice. With ``redo`` it computes its
+    flags afresh and appends those too.
     """
     market, warehouse = Market(spark, data_dir), Warehouse(spark, output)
-    chosen = "listed" if symbols is None else _digest(symbols)
-    run = f"{run_date}-{days}-{chosen}"
+    run = flag_run_name(run_date, days, symbols, weights)
     table = warehouse.table("flag_run", run)
-    if not table.exists():
-        wanted = market.universe() if symbols is None else market.named(symbols)
-        series = _series(market, wanted, run_date, days, "expanding")
+    if redo or not table.exists():
+        series = _series(market, market.chosen(symbols), run_date, days, "expanding", weights)
         table.replace(series.select(*FLAG_KEY, "n_stories", "score", "sentiment"))
-    append_sentiment(table.read(), warehouse.path("sentiment_csv"), run)
+    edition = table.last_write().number
+    append_sentiment(table.read(), warehouse.path("sentiment_csv"), f"{run}-{edition}" if edition else run)
     return table.read()
 
 
@@ -80,6 +91,7 @@ def sentiment_series_upsert(
     *,
     run_date: date = RUN_DATE,
     days: int = REPORT_DAYS,
+    weights: ClassWeights = ClassWeights(),
     output: str | None = None,
 ) -> DataFrame:
     """Recompute the latest flags and merge them into the stored series, one row per symbol and day.
@@ -89,7 +101,7 @@ def sentiment_series_upsert(
     market, table = Market(spark, data_dir), Warehouse(spark, output).table("flags")
     columns = [*FLAG_KEY, "sentiment"]
     stored = table.read() if table.exists() else table.replace(market.flags().select(columns))
-    series = _series(market, market.universe(), run_date, days, "expanding")
+    series = _series(market, market.universe(), run_date, days, "expanding", weights)
     actions = materialize(keyed.merge_actions(stored, series.select(columns), FLAG_KEY, ["sentiment"]))
     table.upsert(keyed.changed_rows(actions))
     merged = keyed.with_kept_rows(actions, stored, FLAG_KEY)
@@ -97,11 +109,16 @@ def sentiment_series_upsert(
 
 
 def trailing_sentiment_series(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, days: int = SERIES_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    days: int = SERIES_DAYS,
+    weights: ClassWeights = ClassWeights(),
 ) -> DataFrame:
     """Build daily scores and flags from each day's past week only, so that none looks ahead."""
     market = Market(spark, data_dir)
-    series = _series(market, market.universe(), run_date, days, "trailing")
+    series = _series(market, market.universe(), run_date, days, "trailing", weights)
     return series.select(*FLAG_KEY, *COUNTS, "score", "sentiment")
 
 
@@ -168,13 +185,22 @@ def sentiment_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_returns.fit_class_weights(_score_return_pairs(Market(spark, data_dir)))
 
 
-def _series(market: Market, symbols: DataFrame, run_date: date, days: int, mode: Lookback) -> DataFrame:
-    return news_scores.sentiment_series(market.daily_news(run_date, days), symbols, run_date, days, mode)
+def flag_run_name(run_date: date, days: int, symbols: list[str] | None, weights: ClassWeights) -> str:
+    """A folder name that tells apart the runs whose flags differ."""
+    run = f"{run_date}-{days}-{'listed' if symbols is None else _digest(sorted(set(symbols)))}"
+    return run if weights == ClassWeights() else f"{run}-{_digest(list(map(float, weights)))}"
+
+
+def _series(
+    market: Market, symbols: DataFrame, run_date: date, days: int, mode: Lookback, weights: ClassWeights
+) -> DataFrame:
+    daily = market.daily_news(run_date, days)
+    return news_scores.sentiment_series(daily, symbols, run_date, days, mode, weights)
 
 
 def _score_return_pairs(market: Market) -> DataFrame:
     return news_returns.score_return_pairs(market.bars(), market.week_scores())
 
 
-def _digest(symbols: list[str]) -> str:
-    return hashlib.sha256(repr(sorted(set(symbols))).encode()).hexdigest()[:16]
+def _digest(values: list) -> str:
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]

@@ -1,6 +1,6 @@
 """End-to-end studies of every symbol: history to model, holdout metrics and a short forecast."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,17 +8,18 @@ from closecall.operators import flags, forecasts
 from closecall.operators.features import build_features
 from closecall.plans.market import Market
 from closecall.plans.prices import exported_histories
-from closecall.plans.sentiment import sentiment_series_append
+from closecall.plans.sentiment import flag_run_name, sentiment_series_append
 from closecall.session import materialize
 from closecall.settings import (
     HISTORY_START,
     RUN_DATE,
     SENTIMENT_MODEL,
-    SENTIMENT_STUDY_END,
-    SENTIMENT_STUDY_START,
+    SERIES_DAYS,
     SLOW_MODEL,
+    STUDY_DAYS,
+    STUDY_GAP_DAYS,
+    ClassWeights,
 )
-from closecall.sources.sentiment_csv import read_sentiment
 from closecall.sources.warehouse import Warehouse
 
 
@@ -37,9 +38,9 @@ def price_model_run(
     The history reaches from ``start`` to the day before ``end``, by default the run date.
     """
     market = Market(spark, data_dir)
-    history = market.bars(market.named(symbols), start, end or run_date, few=True)
-    features = build_features(exported_histories(history, Warehouse(spark, output)))
-    return forecasts.model_study(features, SLOW_MODEL, run_date)
+    history = market.bars(market.named(symbols), *_study_range(start, end or run_date, run_date), few=True)
+    exported = exported_histories(history, Warehouse(spark, output).path("price_study/histories"))
+    return forecasts.model_study(build_features(exported), SLOW_MODEL, run_date)
 
 
 def sentiment_model_run(
@@ -47,8 +48,8 @@ def sentiment_model_run(
     data_dir: str,
     *,
     symbols: list[str] | None = None,
-    start: date = SENTIMENT_STUDY_START,
-    end: date = SENTIMENT_STUDY_END,
+    start: date | None = None,
+    end: date | None = None,
     run_date: date = RUN_DATE,
     sentiment_file: str | None = None,
     output: str | None = None,
@@ -56,10 +57,11 @@ def sentiment_model_run(
     """Run the study with the stored daily flag as a twelfth input, and keep the histories as CSV.
 
     The flags come from the CSV file or folder ``sentiment_file``, or the ``sentiment_rows`` table.
+    By default the history is the year that ends nine days before the run date.
     """
     market = Market(spark, data_dir)
-    history = market.bars(market.named(symbols), start, end, few=True)
-    exported = exported_histories(history, Warehouse(spark, output))
+    history = market.bars(market.named(symbols), *_study_range(start, end, run_date), few=True)
+    exported = exported_histories(history, Warehouse(spark, output).path("sentiment_study/histories"))
     flagged = flags.join_sentiment(exported, market.flags(sentiment_file))
     features = build_features(flagged, keep=["sentiment"])
     return forecasts.model_study(features, SENTIMENT_MODEL, run_date, keep=["sentiment"])
@@ -69,19 +71,28 @@ def news_to_forecast(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: date = SENTIMENT_STUDY_START,
-    end: date = SENTIMENT_STUDY_END,
+    symbols: list[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
     run_date: date = RUN_DATE,
+    weights: ClassWeights = ClassWeights(),
     output: str | None = None,
 ) -> DataFrame:
-    """Go from raw news to a forecast per listed symbol, through a year of flags in a new CSV.
+    """Go from raw news to a forecast for ``symbols``, by default all listed, through a new flag CSV.
 
-    Started again for the same run date, it reuses the finished flag file.
+    Started again with the same run date, symbols and weights, it reuses the finished flag file.
     """
-    run = Warehouse(spark, Warehouse(spark, output).path(f"news_study/{run_date}"))
-    sentiment_series_append(spark, data_dir, run_date=run_date, output=run.folder)
-    daily_flags = flags.daily_flags(read_sentiment(spark, run.path("sentiment_csv"), multiline=True))
-    flagged = flags.join_sentiment(Market(spark, data_dir).bars(start=start, end=end), daily_flags)
+    market, name = Market(spark, data_dir), flag_run_name(run_date, SERIES_DAYS, symbols, weights)
+    run = Warehouse(spark, Warehouse(spark, output).path(f"news_study/{name}"))
+    sentiment_series_append(spark, data_dir, symbols=symbols, run_date=run_date, weights=weights, output=run.folder)
+    history = market.bars(market.named(symbols), *_study_range(start, end, run_date), few=True)
+    flagged = flags.join_sentiment(history, market.flags(run.path("sentiment_csv")))
     features = materialize(build_features(flagged, keep=["sentiment"]))
     study = forecasts.model_study(features, SENTIMENT_MODEL, run_date)
     return forecasts.sentiment_study_summary(features, study, run_date)
+
+
+def _study_range(start: date | None, end: date | None, run_date: date) -> tuple[date, date]:
+    """The given bounds, or the default ones for ``run_date``. No range reaches past the run date."""
+    end = min(end or run_date - timedelta(STUDY_GAP_DAYS), run_date + timedelta(1))
+    return start or end - timedelta(STUDY_DAYS), end

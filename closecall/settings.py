@@ -1,14 +1,21 @@
 """Default dates, window lengths and model presets. Every job takes overrides for those it uses."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 # The run date of a call that names none, and the price history that models use. Ends are excluded.
 RUN_DATE = date(2024, 4, 16)
 HISTORY_START = date(2010, 1, 16)
-SENTIMENT_STUDY_START = date(2023, 4, 7)
-SENTIMENT_STUDY_END = date(2024, 4, 7)
+
+# A sentiment study covers a year, and ends some days before its run date.
+STUDY_DAYS = 366
+STUDY_GAP_DAYS = 9
+SENTIMENT_STUDY_END = RUN_DATE - timedelta(STUDY_GAP_DAYS)
+SENTIMENT_STUDY_START = SENTIMENT_STUDY_END - timedelta(STUDY_DAYS)
+
+# In how many separately saved parts a run trains, so that a stop loses only the current one.
+INSTALMENTS = 2
 
 # Window lengths, in calendar days unless the name says otherwise.
 MOVING_AVG_BARS = 7

@@ -29,6 +29,10 @@ class Folder:
         """The bytes stored under this path."""
         return self._store.getContentSummary(self._root).getLength() if self.has(".") else 0
 
+    def stamp(self) -> str:
+        """A text that changes when a file directly under this path is added, replaced or removed."""
+        return f"{self.size()}.{self._store.getFileStatus(self._root).getModificationTime()}"
+
     def rename(self, name: str, new_name: str) -> None:
         """Move an entry within the folder, never over another one."""
         if self.has(new_name) or not self._store.rename(self._at(name), self._at(new_name)):

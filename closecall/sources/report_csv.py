@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closecall.session import input_bytes
 from closecall.sources.csv_format import CSV_OPTIONS
 from closecall.sources.folders import Folder
 
@@ -24,16 +23,14 @@ REPORT_FIELDS = {
 }
 REPORT_COLUMNS = [name for name, _ in REPORT_FIELDS.values()]
 
-_WHOLE_REPORTS_BYTES = 2**31
 
-
-def write_report(report: DataFrame, folder: str) -> None:
+def write_report(report: DataFrame, folder: str, in_parts: bool = False) -> None:
     """Write each date of ``report`` to ``folder/as_of=<date>/``, replacing only those dates.
 
-    Reports too large for one task each are cut into parts, whose names sort in listing order.
+    A date is one file, written by one task. With ``in_parts`` it is several, written side by side,
+    whose names sort in listing order.
     """
-    whole = input_bytes(report) <= _WHOLE_REPORTS_BYTES
-    parts = report.repartition("as_of") if whole else report.repartitionByRange("as_of", "entry_no")
+    parts = report.repartitionByRange("as_of", "entry_no") if in_parts else report.repartition("as_of")
     (
         parts.sortWithinPartitions("as_of", "entry_no")
         .selectExpr("as_of", *(f"{name} AS {header}" for header, (name, _) in REPORT_FIELDS.items()))

@@ -108,6 +108,13 @@ def test_a_sentiment_file_with_both_date_formats_and_bad_lines(spark, tmp_path,
     assert reasons == {"stray_header": 1, "bad_date": 1, "no_ticker": 1, "bad_flag": 2}
 
 
+def test_quoted_line_breaks_neither_lose_nor_invent_flags(spark, tmp_path):
+    file = tmp_path / "flags.csv"
+    file.write_text('Date,Ticker,Sentiment\n2024-01-02,"A\nB",1\n"bad\n2024-01-03,GHOST,1\n",C,1\n')
+    flags = sentiment.sentiment_file_load(spark, str(tmp_path), sentiment_file=str(file))
+    assert rows_of(flags) == [("A\nB", date(2024, 1, 2), 1, 1, False)]
+
+
 def test_appending_survives_a_stop_and_leaves_earlier_lines_alone(spark, awkward_dir, output, monkeypatch):
     def contents():
         return {file: file.read_bytes() for file in Path(output, "sentiment_csv").glob("*.csv")}

@@ -125,7 +125,7 @@ def test_a_symbol_stays_in_one_task_when_a_join_is_replanned_as_a_broadcast(spar
 def test_training_resumes_with_the_missing_symbols(spark, awkward_dir, features, output, monkeypatch):
     stop_at_call(monkeypatch, StoredTable, "upsert", 2)
     with pytest.raises(Stopped):
-        models.series_models(spark, awkward_dir, instalments=3, output=output)
+        models.series_models(spark, awkward_dir, output=output)
     assert 0 < Warehouse(spark, output).table("models", RUN_DATE).read().count() < len(features)
     resumed = models.series_models(spark, awkward_dir, output=output)
     assert_same_rows(resumed, models.series_models(spark, awkward_dir))

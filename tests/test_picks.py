@@ -85,7 +85,7 @@ def test_a_stopped_run_redoes_only_its_unfinished_dates(spark, awkward_dir, outp
 
     stop_at_call(monkeypatch, picks, "write_report", 2)
     with pytest.raises(Stopped):
-        run(instalments=2, output=output)
+        run(output=output)
     before = report_files(output)
     assert list(before) == ["2024-04-11", "2024-04-12"]
 
@@ -106,12 +106,11 @@ def test_a_stopped_run_redoes_only_its_unfinished_dates(spark, awkward_dir, outp
     assert_same_rows(earlier, resumed.where(F.col("as_of") == day))
 
 
-def test_a_very_large_report_is_cut_into_parts_in_listing_order(spark, output, monkeypatch):
-    monkeypatch.setattr("closecall.sources.report_csv._WHOLE_REPORTS_BYTES", 0)
+def test_a_report_can_be_cut_into_parts_in_listing_order(spark, output):
     measures = (f"0 AS {name}" for name in REPORT_COLUMNS[1:])
     keys = ["DATE '2024-04-16' AS as_of", "-id AS entry_no", "string(id) AS symbol"]
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
-        write_report(spark.range(100).selectExpr(*keys, *measures), output)
+        write_report(spark.range(100).selectExpr(*keys, *measures), output, in_parts=True)
     parts = sorted(Path(output).glob("*/*.csv"))
     symbols = [int(line["Stock"]) for part in parts for line in csv.DictReader(part.read_text().splitlines())]
     assert len(parts) > 1 and symbols == list(reversed(range(100)))

@@ -1,10 +1,20 @@
 """Refreshed tables equal a full rebuild, also after a stop or a repeat."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from closecall.plans import articles, articles_sql, features, prices, prices_sql, sentiment, sentiment_sql
+from closecall.plans import (
+    articles,
+    articles_sql,
+    features,
+    features_sql,
+    prices,
+    prices_sql,
+    sentiment,
+    sentiment_sql,
+)
 from closecall.plans.market_sql import features_of
 from closecall.sources.stored import StoredTable
 from closecall.sources.warehouse import Warehouse
@@ -57,6 +67,13 @@ def test_features_catch_up_with_bars_merged_by_another_job(
     assert_table("features", features_of(prices_sql.BARS_REFRESH_MERGE))
 
 
+def test_a_refresh_after_another_jobs_merge_reports_its_rows_without_a_rebuild(spark, awkward_dir, output):
+    for job in (features.price_features, prices.bars_refresh_merge, features.features_refresh):
+        result = job(spark, awkward_dir, output=output)
+    assert_same_rows(result, run_sql(awkward_dir, features_sql.FEATURES_REFRESH))
+    assert len(list(Path(output, "features").glob("*_replace_*"))) == 1
+
+
 def test_flags(refreshed, assert_table):
     repeat = refreshed(sentiment.sentiment_series_upsert, stop_at=1)
     assert {row.action for row in repeat.collect()} == {"kept", "unchanged"}
@@ -72,8 +89,9 @@ def test_articles_are_scored_once(spark, output, refreshed, assert_table):
     assert len(scored) == len(set(scored))
 
 
-def test_a_page_delivered_late_is_scored_but_never_replaces_a_newer_one(spark, tmp_path, output):
-    fetches = [(1, "a", datetime(2024, 4, 5), 200, "good")]
+@pytest.mark.parametrize("first_id", [1, 9])
+def test_a_page_delivered_late_is_scored_but_never_replaces_a_newer_one(spark, tmp_path, output, first_id):
+    fetches = [(first_id, "a", datetime(2024, 4, 5), 200, "good")]
     late = [(2, "a", datetime(2024, 3, 1), 200, "bad"), (3, "b", datetime(2024, 3, 1), 200, "bad")]
     for name, pages in (("before", fetches), ("after", fetches + late)):
         data_dir = write_tables(tmp_path / name, news_pages=pages, **WORD_TABLES)
