@@ -52,7 +52,8 @@ def nearest_neighbours(
     members = _ranked(graph.members, Window.partitionBy("node").orderBy("vec_id"), k + 1).drop("rank")
     nearest_first = (F.desc("score"), "vec_id")
     best = _ranked(scored.join(members, "node"), Window.partitionBy("search").orderBy(*nearest_first), k + 1)
-    answers = asked.join(searches.select("embedding", "search"), "embedding").join(best.drop("rank"), "search")
+    answers = asked.join(searches.select("embedding", "search"), "embedding")
+    answers = answers.join(checkpointed(best.drop("rank")), "search")
     if exclude_own_id:
         answers = answers.where("vec_id != query_id")
     ranked = _ranked(answers, Window.partitionBy("query_id").orderBy(*nearest_first), k)
@@ -76,11 +77,12 @@ def _beams(graph: NeighbourGraph, searches: DataFrame, beam_width: int) -> DataF
     asks = _asks(graph, state, beam_width).unionByName(entries, allowMissingColumns=True)
     finished = None
     while True:
-        found = _scored(graph, asks, beam_width).groupBy("search").agg(F.flatten(F.collect_list("found")).alias("found"))
+        found = _scored(graph, asks, beam_width)
+        found = found.groupBy("search").agg(F.flatten(F.collect_list("found")).alias("found"))
         met = let(F.sort_array(F.concat("beam", F.coalesce("found", F.array()))), _without_repeats)
         state = state.join(found, "search", "left").withColumn("next", F.slice(met, 1, beam_width))
-        state = state.selectExpr("search", "direction", "next AS beam", "array_except(next.node, beam.node) AS frontier")
-        state = checkpointed(state)
+        frontier = F.array_except("next.node", "beam.node").alias("frontier")
+        state = checkpointed(state.select("search", "direction", F.col("next").alias("beam"), frontier))
         done = state.where(F.size("frontier") == 0).select("search", "beam")
         finished = done if finished is None else finished.union(done)
         state = state.where(F.size("frontier") > 0)

@@ -48,7 +48,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite all documents with surrogates in place of their personal data."""
-    return replace_pii(read_corpus_table(spark, data_dir, "documents"), surrogate_secret(spark))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return replace_pii(docs.select("doc_id", "text"), surrogate_secret(spark))
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:

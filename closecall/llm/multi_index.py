@@ -90,7 +90,9 @@ def embedding_groups(
         .join(components, "node", "left")
         .selectExpr("node", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component, node) AS component")
     )
-    rows = vectors.select(F.col("vec_id").cast("long")).join(members.join(groups, "node"), "vec_id", "left")
+    # Spark can split the join of a huge group of copies only if the other side is a plain table.
+    members = members.join(checkpointed(groups), "node")
+    rows = vectors.select(F.col("vec_id").cast("long")).join(members, "vec_id", "left")
     return rows.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

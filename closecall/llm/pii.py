@@ -16,8 +16,8 @@ _ATTEMPTS_PER_RETRY = 16
 _PASSES_IN_SHAPE = 3
 
 
-def replace_pii(docs: DataFrame, secret: str) -> DataFrame:
-    """Rewrite the ``text`` of ``docs`` (doc_id, text, ...) and add ``n_replaced``.
+def replace_pii(docs: DataFrame, secret: str, count_as: str = "n_replaced") -> DataFrame:
+    """Rewrite the ``text`` of ``docs`` (doc_id, text, ...), and count the replacements in ``count_as``.
 
     E-mail and IPv4 addresses, phone, card, account and social security numbers, and names each get
     a surrogate of the same kind, format, script and gender, which depends on ``secret``. All
@@ -25,7 +25,7 @@ def replace_pii(docs: DataFrame, secret: str) -> DataFrame:
 
     Texts without personal data, null and empty ones included, come back unchanged and are never
     shuffled. Repeated rows and ids each keep their row. Other columns are kept, except that one
-    named ``n_replaced`` is overwritten. No rows give no rows.
+    named like the count is overwritten. No rows give no rows.
     """
     if not secret:
         raise ValueError("surrogates need a secret")
@@ -51,7 +51,7 @@ def replace_pii(docs: DataFrame, secret: str) -> DataFrame:
     )
     text = interleaved(F.col("gaps"), F.col("fillings.text")).alias("text")
     rewritten = cut.join(fillings, "key").select("row", text, "n_replaced")
-    row = F.col("row").withField("text", F.col("text")).withField("n_replaced", F.col("n_replaced"))
+    row = F.col("row").withField("text", F.col("text")).withField(count_as, F.col("n_replaced"))
     return clean.unionByName(rewritten).select(row.alias("row")).select("row.*")
 
 

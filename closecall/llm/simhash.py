@@ -100,7 +100,8 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     components = connected_components(fingerprint_links(distinct, max_distance))
     labelled = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
-    firsts = labelled.groupBy("component").agg(F.min("rank")["key"].alias("first"))
+    # Spark can split the join of a huge group only if the other side is a plain table.
+    firsts = checkpointed(labelled.groupBy("component").agg(F.min("rank")["key"].alias("first")))
     return rows.join(labelled.join(firsts, "component").select("fingerprint", "first"), "fingerprint")
 
 

@@ -4,7 +4,7 @@ An *entity* is a kind and a canonical value, so that one card number is the same
 without spaces. A candidate surrogate depends only on the key, the entity and the attempt.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -108,14 +108,14 @@ def _draw(seed: Column, label: Column | str, n: Column | int) -> Column:
 
 
 def _choice(options: Sequence[str], seed: Column, label: Column | str) -> Column:
-    return F.split(F.lit(" ".join(options)), " ")[_draw(seed, label, len(options))]
+    return _word_list(options)[_draw(seed, label, len(options))]
 
 
 def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
-def _each_character(text: Column, change) -> Column:
+def _each_character(text: Column, change: Callable[..., Column]) -> Column:
     return F.array_join(F.transform(_characters(text), change), "")
 
 

@@ -13,7 +13,8 @@ def plain_targets(sizes, weights, budget=1.0, max_repeats=3):
     targets, left = {source: 0.0 for source in sizes if not weights[source]}, budget * sum(sizes.values())
     while sharing := [source for source in sizes if source not in targets]:
         shares = {source: left * weights[source] / sum(map(weights.get, sharing)) for source in sharing}
-        over = {source: max_repeats * sizes[source] for source in sharing if shares[source] > max_repeats * sizes[source]}
+        caps = {source: max_repeats * sizes[source] for source in sharing}
+        over = {source: cap for source, cap in caps.items() if shares[source] > cap}
         targets |= over or shares
         left -= sum(over.values())
     return targets

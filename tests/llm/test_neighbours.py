@@ -41,7 +41,8 @@ def test_recall_for_indexed_and_new_queries_among_clusters_and_unequal_norms(spa
 
 def test_ties_go_to_smaller_ids_and_unusable_vectors_take_no_part(spark):
     rng = np.random.default_rng(2)
-    matrix = rng.permutation(np.vstack([rng.integers(1, 4, (60, 3)) * [1, -1, 1], [[3, -3, 3]] * 40])).astype(np.float32)
+    matrix = np.vstack([rng.integers(1, 4, (60, 3)) * [1, -1, 1], [[3, -3, 3]] * 40])
+    matrix = rng.permutation(matrix).astype(np.float32)
     vectors = embeddings(spark, [*enumerate(matrix), *unusable_vectors(100, 3), (7, matrix[7]), (None, [9.0, 0, 9])])
     found = answers(nearest_neighbours(build_neighbour_graph(vectors), vectors, k=45))
     assert found == {i: brute_force(matrix, query, 45, i) for i, query in enumerate(matrix)}

@@ -60,7 +60,8 @@ def test_word_by_word_ids_equal_whole_text_ids_even_when_words_are_forgotten(mon
 @pytest.mark.parametrize("name, wordwise", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_every_token_comes_back_from_its_place(spark, name, wordwise):
     rng, capacity, tokenizer = random.Random(2), 64, Tokenizer.from_file(tokenizer_file(name))
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(rng, 20_000), *(prose(rng, rng.randint(1, 40)) for _ in range(200))]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(rng, 20_000)]
+    texts += [prose(rng, rng.randint(1, 40)) for _ in range(200)]
     rows = [*enumerate(texts), (None, "unnamed"), *[(20, texts[20])] * 2]
     expected = Counter()
     for doc_id, text in rows:

@@ -5,7 +5,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from closecall.llm.pii import replace_pii, surrogate_table
 from closecall.llm.pii_detection import GIVEN_NAMES
@@ -102,8 +101,9 @@ def test_another_key_gives_other_surrogates(spark, texts):
 def test_surrogates_stay_distinct_when_a_shape_runs_out_of_values(spark):
     addresses = [("ipv4", ".".join(str(n)), None) for n in range(1111, 9000) if "0" not in str(n)]
     names = [("name", f"Ann{a}{b}", ("given", "female")) for a in "bcdfghklmn" for b in "aeiou"]
-    mentions = spark.createDataFrame(addresses + names, "kind string, value string, style struct<role string, gender string>")
-    table = surrogate_table(mentions, "made-up key").select("value", F.col("surrogate")).collect()
+    schema = "kind string, value string, style struct<role string, gender string>"
+    mentions = spark.createDataFrame(addresses + names, schema)
+    table = surrogate_table(mentions, "made-up key").select("value", "surrogate").collect()
     values, surrogates = map(set, zip(*table))
     assert len(table) == len(surrogates) == len(addresses) + len(names) and not values & surrogates
 

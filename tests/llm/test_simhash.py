@@ -56,7 +56,8 @@ def test_components_of_a_long_chain_and_a_hub_over_many_partitions(spark):
     chain = random.Random(2).sample(range(1, 1500), 1499)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(2000, 2500)), (7, 7)]
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        found = dict(connected_components(spark.createDataFrame(links, "node long, parent long").repartition(7)).collect())
+        scattered = spark.createDataFrame(links, "node long, parent long").repartition(7)
+        found = dict(connected_components(scattered).collect())
     assert found == {**dict.fromkeys(range(2, 1500), 1), **dict.fromkeys([*range(2001, 2500), 5000], 2000)}
 
 

@@ -10,6 +10,8 @@ from closecall.llm.fm_index import FmIndex, suffix_array
 from closecall.llm.substrings import remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 
+OWNED_PASSAGES = st.tuples(st.integers(0, 5), st.lists(st.integers(1, 3), min_size=1, max_size=40))
+
 
 def covered_positions(sequences, n):
     """For each (id, sequence), the positions within a window that a smaller id has too."""
@@ -35,10 +37,7 @@ def test_suffixes_are_sorted(symbols):
 
 
 @settings(deadline=None)
-@given(
-    st.lists(st.tuples(st.integers(0, 5), st.lists(st.integers(1, 3), min_size=1, max_size=40)), min_size=1, max_size=8),
-    st.integers(1, 5),
-)
+@given(st.lists(OWNED_PASSAGES, min_size=1, max_size=8), st.integers(1, 5))
 def test_backward_search_covers_exactly_the_earlier_windows(passages, n):
     symbols = np.concatenate([[*own, 0] for _, own in passages])
     owners, sizes = np.array([[owner, len(own) + 1] for owner, own in passages]).T
@@ -65,10 +64,10 @@ def test_removal_equals_brute_force_on_every_route(spark, n, sharding):
         kept = tuple(word for position, word in enumerate(words(text)) if position not in gone)
         expected[doc_id, len(words(text)), len(gone), kept, tuple(sorted(gone))] += 1
 
-    found = Counter(
-        (row.doc_id, row.n_words, row.n_removed, tuple(words(row.text)), tuple(at for span in row.spans for at in range(*span)))
-        for row in remove_repeats(documents(spark, rows), n, **sharding).collect()
-    )
+    found = Counter()
+    for row in remove_repeats(documents(spark, rows), n, **sharding).collect():
+        gone = tuple(position for span in row.spans for position in range(*span))
+        found[row.doc_id, row.n_words, row.n_removed, tuple(words(row.text)), gone] += 1
     assert found == expected
 
 
