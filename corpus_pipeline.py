@@ -2,8 +2,15 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder. Its result is written as
 Parquet to the shared folder and read back as the next stage's documents.
+
+Null and empty texts score alike, fall into one SimHash group, have no personal data and no words, and
+are packed as the end id alone. Null is a source like any other. Repeated rows are scored alike and
+then reduced to one. Long texts are processed whole. Every stage but the last keeps all columns,
+whatever their names, and an empty table gives an empty result.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +35,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and recount the characters of the texts that changed."""
-    replaced = replace_pii(docs, jobs.surrogate_secret(spark))
-    n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return replaced.withColumn("n_chars", n_chars).drop("n_replaced")
+    count = f"replaced_{uuid.uuid4().hex}"
+    replaced = replace_pii(docs, jobs.surrogate_secret(spark), count_as=count)
+    n_chars = F.when(F.col(count) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return replaced.withColumn("n_chars", n_chars).drop(count)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
