@@ -116,7 +116,7 @@ def test_the_text_does_not_depend_on_the_size_of_the_page(spark):
 def test_two_megabytes_of_unclosed_openers_take_seconds(spark):
     names = ["script", "style", "title", "article", "nav", "footer", "body", "a", "p", "!--"]
     forms = ["<{0} <b>x", "<{0} </{0} "]
-    pages = {form.format(name): form.format(name) * (2**21 // len(form.format(name))) for name in names for form in forms}
+    pages = {unit: unit * (2**21 // len(unit)) for form in forms for unit in map(form.format, names)}
     started = time.monotonic()
     texts = articles.extract_article(pages_of(spark, pages))
     found = {row.link: len(row.body_text.replace("\n", "")) for row in texts.collect()}

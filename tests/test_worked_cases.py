@@ -76,7 +76,8 @@ def test_fetch_backlog(run):
 def test_sentiment_runs(run):
     flags = [(2, 1), (3, 0), (3, 1), (4, 0), (5, None), (6, 0)]
     feed = [bar(1, "A", 2, 5.0, opening=4.0), bar(2, "A", 3, 7.0), bar(3, "A", 4, 3.0), bar(4, "A", 5, 9.0)]
-    assert run("sentiment_runs", sentiment_rows=[(f"1/{day}/2024", "A", flag) for day, flag in flags], price_bars=feed) == [
+    lines = [(f"1/{day}/2024", "A", flag) for day, flag in flags]
+    assert run("sentiment_runs", sentiment_rows=lines, price_bars=feed) == [
         ("A", jan(2), jan(3), 1, 2, 2, 3.0),
         ("A", jan(4), jan(4), 0, 1, 1, 2.0),
         ("A", jan(6), jan(6), 0, 1, 0, None),
@@ -121,6 +122,7 @@ def test_sentiment_threshold_sweep(run):
     # The 8th is the last day whose week holds the stories of the 1st; they score (1 + 0.25 + 0.25) / 3.
     hits = [hit(1, "A", "good", jan(1)), hit(2, "A", "y", jan(1)), hit(3, "A", "z", jan(1)), hit(4, "A", "undated")]
     feed = [bar(day, "A", day, close) for day, close in [(7, 4.0), (8, 4.0), (9, 6.0), (10, 60.0)]]
-    found = run("sentiment_threshold_sweep", news_hits=hits, news_pages=[(1, "good", NOON, 200, "good")], price_bars=feed)
+    pages = [(1, "good", NOON, 200, "good")]
+    found = run("sentiment_threshold_sweep", news_hits=hits, news_pages=pages, price_bars=feed)
     assert found[:16] == [(tenths, 1, 1, 0, 0, 0.5, 0.25) for tenths in range(-10, 6)]
     assert found[16:] == [(tenths, 0, 0, 1, 1, None, None) for tenths in range(6, 11)]
