@@ -22,7 +22,7 @@ from closecall.llm.words import bounded_batches, split_words
 
 _END, _OTHER, _FIRST_WORD = 0, 1, 2
 _HEAD_WORD_BYTES = 64
-_COUNTED_WORDS = 2**20
+_COUNTED_WORDS = 2**19
 
 # Expected counts are summed as multiples of this unit, so the order of addition does not matter.
 _COUNT_UNIT = 2.0**-12

@@ -14,7 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def bounded_batches(
-    batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = 2**22
+    batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = 2**21
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds ``n_bytes`` of ``column``, plus at most one longer value."""
     for batch in batches:
@@ -22,6 +22,8 @@ def bounded_batches(
         cuts = run_offsets(offsets_of(sizes)[:-1] // n_bytes)
         for start, end in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(start, end - start)
+    # The worker outlives the task, and would else hold on to its greatest use of memory.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
