@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.functions import html, text
-from closecall.operators.keyed import latest_row
+from closecall.functions.membership import might_be_in
+from closecall.operators.keyed import latest_row, splittable_join
 from closecall.session import spread
 
 PAGE_VERSION = ["fetched_at", "fetch_id"]
@@ -22,7 +23,12 @@ def downloads(fetches: DataFrame) -> DataFrame:
 
 
 def latest_pages(fetches: DataFrame, links: DataFrame | None = None) -> DataFrame:
-    """The latest successful download of each link, or of those in ``links``."""
+    """The latest successful download of each link, or of those in ``links``.
+
+    Pages that cannot be among the ``links`` are dropped where they are read, before the shuffle.
+    """
+    if links is not None:
+        fetches = fetches.where(might_be_in(F.col("link"), links.select("link")))
     latest = latest_row(downloads(fetches), ["link"], PAGE_VERSION)
     if links is not None:
         latest = latest.join(links.select("link").distinct(), "link", "left_semi")
@@ -75,7 +81,7 @@ def article_table(stories: DataFrame, articles: DataFrame) -> DataFrame:
     )
     fields = texts.columns[1:]
     return (
-        stories.join(texts, "link", "left")
+        splittable_join(stories, texts, "link", "left")
         .selectExpr("symbol", "link", "published", "media", "title IS NOT NULL AS fetched", *fields)
         .fillna("", fields)
     )

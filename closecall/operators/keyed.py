@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closecall.functions.reuse import computed_once
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int, rank: str
@@ -22,6 +24,15 @@ def latest_row(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> D
     return top_per_key(rows, key, [F.desc(name) for name in version], 1, "_age").drop("_age")
 
 
+def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key`` so that Spark can share a hot key of ``rows`` among many tasks.
+
+    It does that only if both sides are shuffled for the join, so it must not know that ``other`` is
+    already partitioned by the key.
+    """
+    return rows.join(other.withColumn(key, computed_once(F.col(key))), key, how)
+
+
 def merge_actions(
     stored: DataFrame, update: DataFrame, key: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closecall.operators.articles import PAGE_VERSION
 from closecall.operators.date_ranges import range_totals
-from closecall.operators.keyed import top_per_key
+from closecall.operators.keyed import splittable_join, top_per_key
 
 STORY_KEY = ["symbol", "link"]
 
@@ -42,7 +42,7 @@ def link_outlets(hits: DataFrame) -> DataFrame:
 
 def with_polarity(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Add the ``polarity`` of each row's link, neutral unless its page was ``fetched``."""
-    return rows.join(scores.select("link", "polarity"), "link", "left").withColumns(
+    return splittable_join(rows, scores.select("link", "polarity"), "link", "left").withColumns(
         {"fetched": F.isnotnull("polarity"), "polarity": F.expr("coalesce(polarity, 'neutral')")}
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closecall.functions import text
 from closecall.functions.membership import might_be_in
-from closecall.operators.keyed import top_per_key
+from closecall.operators.keyed import splittable_join, top_per_key
 from closecall.session import broadcast_if_small
 
 
@@ -84,10 +84,9 @@ def _without(words: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def _count_by_symbol(stories: DataFrame, words: DataFrame, *attributes: str) -> DataFrame:
     """Terms are counted per link first, so a link shared by many symbols is read once."""
+    per_link = words.groupBy("link", "term", *attributes).agg(F.count("*").alias("n"))
     return (
-        words.groupBy("link", "term", *attributes)
-        .agg(F.count("*").alias("n"))
-        .join(stories.select("symbol", "link"), "link")
+        splittable_join(stories.select("symbol", "link"), per_link, "link")
         .groupBy("symbol", "term", *attributes)
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_stories"))
     )
