@@ -53,6 +53,20 @@ def link_markup(markup: Column) -> Column:
     return F.array_join(F.regexp_extract_all(markup, F.lit(links), 0), "")
 
 
+def with_links_reopened(markup: Column, names: str) -> Column:
+    """Open each closed link anew after every tag in it that has one of the ``|``-separated names.
+
+    If the markup is then cut at those tags, every part of the link is still known as one.
+    """
+
+    def reopened(part: Column) -> Column:
+        is_link = part.rlike(rf"(?is)\A<a{_NAME_ENDS}.*</a>\z")
+        inner_tag = rf"</?(?i:{names}){_NAME_ENDS}[^<>]*+>"
+        return F.when(is_link, F.regexp_replace(part, inner_tag, "$0<a>")).otherwise(part)
+
+    return F.array_join(F.transform(F.split(markup, rf"(?i)(?=<a{_NAME_ENDS})|(?<=</a>)"), reopened), "")
+
+
 def visible_markup(html: Column) -> Column:
     """The page without its comments, scripts and styles, which may hold tags of their own."""
     return without_elements(html, "script|style", comments=True)

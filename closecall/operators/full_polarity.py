@@ -45,6 +45,12 @@ def full_polarity_scores(
     return polarity.text_scores(_apply_context(in_context), key, emphasis_in_compound=True)
 
 
+def extended_lexicon(lexicon: DataFrame, further: DataFrame) -> DataFrame:
+    """The ``lexicon`` plus those of the ``further`` terms that it does not rate itself."""
+    unrated = further.join(lexicon, "term", "left_anti")
+    return lexicon.select("term", "valence").union(unrated.select("term", "valence"))
+
+
 def _tokens(texts: DataFrame, text: str, key: Sequence[str]) -> DataFrame:
     """One row per run of non-spaces. Its ``word`` is in lower case, without punctuation around it."""
 
@@ -64,10 +70,9 @@ def _question_emphasis(text: Column) -> Column:
 
 
 def _with_idioms(lexicon: DataFrame) -> DataFrame:
-    """The lexicon plus the idioms that it does not rate itself."""
     listed = ", ".join(f"('{idiom}', {valence}D)" for idiom, valence in IDIOMS.items())
     idioms = lexicon.sparkSession.sql(f"SELECT * FROM VALUES {listed} AS idioms(term, valence)")
-    return lexicon.select("term", "valence").union(idioms.join(lexicon, "term", "left_anti"))
+    return extended_lexicon(lexicon, idioms)
 
 
 def _rate_entries(tokens: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:

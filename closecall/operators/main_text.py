@@ -57,7 +57,7 @@ def _cut_into_blocks(pages: DataFrame) -> DataFrame:
 
     markup = F.col("markup")
     content = html.without_elements(html.body_markup(markup), CHROME_TAGS, "<br>")
-    pieces = F.split(content, html.before_tags(BLOCK_TAGS))
+    pieces = F.split(html.with_links_reopened(content, BLOCK_TAGS), html.before_tags(BLOCK_TAGS))
     headline = "nullif(substring_index(title, ' | ', 1), '')"
     longest_block = "array_max(transform(blocks, block -> struct(length(block.text), block.text))).text"
     return (

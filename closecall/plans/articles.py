@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.operators import articles, keyed, news_scores, stories, terms, universe
-from closecall.operators.full_polarity import full_polarity_scores
+from closecall.operators.full_polarity import extended_lexicon, full_polarity_scores
 from closecall.operators.main_text import detect_main_text
 from closecall.plans.market import Market
 from closecall.sources.warehouse import Warehouse
@@ -55,6 +55,18 @@ def full_rule_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_polarity_scores(market.articles(), *words)
 
 
+def blog_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the story of each blog post, without the adverts and teasers between its paragraphs."""
+    return detect_main_text(articles.latest_pages(Market(spark, data_dir).table("blog_pages")))
+
+
+def blog_post_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each blog post's whole story with the complete rules and the table of idioms and emoticons."""
+    market = Market(spark, data_dir)
+    lexicon = extended_lexicon(market.table("lexicon_terms"), market.table("idiom_terms"))
+    return full_polarity_scores(blog_post_text(spark, data_dir), lexicon, market.table("context_words"), "main_text")
+
+
 def article_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the article table: each story's date, outlet, title, text, summary and keywords."""
     market = Market(spark, data_dir)

@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 
 from closecall.sources.folders import Folder
 
+_FETCHES = "fetch_id bigint, link string, fetched_at timestamp_ntz, http_status int, html string"
+
 SCHEMAS = {
     "price_bars": (
         "bar_id bigint, symbol string, bar_time string, open_price double, high_price double, "
@@ -18,12 +20,12 @@ SCHEMAS = {
         "hit_id bigint, symbol string, link string, published date, media string, "
         "headline string, seen_at timestamp_ntz"
     ),
-    "news_pages": (
-        "fetch_id bigint, link string, fetched_at timestamp_ntz, http_status int, html string"
-    ),
+    "news_pages": _FETCHES,
+    "blog_pages": _FETCHES,
     "sentiment_rows": "date_text string, ticker string, sentiment int",
     "sentiment_requests": "request_id bigint, symbol string, start_date date, end_date date",
     "lexicon_terms": "term string, valence double",
+    "idiom_terms": "term string, valence double",
     "context_words": "word string, effect string",
     "stop_words": "word string",
 }

@@ -13,7 +13,13 @@ from closecall.operators.full_polarity import full_polarity_scores
 from closecall.operators.main_text import detect_main_text
 from closecall.operators.polarity import polarity_scores
 from closecall.plans import articles_sql
-from closecall.plans.articles import article_polarity, article_summaries, full_rule_polarity, page_text
+from closecall.plans.articles import (
+    article_polarity,
+    article_summaries,
+    blog_post_polarity,
+    full_rule_polarity,
+    page_text,
+)
 from closecall.plans.market import Market
 from tests.awkward import WORD_TABLES
 from tests.support import assert_same_rows, run_sql, write_tables
@@ -171,3 +177,32 @@ def test_main_text_recovers_articles_whose_marking_tags_are_hidden(spark, sample
     stories = ["" if row.body_text.startswith("Sign in") else row.body_text for row in rows]
     assert len(rows) > 500
     assert sum(row.main_text == story for row, story in zip(rows, stories)) >= 0.99 * len(rows)
+
+
+def test_main_text_drops_a_teaser_whose_link_spans_several_blocks(spark):
+    teasers = {
+        "break": '<p><a href="/1"><b>Next up</b><br>It was a fine year.</a></p>',
+        "card": '<A HREF="/2"><h3>Next up</h3><p>It was a fine year.</p><p>Sales rose.</p></A>',
+        "unclosed anchor": '<p><a name="middle"></p>',
+    }
+    layout = '<p>The plant opened.</p>{}<p>Its first <a href="/t">order</a> came in May.</p>'
+    found = detect_main_text(pages_of(spark, {link: layout.format(teaser) for link, teaser in teasers.items()}))
+    story = "The plant opened.\nIts first order came in May."
+    assert {row.link: row.main_text for row in found.collect()} == dict.fromkeys(teasers, story)
+
+
+def test_blog_posts_are_scored_by_their_story_with_the_idiom_table(spark, tmp_path):
+    idioms = [("on a roll", 1.4), ("on a roll downhill", -1.1), ("not half bad", 1.1), ("📉", -2.6), ("good", -4.0)]
+    cases = {
+        "<p>We are on a roll.": 1.4,
+        "<p>We are on a roll downhill.": -1.1,
+        "<p>It was not half bad.": 1.1,
+        "<p>Look at it 📉 today.": -2.6,
+        "<p>It is good.<p><a href='/2'>Next<br>That one is bad.</a>": 1.9,
+        "": 0,
+    }
+    fetches = [(number, html, datetime(2024, 1, 1), 200, html) for number, html in enumerate(cases)]
+    data_dir = write_tables(tmp_path, blog_pages=fetches * 2, idiom_terms=idioms, **WORD_TABLES)
+    rows = blog_post_polarity(spark, data_dir).collect()
+    expected = {html: net / math.sqrt(net * net + 15) for html, net in cases.items()}
+    assert len(rows) == len(cases) and {row.link: row.compound for row in rows} == pytest.approx(expected)
