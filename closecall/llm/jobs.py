@@ -1,5 +1,6 @@
 """Each corpus operator with production parameters, over a whole table of a data folder."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,8 @@ END_ID = 1
 SURROGATE_SECRET = "spark.closecall.surrogate.secret"
 _TRIAL_SECRET = "closecall trial key"
 
+_log = logging.getLogger(__name__)
+
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, find the 20 others with the greatest inner product."""
@@ -132,5 +135,8 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    """The session's key for surrogates."""
-    return spark.conf.get(SURROGATE_SECRET, _TRIAL_SECRET)
+    """The session's key for surrogates, or else, with a warning, the public one."""
+    secret = spark.conf.get(SURROGATE_SECRET, _TRIAL_SECRET)
+    if secret == _TRIAL_SECRET:
+        _log.warning("%s is not set, so anyone can test guesses against the surrogates", SURROGATE_SECRET)
+    return secret

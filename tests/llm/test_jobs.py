@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from closecall.llm import jobs, jobs_sql
+from closecall.llm import cli, jobs, jobs_sql
+from closecall.llm.secret_scan import read_ledger
 from closecall.session import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
@@ -43,6 +44,21 @@ def test_digests_of_findings(spark, tmp_path):
     ]
 
 
+def test_the_command_line_saves_a_result_and_passes_its_options_on(spark, tmp_path):
+    data_dir = write_corpus(spark, tmp_path / "data", [(1, "token=abcdefgh"), (2, "token=abcdefgh"), (3, None)], [])
+    ledger, saved = str(tmp_path / "ledger"), str(tmp_path / "saved")
+    cli.main(["secret_findings", "--data", data_dir, "--save", saved, "--ledger", ledger])
+    assert dict(spark.read.parquet(saved).select("doc_id", "n_assign").collect()) == {1: 1, 2: 1, 3: 0}
+    assert read_ledger(spark, ledger).count() == 2
+
+
+def test_the_public_surrogate_key_is_not_used_silently(spark, caplog):
+    keyed = spark.newSession()
+    keyed.conf.set(jobs.SURROGATE_SECRET, "made up")
+    assert jobs.surrogate_secret(keyed) == "made up" and jobs.SURROGATE_SECRET not in caplog.text
+    assert jobs.surrogate_secret(spark) and jobs.SURROGATE_SECRET in caplog.text
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(1)
     clean = [(i, prose(rng, 150), ["a", "b", "b", None][i % 4]) for i in range(300)]
