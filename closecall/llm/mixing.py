@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from closecall.llm.frames import checkpointed, row_key, with_sum_before
 from closecall.llm.words import WORD
 
-Weights = Callable[[Column], Column]
+# The weight of a source, from its name and its position among all sources.
+Weights = Callable[[Column, Column], Column]
 
 # Expected copies are summed in fixed point, so the order of addition cannot move a boundary.
 _COPIES = "decimal(26, 12)"
@@ -17,17 +18,12 @@ _SALTS = 1024
 
 def cyclic_weights(cycle: Sequence[float]) -> Weights:
     """Hand out ``cycle`` again and again to the sources in code point order, the null source last."""
-
-    def weigh(source: Column) -> Column:
-        position = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit([float(weight) for weight in cycle])[position % len(cycle)]
-
-    return weigh
+    return lambda source, position: F.lit([float(weight) for weight in cycle])[(position % len(cycle)).cast("int")]
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weights:
     """Weigh the named sources, and leave all others out of the mix."""
-    return lambda source: F.coalesce(
+    return lambda source, position: F.coalesce(
         *(F.when(source.eqNullSafe(name), float(weight)) for name, weight in weights.items()), F.lit(0.0)
     )
 
@@ -36,20 +32,18 @@ def source_targets(sources: DataFrame, budget: float, max_repeats: float) -> Dat
     """Add each source's ``target`` words to ``sources`` (source_size, weight), one row per source.
 
     The sources share ``budget`` times all words by weight. None gets more than ``max_repeats`` times
-    its size; the excess goes to the others, again by weight. In the order in which sources fill up,
-    the final words per unit of weight are the most that remain after capping any prefix.
+    its size; the excess goes to the others, again by weight. Each resharing is one aggregate over the
+    sources. It halves the excess or the weight that still shares, so a few are enough.
     """
     weight, cap = F.col("weight"), F.col("source_size") * float(max_repeats)
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    capped = F.coalesce(F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    sharing = F.sum(weight).over(filling.rowsBetween(Window.unboundedPreceding, 0))
-    level = F.try_divide(
-        F.sum("source_size").over(everything) * float(budget) - capped,
-        F.sum(weight).over(everything) - sharing + weight,
-    )
-    levelled = sources.withColumn("level", F.when(weight > 0, level).otherwise(0.0))
-    return levelled.withColumn("target", F.least(cap, weight * F.max("level").over(everything))).drop("level")
+    words_per_weight, n_full = 0.0, -1
+    while True:
+        full = cap < weight * words_per_weight
+        left = F.sum("source_size") * float(budget) - F.sum(F.when(full, cap).otherwise(0.0))
+        now_full, level = sources.agg(F.count_if(full), F.try_divide(left, F.sum(F.when(~full, weight)))).first()
+        if now_full <= n_full or level is None:
+            return sources.withColumn("target", F.least(cap, weight * words_per_weight))
+        words_per_weight, n_full = level, now_full
 
 
 def mixing_plan(
@@ -61,6 +55,7 @@ def mixing_plan(
     copies are its source's target over its source's size. They are summed along the source from one
     seeded offset, and the document is taken once for each integer that its stretch crosses. The sum
     runs in order of size, which keeps a source's words within its longest document of the target.
+    Neither a source's documents nor the sources meet in one task, so each host may be a source.
 
     A null text has size 0, null is a source like any other, and a source without words gets no
     copies. Repeated rows count as documents of their own. Ties in size go by a seeded hash, so
@@ -86,6 +81,15 @@ def mix_sources(
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), own))).select("row.*")
 
 
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Add ``before``: the number of sources that precede each in code point order, null last."""
+    order = ["unnamed", "source"]
+    ranged = sources.withColumn("unnamed", F.col("source").isNull()).repartitionByRange(*order)
+    # The bounds of the ranges come from a sample, so they are fixed in writing before they are used twice.
+    ranged = checkpointed(ranged.withColumns({"range": F.spark_partition_id(), "one": F.lit(1).cast("long")}))
+    return with_sum_before(ranged.withColumn("all", F.col("one")), "one", "all", ["range"], order)
+
+
 def _keyed_plan(docs: DataFrame, weights: Weights, budget: float, max_repeats: int, seed: int) -> DataFrame:
     if budget < 0 or max_repeats < 0:
         raise ValueError("budget and max_repeats must not be negative")
@@ -95,13 +99,14 @@ def _keyed_plan(docs: DataFrame, weights: Weights, budget: float, max_repeats: i
     sized = checkpointed(sized)
 
     sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size")).select("*", "origin.source")
-    targets = source_targets(sources.withColumn("weight", weights(F.col("source"))), budget, max_repeats)
+    sources = _numbered(sources).select(*sources.columns, weights(F.col("source"), F.col("before")).alias("weight"))
+    targets = source_targets(checkpointed(sources), budget, max_repeats)
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**30)) / 2**30
     targets = targets.withColumns({"expected": expected.cast(_COPIES), "offset": offset.cast(_COPIES)})
 
     draw = F.xxhash64(F.lit(seed), "key")
-    ordered = sized.join(checkpointed(targets), "origin").withColumns(
+    ordered = sized.join(targets, "origin").withColumns(
         {"band": F.floor(F.sqrt("size")), "salt": F.pmod(draw, F.lit(_SALTS)), "draw": draw}
     )
     summed = with_sum_before(ordered, "expected", "origin", ["band", "size", "salt"], ["draw", "key"])

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from closecall.llm.mixing import cyclic_weights, mix_sources, mixing_plan, named_weights, source_targets
+from closecall.session import setting
 from tests.llm.corpus import ODD_TEXTS, documents, runs_python, words
 
 
@@ -56,6 +57,17 @@ def test_targets_equal_repeated_resharing(spark, budget):
     assert dict(found.select("source", "target").collect()) == pytest.approx(expected)
 
 
+def test_many_sources_keep_their_turn_across_ranges(spark):
+    rng = random.Random(3)
+    hosts = [*sorted(f"host{i}.example" for i in range(3000)), None]
+    sizes = {host: rng.choice([1, 2, 30, 200]) for host in hosts}
+    rows = [(i, "w " * size, host) for i, (host, size) in enumerate(sizes.items())]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        plan = mixing_plan(documents(spark, rows), cyclic_weights([5, 2, 1]))
+    expected = plain_targets(sizes, dict(zip(hosts, [5, 2, 1] * len(hosts))))
+    assert dict(plan.select("source", "target").collect()) == pytest.approx(expected)
+
+
 def test_the_mix_repeats_whole_rows_even_repeated_and_unnamed_ones(spark):
     long = "w " * 200_000
     rows = [(1, "a b", "up"), (1, "a b", "up"), (None, "c d", "up"), (1, "e", None), (2, long, "out")]
