@@ -8,12 +8,12 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.llm.frames import checkpointed, with_sum_before
 
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_bin", "first_sequence", "first_offset")
+_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "n_bins", "first_sequence", "first_offset")
 _SALTS = 1024
 
 
@@ -21,9 +21,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id"
     """Add ``sequence_id`` and ``offset`` to ``pieces``, whose ``length`` lies in 1 to ``capacity``.
 
     A sequence holds at most ``capacity`` tokens, without gaps from offset 0. Pieces of equal length
-    are dealt in the order of a hash of ``key``, so reruns agree. Every repeated row gets a place of
-    its own, and copies are dealt apart from each other. Null keys are allowed; a null or impossible
-    length is an error. All other columns are kept, and no rows give no rows.
+    are dealt in the order of a hash of ``key``, so reruns agree. They go round the sequences of one
+    pattern like cards, which parts copies wherever that pattern has enough sequences. Every repeated
+    row gets a place of its own. Null keys are allowed; a null or impossible length is an error. All
+    other columns are kept, and no rows give no rows.
     """
     rows = pieces.select(
         F.struct(*key).alias("key"), F.col("length").cast("long"), F.struct("*").alias("row")
@@ -38,16 +39,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id"
         pa.schema([(name, pa.int64()) for name in _SLOT_COLUMNS]),
     )
 
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("length"))
-    drawn = rows.withColumn("draw", F.xxhash64("key", copy))
+    drawn = rows.withColumn("draw", F.xxhash64("key"))
     drawn = drawn.withColumns({"salt": F.pmod("draw", F.lit(_SALTS)), "one": F.lit(1).cast("long")})
     ranked = with_sum_before(drawn, "one", "length", ["salt"], ["draw", "key"])
     placed = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(slots)), "length")
     placed = placed.where("before >= first_rank AND before < end_rank")
     row = (
         F.col("row")
-        .withField("sequence_id", F.expr("first_sequence + (before - first_rank) DIV per_bin"))
-        .withField("offset", F.expr("first_offset + (before - first_rank) % per_bin * length"))
+        .withField("sequence_id", F.expr("first_sequence + (before - first_rank) % n_bins"))
+        .withField("offset", F.expr("first_offset + (before - first_rank) DIV n_bins * length"))
     )
     return placed.select(row.alias("row")).select("row.*")
 
@@ -116,7 +116,7 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
     for pattern, n_bins in bin_patterns(histogram, capacity):
         offset = 0
         for length, per_bin in sorted(pattern.items(), reverse=True):
-            yield length, dealt[length], dealt[length] + per_bin * n_bins, per_bin, sequence, offset
+            yield length, dealt[length], dealt[length] + per_bin * n_bins, n_bins, sequence, offset
             dealt[length] += per_bin * n_bins
             offset += per_bin * length
         sequence += n_bins

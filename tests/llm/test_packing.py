@@ -82,6 +82,12 @@ def test_every_token_comes_back_from_its_place(spark, name, wordwise):
     assert len(sequences) <= 1.01 * sum(map(len, sequences.values())) / capacity
 
 
+def test_copies_are_dealt_into_different_sequences(spark):
+    pieces = spark.range(600).selectExpr("id DIV 3 AS doc_id", "0 AS piece", "10 AS length")
+    places = pack_pieces(pieces, 60).select("doc_id", "sequence_id").collect()
+    assert len(set(places)) == 600 and len({place.sequence_id for place in places}) == 100
+
+
 @pytest.mark.parametrize("length", [None, 9])
 def test_an_impossible_length_is_an_error(spark, length):
     with pytest.raises(ValueError, match="1..8"):
