@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closecall.llm.arrays import as_lists, offsets_of
+from closecall.llm.cliques import NO_CLIQUE, Cliques, clique_links, fit_cliques
 from closecall.llm.components import connected_components, local_roots
 from closecall.llm.frames import checkpointed
 from closecall.llm.vectors import DistinctVectors, as_matrix, distinct_vectors
@@ -73,7 +74,8 @@ def embedding_groups(
     probability ``target_recall``, and closer pairs more surely; a target of 1 visits every cell.
     The codebooks aim at ``cell_size`` vectors per cell and are fitted on at most ``sample_size``
     vectors, but all vectors are indexed and searched. A crowded cell is compared in tiles of about
-    ``block_size`` by ``block_size``, and only counts and spanning links leave a tile.
+    ``block_size`` by ``block_size``, and only counts and spanning links leave a tile. Within a tight
+    crowd of more than a block, the triangle inequality verifies all pairs at once, in linear time.
 
     Vectors that are null or zero or hold null or non-finite components, and rows without an id, link
     with nothing. Shorter vectors count as filled up with zeros. Rows that share an id are one vector
@@ -82,8 +84,15 @@ def embedding_groups(
     if not -1 <= threshold <= 1 or not 0 < target_recall <= 1:
         raise ValueError("threshold must lie in [-1, 1] and target_recall in (0, 1]")
     distinct, members = distinct_vectors(vectors)
-    index = fit_multi_index(distinct, threshold, target_recall, cell_size, sample_size, seed)
-    found = checkpointed(_verified_tiles(distinct, index, threshold, block_size))
+    sample = _sampled_units(distinct, sample_size, seed)
+    cliques = fit_cliques(sample, threshold, block_size / max(distinct.n_nodes, 1), seed)
+    # Codes spent inside a clique would only multiply the cells that its members must visit.
+    scattered = sample[cliques.of(sample) == NO_CLIQUE]
+    n_cells = distinct.n_nodes * len(scattered) / max(len(sample), 1) / cell_size
+    index = fit_multi_index(scattered, n_cells, threshold, target_recall, seed)
+    routed = checkpointed(_routed(distinct, index, cliques))
+    verified = _verified_tiles(routed, distinct.width, threshold, block_size)
+    found = checkpointed(verified.unionByName(clique_links(routed)))
     components = connected_components(found.where("node != parent"))
     groups = (
         distinct.nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
@@ -101,29 +110,24 @@ def embedding_groups(
     )
 
 
-def fit_multi_index(
-    distinct: DistinctVectors, threshold: float, target_recall: float, cell_size: int, sample_size: int, seed: int
-) -> MultiIndex:
-    """Fit the codebooks on a bounded sample, and find the reach that gives ``target_recall``.
+def fit_multi_index(units: np.ndarray, n_cells: float, threshold: float, target_recall: float, seed: int) -> MultiIndex:
+    """Fit about ``n_cells`` to a sample of unit vectors, and find the reach that gives ``target_recall``.
 
     The reach is measured on the hardest pairs that must link: sample vectors and copies of them that
     are turned towards other sample vectors by exactly the threshold's angle.
     """
-    sample_size = min(sample_size, _SAMPLE_VALUES // max(distinct.width, 1))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(max(distinct.n_nodes, 1)))
-    sample = distinct.nodes.where(draw < sample_size).orderBy("node").limit(sample_size).select("embedding")
-    units = _units(sample.toArrow()["embedding"], distinct.width)
-    if len(units) < 2 or distinct.width < 2:
-        return MultiIndex(tuple(np.array_split(np.zeros((1, distinct.width)), 2, axis=1)))
+    width = units.shape[1]
+    if len(units) < 2 or width < 2:
+        return MultiIndex(tuple(np.array_split(np.zeros((1, width)), 2, axis=1)))
 
     random = np.random.default_rng(seed)
-    n_codes = int(np.clip(np.sqrt(distinct.n_nodes / cell_size), 1, max(1, len(units) // 16)))
+    n_codes = int(np.clip(np.sqrt(n_cells), 1, max(1, len(units) // 16)))
     index = MultiIndex(tuple(_kmeans(half, n_codes, random) for half in np.array_split(units, 2, axis=1)))
     if target_recall == 1:
         return replace(index, reach=np.finfo(float).max)
     needed = []
     for own, other in random.integers(len(units), size=(_CALIBRATION_PAIRS // _CHUNK_ROWS, 2, _CHUNK_ROWS)):
-        aside = units[other] + random.normal(scale=1e-6, size=(_CHUNK_ROWS, distinct.width))
+        aside = units[other] + random.normal(scale=1e-6, size=(_CHUNK_ROWS, width))
         aside -= units[own] * (aside * units[own]).sum(axis=1, keepdims=True)
         turned = threshold * units[own] + np.sqrt(1 - threshold**2) * _normalised(aside)
         halves = zip(index.distances(units[own]), index.distances(turned))
@@ -131,15 +135,34 @@ def fit_multi_index(
     return replace(index, reach=float(np.quantile(needed, target_recall, method="higher")) + 1e-9)
 
 
-def _verified_tiles(distinct: DistinctVectors, index: MultiIndex, threshold: float, block_size: int) -> DataFrame:
-    """For each tile and linked node in it: its links there, and the least node it reaches there."""
+def _sampled_units(distinct: DistinctVectors, sample_size: int, seed: int) -> np.ndarray:
+    sample_size = min(sample_size, _SAMPLE_VALUES // max(distinct.width, 1))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(max(distinct.n_nodes, 1)))
+    sample = distinct.nodes.where(draw < sample_size).orderBy("node").limit(sample_size).select("embedding")
+    return _units(sample.toArrow()["embedding"], distinct.width)
+
+
+def _routed(distinct: DistinctVectors, index: MultiIndex, cliques: Cliques) -> DataFrame:
+    """The nodes with the cells that they visit, their own first, and their clique."""
     width = distinct.width
 
     def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _CHUNK_ROWS):
                 chunk = batch.slice(start, _CHUNK_ROWS)
-                yield chunk.append_column("cells", index.visits(_units(chunk["embedding"], width)))
+                units = _units(chunk["embedding"], width)
+                chunk = chunk.append_column("cells", index.visits(units))
+                yield chunk.append_column("clique", pa.array(cliques.of(units)))
+
+    added = {"cells": F.lit(None).cast("array<long>"), "clique": F.lit(None).cast("long")}
+    return distinct.nodes.mapInArrow(traverse, distinct.nodes.withColumns(added).schema)
+
+
+def _verified_tiles(routed: DataFrame, width: int, threshold: float, block_size: int) -> DataFrame:
+    """For each tile and linked node in it: its links there, and the least node it reaches there.
+
+    Members of one clique never meet in a tile.
+    """
 
     def verify(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         ids = [side["node"].to_numpy() for side in (visitors, residents)]
@@ -153,22 +176,24 @@ def _verified_tiles(distinct: DistinctVectors, index: MultiIndex, threshold: flo
         parents = nodes[local_roots(len(nodes), left, right)]
         return pa.table({"node": nodes, "parent": parents, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
 
-    schema = distinct.nodes.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    routed = checkpointed(distinct.nodes.mapInArrow(traverse, schema))
-    stays = routed.select("node", "embedding", "copies", F.posexplode("cells").alias("step", "cell"))
-    blocks = stays.groupBy("cell").agg(
-        F.ceil(F.count("*") / block_size).alias("visitor_blocks"),
-        F.ceil(F.count_if(F.col("step") == 0) / block_size).alias("resident_blocks"),
-    )
-    stays = stays.join(checkpointed(blocks.where("resident_blocks > 0")), "cell")
+    def counted(rows: DataFrame, own: str) -> DataFrame:
+        parties = rows.groupBy("cell", F.col("clique").alias(f"{own}_clique"))
+        return parties.agg(F.ceil(F.count("*") / block_size).alias(f"{own}_blocks"))
+
+    visits = routed.select("node", "embedding", "copies", "clique", F.explode("cells").alias("cell"))
+    homes = routed.select("node", "embedding", "copies", "clique", F.col("cells")[0].alias("cell"))
+    meetings = counted(visits, "visitor").join(counted(homes, "resident"), "cell")
+    meetings = checkpointed(meetings.where(f"visitor_clique != resident_clique OR visitor_clique = {NO_CLIQUE}"))
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        rows = rows.withColumnRenamed("clique", f"{own}_clique").join(meetings, ["cell", f"{own}_clique"])
         rows = rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks")))
         rows = rows.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-        rows = rows.select(F.struct("cell", "visitor_block", "resident_block"), "node", "embedding", "copies")
+        tile = F.struct("cell", "visitor_clique", "resident_clique", "visitor_block", "resident_block")
+        rows = rows.select(tile, "node", "embedding", "copies")
         return rows.toDF("tile", "node", "embedding", "copies").groupBy("tile")
 
-    tiles = tiled(stays, "visitor", "resident").cogroup(tiled(stays.where("step = 0"), "resident", "visitor"))
+    tiles = tiled(visits, "visitor", "resident").cogroup(tiled(homes, "resident", "visitor"))
     return tiles.applyInArrow(verify, "node long, parent long, n_links long")
 
 

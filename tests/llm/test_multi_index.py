@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
 
+from closecall.llm import multi_index
+from closecall.llm.cliques import NO_CLIQUE, fit_cliques
 from closecall.llm.multi_index import MultiIndex, embedding_groups
 from tests.llm.corpus import embeddings, smallest_reachable, unusable_vectors
 
@@ -14,6 +16,15 @@ def clustered(n_centres, seed):
     return rng.permutation(np.vstack([centres, near, np.tile(centres[1], (200, 1))])).astype(np.float32)
 
 
+def crowded(seed):
+    """Two overlapping crowds, each with a tight core and a fringe that fades out, among scattered vectors."""
+    rng = np.random.default_rng(seed)
+    centres = np.repeat([np.eye(16)[0], np.eye(16)[0] + 0.45 * np.eye(16)[1]], 250, axis=0)
+    spread = rng.choice([0.01, 0.01, 0.01, 0.04, 0.07], (len(centres), 1))
+    crowds = centres + spread * rng.normal(size=centres.shape)
+    return rng.permutation(np.vstack([crowds, crowds[::50], rng.normal(size=(300, 16))])).astype(np.float32)
+
+
 def true_links(matrix):
     units = matrix.astype(float) / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
     return (units @ units.T >= 0.95) & ~np.eye(len(matrix), dtype=bool)
@@ -49,6 +60,36 @@ def test_recall_reaches_its_target_on_pairs_near_the_threshold(spark):
     assert (n_links <= expected).all() and n_links[expected == 1].mean() >= 0.97
 
 
+def test_all_members_of_a_clique_link_even_in_a_plane():
+    angles = np.linspace(-0.3, 0.3, 1001)
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    members = units[fit_cliques(units, 0.95, least_share=0.5, seed=0).of(units) != NO_CLIQUE]
+    assert 0.95 <= (members @ members.T).min() < 0.951
+
+
+def test_overlapping_crowds_and_their_fringes_equal_brute_force(spark):
+    matrix = crowded(seed=4)
+    linked = true_links(matrix)
+    groups = smallest_reachable(range(len(matrix)), np.argwhere(linked).tolist())
+    found = embedding_groups(embeddings(spark, list(enumerate(matrix))), target_recall=1, block_size=64)
+    expected = [(i, linked[i].sum(), groups[i], groups[i] == i) for i in range(len(matrix))]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_tight_crowd_is_counted_without_meeting_in_tiles(spark, monkeypatch):
+    rng, verified_tiles, tiles = np.random.default_rng(5), multi_index._verified_tiles, []
+
+    def recorded(*arguments):
+        tiles.append(verified_tiles(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(multi_index, "_verified_tiles", recorded)
+    matrix = np.vstack([1 + rng.normal(scale=0.03, size=(20_000, 16)), rng.normal(size=(500, 16))])
+    found = embedding_groups(embeddings(spark, list(enumerate(matrix.astype(np.float32)))))
+    assert found.where("n_links = 19999 AND component_id = 0").count() == 20_000
+    assert tiles[0].isEmpty()
+
+
 @pytest.mark.parametrize(
     "rows, expected",
     [
