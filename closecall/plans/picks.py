@@ -15,7 +15,7 @@ from closecall.operators.features import build_features
 from closecall.operators.series_models import summarize_histories, walk_forward_summary
 from closecall.plans.market import Market
 from closecall.plans.prices import merge_downloads
-from closecall.session import concurrently, materialize
+from closecall.session import alongside, materialize
 from closecall.settings import HISTORY_START, INSTALMENTS, REPORT_DAYS, RUN_DATE, ClassWeights
 from closecall.sources.price_csv import write_bars
 from closecall.sources.report_csv import REPORT_COLUMNS, read_report, report_dates, write_report
@@ -76,20 +76,20 @@ def daily_pick_reports(
             unfinished = warehouse.table("picks").read().limit(0)
             warehouse.table("picks").upsert(unfinished, cleared=_dates_table(spark, pending))
         universe = market.universe(symbol_limit)
-        history = market.history(run_date, universe, few=symbol_limit > 0)
-        marked, scores = concurrently(
-            spark,
-            lambda: _planned_histories(warehouse, history, universe, pending),
-            lambda: materialize(market.week_scores(run_date, days, weights)) if sentiment else None,
-        )
-        for dates in batched(pending, math.ceil(len(pending) / instalments)):
-            due = marked.withColumn("as_of_dates", F.array_intersect("as_of_dates", splits.date_array(dates)))
-            summary = picks.with_priority(picks.with_delta(summarize_histories(due)), universe)
-            report = picks.pick_report(materialize(picks.join_signals(summary, scores)))
-            write_report(report, warehouse.path("reports"), in_parts)
-            # Written last, the picks table marks the dates as finished.
-            warehouse.table("picks").upsert(report.withColumn("run", F.lit(run)), "", _dates_table(spark, dates))
-            _log.info("reported %s to %s in %s", dates[0], dates[-1], warehouse.path("reports"))
+        # Writing many small files leaves the cores idle, so each fit runs beside the writes before it.
+        with alongside(spark, 3) as start:
+            scores = start(lambda: materialize(market.week_scores(run_date, days, weights)) if sentiment else None)
+            history = materialize(market.history(run_date, universe, few=symbol_limit > 0))
+            writes = [start(write_bars, history, warehouse.path("histories"))]
+            marked = materialize(splits.mark_history_ends(build_features(history), pending))
+            writes.append(start(_store_unmodelled, warehouse, marked, universe, pending))
+            for dates in batched(pending, math.ceil(len(pending) / instalments)):
+                due = marked.withColumn("as_of_dates", F.array_intersect("as_of_dates", splits.date_array(dates)))
+                summary = picks.with_priority(picks.with_delta(summarize_histories(due)), universe)
+                signals = materialize(picks.join_signals(summary, scores.result()))
+                for write in writes:
+                    write.result()
+                writes = [start(_publish, warehouse, signals, dates, run, in_parts)]
     report = _stored_picks(warehouse, calendar)
     return report.select("as_of", *REPORT_COLUMNS, *(["score", "gain"] if sentiment else []))
 
@@ -304,19 +304,17 @@ def pick_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.forward_returns(market.bars(), market.universe())
 
 
-def _planned_histories(
-    warehouse: Warehouse, history: DataFrame, universe: DataFrame, dates: Sequence[date]
-) -> DataFrame:
-    """The feature rows, built and marked once for all ``dates``. Histories and omissions are stored."""
-    spark, history = warehouse.spark, materialize(history)
+def _store_unmodelled(warehouse: Warehouse, marked: DataFrame, universe: DataFrame, dates: Sequence[date]) -> None:
+    left_out = splits.unmodelled(marked, universe, dates)
+    warehouse.table("unmodelled_symbols").upsert(left_out, cleared=_dates_table(warehouse.spark, dates))
 
-    def plan() -> DataFrame:
-        marked = materialize(splits.mark_history_ends(build_features(history), dates))
-        left_out = splits.unmodelled(marked, universe, dates)
-        warehouse.table("unmodelled_symbols").upsert(left_out, cleared=_dates_table(spark, dates))
-        return marked
 
-    return concurrently(spark, plan, lambda: write_bars(history, warehouse.path("histories")))[0]
+def _publish(warehouse: Warehouse, signals: DataFrame, dates: Sequence[date], run: str, in_parts: bool) -> None:
+    """Write the reports of ``dates``. Written last, the picks table marks them as finished."""
+    report = picks.pick_report(signals)
+    write_report(report, warehouse.path("reports"), in_parts)
+    warehouse.table("picks").upsert(report.withColumn("run", F.lit(run)), "", _dates_table(warehouse.spark, dates))
+    _log.info("reported %s to %s in %s", dates[0], dates[-1], warehouse.path("reports"))
 
 
 def _dates_table(spark: SparkSession, dates: Sequence[date]) -> DataFrame:

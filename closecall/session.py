@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -49,11 +49,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def alongside(spark: SparkSession, n_actions: int) -> Iterator[Callable[..., Future]]:
+    """Give a block ``start(action, *arguments)``, which runs up to ``n_actions`` at once beside it.
+
+    They belong to the caller's job group. The block ends only after all of them, and fails if one did.
+    """
+    started = []
+    with ThreadPoolExecutor(n_actions) as pool:
+
+        def start(action: Callable[..., Any], *arguments: object) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side, in the caller's job group, and wait for all."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in started]
+    """Run independent Spark actions side by side, and wait for all."""
+    with alongside(spark, len(actions)) as start:
+        started = [start(action) for action in actions]
+    return [future.result() for future in started]
 
 
 @contextmanager

@@ -40,3 +40,8 @@ def test_concurrent_actions_return_in_order_and_pass_on_failures(spark):
     assert session.concurrently(spark, spark.range(2).count, spark.range(5).count) == [2, 5]
     with pytest.raises(ZeroDivisionError):
         session.concurrently(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_a_block_fails_with_an_action_that_it_never_waited_for(spark):
+    with pytest.raises(ZeroDivisionError), session.alongside(spark, 1) as start:
+        start(divmod, 1, 0)
