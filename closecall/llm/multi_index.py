@@ -75,7 +75,7 @@ def embedding_groups(
     The codebooks aim at ``cell_size`` vectors per cell and are fitted on at most ``sample_size``
     vectors, but all vectors are indexed and searched. A crowded cell is compared in tiles of about
     ``block_size`` by ``block_size``, and only counts and spanning links leave a tile. Within a tight
-    crowd of more than a block, the triangle inequality verifies all pairs at once, in linear time.
+    crowd that overfills a cell, the triangle inequality verifies all pairs at once, in linear time.
 
     Vectors that are null or zero or hold null or non-finite components, and rows without an id, link
     with nothing. Shorter vectors count as filled up with zeros. Rows that share an id are one vector
@@ -85,11 +85,10 @@ def embedding_groups(
         raise ValueError("threshold must lie in [-1, 1] and target_recall in (0, 1]")
     distinct, members = distinct_vectors(vectors)
     sample = _sampled_units(distinct, sample_size, seed)
-    cliques = fit_cliques(sample, threshold, block_size / max(distinct.n_nodes, 1), seed)
-    # Codes spent inside a clique would only multiply the cells that its members must visit.
+    cliques = fit_cliques(sample, threshold, cell_size / max(distinct.n_nodes, 1), seed)
     scattered = sample[cliques.of(sample) == NO_CLIQUE]
     n_cells = distinct.n_nodes * len(scattered) / max(len(sample), 1) / cell_size
-    index = fit_multi_index(scattered, n_cells, threshold, target_recall, seed)
+    index = fit_multi_index(scattered, cliques.centres, n_cells, threshold, target_recall, seed)
     routed = checkpointed(_routed(distinct, index, cliques))
     verified = _verified_tiles(routed, distinct.width, threshold, block_size)
     found = checkpointed(verified.unionByName(clique_links(routed)))
@@ -110,11 +109,16 @@ def embedding_groups(
     )
 
 
-def fit_multi_index(units: np.ndarray, n_cells: float, threshold: float, target_recall: float, seed: int) -> MultiIndex:
-    """Fit about ``n_cells`` to a sample of unit vectors, and find the reach that gives ``target_recall``.
+def fit_multi_index(
+    units: np.ndarray, centres: np.ndarray, n_cells: float, threshold: float, target_recall: float, seed: int
+) -> MultiIndex:
+    """Fit about ``n_cells`` to the sample ``units``, and find the reach that gives ``target_recall``.
 
-    The reach is measured on the hardest pairs that must link: sample vectors and copies of them that
-    are turned towards other sample vectors by exactly the threshold's angle.
+    Each of the crowds' ``centres`` gets exactly one more code. With none, or with many, a great number
+    of cells would be almost equally near, and every member would visit them all.
+
+    The reach is measured on the hardest pairs that must link: sample vectors, or centres, and copies of
+    them that are turned towards other sample vectors by exactly the threshold's angle.
     """
     width = units.shape[1]
     if len(units) < 2 or width < 2:
@@ -122,17 +126,23 @@ def fit_multi_index(units: np.ndarray, n_cells: float, threshold: float, target_
 
     random = np.random.default_rng(seed)
     n_codes = int(np.clip(np.sqrt(n_cells), 1, max(1, len(units) // 16)))
-    index = MultiIndex(tuple(_kmeans(half, n_codes, random) for half in np.array_split(units, 2, axis=1)))
+    halves = zip(np.array_split(units, 2, axis=1), np.array_split(centres, 2, axis=1))
+    index = MultiIndex(tuple(np.vstack([_kmeans(half, n_codes, random), fixed]) for half, fixed in halves))
     if target_recall == 1:
         return replace(index, reach=np.finfo(float).max)
-    needed = []
-    for own, other in random.integers(len(units), size=(_CALIBRATION_PAIRS // _CHUNK_ROWS, 2, _CHUNK_ROWS)):
-        aside = units[other] + random.normal(scale=1e-6, size=(_CHUNK_ROWS, width))
-        aside -= units[own] * (aside * units[own]).sum(axis=1, keepdims=True)
-        turned = threshold * units[own] + np.sqrt(1 - threshold**2) * _normalised(aside)
-        halves = zip(index.distances(units[own]), index.distances(turned))
-        needed.append(sum(mine[np.arange(_CHUNK_ROWS), theirs.argmin(axis=1)] for mine, theirs in halves))
-    return replace(index, reach=float(np.quantile(needed, target_recall, method="higher")) + 1e-9)
+
+    def reach_from(origins: np.ndarray) -> float:
+        needed = []
+        for _ in range(_CALIBRATION_PAIRS // _CHUNK_ROWS):
+            own = random.choice(origins, _CHUNK_ROWS)
+            aside = random.choice(units, _CHUNK_ROWS) + random.normal(scale=1e-6, size=own.shape)
+            aside -= own * (aside * own).sum(axis=1, keepdims=True)
+            turned = threshold * own + np.sqrt(1 - threshold**2) * _normalised(aside)
+            both = zip(index.distances(own), index.distances(turned))
+            needed.append(sum(mine[np.arange(_CHUNK_ROWS), theirs.argmin(axis=1)] for mine, theirs in both))
+        return float(np.quantile(needed, target_recall, method="higher")) + 1e-9
+
+    return replace(index, reach=max(reach_from(origins) for origins in (units, centres) if len(origins)))
 
 
 def _sampled_units(distinct: DistinctVectors, sample_size: int, seed: int) -> np.ndarray:

@@ -3,7 +3,7 @@ import pytest
 
 from closecall.llm import multi_index
 from closecall.llm.cliques import NO_CLIQUE, fit_cliques
-from closecall.llm.multi_index import MultiIndex, embedding_groups
+from closecall.llm.multi_index import MultiIndex, embedding_groups, fit_multi_index
 from tests.llm.corpus import embeddings, smallest_reachable, unusable_vectors
 
 
@@ -67,6 +67,13 @@ def test_all_members_of_a_clique_link_even_in_a_plane():
     assert 0.95 <= (members @ members.T).min() < 0.951
 
 
+def test_a_crowd_with_a_code_of_its_own_visits_one_cell():
+    points = np.random.default_rng(6).normal(size=(2001, 64))
+    centre, units = np.split(points / np.linalg.norm(points, axis=1, keepdims=True), [1])
+    with_code, without = (fit_multi_index(units, centres, 100, 0.95, 0.99, 0) for centres in (centre, centre[:0]))
+    assert len(with_code.visits(centre)[0]) == 1 < len(without.visits(centre)[0])
+
+
 def test_overlapping_crowds_and_their_fringes_equal_brute_force(spark):
     matrix = crowded(seed=4)
     linked = true_links(matrix)
