@@ -1,9 +1,11 @@
 """Greedy search in a neighbour graph, for all queries at once.
 
 Each query keeps a *beam* of the best nodes met so far. A step follows the links of the nodes that are
-new in the beam, and the search ends when no step improves any beam.
+new in the beam, and the search ends when no step improves any beam. The effort that a search needs
+grows with the table, so its recall is measured against brute force, and it goes on until that is enough.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from closecall.llm.arrays import as_binaries, as_lists, bytes_of, flat, list_lengths, offsets_of, run_offsets
 from closecall.llm.frames import checkpointed, let
-from closecall.llm.neighbour_graph import Blocks, NeighbourGraph, sorted_vectors
+from closecall.llm.neighbour_graph import Blocks, NeighbourGraph, refined, sorted_vectors
 from closecall.llm.vectors import as_matrix, magnitude, usable_vectors
 
 _BEAM = "array<struct<cost: float, node: long>>"
@@ -22,24 +24,42 @@ _ASKS = "block int, search long, direction array<float>, bar float, candidates b
 _ENTRY_NODES = 32
 _SEARCHES_PER_SPLIT = 128
 
+# So many searches estimate a recall of 0.95 with a standard error under 0.01, at any table size.
+_PROBES = 512
+
+# With this share of new edges, NN-descent has converged (Dong et al., 2011).
+_CONVERGED = 0.001
+
+_log = logging.getLogger(__name__)
+
 
 def nearest_neighbours(
-    graph: NeighbourGraph, queries: DataFrame, k: int, beam_width: int = 128, exclude_own_id: bool = True
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int,
+    beam_width: int = 128,
+    exclude_own_id: bool = True,
+    target_recall: float = 0.95,
 ) -> DataFrame:
     """The ``k`` best ids found for each of ``queries`` (vec_id, embedding): query_id, rank, vec_id, score.
 
     ``score`` is the inner product of the original vectors in double precision, and ties go to the
     smaller id. A query that equals an indexed vector starts from that node too. Equal queries share
-    one search. A wider beam finds more of the true neighbours, at a cost in proportion.
+    one search.
+
+    Beams start at ``beam_width``. Until a sample of the queries has found the share ``target_recall``
+    of its ``k`` nearest other distinct vectors, the graph is refined and all beams are doubled.
 
     Vectors that are null or zero or hold null or non-finite components, and rows without an id, take
     no part on either side. Shorter vectors count as filled up with zeros, and rows that share an id
     are one vector. Other columns are ignored; no queries or no indexed vectors give no rows.
     """
+    if not 0 <= target_recall <= 1:
+        raise ValueError("target_recall must lie in 0..1")
     asked = checkpointed(usable_vectors(queries).toDF("query_id", "embedding"))
     searches = asked.groupBy("embedding").agg(F.min("query_id").alias("search"))
     searches = checkpointed(searches.join(graph.nodes.select("embedding", "node"), "embedding", "left"))
-    beams = _beams(graph, searches, max(beam_width, k + 1))
+    beams = _sufficient_beams(graph, searches, k, max(beam_width, k + 1), target_recall)
 
     products = F.zip_with("query", "embedding", lambda a, b: F.coalesce(a.cast("double") * b, F.lit(0.0)))
     scored = (
@@ -64,26 +84,71 @@ def _ranked(rows: DataFrame, window: WindowSpec, n: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
 
 
-def _beams(graph: NeighbourGraph, searches: DataFrame, beam_width: int) -> DataFrame:
+def _sufficient_beams(
+    graph: NeighbourGraph, searches: DataFrame, k: int, beam_width: int, target_recall: float
+) -> DataFrame:
     """The final beam of each search, best first. A node's cost is its inner product, negated."""
     direction = F.transform(F.slice("embedding", 1, graph.width), lambda x: (x / F.col("size")).cast("float"))
-    state = searches.withColumn("size", magnitude(F.col("embedding"))).select(
-        "search",
-        direction.alias("direction"),
-        F.array().cast(_BEAM).alias("beam"),
-        F.array_compact(F.array("node")).alias("frontier"),
-    )
+    searches = searches.withColumn("size", magnitude(F.col("embedding")))
+    searches = searches.select("search", "node", direction.alias("direction"))
+    probes = checkpointed(searches.orderBy(F.xxhash64("search"), "search").limit(_PROBES))
+    truth = _exact_beams(graph, probes, k + 1).withColumnRenamed("beam", "truth")
+    truth = checkpointed(truth.join(probes.select("search", "node"), "search"))
+
+    empty, own = F.array().cast(_BEAM), F.array_compact(F.array("node"))
+    state, n_entries = searches.select("search", "direction", empty.alias("beam"), own.alias("frontier")), _ENTRY_NODES
+    while True:
+        beams = _beams(graph, state, beam_width, n_entries)
+        recall = _recall(beams, truth, k)
+        _log.info("beams of %d among %d nodes have a recall of %.3f", beam_width, graph.n_nodes, recall)
+        if recall >= target_recall:
+            return beams.select("search", "beam")
+        beam_width, n_entries = 2 * beam_width, 2 * n_entries
+        if beam_width >= graph.n_nodes:
+            # Such a beam would score all nodes anyway, but miss those that nothing links to.
+            return _exact_beams(graph, searches, beam_width)
+        graph = refined(graph, max(graph.unsettled / 2, _CONVERGED))
+        state = beams.withColumn("frontier", F.col("beam.node"))
+
+
+def _exact_beams(graph: NeighbourGraph, searches: DataFrame, beam_width: int) -> DataFrame:
+    """The beams that brute force gives: every search is scored against every block."""
+    block = F.explode(F.sequence(F.lit(0), F.lit(graph.blocks.n - 1))).alias("block")
+    asks = searches.select(block, "search", "direction")
+    asks = asks.withColumns({"bar": F.lit(None).cast("float"), "candidates": F.lit(None).cast("binary")})
+    found = _scored(graph, asks, beam_width, graph.n_nodes + 1).select("search", F.inline("found"))
+    best = _ranked(found, Window.partitionBy("search").orderBy("cost", "node"), beam_width)
+    return best.groupBy("search").agg(F.sort_array(F.collect_list(F.struct("cost", "node"))).alias("beam"))
+
+
+def _recall(beams: DataFrame, truth: DataFrame, k: int) -> float:
+    """The share of the probes' ``k`` nearest nodes, or of nodes as near, that their beams hold.
+
+    A search starts from its own node, so that one does not count.
+    """
+
+    def nearest(beam: str) -> Column:
+        return F.slice(F.filter(beam, lambda entry: ~entry["node"].eqNullSafe(F.col("node"))), 1, k)["cost"]
+
+    costs = truth.join(beams, "search").select(nearest("truth").alias("wanted"), nearest("beam").alias("found"))
+    hits = F.filter("found", lambda cost: cost <= F.array_max("wanted"))
+    n_hits, n_wanted = costs.agg(F.sum(F.size(hits)), F.sum(F.size("wanted"))).first()
+    return n_hits / n_wanted if n_wanted else 1.0
+
+
+def _beams(graph: NeighbourGraph, state: DataFrame, beam_width: int, n_entries: int) -> DataFrame:
+    """Take each search of ``state`` (search, direction, beam, frontier) on until its beam stays the same."""
     entries = state.select(graph.blocks.of_column("search"), "search", "direction")
     asks = _asks(graph, state, beam_width).unionByName(entries, allowMissingColumns=True)
     finished = None
     while True:
-        found = _scored(graph, asks, beam_width)
+        found = _scored(graph, asks, beam_width, n_entries)
         found = found.groupBy("search").agg(F.flatten(F.collect_list("found")).alias("found"))
         met = let(F.sort_array(F.concat("beam", F.coalesce("found", F.array()))), _without_repeats)
         state = state.join(found, "search", "left").withColumn("next", F.slice(met, 1, beam_width))
         frontier = F.array_except("next.node", "beam.node").alias("frontier")
         state = checkpointed(state.select("search", "direction", F.col("next").alias("beam"), frontier))
-        done = state.where(F.size("frontier") == 0).select("search", "beam")
+        done = state.where(F.size("frontier") == 0).drop("frontier")
         finished = done if finished is None else finished.union(done)
         state = state.where(F.size("frontier") > 0)
         if state.isEmpty():
@@ -123,8 +188,8 @@ def _split_by_block(batches: Iterable[pa.RecordBatch], blocks: Blocks) -> Iterat
             yield asks.append_column("candidates", as_binaries(nodes[order], offsets))
 
 
-def _scored(graph: NeighbourGraph, asks: DataFrame, beam_width: int) -> DataFrame:
-    """The candidates that beat their search's bar. An ask without candidates gets its block's entry nodes.
+def _scored(graph: NeighbourGraph, asks: DataFrame, beam_width: int, n_entries: int) -> DataFrame:
+    """The candidates that beat their search's bar. An ask without any gets up to ``n_entries`` of its block.
 
     A task holds its block's vectors, and the asks stream past them, however many there are.
     """
@@ -140,7 +205,7 @@ def _scored(graph: NeighbourGraph, asks: DataFrame, beam_width: int) -> DataFram
                 if nodes is None:
                     rows, matrix = sorted_vectors(pa.Table.from_batches(held))
                     nodes = rows["node"].to_numpy()
-                yield _answers(batch.slice(n_vectors), nodes, matrix, width, beam_width)
+                yield _answers(batch.slice(n_vectors), nodes, matrix, width, beam_width, n_entries)
 
     vectors = graph.links.select(graph.blocks.of_column("node"), "node", "vector")
     dealt = graph.blocks.dealt(vectors.unionByName(asks, allowMissingColumns=True))
@@ -148,18 +213,19 @@ def _scored(graph: NeighbourGraph, asks: DataFrame, beam_width: int) -> DataFram
 
 
 def _answers(
-    asks: pa.RecordBatch, nodes: np.ndarray, matrix: np.ndarray, width: int, beam_width: int
+    asks: pa.RecordBatch, nodes: np.ndarray, matrix: np.ndarray, width: int, beam_width: int, n_entries: int
 ) -> pa.RecordBatch:
     candidates, offsets = bytes_of(asks["candidates"].fill_null(b""))
     places = pc.index_in(candidates.view(np.int64), pa.array(nodes)).to_numpy()
     directions, bars = as_matrix(asks["direction"], width, np.float32), asks["bar"].fill_null(np.inf).to_numpy()
-    entries, kept, costs = np.arange(0, len(nodes), 1 + len(nodes) // _ENTRY_NODES), [], []
+    entries, kept, costs = np.arange(0, len(nodes), 1 + len(nodes) // n_entries), [], []
     for own, direction, bar in zip(np.split(places, offsets[1:-1] // 8), directions, bars):
         own = own if len(own) else entries
         # Unlike a matrix product, this rounds a row the same wherever it stands.
         cost = -np.einsum("ij,j->i", matrix.take(own, axis=0), direction)
         good = np.flatnonzero(cost <= bar)
         if len(good) > beam_width:
+            good = np.flatnonzero(cost <= np.partition(cost, beam_width - 1)[beam_width - 1])
             good = good[np.lexsort((own[good], cost[good]))[:beam_width]]
         kept.append(own[good])
         costs.append(cost[good])

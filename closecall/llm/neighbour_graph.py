@@ -54,7 +54,8 @@ class NeighbourGraph(NamedTuple):
     """An index of distinct vectors.
 
     ``links`` has each node's vector, divided by ``scale`` and in single precision, and the nodes that
-    it links to. ``nodes`` has its original embedding, and ``members`` the ids that share it.
+    it links to. ``nodes`` has its original embedding, and ``members`` the ids that share it. The descent
+    can go on from ``pools``, where the share ``unsettled`` of the edges is new.
     """
 
     links: DataFrame
@@ -63,12 +64,16 @@ class NeighbourGraph(NamedTuple):
     blocks: Blocks
     width: int
     scale: float
+    n_nodes: int
+    degree: int
+    pools: DataFrame
+    shortcuts: DataFrame
+    unsettled: float
 
 
 def build_neighbour_graph(
     vectors: DataFrame,
     degree: int = 40,
-    max_iterations: int = 12,
     settled: float = 0.15,
     block_nodes: int = 10_000,
     seed: int = 0,
@@ -83,30 +88,34 @@ def build_neighbour_graph(
     n_nodes, width, scale = distinct.n_nodes, distinct.width, distinct.magnitude
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     blocks = Blocks(max(math.ceil(n_nodes / block_nodes), min(cores, n_nodes // _LEAST_BLOCK_NODES), 1))
-    nodes = distinct.nodes.select(blocks.of_column("node"), "node", "embedding")
 
-    def scaled(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows.sort_by("node")
-        return rows["node"].to_numpy(), (as_matrix(rows["embedding"], width) / scale).astype(np.float32)
-
-    def pooled(proposals: DataFrame) -> DataFrame:
-        chosen = blocks.dealt(proposals).groupBy("block")
-        chosen = chosen.applyInArrow(lambda parcels: _parcels(_choose(parcels, degree), blocks), _PARCELS)
-        both = blocks.dealt(nodes).groupBy("block").cogroup(blocks.dealt(chosen).groupBy("block"))
-        return checkpointed(both.applyInArrow(lambda own, parcels: _pools(*scaled(own), parcels, degree), _POOLS))
+    def seed_parcels(group: pa.Table) -> pa.Table:
+        return _parcels(_seed_edges(*_scaled(group, width, scale), degree), blocks)
 
     n_groups = F.lit(1 + n_nodes // _SEED_GROUP_NODES)
     groups = F.array(*(F.pmod(F.xxhash64(F.lit(2 * seed + i), "node"), n_groups) * 2 + i for i in range(2)))
-    seeded = nodes.withColumn("group", F.explode(groups)).groupBy("group")
-    seeded = seeded.applyInArrow(lambda group: _parcels(_seed_edges(*scaled(group), degree), blocks), _PARCELS)
-    pools = pooled(seeded)
+    seeded = distinct.nodes.select("node", "embedding", F.explode(groups).alias("group")).groupBy("group")
+    pools = _pooled(seeded.applyInArrow(seed_parcels, _PARCELS), distinct.nodes, blocks, width, scale, degree)
     shortcuts = pools.select("node", F.slice("members", 1, _SHORTCUTS).alias("shortcuts"))
-    for _ in range(max_iterations):
-        pools = pooled(_proposals(pools, blocks, degree))
-        if (pools.agg(F.sum("n_new")).first()[0] or 0) <= settled * degree * n_nodes:
-            break
-    links = pools.join(shortcuts, "node").select("node", "vector", F.array_union("members", "shortcuts").alias("links"))
-    return NeighbourGraph(checkpointed(links), distinct.nodes, members, blocks, width, scale)
+    links = _links(pools, shortcuts)
+    graph = NeighbourGraph(links, distinct.nodes, members, blocks, width, scale, n_nodes, degree, pools, shortcuts, 1.0)
+    return refined(graph, settled)
+
+
+def refined(graph: NeighbourGraph, settled: float) -> NeighbourGraph:
+    """Go on with the descent until at most the share ``settled`` of the edges is new.
+
+    An edge only ever gives way to a better one, so this ends without a limit on the iterations.
+    """
+    if settled < 0:
+        raise ValueError("settled must not be negative")
+    pools, unsettled, blocks, degree = graph.pools, graph.unsettled, graph.blocks, graph.degree
+    if unsettled <= settled:
+        return graph
+    while unsettled > settled:
+        pools = _pooled(_proposals(pools, blocks, degree), graph.nodes, blocks, graph.width, graph.scale, degree)
+        unsettled = (pools.agg(F.sum("n_new")).first()[0] or 0) / max(1, degree * graph.n_nodes)
+    return graph._replace(links=checkpointed(_links(pools, graph.shortcuts)), pools=pools, unsettled=unsettled)
 
 
 def sorted_vectors(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
@@ -115,6 +124,26 @@ def sorted_vectors(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return rows, _joined(rows["vector"], np.float32).reshape(len(rows), -1)
 
 
+def _scaled(rows: pa.Table, width: int, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    rows = rows.sort_by("node")
+    return rows["node"].to_numpy(), (as_matrix(rows["embedding"], width) / scale).astype(np.float32)
+
+
+def _pooled(proposals: DataFrame, nodes: DataFrame, blocks: Blocks, width: int, scale: float, degree: int) -> DataFrame:
+    def pools(own: pa.Table, parcels: pa.Table) -> pa.Table:
+        return _pools(*_scaled(own, width, scale), parcels, degree)
+
+    chosen = blocks.dealt(proposals).groupBy("block")
+    chosen = chosen.applyInArrow(lambda parcels: _parcels(_choose(parcels, degree), blocks), _PARCELS)
+    nodes = nodes.select(blocks.of_column("node"), "node", "embedding")
+    both = blocks.dealt(nodes).groupBy("block").cogroup(blocks.dealt(chosen).groupBy("block"))
+    return checkpointed(both.applyInArrow(pools, _POOLS))
+
+
+def _links(pools: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    return pools.join(shortcuts, "node").select("node", "vector", F.array_union("members", "shortcuts").alias("links"))
+
+
 def _proposals(pools: DataFrame, blocks: Blocks, degree: int) -> DataFrame:
     """Every node's current edges, and those to neighbours of its neighbours that beat its worst."""
     homes = pools.select(blocks.of_column("node"), "node", "members", "fresh", "scores")

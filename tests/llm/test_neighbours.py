@@ -39,6 +39,17 @@ def test_recall_for_indexed_and_new_queries_among_clusters_and_unequal_norms(spa
     assert hits >= 0.95 * 10 * len(queries)
 
 
+@pytest.mark.parametrize("n_vectors, degree, k", [(1000, 16, 10), (60, 1, 30)])
+def test_a_search_that_is_too_narrow_for_its_table_widens_itself(spark, n_vectors, degree, k):
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(n_vectors, 64)).astype(np.float32)
+    queries = list(enumerate(rng.normal(size=(100, 64)).astype(np.float32), 10_000))
+    graph = build_neighbour_graph(embeddings(spark, list(enumerate(matrix))), degree=degree)
+    found = answers(nearest_neighbours(graph, embeddings(spark, queries), k, beam_width=k + 1))
+    hits = sum(len(dict(found[i]).keys() & dict(brute_force(matrix, query, k))) for i, query in queries)
+    assert hits >= 0.95 * k * len(queries)
+
+
 def test_ties_go_to_smaller_ids_and_unusable_vectors_take_no_part(spark):
     rng = np.random.default_rng(2)
     matrix = np.vstack([rng.integers(1, 4, (60, 3)) * [1, -1, 1], [[3, -3, 3]] * 40])
