@@ -50,3 +50,21 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def compressed(matrix: np.ndarray) -> bytes:
+    """A non-empty matrix of non-negative integers. Bytes of equal weight lie together, which packs far tighter."""
+    shifts = range(0, int(matrix.max()).bit_length() or 1, 8)
+    planes = np.stack([(matrix >> shift).astype(np.uint8, order="C") for shift in reversed(shifts)])
+    return np.array(planes.shape, "<i8").tobytes() + pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
+def decompressed(data: bytes) -> np.ndarray:
+    """The inverse of ``compressed``."""
+    shape = np.frombuffer(data, "<i8", 3)
+    planes = np.frombuffer(pa.decompress(data[shape.nbytes :], shape.prod(), "zstd"), np.uint8).reshape(shape)
+    matrix = planes[0].astype(np.int64)
+    for plane in planes[1:]:
+        matrix <<= 8
+        matrix |= plane
+    return matrix

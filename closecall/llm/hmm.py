@@ -21,11 +21,6 @@ class Hmm(NamedTuple):
         """All three as the rows of one matrix with a column per state."""
         return np.vstack(self)
 
-    @classmethod
-    def unstacked(cls, rows: np.ndarray) -> "Hmm":
-        """The inverse of ``stacked``."""
-        return cls(rows[0], rows[1 : 1 + rows.shape[1]], rows[1 + rows.shape[1] :])
-
 
 def log10_likelihoods(model: Hmm, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The exact log10 probability of each non-empty sequence, by the scaled forward recursion."""

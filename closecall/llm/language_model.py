@@ -1,28 +1,44 @@
 """Score documents with a hidden Markov language model that is trained on the corpus itself.
 
-The states emit *symbols*: the end of a text, each frequent word, and one symbol for all other words.
-That last one goes on to emit its words by their smoothed counts, so the model gives every text a
-probability over the whole vocabulary while its matrices keep a fixed size.
+Every training word has an emission of its own in every state. These grow with the corpus, so their
+counts are a table, cut into *shards* by a hash of the word. Texts are gathered into *blocks* of bounded
+size, which number their words as *symbols*. Each pass sends a block the counts of just those words.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from closecall.llm.arrays import as_binaries, as_lists, bytes_of, offsets_of, ranges
-from closecall.llm.frames import checkpointed, shared_with_tasks
+from closecall.llm.arrays import as_lists, compressed, decompressed, offsets_of, ranges, run_offsets
+from closecall.llm.frames import checkpointed
 from closecall.llm.hmm import Hmm, expected_counts, log10_likelihoods
 from closecall.llm.words import bounded_batches, split_words
 
-_END, _OTHER, _FIRST_WORD = 0, 1, 2
+_BLOCKS = (
+    "doc_ids array<long>, trained array<boolean>, lengths array<long>, words array<string>, counts array<long>, "
+    "symbols binary"
+)
+# A shard's counts have a column per word: its count in the corpus, then its expected count in each state.
+_SHARDS = "shard int, counts binary, totals array<long>"
+_SCORES = (
+    "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
+
 _HEAD_WORD_BYTES = 64
-_COUNTED_WORDS = 2**19
+_BLOCK_BYTES = 2**24
+_TOKENS_AT_ONCE = 2**19
+_SHARD_REQUESTS = 2**20
+
+# The shard that sums the starts and transitions.
+_CHAIN = -1
 
 # Expected counts are summed as multiples of this unit, so the order of addition does not matter.
 _COUNT_UNIT = 2.0**-12
@@ -32,8 +48,8 @@ _COUNT_UNIT = 2.0**-12
 class LanguageModelSpec:
     """The size of the model and of its training.
 
-    ``head_words`` bounds the word counts that are broadcast; all other words are joined, so it
-    changes no result as long as it is at least ``n_symbols``. Training cuts texts into runs of
+    A shard holds up to about ``n_symbols`` words. ``head_words`` bounds the words that are looked up by
+    broadcast; all others are joined. Neither changes any result. Training cuts texts into runs of
     ``run_tokens``, to bound its memory, and uses every run. Scoring never cuts a text.
     """
 
@@ -46,20 +62,18 @@ class LanguageModelSpec:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.n_states < 1 or self.run_tokens < 1 or self.smoothing <= 0:
-            raise ValueError("n_states, run_tokens and smoothing must be positive")
-        if not _FIRST_WORD <= self.n_symbols <= 2**16:
-            raise ValueError(f"n_symbols must lie in {_FIRST_WORD}..65536")
+        if min(self.n_states, self.n_symbols, self.run_tokens) < 1 or self.smoothing <= 0:
+            raise ValueError("n_states, n_symbols, run_tokens and smoothing must be positive")
 
 
-class _Vocabulary(NamedTuple):
-    """The most frequent training words, most frequent first, and the totals over all tokens."""
+class _Totals(NamedTuple):
+    """The counts of the model that do not grow with the vocabulary; ``emitted`` has each state's tokens."""
 
-    head: pa.Array
-    head_counts: np.ndarray
-    n_ends: int
     n_tokens: int
     n_types: int
+    emitted: np.ndarray
+    start: np.ndarray
+    transitions: np.ndarray
 
 
 def score_documents(docs: DataFrame, training: Column, spec: LanguageModelSpec = LanguageModelSpec()) -> DataFrame:
@@ -76,169 +90,189 @@ def score_documents(docs: DataFrame, training: Column, spec: LanguageModelSpec =
     texts = docs.select(
         F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("trained")
     )
-    partial_counts = texts.where("trained").select("text").mapInArrow(_count_batches, "word string, n long")
-    counts = checkpointed(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-    vocabulary = _vocabulary(counts, spec.head_words)
-    encoded = checkpointed(_encoded(texts, vocabulary, spec).withColumn("row", F.monotonically_increasing_id()))
-
-    weights = _symbol_weights(vocabulary, spec)
-    model = train_hmm(encoded.where("trained").select("symbols"), weights / weights.sum(), spec)
-    shared = shared_with_tasks(docs.sparkSession, model)
-
-    def likelihoods(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "symbols"):
-            scores = log10_likelihoods(shared.value, *_symbols_of(batch))
-            yield batch.drop_columns("symbols").append_column("path", pa.array(scores))
-
-    scored = encoded.drop("tail")
-    scored = scored.mapInArrow(likelihoods, scored.drop("symbols").withColumn("path", F.lit(0.0)).schema)
-    tails = encoded.select("row", F.explode("tail").alias("word")).join(counts, "word", "left")
-    tails = tails.groupBy("row").agg(
-        F.count("n").alias("tail_known"),
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + spec.smoothing)).alias("tail_log"),
-    )
-    tail_log = F.coalesce("tail_log", F.lit(0.0))
-    total = vocabulary.n_tokens + spec.smoothing * (vocabulary.n_types + 1)
-    base_score = F.col("head_log") + tail_log - F.col("n_tokens") * float(np.log10(total))
-    within_other = F.col("other_log") + tail_log - F.col("n_other") * float(np.log10(weights[_OTHER]))
-    return scored.join(tails, "row", "left").select(
-        "doc_id",
-        "trained",
-        "n_tokens",
-        (F.col("head_known") + F.coalesce("tail_known", F.lit(0))).alias("n_known"),
-        F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
-        base_score.alias("base_score"),
-        (F.col("path") + within_other if vocabulary.n_tokens else base_score).alias("score"),
-    )
-
-
-def train_hmm(sequences: DataFrame, unigram: np.ndarray, spec: LanguageModelSpec) -> Hmm:
-    """Fit a model to all ``sequences`` (symbols, as unsigned 16-bit bytes) by Baum-Welch.
-
-    Each task adds up the expected counts of its rows and Spark sums them by matrix row, so no more
-    than the model itself is ever collected. Emissions start near ``unigram`` and are smoothed
-    towards it. States start out sticky, which lets them settle on languages and topics quickly.
-    """
+    blocks = checkpointed(texts.mapInArrow(_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
+    counts = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, n)").groupBy("word")
+    counts = checkpointed(counts.agg(F.sum("n").alias("n"), F.count("*").alias("n_blocks")).where("n > 0"))
+    n_tokens, n_types, n_requests = (n or 0 for n in counts.selectExpr("sum(n)", "count(*)", "sum(n_blocks)").first())
+
+    n_shards = max(math.ceil(n_types / spec.n_symbols), math.ceil(n_requests / _SHARD_REQUESTS), 1)
+    vocabulary = counts.select("word", "n", F.pmod(F.xxhash64("word"), F.lit(n_shards)).cast("int").alias("shard"))
+    slot = F.row_number().over(Window.partitionBy("shard").orderBy("word")) - 1
+    vocabulary = checkpointed(vocabulary.withColumn("slot", slot))
+    requests = checkpointed(_requests(blocks, vocabulary, spec.head_words))
+
+    # States start out sticky, which lets them settle on languages and topics quickly.
     n = spec.n_states
-    noise = np.random.default_rng(spec.seed).lognormal(size=(len(unigram), n))
-    model = _normalised(Hmm(np.ones(n), np.eye(n) + 1e-4, unigram[:, None] * noise))
+    shards = checkpointed(_first_shards(vocabulary, spec))
+    totals = _Totals(n_tokens, n_types, _summed_totals(shards, n)[0], np.ones(n), np.eye(n) + 1e-4)
     for _ in range(spec.iterations):
-        start, transitions, emissions = _corpus_counts(sequences, model, spec.run_tokens)
-        prior = spec.smoothing * len(unigram) * unigram[:, None]
-        model = _normalised(Hmm(start + spec.smoothing, transitions + spec.smoothing, emissions + prior))
-    return model
+        shards = checkpointed(_next_shards(_with_parcels(blocks, requests, shards), shards, totals, spec))
+        summed = _summed_totals(shards, n)
+        totals = _Totals(n_tokens, n_types, summed[0], summed[1] + spec.smoothing, summed[2:] + spec.smoothing)
+    supplied = _with_parcels(blocks, requests, shards)
+    return supplied.applyInArrow(lambda block, parcels: _scores(block, parcels, totals, spec), _SCORES)
 
 
-def _corpus_counts(sequences: DataFrame, model: Hmm, run_tokens: int) -> Hmm:
-    shared = shared_with_tasks(sequences.sparkSession, model)
-    states = [f"state_{state}" for state in range(len(model.start))]
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for batch in bounded_batches(batches):
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= _BLOCK_BYTES:
+            yield _block(pa.Table.from_batches(held))
+            held, n_bytes = [], 0
+    if held:
+        yield _block(pa.Table.from_batches(held))
+
+
+def _block(texts: pa.Table) -> pa.RecordBatch:
+    """Whole texts as one row, with the training count of each word. The empty word is the end of a text."""
+    doc_ids, text, trained = (column.combine_chunks() for column in texts.columns)
+    tokens, offsets = split_words(pc.ascii_lower(text))
+    coded, lengths = tokens.dictionary_encode(), np.diff(offsets) + 1
+    words = pa.concat_arrays([coded.dictionary, pa.array([""])])
+    symbols = np.insert(coded.indices.to_numpy(), offsets[1:], len(words) - 1)
+    counts = np.bincount(symbols[np.repeat(np.asarray(trained), lengths)], minlength=len(words))
+    lists = {"doc_ids": doc_ids, "trained": trained, "lengths": lengths, "words": words, "counts": counts}
+    row = {name: as_lists(values, np.array([0, len(values)])) for name, values in lists.items()}
+    return pa.record_batch(row | {"symbols": [compressed(symbols[None])]})
+
+
+def _requests(blocks: DataFrame, vocabulary: DataFrame, head_words: int) -> DataFrame:
+    """The words that each block wants of each shard: its symbol and the shard's slot, as one number."""
+    short = vocabulary.where(F.octet_length("word") <= _HEAD_WORD_BYTES)
+    fits = F.sum("count").over(Window.orderBy(F.desc("n"))) <= head_words
+    least = short.groupBy("n").count().withColumn("fits", fits).where("fits").agg(F.min("n")).first()[0]
+    head = F.broadcast(short.where(F.col("n") >= F.lit(least)))
+    words = blocks.select("block", F.posexplode("words").alias("symbol", "word"))
+    found = words.join(head, "word").unionByName(words.join(head, "word", "left_anti").join(vocabulary, "word"))
+    return found.groupBy("shard", "block").agg(F.expr("collect_list(shiftleft(bigint(symbol), 32) + slot) AS wanted"))
+
+
+def _first_shards(vocabulary: DataFrame, spec: LanguageModelSpec) -> DataFrame:
+    """Each word's count shared among the states, with log-normal noise that depends on the word alone."""
+
+    def uniform(draw: int) -> Column:
+        return (F.pmod(F.xxhash64(F.lit(spec.seed), F.lit(draw), "word"), F.lit(2**32)) + 0.5) / 2**32
+
+    def shard(words: pa.Table) -> pa.Table:
+        number, _, n, *draws = (column.to_numpy() for column in words.sort_by("slot").columns)
+        noise = np.exp(np.sqrt(-2 * np.log(draws[::2])) * np.cos(2 * np.pi * np.array(draws[1::2])))
+        return _shard(number[0], n, _in_units(n * noise / spec.n_states))
+
+    draws = [uniform(draw).alias(f"draw_{draw}") for draw in range(2 * spec.n_states)]
+    return vocabulary.select("shard", "slot", "n", *draws).groupBy("shard").applyInArrow(shard, _SHARDS)
+
+
+def _next_shards(
+    supplied: PandasCogroupedOps, shards: DataFrame, totals: _Totals, spec: LanguageModelSpec
+) -> DataFrame:
+    """One iteration of Baum-Welch: each block finds its expected counts, and each shard sums its words'."""
+
+    def summed(shard: pa.Table, parcels: pa.Table) -> pa.Table:
+        number = parcels["shard"][0].as_py()
+        n = np.zeros(1 + spec.n_states, np.int64) if number == _CHAIN else decompressed(shard["counts"][0].as_py())[0]
+        expected = np.zeros((spec.n_states, len(n)), np.int64)
+        for parcel in map(decompressed, parcels["counts"].to_pylist()):
+            expected[:, parcel[0]] += parcel[1:]
+        return _shard(number, n, expected)
+
+    found = supplied.applyInArrow(lambda block, sent: _expected(block, sent, totals, spec), "shard int, counts binary")
+    return shards.drop("totals").groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(summed, _SHARDS)
+
+
+def _shard(number: int, n: np.ndarray, expected: np.ndarray) -> pa.Table:
+    totals = np.pad(expected.T, ((1, 0), (0, 0))).ravel() if number == _CHAIN else expected.sum(axis=1)
+    return pa.table({"shard": np.int32([number]), "counts": [compressed(np.vstack([n, expected]))], "totals": [totals]})
+
+
+def _summed_totals(shards: DataFrame, n_states: int) -> np.ndarray:
+    """A column per state, with rows for its tokens, its starts and the transitions from each state."""
+    summed = np.zeros((2 + n_states, n_states))
+    for position, units in shards.select(F.posexplode("totals")).groupBy("pos").sum("col").collect():
+        summed.flat[position] = units * _COUNT_UNIT
+    return summed
+
+
+def _with_parcels(blocks: DataFrame, requests: DataFrame, shards: DataFrame) -> PandasCogroupedOps:
+    """Each block with a parcel from each of its shards: the symbols, slots and counts of the wanted words."""
+
+    def parcels(shard: pa.Table, requests: pa.Table) -> pa.Table:
+        counts = decompressed(shard["counts"][0].as_py())
+        wanted = (np.divmod(np.sort(words.values.to_numpy()), 2**32) for words in requests["wanted"])
+        filled = [compressed(np.vstack([symbols, slots, counts[:, slots]])) for symbols, slots in wanted]
+        return requests.select(["shard", "block"]).append_column("counts", pa.array(filled, pa.binary()))
+
+    asked = shards.drop("totals").groupBy("shard").cogroup(requests.groupBy("shard"))
+    sent = asked.applyInArrow(parcels, "shard int, block long, counts binary")
+    return blocks.drop("words", "counts").groupBy("block").cogroup(sent.groupBy("block"))
+
+
+def _expected(block: pa.Table, parcels: pa.Table, totals: _Totals, spec: LanguageModelSpec) -> pa.Table:
+    """The expected counts in a block's training texts, as a parcel of slots and counts for each shard."""
+    symbols, lengths, trained = _texts_of(block)
+    opened = list(map(decompressed, parcels["counts"].to_pylist()))
+    model = _model(_counts_of(symbols, opened, spec), totals, spec)
+    symbols, lengths = symbols[np.repeat(trained, lengths)], lengths[trained]
+    n_runs = -(-lengths // spec.run_tokens)
+    starts = np.repeat(offsets_of(lengths)[:-1], n_runs) + ranges(np.zeros_like(n_runs), n_runs) * spec.run_tokens
+    offsets, total = np.append(starts, len(symbols)), np.zeros_like(model.stacked())
+    for first, end in pairwise(run_offsets(starts // _TOKENS_AT_ONCE)):
+        some = offsets[first : end + 1]
+        total += expected_counts(model, symbols[some[0] : some[-1]], some - some[0]).stacked()
+    chain, emissions = np.hsplit(_in_units(total).T, [1 + spec.n_states])
+    filled = [compressed(np.vstack([parcel[1], emissions[:, parcel[0]]])) for parcel in opened]
+    filled.append(compressed(np.vstack([np.arange(1 + spec.n_states), chain])))
+    return pa.table({"shard": np.int32([*parcels["shard"].to_pylist(), _CHAIN]), "counts": filled})
+
+
+def _scores(block: pa.Table, parcels: pa.Table, totals: _Totals, spec: LanguageModelSpec) -> pa.Table:
+    symbols, lengths, trained = _texts_of(block)
+    counts, offsets = _counts_of(symbols, map(decompressed, parcels["counts"].to_pylist()), spec), offsets_of(lengths)
+    return pa.table(
+        {
+            "doc_id": block["doc_ids"][0].values,
+            "trained": trained,
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat((counts[0] > 0)[symbols], offsets[:-1], dtype=np.int64),
+            "train_tokens": np.full(len(lengths), totals.n_tokens),
+            "base_score": np.add.reduceat(np.log10(_unigram(counts[0], totals, spec))[symbols], offsets[:-1]),
+            "score": log10_likelihoods(_model(counts, totals, spec), symbols, offsets),
+        }
+    )
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(shared.value.stacked())
-        for batch in bounded_batches(batches, "symbols"):
-            symbols, offsets = _symbols_of(batch)
-            n_runs = -(-np.diff(offsets) // run_tokens)
-            starts = np.repeat(offsets[:-1], n_runs) + ranges(np.zeros_like(n_runs), n_runs) * run_tokens
-            total += expected_counts(shared.value, symbols, np.append(starts, len(symbols))).stacked()
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch([used, *np.rint(total[used].T / _COUNT_UNIT).astype(np.int64)], ["row", *states])
 
-    partial = sequences.mapInArrow(count, ", ".join(f"{name} long" for name in ["row", *states]))
-    summed = partial.groupBy("row").sum(*states).toArrow()
-    shared.unpersist()
-    rows, *columns = (column.to_numpy() for column in summed.columns)
-    counts = np.zeros_like(model.stacked())
-    counts[rows] = np.stack(columns, axis=1) * _COUNT_UNIT
-    return Hmm.unstacked(counts)
+def _texts_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols of all texts, the length of each text, and whether it is trained on."""
+    lengths, trained = (np.asarray(block[name][0].values) for name in ("lengths", "trained"))
+    return decompressed(block["symbols"][0].as_py())[0], lengths, trained
 
 
-def _normalised(counts: Hmm) -> Hmm:
-    start, transitions, emissions = counts
-    return Hmm(start / start.sum(), transitions / transitions.sum(1, keepdims=True), emissions / emissions.sum(0))
+def _counts_of(symbols: np.ndarray, parcels: Iterable[np.ndarray], spec: LanguageModelSpec) -> np.ndarray:
+    """The counts of a block's symbols, laid out like a shard's. Those never seen in training are 0."""
+    counts = np.zeros((1 + spec.n_states, symbols.max() + 1), np.int64, order="F")
+    for parcel in parcels:
+        counts[:, parcel[0]] = parcel[2:]
+    return counts
 
 
-def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts, merged over several batches. The empty word stands for the end of a text."""
-    parts = []
+def _unigram(n: np.ndarray, totals: _Totals, spec: LanguageModelSpec) -> np.ndarray:
+    return (n + spec.smoothing) / (totals.n_tokens + spec.smoothing * (totals.n_types + 1))
 
-    def merged() -> list[pa.RecordBatch]:
-        summed = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")])
-        parts.clear()
-        return summed.rename_columns(["word", "n"]).to_batches(2**16)
 
-    for batch in bounded_batches(batches):
-        counted = pc.value_counts(split_words(pc.ascii_lower(batch["text"]))[0])
-        parts.append(pa.table(counted.flatten(), ["word", "n"]))
-        parts.append(pa.table({"word": [""], "n": [len(batch)]}))
-        if sum(map(len, parts)) >= _COUNTED_WORDS:
-            yield from merged()
-    if parts:
-        yield from merged()
-
-
-def _vocabulary(counts: DataFrame, head_words: int) -> _Vocabulary:
-    """Collect at most ``head_words`` short words: all those of the greatest counts that fit."""
-    eligible = F.octet_length("word").between(1, _HEAD_WORD_BYTES)
-    spectrum = counts.groupBy("n").agg(
-        F.count("*").alias("types"), F.count_if(eligible).alias("eligible"), F.expr("bool_or(word = '') AS ends")
-    )
-    spectrum = spectrum.withColumn("fits", F.sum("eligible").over(Window.orderBy(F.desc("n"))) <= head_words)
-    least, n_ends, n_tokens, n_types = spectrum.selectExpr(
-        "min(n) FILTER (WHERE fits)", "max(n) FILTER (WHERE ends)", "sum(n * types)", "sum(types)"
-    ).first()
-    head = counts.where(eligible & (F.col("n") >= F.lit(least))).toArrow()
-    head = head.sort_by([("n", "descending"), ("word", "ascending")])
-    words = head["word"].cast(pa.string()).combine_chunks()
-    return _Vocabulary(words, head["n"].to_numpy(), n_ends or 0, n_tokens or 0, n_types or 0)
-
-
-def _symbol_weights(vocabulary: _Vocabulary, spec: LanguageModelSpec) -> np.ndarray:
-    """The smoothed count of each symbol. That of the other words includes one unknown word."""
-    words = vocabulary.head_counts[: spec.n_symbols - _FIRST_WORD]
-    other_tokens = vocabulary.n_tokens - vocabulary.n_ends - words.sum()
-    other_types = max(1, vocabulary.n_types - len(words))
-    weights = np.concatenate([[vocabulary.n_ends, other_tokens], words]) + spec.smoothing
-    weights[_OTHER] += spec.smoothing * (other_types - 1)
-    return weights
-
-
-def _encoded(texts: DataFrame, vocabulary: _Vocabulary, spec: LanguageModelSpec) -> DataFrame:
-    """Each text as symbols, with the log counts of its head words summed and its other words listed."""
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary.head, vocabulary.head_counts))
-    end_log, end_known = np.log10(vocabulary.n_ends + spec.smoothing), int(vocabulary.n_ends > 0)
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, counts = shared.value
-        logs = np.append(np.log10(counts + spec.smoothing), 0.0)
-        n_own = min(len(head), spec.n_symbols - _FIRST_WORD)
-        for batch in bounded_batches(batches):
-            words, offsets = split_words(pc.ascii_lower(batch["text"]))
-            rank = pc.index_in(words, head).fill_null(len(head)).to_numpy()
-            in_tail, is_other = rank == len(head), rank >= n_own
-            symbols = np.insert(np.where(is_other, _OTHER, rank + _FIRST_WORD), offsets[1:], _END)
-            n_words, tail_offsets = np.diff(offsets), offsets_of(in_tail)[offsets]
-            row = np.repeat(np.arange(len(batch)), n_words)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "trained": batch["trained"],
-                    "n_tokens": n_words + 1,
-                    "head_known": n_words - np.diff(tail_offsets) + end_known,
-                    "head_log": np.bincount(row, logs[rank], len(batch)) + end_log,
-                    "n_other": np.diff(offsets_of(is_other)[offsets]),
-                    "other_log": np.bincount(row, logs[rank] * is_other, len(batch)).astype(float),
-                    "symbols": as_binaries(symbols.astype("<u2"), offsets_of(n_words + 1)),
-                    "tail": as_lists(words.filter(in_tail), tail_offsets),
-                }
-            )
-
-    return texts.mapInArrow(
-        encode,
-        "doc_id long, trained boolean, n_tokens long, head_known long, head_log double, n_other long, "
-        "other_log double, symbols binary, tail array<string>",
+def _model(counts: np.ndarray, totals: _Totals, spec: LanguageModelSpec) -> Hmm:
+    """The model for some words. Over all training words and the unknown one, a state's emissions sum to 1.
+
+    The states share each word's additive smoothing by their size, and are smoothed towards the unigram model.
+    """
+    prior, share = spec.smoothing * (totals.n_types + 1), totals.emitted / (totals.emitted.sum() or 1)
+    emissions = counts[1:].T * _COUNT_UNIT + spec.smoothing * share + prior * _unigram(counts[0], totals, spec)[:, None]
+    return Hmm(
+        totals.start / totals.start.sum(),
+        totals.transitions / totals.transitions.sum(1, keepdims=True),
+        emissions / (totals.emitted + prior * share + prior),
     )
 
 
-def _symbols_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = bytes_of(batch["symbols"])
-    return data.view("<u2"), offsets // 2
+def _in_units(counts: np.ndarray) -> np.ndarray:
+    return np.rint(counts / _COUNT_UNIT).astype(np.int64)

@@ -67,6 +67,16 @@ def test_the_states_explain_held_out_text_better_than_word_counts(spark):
     assert 0.8 * math.log10(2) < gain < 1.3 * math.log10(2)
 
 
+def test_words_beyond_the_most_frequent_have_emissions_of_their_own(spark):
+    # Made-up texts, in which two equally rare words each belong to one language.
+    texts = ["ba de ki " * 20 + "badeki", "lo mu ra " * 20 + "lomura"]
+    rows = [*((1, text) for text in texts * 10), (5, texts[0]), (10, texts[0].replace("badeki", "lomura"))]
+    scored = score_documents(documents(spark, rows), F.expr(TRAINING), LanguageModelSpec(n_symbols=8, iterations=2))
+    fitting, swapped = sorted(scored.where("NOT trained").collect())
+    assert fitting.base_score == pytest.approx(swapped.base_score)
+    assert fitting.score > swapped.score + 1
+
+
 @pytest.mark.parametrize("rows", [[], [(5, "never seen"), (10, None)]])
 def test_nothing_to_train_on(spark, rows):
     found = score_documents(documents(spark, rows), F.expr(TRAINING), LanguageModelSpec(iterations=1)).collect()
