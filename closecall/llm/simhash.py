@@ -2,6 +2,9 @@
 
 Fingerprints within ``d`` bits of each other, cut into ``d // 2 + 1`` segments, differ by at most one
 bit in some segment. Such segments are equal or share a variant in which one bit is a wildcard.
+
+All tables here grow with the corpus, so they are merged and never broadcast. Spark would judge them by
+their files, where a few bytes stand for dozens of variants, and gather millions of rows on its driver.
 """
 
 from collections.abc import Iterable, Iterator
@@ -41,7 +44,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Null ids come last, and of rows with the same id and text exactly one stays.
     """
     grouped = _grouped_rows(docs, shingle_words, max_distance)
-    firsts = grouped.where(F.col("key") == F.col("first")).select("key")
+    firsts = grouped.where(F.col("key") == F.col("first")).select("key").hint("merge")
     kept = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(firsts, "key", "left_semi")
     repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").dropFields("text").cast("string")))
     return kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("row.*")
@@ -68,12 +71,12 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, block_size: in
     variants = variants.withColumn("variant", F.col("value").bitwiseAND(F.bitwise_not("wildcard")))
     zeros = variants.where("value = variant").withColumnRenamed("value", "low")
     ones = variants.where("value != variant").withColumnRenamed("value", "high")
-    adjacent = zeros.join(ones, ["segment", "wildcard", "variant"]).select("segment", "low", "high")
+    adjacent = zeros.join(ones.hint("merge"), ["segment", "wildcard", "variant"]).select("segment", "low", "high")
     equal = values.where("n > 1").selectExpr("segment", "value AS low", "value AS high")
 
     block = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("n") / block_size)).alias("block")
-    blocks = cut.join(values, ["segment", "value"]).groupBy("segment", "value", block)
-    blocks = blocks.agg(F.collect_list("fingerprint"))
+    blocks = cut.join(values.hint("merge"), ["segment", "value"]).groupBy("segment", "value", block)
+    blocks = blocks.agg(F.collect_list("fingerprint")).hint("merge")
     tiles = (
         adjacent.unionByName(equal)
         .join(blocks.toDF("segment", "low", "low_block", "lows"), ["segment", "low"])

@@ -72,3 +72,7 @@ def smallest_reachable(nodes, links) -> dict:
 
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|InArrow", rows._jdf.queryExecution().executedPlan().toString()))
+
+
+def broadcasts(rows: DataFrame) -> bool:
+    return "BroadcastExchange" in rows._jdf.queryExecution().executedPlan().toString()

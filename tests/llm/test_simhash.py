@@ -7,8 +7,8 @@ import xxhash
 
 from closecall.llm.components import connected_components
 from closecall.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_groups
-from closecall.session import setting
-from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, smallest_reachable, words
+from closecall.session import materialize, setting
+from tests.llm.corpus import ODD_TEXTS, broadcasts, documents, lower_ascii, prose, smallest_reachable, words
 
 
 def plain_fingerprint(text):
@@ -70,5 +70,10 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter([(2, a), (5, b), (None, c), (8, "")])
 
 
+def test_variants_are_not_broadcast_however_small_their_files_are(spark):
+    fingerprints = materialize(spark.range(2000).selectExpr("xxhash64(id) AS fingerprint"))
+    assert not broadcasts(fingerprint_links(fingerprints, 3))
+
+
 def test_no_documents(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
