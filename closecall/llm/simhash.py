@@ -100,12 +100,13 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     rows = checkpointed(rows)
     rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     distinct = checkpointed(rows.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
-    components = connected_components(fingerprint_links(distinct, max_distance))
+    components = connected_components(fingerprint_links(distinct, max_distance)).hint("merge")
     labelled = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
     # Spark can split the join of a huge group only if the other side is a plain table.
     firsts = checkpointed(labelled.groupBy("component").agg(F.min("rank")["key"].alias("first")))
-    return rows.join(labelled.join(firsts, "component").select("fingerprint", "first"), "fingerprint")
+    groups = labelled.join(firsts.hint("merge"), "component").select("fingerprint", "first")
+    return rows.join(groups.hint("merge"), "fingerprint")
 
 
 def _fingerprint_batches(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:

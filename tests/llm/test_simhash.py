@@ -75,5 +75,10 @@ def test_variants_are_not_broadcast_however_small_their_files_are(spark):
     assert not broadcasts(fingerprint_links(fingerprints, 3))
 
 
+def test_documents_and_their_groups_are_not_broadcast(spark):
+    rng = random.Random(4)
+    assert not broadcasts(simhash_groups(documents(spark, [(i, prose(rng, 20)) for i in range(20)])))
+
+
 def test_no_documents(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
