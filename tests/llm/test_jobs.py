@@ -37,7 +37,7 @@ def test_repeated_passages_match_their_sql(spark):
 
 def test_digests_of_findings(spark, tmp_path):
     rows = [(1, f"é token = '{'ab' * 16}' Bearer {'Q' * 20}"), (2, None)]
-    base = "assign:11:43,hex:11:43"
+    base = "assign:2:43,hex:11:43"
     assert sorted(map(tuple, jobs.secret_findings(spark, write_corpus(spark, tmp_path, rows, [])).collect())) == [
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},bearer:52:72"),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
