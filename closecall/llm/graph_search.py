@@ -113,7 +113,7 @@ def _sufficient_beams(
 
 def _exact_beams(graph: NeighbourGraph, searches: DataFrame, beam_width: int) -> DataFrame:
     """The beams that brute force gives: every search is scored against every block."""
-    block = F.explode(F.sequence(F.lit(0), F.lit(graph.blocks.n - 1))).alias("block")
+    block = F.explode(F.sequence(F.lit(0), F.lit(graph.search_blocks.n - 1))).alias("block")
     asks = searches.select(block, "search", "direction")
     asks = asks.withColumns({"bar": F.lit(None).cast("float"), "candidates": F.lit(None).cast("binary")})
     found = _scored(graph, asks, beam_width, graph.n_nodes + 1).select("search", F.inline("found"))
@@ -138,7 +138,7 @@ def _recall(beams: DataFrame, truth: DataFrame, k: int) -> float:
 
 def _beams(graph: NeighbourGraph, state: DataFrame, beam_width: int, n_entries: int) -> DataFrame:
     """Take each search of ``state`` (search, direction, beam, frontier) on until its beam stays the same."""
-    entries = state.select(graph.blocks.of_column("search"), "search", "direction")
+    entries = state.select(graph.search_blocks.of_column("search"), "search", "direction")
     asks = _asks(graph, state, beam_width).unionByName(entries, allowMissingColumns=True)
     finished = None
     while True:
@@ -171,7 +171,7 @@ def _asks(graph: NeighbourGraph, state: DataFrame, beam_width: int) -> DataFrame
         F.get("beam.cost", beam_width - 1).alias("bar"),
         F.array_except(F.concat("frontier", "reached"), "beam.node").alias("candidates"),
     )
-    blocks = graph.blocks
+    blocks = graph.search_blocks
     return wanted.mapInArrow(lambda batches: _split_by_block(batches, blocks), _ASKS)
 
 
@@ -207,8 +207,8 @@ def _scored(graph: NeighbourGraph, asks: DataFrame, beam_width: int, n_entries:
                     nodes = rows["node"].to_numpy()
                 yield _answers(batch.slice(n_vectors), nodes, matrix, width, beam_width, n_entries)
 
-    vectors = graph.links.select(graph.blocks.of_column("node"), "node", "vector")
-    dealt = graph.blocks.dealt(vectors.unionByName(asks, allowMissingColumns=True))
+    vectors = graph.links.select(graph.search_blocks.of_column("node"), "node", "vector")
+    dealt = graph.search_blocks.dealt(vectors.unionByName(asks, allowMissingColumns=True))
     return dealt.sortWithinPartitions(F.col("search").isNotNull()).mapInArrow(score, f"search long, found {_BEAM}")
 
 

@@ -3,25 +3,30 @@
 A node's *pool* is its neighbours and the nodes that have it as a neighbour. Each iteration joins the
 pools with their members' vectors and introduces the members to each other. Nodes are hashed into
 blocks of bounded size, so a vector travels once per block that needs it and not once per pair.
+
+From random edges alone, a larger table needs ever more iterations. So the descent also starts from edges
+within *cells*, which hold the nodes that point the same way as some vector of a bounded sample.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from closecall.llm.arrays import as_binaries, as_lists, bytes_of, flat, list_lengths, ranges, run_offsets
+from closecall.llm.arrays import as_binaries, as_lists, bytes_of, flat, list_lengths, offsets_of, ranges, run_offsets
 from closecall.llm.frames import checkpointed
-from closecall.llm.vectors import as_matrix, distinct_vectors
+from closecall.llm.vectors import DistinctVectors, as_matrix, distinct_vectors
 
 _EDGE = np.dtype([("node", "<i8"), ("other", "<i8"), ("score", "<f4"), ("fresh", "?"), ("reverse", "?")])
 _PARCELS = "block int, edges binary"
 _POOLS = "node long, vector binary, members array<long>, fresh binary, scores binary, floor float, n_new int"
+_SHIPMENTS = "block int, nodes binary, vectors binary, floors binary"
 
 _PRIME, _MULTIPLIER = 2**31 - 1, 950706376
 _LEAST_BLOCK_NODES = 512
@@ -29,6 +34,14 @@ _SEED_GROUP_NODES = 384
 _SHORTCUTS = 8
 _POOLS_PER_PRODUCT = 128
 _BUFFERED_EDGES = 2**20
+_SEARCH_BLOCK_NODES = 2**16
+
+# A cell holds about _CELL_GROWTH times the root of all nodes. Neither it nor the sample grows without limit.
+_CELLS_PER_NODE = 12
+_CELL_GROWTH = 6
+_MOST_CELL_NODES = 2**13
+_MOST_PIVOTS = 2**14
+_NODES_PER_PRODUCT = 512
 
 
 @dataclass(frozen=True)
@@ -55,7 +68,8 @@ class NeighbourGraph(NamedTuple):
 
     ``links`` has each node's vector, divided by ``scale`` and in single precision, and the nodes that
     it links to. ``nodes`` has its original embedding, and ``members`` the ids that share it. The descent
-    can go on from ``pools``, where the share ``unsettled`` of the edges is new.
+    can go on from ``pools``, where the share ``unsettled`` of the edges is new. A search needs no
+    vectors but a block's own, so its ``search_blocks`` are larger, and each query goes to fewer of them.
     """
 
     links: DataFrame
@@ -69,6 +83,7 @@ class NeighbourGraph(NamedTuple):
     pools: DataFrame
     shortcuts: DataFrame
     unsettled: float
+    search_blocks: Blocks
 
 
 def build_neighbour_graph(
@@ -80,8 +95,9 @@ def build_neighbour_graph(
 ) -> NeighbourGraph:
     """Link each distinct usable vector of ``vectors`` (vec_id, embedding) to ``degree`` near ones.
 
-    The graph starts from two random groupings and is refined until less than the share ``settled`` of
-    its edges is new. A few of the first, long edges are kept as shortcuts between tight clusters.
+    The graph starts from random groups and from cells, and is refined until less than the share
+    ``settled`` of its edges is new. The cells lie around at most 16,384 sample vectors, and every node is
+    in several. A few long edges of the random groups are kept as shortcuts between tight clusters.
     Equal vectors are one node, and a hub keeps only its ``degree`` nearest reverse neighbours.
     """
     distinct, members = distinct_vectors(vectors)
@@ -92,13 +108,25 @@ def build_neighbour_graph(
     def seed_parcels(group: pa.Table) -> pa.Table:
         return _parcels(_seed_edges(*_scaled(group, width, scale), degree), blocks)
 
-    n_groups = F.lit(1 + n_nodes // _SEED_GROUP_NODES)
-    groups = F.array(*(F.pmod(F.xxhash64(F.lit(2 * seed + i), "node"), n_groups) * 2 + i for i in range(2)))
-    seeded = distinct.nodes.select("node", "embedding", F.explode(groups).alias("group")).groupBy("group")
-    pools = _pooled(seeded.applyInArrow(seed_parcels, _PARCELS), distinct.nodes, blocks, width, scale, degree)
-    shortcuts = pools.select("node", F.slice("members", 1, _SHORTCUTS).alias("shortcuts"))
-    links = _links(pools, shortcuts)
-    graph = NeighbourGraph(links, distinct.nodes, members, blocks, width, scale, n_nodes, degree, pools, shortcuts, 1.0)
+    def long_edges(group: pa.Table) -> pa.Table:
+        nodes, matrix = _scaled(group, width, scale)
+        others = _seed_edges(nodes, matrix, _SHORTCUTS)["other"].copy()
+        offsets = offsets_of(np.full(len(nodes), len(others) // len(nodes)))
+        return pa.table({"node": nodes, "shortcuts": as_lists(others, offsets)})
+
+    nodes = distinct.nodes
+    group = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(1 + n_nodes // _SEED_GROUP_NODES))
+    groups = nodes.select("node", "embedding", group.alias("group")).groupBy("group")
+    shortcuts = checkpointed(groups.applyInArrow(long_edges, "node long, shortcuts array<long>"))
+    first_edges = groups.applyInArrow(seed_parcels, _PARCELS)
+    if n_nodes >= _SEED_GROUP_NODES:
+        first_edges = first_edges.union(_cell_parcels(distinct, blocks, degree, seed))
+    pools = _pooled(first_edges, nodes, blocks, width, scale, degree)
+    search_blocks = Blocks(max(math.ceil(n_nodes / _SEARCH_BLOCK_NODES), min(cores, blocks.n)))
+    graph = NeighbourGraph(
+        _links(pools, shortcuts), nodes, members, blocks, width, scale, n_nodes, degree, pools, shortcuts, 1.0,
+        search_blocks,
+    )
     return refined(graph, settled)
 
 
@@ -129,6 +157,38 @@ def _scaled(rows: pa.Table, width: int, scale: float) -> tuple[np.ndarray, np.nd
     return rows["node"].to_numpy(), (as_matrix(rows["embedding"], width) / scale).astype(np.float32)
 
 
+def _cell_parcels(distinct: DistinctVectors, blocks: Blocks, degree: int, seed: int) -> DataFrame:
+    """Edges within the cells of each node's nearest pivots. A crowded cell is cut into random parts."""
+    nodes, n_nodes, width, scale = distinct
+    cell_nodes = min(_CELL_GROWTH * math.isqrt(n_nodes), _MOST_CELL_NODES)
+    n_pivots = min(math.ceil(n_nodes * _CELLS_PER_NODE / cell_nodes), _MOST_PIVOTS)
+    sample = nodes.orderBy(F.xxhash64("node", F.lit(seed)), "node").limit(n_pivots).toArrow()
+    directions = _scaled(sample, width, scale)[1]
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True).clip(np.finfo(np.float32).tiny)
+    pivots = nodes.sparkSession.sparkContext.broadcast(directions)
+
+    def with_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _NODES_PER_PRODUCT):
+                some, matrix = _scaled(pa.table(batch.slice(start, _NODES_PER_PRODUCT)), width, scale)
+                nearest = np.argpartition(matrix @ pivots.value.T, -_CELLS_PER_NODE, axis=1)[:, -_CELLS_PER_NODE:]
+                rows = np.arange(len(some) + 1)
+                cells = as_lists(nearest.astype(np.int32).ravel(), rows * _CELLS_PER_NODE)
+                yield pa.record_batch({"node": some, "vector": as_binaries(matrix, rows * width), "cells": cells})
+
+    def cell_parcels(cell: pa.Table) -> pa.Table:
+        cell, matrix = sorted_vectors(cell)
+        return _parcels(_cell_edges(cell["node"].to_numpy(), matrix, math.ceil(degree / 3)), blocks)
+
+    dealt = blocks.dealt(nodes.select(blocks.of_column("node"), "node", "embedding"))
+    placed = checkpointed(dealt.mapInArrow(with_cells, "node long, vector binary, cells array<int>"))
+    placed = placed.select("node", "vector", F.explode("cells").alias("cell"))
+    part = F.pmod(F.xxhash64("cell", "node"), F.ceil(F.col("count") / (2 * cell_nodes)))
+    parts = placed.join(F.broadcast(placed.groupBy("cell").count()), "cell")
+    parts = parts.select("node", "vector", (part * n_pivots + F.col("cell")).alias("cell"))
+    return parts.repartition(2 * blocks.n, "cell").groupBy("cell").applyInArrow(cell_parcels, _PARCELS)
+
+
 def _pooled(proposals: DataFrame, nodes: DataFrame, blocks: Blocks, width: int, scale: float, degree: int) -> DataFrame:
     def pools(own: pa.Table, parcels: pa.Table) -> pa.Table:
         return _pools(*_scaled(own, width, scale), parcels, degree)
@@ -147,17 +207,55 @@ def _links(pools: DataFrame, shortcuts: DataFrame) -> DataFrame:
 def _proposals(pools: DataFrame, blocks: Blocks, degree: int) -> DataFrame:
     """Every node's current edges, and those to neighbours of its neighbours that beat its worst."""
     homes = pools.select(blocks.of_column("node"), "node", "members", "fresh", "scores")
-    wanted = pools.select(blocks.of_column("node"), F.explode("members").alias("member")).distinct()
-    shipped = wanted.join(pools.selectExpr("node AS member", "vector", "floor"), "member")
-    shipped = shipped.withColumnRenamed("member", "node")
 
     def propose(pools: pa.Table, shipped: pa.Table) -> pa.Table:
         return pa.concat_tables(_parcels(edges, blocks) for edges in _local_join(pools, shipped, degree))
 
-    both = blocks.dealt(homes).groupBy("block").cogroup(blocks.dealt(shipped).groupBy("block"))
+    both = blocks.dealt(homes).groupBy("block").cogroup(blocks.dealt(_shipments(pools, blocks)).groupBy("block"))
     return both.applyInArrow(propose, _PARCELS)
 
 
+def _shipments(pools: DataFrame, blocks: Blocks) -> DataFrame:
+    """The vectors and floors of the members of each block's pools, as one row from each block that has some."""
+
+    def order(pools: pa.Table) -> pa.Table:
+        wanted = pc.unique(pc.list_flatten(pools["members"])).to_numpy()
+        owners, nodes = _by_block(wanted, blocks.of(wanted))
+        return pa.table({"block": owners, "home": np.full_like(owners, pools["block"][0].as_py()), "nodes": nodes})
+
+    def ship(own: pa.Table, orders: pa.Table) -> pa.Table:
+        own, matrix = sorted_vectors(own)
+        wanted, offsets = bytes_of(orders["nodes"].combine_chunks())
+        places, offsets = _places(wanted.view(np.int64), own["node"].to_numpy()), offsets // 8
+        return pa.table(
+            {
+                "block": orders["home"],
+                "nodes": orders["nodes"],
+                "vectors": as_binaries(matrix.take(places, axis=0).ravel(), offsets * matrix.shape[1]),
+                "floors": as_binaries(own["floor"].to_numpy().take(places), offsets),
+            }
+        )
+
+    def by_block(*columns: str) -> GroupedData:
+        return blocks.dealt(pools.select(blocks.of_column("node"), *columns)).groupBy("block")
+
+    orders = by_block("members").applyInArrow(order, "block int, home int, nodes binary")
+    both = by_block("node", "vector", "floor").cogroup(blocks.dealt(orders).groupBy("block"))
+    return both.applyInArrow(ship, _SHIPMENTS)
+
+
+def _cell_edges(nodes: np.ndarray, matrix: np.ndarray, n_edges: int) -> np.ndarray:
+    """Each node's best edge into each of ``n_edges`` or more slices of its cell, which needs no sorting."""
+    found, own = [], np.arange(len(nodes))
+    for some in np.array_split(own, min(max(n_edges, len(nodes) // _NODES_PER_PRODUCT), len(nodes))):
+        scores = matrix @ matrix[some].T
+        scores[some, some - some[0]] = -np.inf
+        best = scores.argmax(axis=1)
+        found.append(_edges(nodes, nodes[some[best]], scores[own, best], fresh=True).view(np.uint8))
+    edges = np.concatenate(found).view(_EDGE)
+    return edges.compress(edges["node"] != edges["other"])
+
+
 def _seed_edges(nodes: np.ndarray, matrix: np.ndarray, degree: int) -> np.ndarray:
     scores = matrix @ matrix.T
     np.fill_diagonal(scores, -np.inf)
@@ -176,12 +274,12 @@ def _local_join(pools: pa.Table, shipped: pa.Table, degree: int) -> Iterator[np.
     if not len(members):
         return
 
-    shipped, matrix = sorted_vectors(shipped)
-    nodes = shipped["node"].to_numpy()
+    nodes = _joined(shipped["nodes"], np.int64)
+    matrix = _joined(shipped["vectors"], np.float32).reshape(len(nodes), -1)
     filled = np.arange(sizes.max()) < sizes[:, None]
     place, fresh = np.zeros(filled.shape, np.intp), np.zeros(filled.shape, bool)
-    place[filled], fresh[filled] = np.searchsorted(nodes, members), _joined(pools["fresh"], bool)
-    floor = np.where(filled, shipped["floor"].to_numpy()[place], np.inf)
+    place[filled], fresh[filled] = _places(members, nodes), _joined(pools["fresh"], bool)
+    floor = np.where(filled, _joined(shipped["floors"], np.float32)[place], np.inf)
     others, found = ~np.eye(filled.shape[1], dtype=bool), []
     for start in range(0, len(pools), _POOLS_PER_PRODUCT):
         some = slice(start, start + _POOLS_PER_PRODUCT)
@@ -259,11 +357,18 @@ def _best(edges: np.ndarray, degree: int) -> np.ndarray:
 
 def _parcels(edges: np.ndarray, blocks: Blocks) -> pa.Table:
     """The edges as one row per block of their nodes."""
-    block = blocks.of(edges["node"])
-    order = np.argsort(block, kind="stable")
+    return pa.table(list(_by_block(edges, blocks.of(edges["node"]))), names=["block", "edges"])
+
+
+def _by_block(values: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
+    """The blocks that occur, and the bytes of each one's values. Narrow keys sort in linear time."""
+    order = np.argsort(block.astype(np.min_scalar_type(block.max(initial=0))), kind="stable")
     offsets = run_offsets(block[order])
-    packed = as_binaries(edges.take(order).view(np.uint8), offsets * _EDGE.itemsize)
-    return pa.table({"block": block[order[offsets[:-1]]], "edges": packed})
+    return block[order[offsets[:-1]]], as_binaries(values.take(order).view(np.uint8), offsets * values.itemsize)
+
+
+def _places(wanted: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return pc.index_in(wanted, pa.array(nodes)).to_numpy()
 
 
 def _unpacked(parcels: pa.Table) -> np.ndarray:

@@ -50,6 +50,15 @@ def test_a_search_that_is_too_narrow_for_its_table_widens_itself(spark, n_vector
     assert hits >= 0.95 * k * len(queries)
 
 
+def test_the_descent_starts_from_most_of_the_true_neighbours(spark):
+    matrix = np.random.default_rng(4).normal(size=(6000, 64)).astype(np.float32)
+    graph = build_neighbour_graph(embeddings(spark, list(enumerate(matrix))), settled=1.0)
+    links = dict(graph.links.select("node", "links").collect())
+    assert len(links) == len(matrix)
+    hits = sum(len(dict(brute_force(matrix, matrix[i], 10, i)).keys() & set(links[i])) for i in range(100))
+    assert hits >= 0.7 * 10 * 100
+
+
 def test_ties_go_to_smaller_ids_and_unusable_vectors_take_no_part(spark):
     rng = np.random.default_rng(2)
     matrix = np.vstack([rng.integers(1, 4, (60, 3)) * [1, -1, 1], [[3, -3, 3]] * 40])
