@@ -9,7 +9,7 @@ from closecall.functions import prices
 from closecall.functions.sentiment import LOWERED_GAIN, RAISED_GAIN
 from closecall.operators.features import build_features
 from closecall.operators.picks import extreme_changes, predicted_picks, with_actual_change, with_priority
-from closecall.session import spread
+from closecall.session import in_even_tasks
 from closecall.settings import FORECAST_DAYS
 
 
@@ -40,7 +40,7 @@ def forward_returns(bars: DataFrame, universe: DataFrame, days: int = FORECAST_D
     }
     pick = ["symbol", "close_price", *exits]
     daily = (
-        _baseline_candidates(spread(bars, "symbol").withColumns(exits), universe, keep=list(exits))
+        _baseline_candidates(in_even_tasks(bars, "symbol").withColumns(exits), universe, keep=list(exits))
         .selectExpr("*", "if(close_price > 0, exit_close / close_price - 1, NULL) AS move")
         .groupBy("trade_date")
         .agg(*predicted_picks(F.struct(*pick, "move"), "signal"), F.avg("move").alias("market_return"))

@@ -11,7 +11,7 @@ from closecall.functions import prices
 from closecall.functions.dates import future_dates
 from closecall.operators.bars import BAR_KEY
 from closecall.operators.keyed import latest_row
-from closecall.session import spread
+from closecall.session import in_even_tasks
 from closecall.settings import FORECAST_DAYS, MOVING_AVG_BARS, PRICE_INPUTS
 
 BAR_INPUTS = ["open_price", "high_price", "low_price", "close_price", "volume"]
@@ -48,7 +48,7 @@ def build_features(
         "split_flag": prices.split_flag(F.col("stock_splits"), split_rule),
     }
     return (
-        spread(bars, "symbol")
+        in_even_tasks(bars, "symbol")
         .withColumns(windowed)
         .withColumns(row_wise)
         .where("lag_close IS NOT NULL AND open_price != 0")
@@ -60,7 +60,7 @@ def affected_features(bars: DataFrame, changed: DataFrame) -> DataFrame:
     """The feature rows that depend on one of the ``changed`` bars, all of which are in ``bars``."""
     reach = prices.by_trade_date().rowsBetween(1 - MOVING_AVG_BARS, 0)
     marked = bars.join(changed.selectExpr(*BAR_KEY, "true AS changed"), BAR_KEY, "left")
-    marked = spread(marked, "symbol").withColumn("affected", F.max("changed").over(reach))
+    marked = in_even_tasks(marked, "symbol").withColumn("affected", F.max("changed").over(reach))
     return build_features(marked, keep=["affected"]).where("affected").drop("affected")
 
 

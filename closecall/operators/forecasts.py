@@ -17,7 +17,7 @@ from closecall.operators.features import (
 )
 from closecall.operators.series_models import fit_per_series, predict, with_models
 from closecall.operators.splits import is_recent, time_split, train_split
-from closecall.session import spread
+from closecall.session import in_even_tasks
 from closecall.session import materialize
 from closecall.settings import FORECAST_DAYS, MOVING_AVG_BARS, RECENT_DAYS, ModelSpec
 
@@ -83,7 +83,7 @@ def fed_back_forecast(bars: DataFrame, models: DataFrame, steps: int = FORECAST_
     """Forecast ``steps`` bars with next-close ``models``, making each prediction the next bar."""
     series = prices.by_trade_date()
     lags = (F.lag("close_price", back).over(series) for back in reversed(range(MOVING_AVG_BARS)))
-    features = build_features(spread(bars, "symbol").withColumn("closes", F.array(*lags)), keep=["closes"])
+    features = build_features(in_even_tasks(bars, "symbol").withColumn("closes", F.array(*lags)), keep=["closes"])
     start = latest_features(features).selectExpr(
         "*", "trade_date AS source_date", "close_price AS last_close"
     )

@@ -102,9 +102,11 @@ def weighted_picks(
     """The flag, signal and picks of each row under each ``weighting``, compared with the first one.
 
     ``weeks`` and ``series`` hold the class counts behind the gain and the flag, and are joined once.
+    They have a row per symbol and day, far more than the files they come from, and so are never broadcast.
     """
     scores = [sentiment_score(weights) for weights in weightings.values()]
     day = ["symbol", "as_of"]
+    weeks, series = weeks.hint("merge"), series.hint("merge")
     signals = with_signal(
         summary.join(weeks.select("symbol", "day", F.array(*scores)).toDF(*day, "scores"), day, "left")
         .join(series.select("symbol", "sentiment_date", F.array(*scores)).toDF(*day, "later"), day, "left")

@@ -23,7 +23,7 @@ from closecall.operators.bars import BAR_KEY
 from closecall.operators.features import carried_features
 from closecall.operators.picks import latest_actuals
 from closecall.operators.splits import can_be_modelled, mark_history_ends
-from closecall.session import spread
+from closecall.session import in_even_tasks
 from closecall.settings import QUICK_MODEL, ModelSpec
 
 cloudpickle.register_pickle_by_value(boosting)
@@ -158,7 +158,7 @@ def _per_symbol(rows: DataFrame, task: fit_tasks.Task, specs: Sequence[ModelSpec
     schema = StructType.fromDDL(ddl)
     settings = [asdict(spec) for spec in specs]
     run = partial(fit_tasks.run_partition, task=task, specs=settings, schema=to_arrow_schema(schema))
-    marked = spread(rows, "symbol").withColumn("is_last", F.lead("trade_date").over(by_trade_date()).isNull())
+    marked = in_even_tasks(rows, "symbol").withColumn("is_last", F.lead("trade_date").over(by_trade_date()).isNull())
     return marked.sortWithinPartitions(BAR_KEY).mapInArrow(run, schema)
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -19,6 +19,11 @@ _TASKS_PER_CORE = 3
 _LEAST_TASK_BYTES = 2**15
 _SMALL_TASK_BYTES = 2**21
 
+# The input bytes that a task gets of a large input. Spark gives a source of unknown size a huge one.
+_PORTION_BYTES = 2**22
+_UNKNOWN_BYTES = 2**60
+_MOST_PORTIONS = 2**17
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may do without one."""
@@ -95,7 +100,24 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     spark, size = rows.sparkSession, input_bytes(rows)
     n_tasks = min(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, 1 + size // _LEAST_TASK_BYTES)
-    return rows if n_tasks == 1 or size > n_tasks * _SMALL_TASK_BYTES else _pinned(rows, key, n_tasks)
+    return rows if n_tasks == 1 or size > n_tasks * _SMALL_TASK_BYTES else _pinned(rows, [key], n_tasks)
+
+
+def portioned(rows: DataFrame, *key: str, portions_per_task: int = 1) -> DataFrame:
+    """Partition the rows of a large input by ``key``, so that the tasks grow in number and not in size.
+
+    Spark only ever merges a shuffle's partitions, and leaves about one to each core, so that all wait
+    for the slowest. Rows from an input of small or unknown size are returned as they are.
+    """
+    size, least = input_bytes(rows), _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    if not least * _SMALL_TASK_BYTES < size < _UNKNOWN_BYTES:
+        return rows
+    return _pinned(rows, key, max(least, min(size // (portions_per_task * _PORTION_BYTES), _MOST_PORTIONS)))
+
+
+def in_even_tasks(rows: DataFrame, key: str) -> DataFrame:
+    """``spread`` a small input and portion a large one. Doing so again adds no shuffle."""
+    return portioned(spread(rows, key), key)
 
 
 def fan_out(rows: DataFrame, key: str) -> DataFrame:
@@ -104,7 +126,7 @@ def fan_out(rows: DataFrame, key: str) -> DataFrame:
     Spark would else merge the partitions by their size before the rows multiply.
     """
     spark = rows.sparkSession
-    return _pinned(rows, key, max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return _pinned(rows, [key], max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -122,6 +144,6 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _pinned(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
+def _pinned(rows: DataFrame, key: Sequence[str], n_tasks: int) -> DataFrame:
     # Spark would take the session's own count for a repeat of an earlier shuffle, and drop it.
-    return rows.repartition(n_tasks + (n_tasks == _shuffle_partitions(rows.sparkSession)), key)
+    return rows.repartition(n_tasks + (n_tasks == _shuffle_partitions(rows.sparkSession)), *key)
