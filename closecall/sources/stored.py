@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closecall.session import portioned
 from closecall.sources.folders import MARK_SUCCESS, Folder
 
 MAX_UPSERTS = 16
@@ -201,7 +202,7 @@ class StoredTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = [F.desc(name) for name in (*self.version, "_write")]
         age = F.rank().over(Window.partitionBy(self.key).orderBy(newest_first))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return portioned(rows, *self.key, portions_per_task=4).withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _writes(self) -> list[Write]:
         """All finished writes. After the first listing, only the next number is looked for."""

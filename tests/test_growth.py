@@ -7,6 +7,9 @@ import pytest
 from closecall import session
 from closecall.cli import JOBS
 from closecall.operators import picks
+from closecall.sources.folders import Folder
+from closecall.sources.stored import Layout, StoredTable
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -39,3 +42,13 @@ def test_the_daily_counts_of_a_sweep_are_not_broadcast(spark, awkward_dir, monke
     monkeypatch.setattr(picks, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
     JOBS["class_weight_sweep"](spark, awkward_dir)
     assert len(re.findall(r"SortMergeJoin \[symbol#\d+, as_of#\d+\]", plans[0])) == 2
+
+
+def test_the_versions_of_a_large_stored_table_are_ranked_in_portions(spark, output, small_portions):
+    table = StoredTable(spark, output, Layout(("id",), version=("version",)))
+    for version in (2, 1):
+        table.upsert(spark.range(0, 5, 1, 1).selectExpr("id", f"{version} AS version"))
+    rows = table.read(spark.range(3))
+    assert max(shuffle_widths(rows)) >= Folder(spark, output).size() // small_portions // 2
+    assert not re.search("WindowGroupLimit .* Partial", plan_of(rows))
+    assert rows_of(rows) == [(0, 2), (1, 2), (2, 2)]
