@@ -5,8 +5,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
+from closecall.session import portioned
 from closecall.settings import QUICK_MODEL, ModelSpec
 
+# MLlib caches a partition at some ten times its size on disk, and goes through it for every level of every tree.
+_PORTIONS_PER_TASK = 8
+
 
 def fit_gbt(train: DataFrame, spec: ModelSpec = QUICK_MODEL, seed: int = 0) -> PipelineModel:
     """Fit ``spec`` on all of ``train``. The first stage of the result holds the input list."""
@@ -20,4 +24,7 @@ def fit_gbt(train: DataFrame, spec: ModelSpec = QUICK_MODEL, seed: int = 0) -> P
         stepSize=spec.step_size,
         seed=seed,
     )
-    return Pipeline(stages=[assembler, trees]).fit(train)
+    dealt = portioned(train, *(f"`{name}`" for name in train.columns), portions_per_task=_PORTIONS_PER_TASK)
+    # The bins come from a sample by position, which must not depend on the order in which a shuffle arrives.
+    rows = train if dealt is train else dealt.sortWithinPartitions(*spec.inputs, spec.label)
+    return Pipeline(stages=[assembler, trees]).fit(rows)

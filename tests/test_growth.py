@@ -6,7 +6,8 @@ import pytest
 
 from closecall import session
 from closecall.cli import JOBS
-from closecall.operators import picks
+from closecall.operators import picks, pooled_model
+from closecall.settings import ModelSpec
 from closecall.sources.folders import Folder
 from closecall.sources.stored import Layout, StoredTable
 from tests.support import rows_of
@@ -52,3 +53,11 @@ def test_the_versions_of_a_large_stored_table_are_ranked_in_portions(spark, outp
     assert max(shuffle_widths(rows)) >= Folder(spark, output).size() // small_portions // 2
     assert not re.search("WindowGroupLimit .* Partial", plan_of(rows))
     assert rows_of(rows) == [(0, 2), (1, 2), (2, 2)]
+
+
+def test_the_pooled_model_gets_all_rows_of_a_large_table_in_many_partitions(spark, small_portions, monkeypatch):
+    train = session.materialize(spark.range(0, 500, 1, 1).selectExpr("id AS volume", "id / 2 AS close_price"))
+    monkeypatch.setattr(pooled_model.Pipeline, "fit", lambda _, rows: rows)
+    fitted_on = pooled_model.fit_gbt(train, ModelSpec(inputs=("volume",)))
+    assert max(fitted_on.rdd.glom().map(len).collect()) < 100
+    assert rows_of(fitted_on) == rows_of(train)
