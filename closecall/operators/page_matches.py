@@ -1,64 +1,53 @@
 """Pairing search hits with the downloads of their link that lie close to them in time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 HOURS_BEFORE = 168
 HOURS_AFTER = 1
 
-_HIT = ["hit_id", "symbol", "link", "seen_at"]
+_HOUR = ["link", "day", "hour"]
 
 # The order of events at one instant, which puts a fetch on either bound inside the window.
-_OPENS, _FETCH, _CLOSES = -1, 0, 1
+_ENTERS, _SEEN, _LEAVES = -1, 0, 1
 
 
 def match_pages(hits: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per distinct hit: how many of the distinct ``fetches`` lie in its window, and the latest.
 
-    A link can have very many hits and fetches, so they are never paired. Both ends of each window
-    go on a timeline with the fetches, and the answer is the difference of two running counts.
+    A link can have very many hits and fetches, so they are never paired. The hits go on a timeline with
+    the moments at which each fetch enters and leaves their window, and the answer is a running count.
     """
-    opens = f"seen_at - INTERVAL {HOURS_BEFORE} HOURS, {_OPENS}"
-    closes = f"seen_at + INTERVAL {HOURS_AFTER} HOURS, {_CLOSES}"
-    bounds = hits.selectExpr(*_HIT, f"stack(2, {opens}, {closes}) AS (at, event)")
-    downloads = fetches.selectExpr(
-        "link", "fetched_at AS at", f"{_FETCH} AS event", "struct(fetched_at, fetch_id) AS page"
-    )
+    enters = f"fetched_at - INTERVAL {HOURS_AFTER} HOURS, {_ENTERS}, 1L, struct(fetched_at, fetch_id)"
+    leaves = f"fetched_at + INTERVAL {HOURS_BEFORE} HOURS, {_LEAVES}, -1L, NULL"
+    moves = fetches.selectExpr("link", f"stack(2, {enters}, {leaves}) AS (at, event, change, page)")
+    seen = hits.selectExpr("hit_id", "symbol", "link", "seen_at AS at", f"{_SEEN} AS event", "0L AS change")
     return (
-        _pages_so_far(bounds.unionByName(downloads, allowMissingColumns=True))
-        .where(f"event != {_FETCH}")
-        .groupBy(_HIT)
-        .agg(F.expr("max(n_so_far) - min(n_so_far) AS n_pages"), F.max("latest").alias("latest"))
-        .withColumn("latest", F.expr("if(n_pages > 0, latest, NULL)"))
+        _pages_in_window(seen.unionByName(moves, allowMissingColumns=True).dropna(subset=["link", "at"]))
+        .where(f"event = {_SEEN}")
+        .selectExpr("hit_id", "symbol", *_HOUR, "at", "n_pages", "if(n_pages > 0, latest, NULL) AS latest")
+        .distinct()
         .selectExpr(
             *("hit_id", "symbol", "link", "n_pages", "latest.fetch_id"),
-            "double(CAST(latest.fetched_at - seen_at AS decimal(18, 6))) AS wait_seconds",
+            "double(CAST(latest.fetched_at - at AS decimal(18, 6))) AS wait_seconds",
         )
     )
 
 
-def _pages_so_far(events: DataFrame) -> DataFrame:
-    """Add the count and the latest of the link's pages up to each event.
+def _pages_in_window(events: DataFrame) -> DataFrame:
+    """Add the count of the link's pages in the window at each event, and the latest that has entered.
 
-    The timeline is cut into hours, each summed on its own; only hourly totals meet per link.
+    The timeline is cut into hours, each summed on its own; only hourly totals meet per link. What an hour
+    takes over from the earlier ones is one more event, which has no time and so comes first.
     """
-    hour = ["link", "day", "hour"]
-    events = events.selectExpr("*", "date(at) AS day", "extract(HOUR FROM at) AS hour").repartition(*hour)
-    by_hour = Window.partitionBy("link").orderBy("day", "hour")
-    earlier_hours = by_hour.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        events.groupBy(hour)
-        .agg(F.count("page").alias("n"), F.max("page").alias("page"))
-        .select(
-            *hour,
-            F.sum("n").over(earlier_hours).alias("n_before"),
-            F.max("page").over(earlier_hours).alias("page_before"),
-        )
-    )
-    this_hour = Window.partitionBy(hour).orderBy("at", "event").rowsBetween(Window.unboundedPreceding, 0)
-    return events.join(carried, hour).withColumns(
-        {
-            "n_so_far": F.zeroifnull("n_before") + F.count("page").over(this_hour),
-            "latest": F.coalesce(F.max("page").over(this_hour), "page_before"),
-        }
-    )
+
+    def running(window: WindowSpec) -> tuple[Column, Column]:
+        return F.sum("change").over(window), F.max("page").over(window)
+
+    events = events.selectExpr("*", "date(at) AS day", "extract(HOUR FROM at) AS hour")
+    earlier_hours = Window.partitionBy("link").orderBy("day", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    totals = events.groupBy(_HOUR).agg(F.sum("change").alias("change"), F.max("page").alias("page"))
+    carried = totals.select(*_HOUR, *running(earlier_hours)).toDF(*totals.columns).where("change > 0")
+    this_hour = Window.partitionBy(_HOUR).orderBy("at", "event").rowsBetween(Window.unboundedPreceding, 0)
+    n_pages, latest = running(this_hour)
+    return events.unionByName(carried, allowMissingColumns=True).withColumns({"n_pages": n_pages, "latest": latest})

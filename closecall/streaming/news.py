@@ -1,6 +1,5 @@
 """Streams over search hits and page downloads."""
 
-import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -89,20 +88,21 @@ class HitPageMatch(StreamJob):
             hits=hits.where("link != ''").select("hit_id", "symbol", "link", "seen_at").distinct(),
             fetches=articles.downloads(fetches).select("fetch_id", "link", "fetched_at").distinct(),
         )
-        news = new_hits.select("link", "seen_at").union(new_pages.select("link", "fetched_at"))
+        before, after = (F.expr(f"INTERVAL {hours} HOURS") for hours in (HOURS_BEFORE, HOURS_AFTER))
 
         # A new page reaches hits one window away, and those hits reach pages one window further.
-        near_hits = self._near("hits", "seen_at", news, windows=1)
-        near_pages = self._near("fetches", "fetched_at", news, windows=2)
-        self.table("hit_pages").upsert(match_pages(near_hits, near_pages), label)
+        reached = new_pages.select("link", F.col("fetched_at") - after, F.col("fetched_at") + before)
+        spans = new_hits.selectExpr("link", "seen_at AS first", "seen_at AS last").union(reached).groupBy("link")
+        spans = materialize(spans.agg(F.min("first").alias("first"), F.max("last").alias("last")))
+        wider = spans.withColumns({"first": F.col("first") - before, "last": F.col("last") + after})
+        matches = match_pages(self._within("hits", "seen_at", spans), self._within("fetches", "fetched_at", wider))
+        self.table("hit_pages").upsert(matches, label)
 
     def result(self) -> DataFrame:
         return self.table("hit_pages").read()
 
-    def _near(self, table: str, time: str, news: DataFrame, windows: int) -> DataFrame:
-        """The stored rows of the links in ``news``, from the days within so many windows of it."""
-        reach = windows * math.ceil((HOURS_BEFORE + HOURS_AFTER) / 24)
-        first, last = F.date_sub("seen_at", reach).alias("first"), F.date_add("seen_at", reach).alias("last")
-        days = news.select("link", F.explode(F.sequence(first, last)).alias("day")).distinct()
-        stored = self.table(table).read(periods=news.select(first, last))
-        return stored.withColumn("day", F.to_date(time)).join(days, ["link", "day"], "left_semi").drop("day")
+    def _within(self, table: str, time: str, spans: DataFrame) -> DataFrame:
+        """The stored rows that lie in their link's one row of ``spans`` (link, first, last)."""
+        stored = self.table(table).read(periods=spans.select("first", "last"))
+        inside = (F.col("link") == F.col("touched")) & F.col(time).between(F.col("first"), F.col("last"))
+        return stored.join(spans.withColumnRenamed("link", "touched").hint("merge"), inside, "left_semi")

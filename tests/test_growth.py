@@ -10,6 +10,7 @@ from closecall.operators import picks, pooled_model
 from closecall.settings import ModelSpec
 from closecall.sources.folders import Folder
 from closecall.sources.stored import Layout, StoredTable
+from closecall.streaming.news import HitPageMatch
 from tests.support import rows_of
 
 
@@ -61,3 +62,11 @@ def test_the_pooled_model_gets_all_rows_of_a_large_table_in_many_partitions(spar
     fitted_on = pooled_model.fit_gbt(train, ModelSpec(inputs=("volume",)))
     assert max(fitted_on.rdd.glom().map(len).collect()) < 100
     assert rows_of(fitted_on) == rows_of(train)
+
+
+def test_hits_are_matched_without_being_multiplied(spark, awkward_dir, output, monkeypatch):
+    job, plans = HitPageMatch(spark, awkward_dir, output=output), []
+    monkeypatch.setattr(job.table("hit_pages"), "upsert", lambda rows, label: plans.append(plan_of(rows)))
+    job.update("first", *map(job.market.table, job.sources))
+    generators = re.findall(r"Generate .*", plans[0])
+    assert generators and all("stack(2, fetched_at" in generator for generator in generators)
