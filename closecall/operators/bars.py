@@ -13,7 +13,7 @@ from closecall.functions import prices
 from closecall.functions.dates import trading_date
 from closecall.functions.reuse import computed_once
 from closecall.operators.keyed import latest_row
-from closecall.session import materialize
+from closecall.session import materialize, portioned
 
 BAR_KEY = ["symbol", "trade_date"]
 BAR_VERSION = ["fetched_at", "bar_id"]
@@ -27,6 +27,8 @@ BAR_NUMBERS = [
     "stock_splits",
 ]
 
+_LANES = 64
+
 
 def bar_versions(feed: DataFrame) -> DataFrame:
     """The feed rows that name a symbol and a real date, complete or not."""
@@ -87,25 +89,29 @@ def price_history(feed: DataFrame, symbols: DataFrame | None = None, few: bool =
 
 
 def feed_quality(feed: DataFrame) -> DataFrame:
-    """Per symbol, what became of each feed row, and the faults and the longest gap in its bars."""
-    deliveries = (
-        _dated(feed.where("symbol != ''"))
-        .groupBy(
-            *BAR_KEY,
-            *BAR_VERSION,
-            prices.all_finite(*BAR_NUMBERS).alias("complete"),
-            F.expr("open_price = 0").alias("zero_open"),
-            F.expr("high_price < low_price").alias("inverted"),
-        )
-        .agg(F.count("*").alias("n_copies"))
+    """Per symbol, what became of each feed row, and the faults and the longest gap in its bars.
+
+    One day can be fetched any number of times, so its deliveries are first counted in several lanes.
+    """
+    lane = [*BAR_KEY, "lane"]
+    rows = _dated(feed.where("symbol != ''")).select(
+        *BAR_KEY,
+        F.pmod(F.xxhash64(*BAR_VERSION), F.lit(_LANES)).alias("lane"),
+        *BAR_VERSION,
+        prices.all_finite(*BAR_NUMBERS).alias("complete"),
+        F.expr("open_price = 0").alias("zero_open"),
+        F.expr("high_price < low_price").alias("inverted"),
+    )
+    deliveries = portioned(rows, *lane).groupBy(rows.columns).agg(F.count("*").alias("n_copies"))
+    lanes = deliveries.groupBy(lane).agg(
+        F.sum("n_copies").alias("n_rows"),
+        F.count("*").alias("n_versions"),
+        F.max(F.struct(*BAR_VERSION, "complete", "zero_open", "inverted")).alias("winner"),
     )
     days = (
-        deliveries.groupBy(BAR_KEY)
-        .agg(
-            F.sum("n_copies").alias("n_rows"),
-            F.count("*").alias("n_versions"),
-            F.max(F.struct(*BAR_VERSION, "complete", "zero_open", "inverted")).alias("winner"),
-        )
+        portioned(lanes, "symbol")
+        .groupBy(BAR_KEY)
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_versions").alias("n_versions"), F.max("winner").alias("winner"))
         .selectExpr("*", "trade_date IS NOT NULL AS dated")
         .selectExpr("*", "dated AND winner.complete AS is_bar")
     )

@@ -11,7 +11,7 @@ from closecall.settings import ModelSpec
 from closecall.sources.folders import Folder
 from closecall.sources.stored import Layout, StoredTable
 from closecall.streaming.news import HitPageMatch
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, run_sql, sql_for
 
 
 @pytest.fixture
@@ -70,3 +70,10 @@ def test_hits_are_matched_without_being_multiplied(spark, awkward_dir, output, m
     job.update("first", *map(job.market.table, job.sources))
     generators = re.findall(r"Generate .*", plans[0])
     assert generators and all("stack(2, fetched_at" in generator for generator in generators)
+
+
+def test_a_large_feed_is_audited_in_portions(spark, awkward_dir, small_portions, monkeypatch):
+    monkeypatch.setattr(session, "_PORTION_BYTES", feed_bytes(spark, awkward_dir) // 20)
+    report = JOBS["bars_quality_report"](spark, awkward_dir)
+    assert shuffle_widths(report) == [20, 20]
+    assert_same_rows(report, run_sql(awkward_dir, sql_for("bars_quality_report")))
