@@ -8,7 +8,6 @@ from closecall import session
 from closecall.cli import JOBS
 from closecall.operators import picks, pooled_model
 from closecall.settings import ModelSpec
-from closecall.sources.folders import Folder
 from closecall.sources.stored import Layout, StoredTable
 from closecall.streaming.news import HitPageMatch
 from tests.support import assert_same_rows, rows_of, run_sql, sql_for
@@ -51,7 +50,7 @@ def test_the_versions_of_a_large_stored_table_are_ranked_in_portions(spark, outp
     for version in (2, 1):
         table.upsert(spark.range(0, 5, 1, 1).selectExpr("id", f"{version} AS version"))
     rows = table.read(spark.range(3))
-    assert max(shuffle_widths(rows)) >= Folder(spark, output).size() // small_portions // 2
+    assert shuffle_widths(rows) == [session.input_bytes(rows) // (4 * small_portions)]
     assert not re.search("WindowGroupLimit .* Partial", plan_of(rows))
     assert rows_of(rows) == [(0, 2), (1, 2), (2, 2)]
 
