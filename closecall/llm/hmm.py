@@ -3,11 +3,15 @@
 Sequences are sorted by length and advance in step, so each step is one small matrix product.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from closecall.llm.arrays import offsets_of, ranges
+from closecall.llm.arrays import offsets_of, run_offsets
+
+_TOKENS_AT_ONCE = 2**19
+_TOKENS_IN_CACHE = 2**12
 
 
 class Hmm(NamedTuple):
@@ -36,29 +40,50 @@ def log10_likelihoods(model: Hmm, symbols: np.ndarray, offsets: np.ndarray) -> n
 
 
 def expected_counts(model: Hmm, symbols: np.ndarray, offsets: np.ndarray) -> Hmm:
-    """How often the model expects each start, transition and emission in the sequences."""
-    start, transitions, emissions = (part.astype(np.float32) for part in model)
-    positions, steps = _in_step(offsets)
-    ordered, ones = symbols[positions].astype(np.intp), np.ones_like(start)
-    emitted = emissions.take(ordered, axis=0)
-    forward = np.empty_like(emitted)
-    belief = np.tile(start, (len(offsets) - 1, 1))
+    """How often the model expects each start, transition and emission in the sequences.
+
+    They are taken a bounded number of tokens at a time, in the same working memory.
+    """
+    single, n_states = Hmm(*(np.ascontiguousarray(part, np.float32) for part in model)), len(model.start)
+    counts = Hmm(*(np.zeros(part.shape) for part in model))
+    cuts = run_offsets(offsets[:-1] // _TOKENS_AT_ONCE)
+    scratch = np.empty((2, np.diff(offsets[cuts]).max(initial=0), n_states), np.float32)
+    for first, end in pairwise(cuts):
+        positions, steps = _in_step(offsets[first : end + 1])
+        ordered = symbols.take(positions).astype(np.intp, copy=False)
+        _add_counts(counts, single, ordered, steps, *scratch[:, : len(positions)])
+    return counts
+
+
+def _add_counts(
+    counts: Hmm, model: Hmm, ordered: np.ndarray, steps: list[slice], emitted: np.ndarray, forward: np.ndarray
+) -> None:
+    start, transitions, emissions = model
+    belief, ones, reverse = np.tile(start, (steps[0].stop, 1)), np.ones_like(start), transitions.T.copy()
     for step in steps:
-        belief = belief[: step.stop - step.start]
-        emitted[step] /= ((belief * emitted[step]) @ ones)[:, None]
-        belief = np.multiply(belief, emitted[step], out=forward[step]) @ transitions
+        own = emissions.take(ordered[step], axis=0, out=emitted[step], mode="clip")
+        belief = belief[: len(own)]
+        own /= np.dot(belief * own, ones).repeat(len(start)).reshape(own.shape)
+        belief = np.dot(np.multiply(belief, own, out=forward[step]), transitions)
 
     # Going backward, ``forward`` turns into the posterior of each position's state.
     moves, ahead = np.zeros(transitions.shape), emitted[:0]
     for step in reversed(steps):
         going_on = slice(step.start, step.start + len(ahead))
-        moves += forward[going_on].T @ ahead
-        backward = ahead @ transitions.T
-        forward[going_on] *= backward
-        emitted[going_on] *= backward
+        posterior, own, backward = forward[going_on], emitted[going_on], np.dot(ahead, reverse)
+        moves += np.dot(posterior.T, ahead)
+        posterior *= backward
+        own *= backward
         ahead = emitted[step]
-    seen = [np.bincount(ordered, posterior, len(emissions)) for posterior in forward.T]
-    return Hmm(forward[steps[0]].sum(axis=0, dtype=float), moves * transitions, np.stack(seen, axis=1))
+
+    counts.start[:] += forward[steps[0]].sum(axis=0, dtype=float)
+    counts.transitions[:] += moves * transitions
+    # Taken as one complex number, two states are added in one pass.
+    lanes = float if len(start) % 2 else complex
+    for first in range(0, len(ordered), _TOKENS_IN_CACHE):
+        some = slice(first, first + _TOKENS_IN_CACHE)
+        for seen, posterior in zip(counts.emissions.view(lanes).T, forward[some].astype(float).view(lanes).T):
+            np.add.at(seen, ordered[some], posterior)
 
 
 def _in_step(offsets: np.ndarray) -> tuple[np.ndarray, list[slice]]:
@@ -66,6 +91,6 @@ def _in_step(offsets: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     lengths = np.diff(offsets)
     starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
     n_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    lanes = ranges(np.zeros_like(n_running), n_running)
+    positions = np.concatenate([starts[:n] + time for time, n in enumerate(n_running.tolist())])
     cuts = offsets_of(n_running).tolist()
-    return starts[lanes] + np.repeat(np.arange(len(n_running)), n_running), list(map(slice, cuts, cuts[1:]))
+    return positions, list(map(slice, cuts, cuts[1:]))

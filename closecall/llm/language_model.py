@@ -8,7 +8,7 @@ size, which number their words as *symbols*. Each pass sends a block the counts
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -34,8 +34,8 @@ _SCORES = (
 
 _HEAD_WORD_BYTES = 64
 _BLOCK_BYTES = 2**24
-_TOKENS_AT_ONCE = 2**19
 _SHARD_REQUESTS = 2**20
+_BATCHES_PER_BUNDLE = 32
 
 # The shard that sums the starts and transitions.
 _CHAIN = -1
@@ -146,7 +146,17 @@ def _requests(blocks: DataFrame, vocabulary: DataFrame, head_words: int) -> Data
     head = F.broadcast(short.where(F.col("n") >= F.lit(least)))
     words = blocks.select("block", F.posexplode("words").alias("symbol", "word"))
     found = words.join(head, "word").unionByName(words.join(head, "word", "left_anti").join(vocabulary, "word"))
-    return found.groupBy("shard", "block").agg(F.expr("collect_list(shiftleft(bigint(symbol), 32) + slot) AS wanted"))
+    found = found.selectExpr("shard", "block", "shiftleft(bigint(symbol), 32) + slot AS wanted")
+    bundles = found.mapInArrow(_bundled, "shard int, block long, wanted array<long>")
+    return bundles.groupBy("shard", "block").agg(F.flatten(F.collect_list("wanted")).alias("wanted"))
+
+
+def _bundled(requests: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A list per shard and block from every few batches. Spark would sort all single words to collect them."""
+    for some in batched(requests, _BATCHES_PER_BUNDLE):
+        groups = pa.Table.from_batches(some).group_by(["shard", "block"], use_threads=False)
+        lists = groups.aggregate([("wanted", "list")]).select(["shard", "block", "wanted_list"])
+        yield from lists.rename_columns(["shard", "block", "wanted"]).to_batches()
 
 
 def _first_shards(vocabulary: DataFrame, spec: LanguageModelSpec) -> DataFrame:
@@ -211,21 +221,33 @@ def _with_parcels(blocks: DataFrame, requests: DataFrame, shards: DataFrame) ->
 def _expected(block: pa.Table, parcels: pa.Table, totals: _Totals, spec: LanguageModelSpec) -> pa.Table:
     """The expected counts in a block's training texts, as a parcel of slots and counts for each shard."""
     symbols, lengths, trained = _texts_of(block)
-    opened = list(map(decompressed, parcels["counts"].to_pylist()))
-    model = _model(_counts_of(symbols, opened, spec), totals, spec)
-    symbols, lengths = symbols[np.repeat(trained, lengths)], lengths[trained]
+    model, places, slots = _training_model(parcels, symbols.max() + 1, totals, spec)
+    symbols, lengths = places.take(symbols)[np.repeat(trained, lengths)], lengths[trained]
     n_runs = -(-lengths // spec.run_tokens)
     starts = np.repeat(offsets_of(lengths)[:-1], n_runs) + ranges(np.zeros_like(n_runs), n_runs) * spec.run_tokens
-    offsets, total = np.append(starts, len(symbols)), np.zeros_like(model.stacked())
-    for first, end in pairwise(run_offsets(starts // _TOKENS_AT_ONCE)):
-        some = offsets[first : end + 1]
-        total += expected_counts(model, symbols[some[0] : some[-1]], some - some[0]).stacked()
-    chain, emissions = np.hsplit(_in_units(total).T, [1 + spec.n_states])
-    filled = [compressed(np.vstack([parcel[1], emissions[:, parcel[0]]])) for parcel in opened]
-    filled.append(compressed(np.vstack([np.arange(1 + spec.n_states), chain])))
+    start, transitions, emissions = expected_counts(model, symbols, np.append(starts, len(symbols)))
+    by_shard = np.split(emissions, offsets_of(list(map(len, slots)))[1:])
+    filled = [compressed(np.vstack([own, _in_units(seen.T)])) for own, seen in zip(slots, by_shard)]
+    filled.append(compressed(np.vstack([np.arange(1 + spec.n_states), _in_units(np.vstack([start, transitions]).T)])))
     return pa.table({"shard": np.int32([*parcels["shard"].to_pylist(), _CHAIN]), "counts": filled})
 
 
+def _training_model(
+    parcels: pa.Table, n_symbols: int, totals: _Totals, spec: LanguageModelSpec
+) -> tuple[Hmm, np.ndarray, list[np.ndarray]]:
+    """The model for the words of all parcels in turn, each symbol's place there, and each parcel's slots.
+
+    In that order, a parcel's counts are read and written in one piece, which fits in the cache.
+    """
+    emissions, places = np.empty((n_symbols, spec.n_states), np.float32), np.zeros(n_symbols, np.int32)
+    slots, end = [], 0
+    for parcel in map(decompressed, parcels["counts"].to_pylist()):
+        first, end = end, end + parcel.shape[1]
+        emissions[first:end], places[parcel[0]] = _emissions(parcel[2:], totals, spec), np.arange(first, end)
+        slots.append(parcel[1].copy())
+    return _model(emissions[:end], totals), places, slots
+
+
 def _scores(block: pa.Table, parcels: pa.Table, totals: _Totals, spec: LanguageModelSpec) -> pa.Table:
     symbols, lengths, trained = _texts_of(block)
     counts, offsets = _counts_of(symbols, map(decompressed, parcels["counts"].to_pylist()), spec), offsets_of(lengths)
@@ -237,7 +259,7 @@ def _scores(block: pa.Table, parcels: pa.Table, totals: _Totals, spec: LanguageM
             "n_known": np.add.reduceat((counts[0] > 0)[symbols], offsets[:-1], dtype=np.int64),
             "train_tokens": np.full(len(lengths), totals.n_tokens),
             "base_score": np.add.reduceat(np.log10(_unigram(counts[0], totals, spec))[symbols], offsets[:-1]),
-            "score": log10_likelihoods(_model(counts, totals, spec), symbols, offsets),
+            "score": log10_likelihoods(_model(_emissions(counts, totals, spec), totals), symbols, offsets),
         }
     )
 
@@ -260,18 +282,19 @@ def _unigram(n: np.ndarray, totals: _Totals, spec: LanguageModelSpec) -> np.ndar
     return (n + spec.smoothing) / (totals.n_tokens + spec.smoothing * (totals.n_types + 1))
 
 
-def _model(counts: np.ndarray, totals: _Totals, spec: LanguageModelSpec) -> Hmm:
-    """The model for some words. Over all training words and the unknown one, a state's emissions sum to 1.
+def _emissions(counts: np.ndarray, totals: _Totals, spec: LanguageModelSpec) -> np.ndarray:
+    """A row for each of some words. Over all training words and the unknown one, a state's emissions sum to 1.
 
     The states share each word's additive smoothing by their size, and are smoothed towards the unigram model.
     """
     prior, share = spec.smoothing * (totals.n_types + 1), totals.emitted / (totals.emitted.sum() or 1)
     emissions = counts[1:].T * _COUNT_UNIT + spec.smoothing * share + prior * _unigram(counts[0], totals, spec)[:, None]
-    return Hmm(
-        totals.start / totals.start.sum(),
-        totals.transitions / totals.transitions.sum(1, keepdims=True),
-        emissions / (totals.emitted + prior * share + prior),
-    )
+    return emissions / (totals.emitted + prior * share + prior)
+
+
+def _model(emissions: np.ndarray, totals: _Totals) -> Hmm:
+    start, transitions = totals.start, totals.transitions
+    return Hmm(start / start.sum(), transitions / transitions.sum(1, keepdims=True), emissions)
 
 
 def _in_units(counts: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import pairwise, product
 
@@ -44,6 +45,20 @@ def test_the_recursions_equal_a_sum_over_all_state_paths():
     assert expected_counts(model, *batch).stacked() == pytest.approx(counts.stacked(), rel=1e-4)
 
 
+def test_many_sequences_are_counted_in_less_memory_than_their_states_would_take():
+    rng = np.random.default_rng(2)
+    model = Hmm(rng.dirichlet([1] * 8), rng.dirichlet([1] * 8, 8), rng.dirichlet([1] * 50, 8).T)
+    one, n_copies = rng.integers(0, 50, 100), 50_000
+    symbols = np.tile(one, n_copies)
+    tracemalloc.start()
+    counts = expected_counts(model, symbols, np.arange(n_copies + 1) * len(one))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(symbols) * 8 * 4
+    once = expected_counts(model, one, np.array([0, len(one)]))
+    assert counts.stacked() == pytest.approx(n_copies * once.stacked(), rel=1e-3)
+
+
 @pytest.mark.parametrize("head_words", [0, 40, 10_000])
 def test_one_state_is_the_unigram_model_whatever_is_broadcast(spark, head_words):
     rows = two_languages()
