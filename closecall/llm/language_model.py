@@ -8,7 +8,6 @@ size, which number their words as *symbols*. Each pass sends a block the counts
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from closecall.llm.arrays import as_lists, compressed, decompressed, offsets_of, ranges, run_offsets
+from closecall.llm.arrays import as_lists, compressed, decompressed, offsets_of, ranges
 from closecall.llm.frames import checkpointed
 from closecall.llm.hmm import Hmm, expected_counts, log10_likelihoods
+from closecall.llm.parcels import PARCELS, Route, delivered, packed, route_between
 from closecall.llm.words import bounded_batches, split_words
 
 _BLOCKS = (
@@ -27,7 +27,7 @@ _BLOCKS = (
     "symbols binary"
 )
 # A shard's counts have a column per word: its count in the corpus, then its expected count in each state.
-_SHARDS = "shard int, counts binary, totals array<long>"
+_SHARDS = "shard long, counts binary, totals array<long>"
 _SCORES = (
     "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -35,10 +35,9 @@ _SCORES = (
 _HEAD_WORD_BYTES = 64
 _BLOCK_BYTES = 2**24
 _SHARD_REQUESTS = 2**20
-_BATCHES_PER_BUNDLE = 32
 
-# The shard that sums the starts and transitions.
-_CHAIN = -1
+# The shard that sums the starts and transitions. Those of the words follow it.
+_CHAIN = 0
 
 # Expected counts are summed as multiples of this unit, so the order of addition does not matter.
 _COUNT_UNIT = 2.0**-12
@@ -96,20 +95,23 @@ def score_documents(docs: DataFrame, training: Column, spec: LanguageModelSpec =
     n_tokens, n_types, n_requests = (n or 0 for n in counts.selectExpr("sum(n)", "count(*)", "sum(n_blocks)").first())
 
     n_shards = max(math.ceil(n_types / spec.n_symbols), math.ceil(n_requests / _SHARD_REQUESTS), 1)
-    vocabulary = counts.select("word", "n", F.pmod(F.xxhash64("word"), F.lit(n_shards)).cast("int").alias("shard"))
+    vocabulary = counts.select("word", "n", (1 + F.pmod(F.xxhash64("word"), F.lit(n_shards))).alias("shard"))
     slot = F.row_number().over(Window.partitionBy("shard").orderBy("word")) - 1
     vocabulary = checkpointed(vocabulary.withColumn("slot", slot))
     requests = checkpointed(_requests(blocks, vocabulary, spec.head_words))
+    n_blocks = blocks.count()
+    to_blocks, to_shards = route_between(n_shards, n_blocks), route_between(n_blocks, n_shards)
 
     # States start out sticky, which lets them settle on languages and topics quickly.
     n = spec.n_states
     shards = checkpointed(_first_shards(vocabulary, spec))
     totals = _Totals(n_tokens, n_types, _summed_totals(shards, n)[0], np.ones(n), np.eye(n) + 1e-4)
     for _ in range(spec.iterations):
-        shards = checkpointed(_next_shards(_with_parcels(blocks, requests, shards), shards, totals, spec))
+        supplied = _with_parcels(blocks, requests, shards, to_blocks)
+        shards = checkpointed(_next_shards(supplied, shards, to_shards, totals, spec))
         summed = _summed_totals(shards, n)
         totals = _Totals(n_tokens, n_types, summed[0], summed[1] + spec.smoothing, summed[2:] + spec.smoothing)
-    supplied = _with_parcels(blocks, requests, shards)
+    supplied = _with_parcels(blocks, requests, shards, to_blocks)
     return supplied.applyInArrow(lambda block, parcels: _scores(block, parcels, totals, spec), _SCORES)
 
 
@@ -139,24 +141,21 @@ def _block(texts: pa.Table) -> pa.RecordBatch:
 
 
 def _requests(blocks: DataFrame, vocabulary: DataFrame, head_words: int) -> DataFrame:
-    """The words that each block wants of each shard: its symbol and the shard's slot, as one number."""
+    """One row per shard, with a column for each word that is ``wanted`` of it: the block, its symbol and the slot."""
     short = vocabulary.where(F.octet_length("word") <= _HEAD_WORD_BYTES)
     fits = F.sum("count").over(Window.orderBy(F.desc("n"))) <= head_words
     least = short.groupBy("n").count().withColumn("fits", fits).where("fits").agg(F.min("n")).first()[0]
     head = F.broadcast(short.where(F.col("n") >= F.lit(least)))
     words = blocks.select("block", F.posexplode("words").alias("symbol", "word"))
     found = words.join(head, "word").unionByName(words.join(head, "word", "left_anti").join(vocabulary, "word"))
-    found = found.selectExpr("shard", "block", "shiftleft(bigint(symbol), 32) + slot AS wanted")
-    bundles = found.mapInArrow(_bundled, "shard int, block long, wanted array<long>")
-    return bundles.groupBy("shard", "block").agg(F.flatten(F.collect_list("wanted")).alias("wanted"))
+    by_shard = found.select("shard", "block", "symbol", "slot").groupBy("shard")
+    return by_shard.applyInArrow(_bundled, "shard long, wanted binary")
 
 
-def _bundled(requests: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A list per shard and block from every few batches. Spark would sort all single words to collect them."""
-    for some in batched(requests, _BATCHES_PER_BUNDLE):
-        groups = pa.Table.from_batches(some).group_by(["shard", "block"], use_threads=False)
-        lists = groups.aggregate([("wanted", "list")]).select(["shard", "block", "wanted_list"])
-        yield from lists.rename_columns(["shard", "block", "wanted"]).to_batches()
+def _bundled(requests: pa.Table) -> pa.Table:
+    shard, block, symbol, slot = (column.to_numpy() for column in requests.columns)
+    wanted = np.vstack([block, symbol, slot]).take(np.lexsort([symbol, block]), axis=1)
+    return pa.table({"shard": shard[:1], "wanted": [compressed(wanted)]})
 
 
 def _first_shards(vocabulary: DataFrame, spec: LanguageModelSpec) -> DataFrame:
@@ -175,25 +174,28 @@ def _first_shards(vocabulary: DataFrame, spec: LanguageModelSpec) -> DataFrame:
 
 
 def _next_shards(
-    supplied: PandasCogroupedOps, shards: DataFrame, totals: _Totals, spec: LanguageModelSpec
+    supplied: PandasCogroupedOps, shards: DataFrame, route: Route, totals: _Totals, spec: LanguageModelSpec
 ) -> DataFrame:
     """One iteration of Baum-Welch: each block finds its expected counts, and each shard sums its words'."""
 
     def summed(shard: pa.Table, parcels: pa.Table) -> pa.Table:
-        number = parcels["shard"][0].as_py()
+        number = parcels["receiver"][0].as_py()
         n = np.zeros(1 + spec.n_states, np.int64) if number == _CHAIN else decompressed(shard["counts"][0].as_py())[0]
         expected = np.zeros((spec.n_states, len(n)), np.int64)
-        for parcel in map(decompressed, parcels["counts"].to_pylist()):
-            expected[:, parcel[0]] += parcel[1:]
+        for parcel in map(decompressed, parcels["content"].to_pylist()):
+            # A relayed parcel comes from several blocks, and so can name a slot more than once.
+            cells = parcel[0] + len(n) * np.arange(spec.n_states)[:, None]
+            np.add.at(expected.ravel(), cells.ravel(), parcel[1:].ravel())
         return _shard(number, n, expected)
 
-    found = supplied.applyInArrow(lambda block, sent: _expected(block, sent, totals, spec), "shard int, counts binary")
-    return shards.drop("totals").groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(summed, _SHARDS)
+    found = supplied.applyInArrow(lambda block, sent: _expected(block, sent, route, totals, spec), PARCELS)
+    received = delivered(found, route).groupBy("receiver")
+    return shards.drop("totals").groupBy("shard").cogroup(received).applyInArrow(summed, _SHARDS)
 
 
 def _shard(number: int, n: np.ndarray, expected: np.ndarray) -> pa.Table:
     totals = np.pad(expected.T, ((1, 0), (0, 0))).ravel() if number == _CHAIN else expected.sum(axis=1)
-    return pa.table({"shard": np.int32([number]), "counts": [compressed(np.vstack([n, expected]))], "totals": [totals]})
+    return pa.table({"shard": np.int64([number]), "counts": [compressed(np.vstack([n, expected]))], "totals": [totals]})
 
 
 def _summed_totals(shards: DataFrame, n_states: int) -> np.ndarray:
@@ -204,53 +206,56 @@ def _summed_totals(shards: DataFrame, n_states: int) -> np.ndarray:
     return summed
 
 
-def _with_parcels(blocks: DataFrame, requests: DataFrame, shards: DataFrame) -> PandasCogroupedOps:
-    """Each block with a parcel from each of its shards: the symbols, slots and counts of the wanted words."""
+def _with_parcels(blocks: DataFrame, requests: DataFrame, shards: DataFrame, route: Route) -> PandasCogroupedOps:
+    """Each block with its parcels, which hold the symbol, shard, slot and counts of each wanted word."""
 
     def parcels(shard: pa.Table, requests: pa.Table) -> pa.Table:
-        counts = decompressed(shard["counts"][0].as_py())
-        wanted = (np.divmod(np.sort(words.values.to_numpy()), 2**32) for words in requests["wanted"])
-        filled = [compressed(np.vstack([symbols, slots, counts[:, slots]])) for symbols, slots in wanted]
-        return requests.select(["shard", "block"]).append_column("counts", pa.array(filled, pa.binary()))
+        number, counts = shard["shard"][0].as_py(), decompressed(shard["counts"][0].as_py())
+        receivers, symbols, slots = decompressed(requests["wanted"][0].as_py())
+        words = np.empty((3 + len(counts), len(slots)), np.int64)
+        words[0], words[1], words[2] = symbols, number, slots
+        counts.take(slots, axis=1, out=words[3:], mode="clip")
+        return packed(number, receivers, words, route)
 
-    asked = shards.drop("totals").groupBy("shard").cogroup(requests.groupBy("shard"))
-    sent = asked.applyInArrow(parcels, "shard int, block long, counts binary")
-    return blocks.drop("words", "counts").groupBy("block").cogroup(sent.groupBy("block"))
+    asked = shards.where(F.col("shard") != _CHAIN).drop("totals").groupBy("shard").cogroup(requests.groupBy("shard"))
+    received = delivered(asked.applyInArrow(parcels, PARCELS), route).groupBy("receiver")
+    return blocks.drop("words", "counts").groupBy("block").cogroup(received)
 
 
-def _expected(block: pa.Table, parcels: pa.Table, totals: _Totals, spec: LanguageModelSpec) -> pa.Table:
-    """The expected counts in a block's training texts, as a parcel of slots and counts for each shard."""
+def _expected(block: pa.Table, parcels: pa.Table, route: Route, totals: _Totals, spec: LanguageModelSpec) -> pa.Table:
+    """The expected counts in a block's training texts, as parcels of slots and counts for the shards."""
     symbols, lengths, trained = _texts_of(block)
-    model, places, slots = _training_model(parcels, symbols.max() + 1, totals, spec)
+    model, places, (shards, slots) = _training_model(parcels, symbols.max() + 1, totals, spec)
     symbols, lengths = places.take(symbols)[np.repeat(trained, lengths)], lengths[trained]
     n_runs = -(-lengths // spec.run_tokens)
     starts = np.repeat(offsets_of(lengths)[:-1], n_runs) + ranges(np.zeros_like(n_runs), n_runs) * spec.run_tokens
     start, transitions, emissions = expected_counts(model, symbols, np.append(starts, len(symbols)))
-    by_shard = np.split(emissions, offsets_of(list(map(len, slots)))[1:])
-    filled = [compressed(np.vstack([own, _in_units(seen.T)])) for own, seen in zip(slots, by_shard)]
-    filled.append(compressed(np.vstack([np.arange(1 + spec.n_states), _in_units(np.vstack([start, transitions]).T)])))
-    return pa.table({"shard": np.int32([*parcels["shard"].to_pylist(), _CHAIN]), "counts": filled})
+    n = 1 + spec.n_states
+    found = np.empty((n, n + len(slots)), np.int64)
+    found[0, :n], found[1:, :n] = np.arange(n), _in_units(np.vstack([start, transitions]).T)
+    found[0, n:], found[1:, n:] = slots, _in_units(emissions.T)
+    return packed(block["block"][0].as_py(), np.append([_CHAIN] * n, shards), found, route)
 
 
 def _training_model(
     parcels: pa.Table, n_symbols: int, totals: _Totals, spec: LanguageModelSpec
-) -> tuple[Hmm, np.ndarray, list[np.ndarray]]:
-    """The model for the words of all parcels in turn, each symbol's place there, and each parcel's slots.
+) -> tuple[Hmm, np.ndarray, np.ndarray]:
+    """The model for the words of all parcels in turn, each symbol's place there, and their shards and slots.
 
     In that order, a parcel's counts are read and written in one piece, which fits in the cache.
     """
     emissions, places = np.empty((n_symbols, spec.n_states), np.float32), np.zeros(n_symbols, np.int32)
-    slots, end = [], 0
-    for parcel in map(decompressed, parcels["counts"].to_pylist()):
+    homes, end = np.empty((2, n_symbols), np.int64), 0
+    for parcel in map(decompressed, parcels.sort_by("sender")["content"].to_pylist()):
         first, end = end, end + parcel.shape[1]
-        emissions[first:end], places[parcel[0]] = _emissions(parcel[2:], totals, spec), np.arange(first, end)
-        slots.append(parcel[1].copy())
-    return _model(emissions[:end], totals), places, slots
+        emissions[first:end], places[parcel[0]] = _emissions(parcel[3:], totals, spec), np.arange(first, end)
+        homes[:, first:end] = parcel[1:3]
+    return _model(emissions[:end], totals), places, homes[:, :end]
 
 
 def _scores(block: pa.Table, parcels: pa.Table, totals: _Totals, spec: LanguageModelSpec) -> pa.Table:
     symbols, lengths, trained = _texts_of(block)
-    counts, offsets = _counts_of(symbols, map(decompressed, parcels["counts"].to_pylist()), spec), offsets_of(lengths)
+    counts, offsets = _counts_of(symbols, map(decompressed, parcels["content"].to_pylist()), spec), offsets_of(lengths)
     return pa.table(
         {
             "doc_id": block["doc_ids"][0].values,
@@ -274,7 +279,7 @@ def _counts_of(symbols: np.ndarray, parcels: Iterable[np.ndarray], spec: Languag
     """The counts of a block's symbols, laid out like a shard's. Those never seen in training are 0."""
     counts = np.zeros((1 + spec.n_states, symbols.max() + 1), np.int64, order="F")
     for parcel in parcels:
-        counts[:, parcel[0]] = parcel[2:]
+        counts[:, parcel[0]] = parcel[3:]
     return counts
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from closecall.llm import language_model, parcels
 from closecall.llm.hmm import Hmm, expected_counts, log10_likelihoods
 from closecall.llm.language_model import LanguageModelSpec, score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, words
@@ -92,6 +93,17 @@ def test_words_beyond_the_most_frequent_have_emissions_of_their_own(spark):
     assert fitting.score > swapped.score + 1
 
 
+def test_many_blocks_and_shards_exchange_few_rows_and_give_the_same_scores(spark, monkeypatch):
+    docs, spec = documents(spark, two_languages()).repartition(9), LanguageModelSpec(n_symbols=4, iterations=1)
+    direct = score_documents(docs, F.expr(TRAINING), spec).collect()
+    requests, find = [], language_model._requests
+    monkeypatch.setattr(language_model, "_requests", lambda *tables: requests.append(find(*tables)) or requests[0])
+    monkeypatch.setattr(parcels, "_FAN_OUT", 4)
+    assert Counter(score_documents(docs, F.expr(TRAINING), spec).collect()) == Counter(direct)
+    shards = [row.shard for row in requests[0].collect()]
+    assert len(shards) == len(set(shards)) > 4
+
+
 @pytest.mark.parametrize("rows", [[], [(5, "never seen"), (10, None)]])
 def test_nothing_to_train_on(spark, rows):
     found = score_documents(documents(spark, rows), F.expr(TRAINING), LanguageModelSpec(iterations=1)).collect()
