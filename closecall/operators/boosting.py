@@ -19,7 +19,8 @@ _RESOLUTION = 1e-9
 
 # From this many cells per bin, adding bin to bin beats cumsum, which is not vectorised.
 _VECTOR_WIDTH = 250
-_MODELS_AT_ONCE = 20
+_MODELS_AT_ONCE = 32
+_CELLS_IN_CACHE = 2**16
 
 
 class Ensemble(NamedTuple):
@@ -33,19 +34,23 @@ class Ensemble(NamedTuple):
     def staged_predictions(self, inputs: np.ndarray) -> np.ndarray:
         """The predictions for ``inputs`` (input, row) after each tree, as (tree, row)."""
         (n_trees, n_inner), n_rows = self.threshold.shape, inputs.shape[1]
-        values, rows = inputs.ravel(), np.arange(n_rows)
-        root = np.arange(n_trees)[:, None] * n_inner
-        node = np.zeros((n_trees, n_rows), dtype=np.intp)
+        values, rows, first_value = inputs.ravel(), np.arange(n_rows), self.split_input * n_rows
+        tree = np.arange(n_trees)[:, None]
+        node = tree * n_inner
+        to_left = 1 - node
         for _ in range(n_inner.bit_length()):
-            tested = values[self.split_input.take(root + node) * n_rows + rows]
-            node = 2 * node + 1 + (tested > self.threshold.take(root + node))
-        return np.take_along_axis(self.leaf_value, node - n_inner, axis=1).cumsum(axis=0)
+            node = 2 * node + to_left + (values.take(first_value.take(node) + rows) > self.threshold.take(node))
+        return self.leaf_value.take(node + (tree - n_inner)).cumsum(axis=0)
 
 
 def fit_ensembles(training_sets: Sequence[tuple[np.ndarray, np.ndarray]], **settings) -> list[Ensemble]:
     """Fit one model on each pair of inputs (input, row) and labels."""
-    groups = batched(training_sets, _MODELS_AT_ONCE)
-    return [model for group in groups for model in _fit_side_by_side(*zip(*group), **settings)]
+    # Models with the same constant inputs are grown together, so that those inputs can be left out.
+    varying = [(inputs != inputs[:, :1]).any(axis=1).tobytes() for inputs, _ in training_sets]
+    models = {}
+    for group in batched(sorted(range(len(varying)), key=varying.__getitem__), _MODELS_AT_ONCE):
+        models.update(zip(group, _fit_side_by_side(*zip(*(training_sets[i] for i in group)), **settings)))
+    return [models[i] for i in range(len(models))]
 
 
 def _fit_side_by_side(inputs, labels, *, n_trees, max_depth, max_bins, step_size):
@@ -55,8 +60,8 @@ def _fit_side_by_side(inputs, labels, *, n_trees, max_depth, max_bins, step_size
 
     # Constant inputs, as the flags often are, need no histogram. One is kept so that it is not empty.
     varying = np.union1d(np.isfinite(edges[:, :, 0]).any(axis=0).nonzero(), [0])
-    histogram = np.empty((max_bins, n_models * 2 ** (max_depth - 1), len(varying)), dtype=np.complex64)
-    cells = np.ascontiguousarray(np.hstack(bins)[varying].T) * histogram[0].size + np.arange(len(varying))
+    bins = np.hstack(bins)[varying]
+    histograms = _Histograms(bins, model, max_bins, max_depth)
 
     # Labels are shifted and scaled so that single-precision histograms suit any price level.
     origin = np.array([label[0] for label in labels])
@@ -65,15 +70,16 @@ def _fit_side_by_side(inputs, labels, *, n_trees, max_depth, max_bins, step_size
 
     trees, gain = [], np.zeros((n_models, n_inputs))
     models = np.arange(n_models)[:, None]
+    heap = np.hstack([(n_models + models) * 2**level + np.arange(2**level) for level in range(max_depth)])
     for tree_no in range(n_trees):
-        split_input, split_bin, split_gain, leaf_mean, fitted = _grow_trees(
-            cells, model, residual, histogram, max_depth
-        )
-        split_input, weight = varying[split_input], 2 * step_size if tree_no else 1.0
-        residual -= weight * fitted
+        split_input, split_bin, split_gain, leaf = _grow_trees(bins, model, residual, histograms, max_depth)
+        split_input, weight = varying[split_input[heap]], 2 * step_size if tree_no else 1.0
+        n_leaves = n_models * 2**max_depth
+        leaf_value = weight * (np.bincount(leaf, residual, n_leaves) / np.bincount(leaf, None, n_leaves).clip(1))
+        residual -= _look_up(leaf_value, leaf)
         # A tree applied at weight w removes w * (2 - w) of the error that its splits explain.
-        np.add.at(gain, (models, split_input), split_gain * weight * (2 - weight))
-        trees.append((split_input, edges[models, split_input, split_bin], weight * leaf_mean))
+        np.add.at(gain, (models, split_input), split_gain[heap] * weight * (2 - weight))
+        trees.append((split_input, edges[models, split_input, split_bin[heap]], leaf_value.reshape(n_models, -1)))
 
     split_input, threshold, leaf_value = (np.stack(part, axis=1) for part in zip(*trees))
     leaf_value *= scale[:, None, None]
@@ -84,98 +90,144 @@ def _fit_side_by_side(inputs, labels, *, n_trees, max_depth, max_bins, step_size
 def _bin_inputs(inputs, max_bins):
     """Equal-frequency upper edges (input, bin), and the bin of each value (input, row)."""
     n_inputs, n_rows = inputs.shape
-    order = inputs.argsort(axis=1) + n_rows * np.arange(n_inputs)[:, None]
+    bounds = n_rows * np.arange(n_inputs + 1)
+    order = (inputs.argsort(axis=1) + bounds[:-1, None]).ravel()
     values = inputs.take(order)
-    cut = values[:, 1:] > values[:, :-1] + _RESOLUTION
+    opens_bin = np.empty(len(values) + 1, dtype=bool)
+    opens_bin[1:-1] = values[1:] > values[:-1] + _RESOLUTION
+    opens_bin[bounds] = True
 
     # An input with more values than bins keeps only the first gap in each quantile.
-    crowded = cut.sum(axis=1) >= max_bins
-    quantile = np.maximum.accumulate(cut[crowded] * (np.arange(1, n_rows) * max_bins // n_rows), axis=1)
-    cut[crowded] = np.diff(quantile, prepend=0) > 0
-
-    ranked_bins, bins = np.zeros((2, n_inputs, n_rows), dtype=np.intp)
-    cut.cumsum(axis=1, out=ranked_bins[:, 1:])
-    bins.put(order, ranked_bins)
-    column, rank = cut.nonzero()
-    edges = np.full((n_inputs, max_bins), np.inf)
-    edges[column, ranked_bins[column, rank]] = (values[column, rank] + values[column, rank + 1]) / 2
-    return edges, bins
-
-
-def _grow_trees(cells, model, target, histogram, depth):
-    """Grow one tree per model, level by level, using ``histogram`` (bin, node, input) as scratch.
-
-    The larger child of node ``i`` keeps the number ``i`` and the smaller becomes ``i + n_nodes``.
-    Only the smaller child's rows are counted again; the larger one's histogram is the remainder.
+    (gaps,) = opens_bin.nonzero()
+    first_gap = gaps.searchsorted(bounds)
+    (crowded,) = (first_gap[1:] - first_gap[:-1] > max_bins).nonzero()
+    quantiles = bounds[crowded, None] + (np.arange(max_bins) * n_rows + max_bins - 1) // max_bins
+    opens_bin[:-1].reshape(inputs.shape)[crowded] = False
+    opens_bin[gaps[gaps.searchsorted(quantiles)]] = True
+
+    (starts,) = opens_bin.nonzero()
+    starts, ends = starts[:-1], starts[1:]
+    column = starts // n_rows
+    number = np.arange(len(starts)) - starts.searchsorted(bounds)[column]
+    bins = np.empty(len(values), dtype=np.min_scalar_type(max_bins))
+    bins[order] = number.astype(bins.dtype).repeat(ends - starts)
+    edges, (later,) = np.full((n_inputs, max_bins), np.inf), number.nonzero()
+    edges[column[later], number[later] - 1] = (values[starts[later] - 1] + values[starts[later]]) / 2
+    return edges, bins.reshape(inputs.shape)
+
+
+def _grow_trees(bins, model, target, histograms, depth):
+    """Grow one tree per model, level by level: each node's input, bin and gain, and each row's leaf.
+
+    The roots are numbered from ``n_models``, and node ``i`` has the children ``2i`` and ``2i + 1``.
+    Only nodes that may still be split are searched. All others send their rows to the left.
     """
-    n_models, n_inner = model[-1] + 1, 2**depth - 1
-    split_input, split_bin = np.zeros((2, n_models, n_inner), dtype=np.intp)
-    split_gain = np.zeros((n_models, n_inner))
-
-    node, row_start = model.copy(), np.arange(0, cells.size, cells.shape[1])
-    owner, place = np.arange(n_models), np.zeros(n_models, dtype=np.intp)
-    tally = (target + 1j).astype(np.complex64)
-    histogram.fill(0)
-    _count(histogram, slice(n_models), cells, node, tally)
+    n_models, rows = model[-1] + 1, np.arange(len(model))
+    first_leaf = n_models * 2**depth
+    split_input, split_gain = np.zeros(first_leaf, dtype=np.intp), np.zeros(first_leaf)
+    split_bin, slot = np.full(first_leaf, histograms.n_bins - 1, dtype=bins.dtype), np.full(first_leaf, -1)
+
+    node, searched = model + n_models, np.arange(n_models, 2 * n_models)
+    histograms.count_roots(target)
     for level in range(depth):
-        n_nodes = len(owner)
-        best_input, best_bin, gain, right_is_smaller = _best_splits(histogram[:, :n_nodes])
-        at = owner, place
-        split_input[at], split_bin[at], split_gain[at] = best_input, best_bin, gain
-
-        last_left_cell = best_bin * histogram[0].size + best_input
-        goes_right = cells.take(row_start + best_input.take(node)) > last_left_cell.take(node)
-        moved = np.flatnonzero(goes_right == right_is_smaller.take(node))
-        node[moved] += n_nodes
-        owner = np.concatenate([owner, owner])
-        place = np.concatenate([2 * place + 2 - right_is_smaller, 2 * place + 1 + right_is_smaller])
-        if level + 1 < depth:
-            smaller = slice(n_nodes, 2 * n_nodes)
-            _count(histogram, smaller, cells.take(moved, 0), node.take(moved), tally.take(moved))
-            histogram[:, :n_nodes] -= histogram[:, smaller]
-
-    mean = np.bincount(node, target, len(owner)) / np.bincount(node, minlength=len(owner)).clip(1)
-    leaf_mean = np.zeros((n_models, n_inner + 1))
-    leaf_mean[owner, place - n_inner] = mean
-    return split_input, split_bin, split_gain, leaf_mean, mean.take(node)
-
-
-def _count(histogram, nodes, cells, node, tally):
-    """Fill the empty ``nodes`` of the histogram with their rows' totals up to each bin.
-
-    A cell's real part sums the target and its imaginary part counts rows, so one pass does both.
+        best_input, best_bin, gain, n_left, n_right = histograms.best_splits(len(searched))
+        split_input[searched], split_bin[searched], split_gain[searched] = best_input, best_bin, gain
+        goes_right = _look_up(bins, _look_up(split_input * len(rows), node) + rows) > _look_up(split_bin, node)
+        node += node
+        node += goes_right
+
+        # The larger child of these parents is searched. So is the smaller one of the first few.
+        n_smaller = np.minimum(n_left, n_right)
+        (both,), (one,) = (n_smaller > 1).nonzero(), ((n_smaller == 1) & (n_left != n_right)).nonzero()
+        parents = np.concatenate([both, one])
+        if level + 1 == depth or not len(parents):
+            break
+        smaller = (2 * searched + (n_left >= n_right))[parents]
+        slot[smaller] = np.arange(len(parents))
+        row_slot = _look_up(slot, node)
+        (moved,) = (row_slot >= 0).nonzero()
+        histograms.count_children(parents, moved, row_slot.take(moved))
+        searched = np.concatenate([smaller ^ 1, smaller[: len(both)]])
+    return split_input, split_bin, split_gain, node * 2 ** (depth - level - 1) - first_leaf
+
+
+def _look_up(table, index):
+    """``take`` in its fastest mode, for indices that are known to be in range."""
+    return table.take(index, mode="wrap")
+
+
+class _Histograms:
+    """For the nodes of one level, the target's sum and the rows up to each bin, as (node, input, bin).
+
+    The same memory serves every level of every tree, and so stays in the processor's cache.
     """
-    n_inputs = cells.shape[1]
-    index = (node * n_inputs).repeat(n_inputs)
-    index += cells.ravel()
-    np.add.at(histogram.ravel(), index, tally.repeat(n_inputs))
-    filled = histogram[:, nodes]
-    if filled[0].size < _VECTOR_WIDTH:
-        filled.cumsum(axis=0, out=filled)
-    else:
-        for below, above in pairwise(filled.view(np.float32)):
-            above += below
-
-
-def _best_splits(histogram):
-    """Per node: the input and bin that reduce variance most, that gain, and the smaller side."""
-    n_bins, n_nodes, _ = histogram.shape
-    n_left = histogram.imag.copy()
-    size = n_left[-1]
-    score = n_left * (histogram[-1].real / size.clip(1))
-    score -= histogram.real
-    score *= score
-    balance = size - n_left
-    balance *= n_left
-    # A true split scores below 1 and has a balance of 1 or more, so fmin only zeroes empty sides.
-    with np.errstate(divide="ignore", invalid="ignore"):
-        score /= balance
-    np.fmin(score, balance, out=score)
-
-    nodes = np.arange(n_nodes)
-    best_input = score.max(axis=0).argmax(axis=1)
-    by_bin = score[:, nodes, best_input]
-    best_bin = by_bin.argmax(axis=0)
-    gain = by_bin[best_bin, nodes] * size[:, 0]
-    best_bin[gain == 0] = n_bins - 1
-    return best_input, best_bin, gain, 2 * n_left[best_bin, nodes, best_input] >= size[:, 0]
+
+    def __init__(self, bins, model, n_bins, depth):
+        self.n_bins, self._n_inputs, self._n_models = n_bins, len(bins), model[-1] + 1
+        most_counted = self._n_models * 2 ** max(depth - 2, 0)
+        self._sums, self._sizes = np.empty((2, 2 * most_counted, len(bins), n_bins), dtype=np.float32)
+        self._scratch = np.empty((2, 1 + _CELLS_IN_CACHE // self._sums[0].size, len(bins), n_bins), dtype=np.float32)
+        # With an odd width, the bins of one input do not compete for the same lines of the cache.
+        self._tallies = np.empty((n_bins, most_counted * len(bins) | 9), dtype=np.complex64)
+        self._cells = bins.T.astype(np.intp, order="C") * self._tallies.shape[1] + np.arange(len(bins))
+        self._root_cells = self._cells.ravel() + (model * len(bins)).repeat(len(bins))
+        self._tally = np.full(len(model), 1j, dtype=np.complex64)
+
+    def count_roots(self, target):
+        """Start new trees, with all rows of a model in one node."""
+        self._tally.real = target
+        counted = self._count(self._n_models, self._root_cells, self._tally)
+        self._sums[: self._n_models], self._sizes[: self._n_models] = counted.real, counted.imag
+
+    def count_children(self, parents, rows, slot):
+        """Go on to the larger children of ``parents``, followed by the smaller ones.
+
+        Only the ``rows`` of the smaller children are counted, each for the parent at its ``slot``.
+        A larger child's histogram is the remainder.
+        """
+        n, cells = len(parents), self._cells.take(rows, axis=0).ravel()
+        cells += (slot * self._n_inputs).repeat(self._n_inputs)
+        counted = self._count(n, cells, self._tally.take(rows))
+        for totals, smaller in ((self._sums, counted.real), (self._sizes, counted.imag)):
+            whole = totals.take(parents, axis=0)
+            totals[n : 2 * n] = smaller
+            np.subtract(whole, totals[n : 2 * n], out=totals[:n])
+
+    def best_splits(self, n_nodes):
+        """For the first nodes: the input and bin that reduce variance most, that gain, and each side's rows."""
+        sums, sizes = self._sums[:n_nodes], self._sizes[:n_nodes]
+        size, nodes = sizes[:, :1, -1:].copy(), np.arange(n_nodes)
+        mean = sums[:, :, -1:] / size
+        best, gain = np.empty_like(nodes), np.empty(n_nodes, dtype=np.float32)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            for first in range(0, n_nodes, self._scratch.shape[1]):
+                some = slice(first, first + self._scratch.shape[1])
+                n_left = sizes[some]
+                score, balance = self._scratch[0, : len(n_left)], self._scratch[1, : len(n_left)]
+                # Copying a value along an axis is faster than broadcasting it within the arithmetic.
+                score[:], balance[:] = mean[some], size[some]
+                score *= n_left
+                score -= sums[some]
+                score *= score
+                balance -= n_left
+                balance *= n_left
+                # A true split scores below 1 and has a balance of 1 or more, so fmin only zeroes empty sides.
+                score /= balance
+                score = np.fmin(score, balance, out=score).reshape(len(n_left), -1)
+                gain[some] = score[nodes[: len(score)], score.argmax(axis=1, out=best[some])]
+
+        best[gain == 0] = self.n_bins - 1
+        size, n_left = size.ravel(), sizes.reshape(n_nodes, -1)[nodes, best]
+        return *np.divmod(best, self.n_bins), gain * size, n_left, size - n_left
+
+    def _count(self, n_nodes, cells, tally):
+        """The totals up to each bin. Real parts sum the target and imaginary parts count rows, in one pass."""
+        filled = self._tallies[:, : n_nodes * self._n_inputs]
+        filled.view(np.uint8).fill(0)
+        np.add.at(self._tallies.ravel(), cells, tally.repeat(self._n_inputs))
+        if filled.shape[1] < _VECTOR_WIDTH:
+            filled.cumsum(axis=0, out=filled)
+        else:
+            for below, above in pairwise(filled.view(np.float32)):
+                above += below
+        return filled.T.reshape(n_nodes, self._n_inputs, self.n_bins)

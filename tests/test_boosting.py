@@ -92,3 +92,12 @@ def test_error_never_rises_and_bins_are_limited(table):
     for column in range(2):
         used = fitted.threshold[fitted.split_input == column]
         assert len(np.unique(used[np.isfinite(used)])) <= 7
+
+
+def test_nodes_without_two_rows_are_not_searched_for_splits(monkeypatch):
+    scored, fmin = [], np.fmin
+    monkeypatch.setattr(np, "fmin", lambda score, *others, out: scored.append(score.size) or fmin(score, *others, out))
+    inputs, label = np.array([[1.0, 2.0, 3.0]]), np.array([5.0, 6.0, 9.0])
+    fitted = fit(inputs, label, n_trees=1)
+    assert sum(scored) == 2 * SETTINGS["max_bins"]
+    np.testing.assert_allclose(fitted.staged_predictions(inputs), [label])
