@@ -78,16 +78,15 @@ def walk_forward(histories: list[History], spec: dict) -> Iterator[dict]:
 
     A symbol's requests with the same ``n_train`` have the same training rows, and so the same model.
     """
-    for history in histories:
-        requests = history.rows["request"].drop_null().to_pylist()
-        sizes = sorted({request["n_train"] for request in requests})
-        models = dict(zip(sizes, _fit([(history, size) for size in sizes], spec)))
-        for request in requests:
-            holdout = slice(request["n_train"], request["n_rows"])
-            scored = np.column_stack([history.inputs[:, holdout], request["future_inputs"]])
-            predictions = models[request["n_train"]].staged_predictions(scored)[-1]
-            rmse = _rmse(predictions[:-1] - history.label[holdout])
-            yield {**request, "symbol": history.symbol, "predicted_close": predictions[-1], "rmse": rmse}
+    requests = [(history, one) for history in histories for one in history.rows["request"].drop_null().to_pylist()]
+    leading_rows = list(dict.fromkeys((history, request["n_train"]) for history, request in requests))
+    models = dict(zip(leading_rows, _fit(leading_rows, spec)))
+    for history, request in requests:
+        holdout = slice(request["n_train"], request["n_rows"])
+        scored = np.column_stack([history.inputs[:, holdout], request["future_inputs"]])
+        predictions = models[history, request["n_train"]].staged_predictions(scored)[-1]
+        rmse = _rmse(predictions[:-1] - history.label[holdout])
+        yield {**request, "symbol": history.symbol, "predicted_close": predictions[-1], "rmse": rmse}
 
 
 def _fit(leading_rows: list[tuple[History, int | None]], spec: dict) -> list[Ensemble]:
