@@ -24,6 +24,9 @@ _PORTION_BYTES = 2**22
 _UNKNOWN_BYTES = 2**60
 _MOST_PORTIONS = 2**17
 
+# The bytes that a task reads of many small files.
+_SCAN_BYTES = 2**24
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may do without one."""
@@ -120,6 +123,15 @@ def in_even_tasks(rows: DataFrame, key: str) -> DataFrame:
     return portioned(spread(rows, key), key)
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Read many small files in no more tasks than the cores and their bytes call for.
+
+    Spark counts every file as some megabytes, and so gives a task only a few of them.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(_TASKS_PER_CORE * n_cores, min(input_bytes(rows) // _SCAN_BYTES, _MOST_PORTIONS)))
+
+
 def fan_out(rows: DataFrame, key: str) -> DataFrame:
     """Partition by ``key`` over no fewer tasks than any shuffle has, before each row becomes many.
 
