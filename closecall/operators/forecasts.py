@@ -45,7 +45,13 @@ def model_study(features: DataFrame, spec: ModelSpec, as_of: date, keep: Sequenc
     The holdout's metrics repeat on all of a symbol's rows. Forecast rows have no close.
     """
     rows = materialize(time_split(features))
-    scored = predict(_rows_to_score(rows, as_of), fit_per_series(train_split(rows), spec))
+    # Scoring far outweighs the bytes of its rows, by which Spark would size its tasks.
+    to_score = _rows_to_score(in_even_tasks(rows, "symbol"), as_of)
+    scored = (
+        predict(to_score, fit_per_series(train_split(rows), spec))
+        .withColumn("kind", F.explode("uses.kinds"))
+        .withColumn("row_date", F.explode("uses.dates"))
+    )
     holdout_close = F.expr("if(kind = 'holdout', close_price, NULL)")
     return scored.select(
         "symbol",
@@ -100,22 +106,20 @@ def fed_back_forecast(bars: DataFrame, models: DataFrame, steps: int = FORECAST_
 
 
 def _rows_to_score(rows: DataFrame, as_of: date) -> DataFrame:
-    """Repeat each split row under every ``kind`` and ``row_date`` that it is scored for."""
-    own_date = F.array("trade_date")
-    dates = {
-        "holdout": F.when(F.col("split") == "holdout", own_date),
-        "recent": F.when(is_recent(as_of, RECENT_DAYS), own_date),
-        "forecast": F.when(F.expr("row_no = n_rows"), forecast_dates(as_of)),
-    }
-    carried = {
-        name: F.when(F.col("kind") == "forecast", value).otherwise(F.col(name))
-        for name, value in carried_features().items()
-    }
+    """Each split row that is scored and each last row carried forward, once, with the ``uses`` of its prediction."""
+    own = F.array_compact(
+        F.array(F.when(F.col("split") == "holdout", "holdout"), F.when(is_recent(as_of, RECENT_DAYS), "recent"))
+    )
+    is_last, is_carried = F.expr("row_no = n_rows"), F.col("is_carried")
+    carried = {name: F.when(is_carried, value).otherwise(F.col(name)) for name, value in carried_features().items()}
+    uses = F.struct(
+        F.when(is_carried, F.lit(["forecast"])).otherwise(own).alias("kinds"),
+        F.when(is_carried, forecast_dates(as_of)).otherwise(F.array("trade_date")).alias("dates"),
+    )
     return (
-        rows.withColumns(dates)
-        .unpivot(rows.columns, list(dates), "kind", "dates")
-        .withColumn("row_date", F.explode("dates"))
-        .withColumns(carried)
+        rows.where((F.col("split") == "holdout") | is_recent(as_of, RECENT_DAYS) | is_last)
+        .withColumn("is_carried", F.explode(F.when(is_last, F.lit([False, True])).otherwise(F.lit([False]))))
+        .withColumns({**carried, "uses": uses})
     )
 
 
