@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from closecall.session import gathered, setting, spread
+from closecall.session import gathered, in_even_tasks, setting
 from closecall.sources.folders import Folder
 from closecall.sources.tables import file_stream_reader
 
@@ -39,7 +39,7 @@ def write_bars(bars: DataFrame, folder: str) -> None:
         F.url_encode("symbol").alias("symbol"), *(name for name, _ in HISTORY_FIELDS.values())
     ).toDF("symbol", *HISTORY_FIELDS)
     (
-        spread(lines.repartition("symbol"), "symbol")
+        in_even_tasks(lines.repartition("symbol"), "symbol")
         .sortWithinPartitions("symbol", "Date")
         .write.partitionBy("symbol")
         .options(partitionOverwriteMode="dynamic", **_NO_SIDE_FILES)

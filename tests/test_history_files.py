@@ -25,3 +25,11 @@ def test_a_history_is_one_file_and_many_share_a_task(spark, bars, output):
         read = read_bars(spark, output)
         assert read.rdd.getNumPartitions() <= 3 * spark.sparkContext.defaultParallelism
         assert_same_rows(read, bars)
+
+
+def test_the_histories_of_a_large_input_are_written_in_several_tasks_per_core(spark, bars, output, monkeypatch):
+    monkeypatch.setattr(session, "_SMALL_TASK_BYTES", 0)
+    write_bars(bars, output)
+    files = list(Path(output).glob("symbol=*/*.csv"))
+    assert len(files) == N_SYMBOLS
+    assert len({file.name.split("-")[1] for file in files}) > 2 * spark.sparkContext.defaultParallelism
