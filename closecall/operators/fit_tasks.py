@@ -1,11 +1,11 @@
-"""What a task does with a partition that is sorted by symbol and date: Arrow in, fits, Arrow out.
+"""What a task does with a partition of whole symbols, each in date order: Arrow in, fits, Arrow out.
 
 Specs arrive as plain dictionaries and nothing here imports Spark, so this module and ``boosting``
 can be sent along with each task and the package need not be installed on the executors.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +13,15 @@ import pyarrow as pa
 from closecall.operators.boosting import Ensemble, fit_ensembles
 
 _TREE_SETTINGS = ("n_trees", "max_depth", "max_bins", "step_size")
+_REQUESTS_AT_ONCE = 2**10
+
+Columns = pa.Table | dict[str, pa.Array | pa.ChunkedArray]
 
 
 class History:
     """One symbol's rows in date order, with the inputs (input, row) and labels of a spec."""
 
-    def __init__(self, rows: pa.Table, spec: dict) -> None:
+    def __init__(self, rows: Columns, spec: dict) -> None:
         self.rows, self.symbol = rows, rows["symbol"][0].as_py()
         self.inputs = np.array([rows[name].to_numpy() for name in spec["inputs"]], dtype=float)
         self.label = rows[spec["label"]].to_numpy().astype(float)
@@ -28,10 +31,13 @@ Task = Callable[[list[History], dict], Iterator[dict]]
 
 
 def run_partition(
-    batches: Iterator[pa.RecordBatch], task: Task, specs: list[dict], schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], task: Task, specs: list[dict], schema: pa.Schema, packed: bool = False
 ) -> Iterator[pa.RecordBatch]:
-    """Run ``task`` for every spec, holding no more than a batch and one symbol at a time."""
-    for symbols in _whole_symbols(batches):
+    """Run ``task`` for every spec, holding no more than a batch and one symbol at a time.
+
+    A row holds a whole symbol if the batches are ``packed``, and else one of its dates.
+    """
+    for symbols in _packed_symbols(batches) if packed else _whole_symbols(batches):
         for spec in specs:
             results = list(task([History(rows, spec) for rows in symbols], spec))
             if results:
@@ -74,7 +80,7 @@ def trace_errors(histories: list[History], spec: dict) -> Iterator[dict]:
 
 
 def walk_forward(histories: list[History], spec: dict) -> Iterator[dict]:
-    """For each row with a ``request``, model the history ending there: holdout error and forecast.
+    """For each ``request``, model the first ``n_rows`` of its history: holdout error and forecast.
 
     A symbol's requests with the same ``n_train`` have the same training rows, and so the same model.
     """
@@ -104,5 +110,18 @@ def _whole_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]
         yield [rows[start:end] for start, end in pairwise(bounds)]
 
 
+def _packed_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Columns]]:
+    """The symbols of each batch, in groups with about equally many requests."""
+    for batch in batches:
+        group = batch["requests"].offsets.to_numpy() // _REQUESTS_AT_ONCE
+        for _, numbers in groupby(range(len(batch)), key=group.__getitem__):
+            yield [_unpack(batch.slice(number, 1)) for number in numbers]
+
+
+def _unpack(symbol: pa.RecordBatch) -> Columns:
+    rows = pa.Table.from_struct_array(symbol["rows"].flatten())
+    return dict(zip(rows.column_names, rows.columns), symbol=symbol["symbol"], request=symbol["requests"].flatten())
+
+
 def _rmse(errors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.mean(errors**2, axis=-1))

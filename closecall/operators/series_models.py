@@ -5,7 +5,7 @@ rows by symbol and each task fits the symbols it gets. A symbol has one row per
 a year, so its size is bounded by the calendar and not by the size of the data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 from functools import partial
@@ -22,7 +22,7 @@ from closecall.operators import boosting, fit_tasks
 from closecall.operators.bars import BAR_KEY
 from closecall.operators.features import carried_features
 from closecall.operators.picks import latest_actuals
-from closecall.operators.splits import can_be_modelled, mark_history_ends
+from closecall.operators.splits import can_be_modelled, date_array, mark_history_ends
 from closecall.session import in_even_tasks
 from closecall.settings import QUICK_MODEL, ModelSpec
 
@@ -37,7 +37,7 @@ MODEL_SCHEMA = f"""
 _CURVE_SCHEMA = "symbol string, name string, split string, n_rows bigint, rmse array<double>"
 _WALK_SCHEMA = """
     symbol string, as_of_dates array<date>, n_train bigint, open_price double, close_price double,
-    last_date date, predicted_close double, rmse double"""
+    trade_date date, predicted_close double, rmse double"""
 
 
 def fit_per_series(train: DataFrame, *specs: ModelSpec) -> DataFrame:
@@ -83,35 +83,53 @@ def walk_forward_summary(
     features: DataFrame, calendar: Sequence[date], spec: ModelSpec = QUICK_MODEL
 ) -> DataFrame:
     """Per symbol and date that can be modelled: latest prices, point forecast and holdout error."""
-    return summarize_histories(mark_history_ends(features, calendar), spec).drop("last_date")
+    return summarize_histories(pack_histories(mark_history_ends(features, calendar), spec), spec).drop("last_date")
 
 
-def summarize_histories(marked: DataFrame, spec: ModelSpec = QUICK_MODEL) -> DataFrame:
-    """The ``walk_forward_summary`` of the ``as_of_dates`` with which feature rows are marked.
+def pack_histories(marked: DataFrame, spec: ModelSpec = QUICK_MODEL) -> DataFrame:
+    """Feature rows that are marked with ``as_of_dates``, as one row per symbol.
 
-    A symbol's history reaches its task once for all dates. The rows that end an as-of history carry
-    a request with that history's split and the inputs of its forecast.
+    ``rows`` holds what the model needs of each date, in date order. Each row that ends an as-of history
+    adds one of the ``requests``, with that history's split and the inputs of its forecast. Once stored,
+    such rows serve any number of fits without being grouped or sorted again.
     """
     carried = carried_features()
+    future_inputs = F.array(*(carried.get(name, name) for name in spec.inputs)).cast("array<double>")
     request = F.struct(
-        *("as_of_dates", "n_rows", "n_train", "open_price", "close_price"),
-        F.col("trade_date").alias("last_date"),
-        F.array(*(carried.get(name, name) for name in spec.inputs))
-        .cast("array<double>")
-        .alias("future_inputs"),
+        *("trade_date", "as_of_dates", "n_rows", "n_train", "open_price", "close_price"),
+        future_inputs.alias("future_inputs"),
     )
-    eligible = F.filter("as_of_dates", lambda as_of: can_be_modelled(F.col("trade_date"), as_of))
-    rows = (
-        marked.withColumn("as_of_dates", eligible)
-        .withColumn("request", F.when(F.size("as_of_dates") > 0, request))
-        .select(*BAR_KEY, *_columns_used([spec]), "request")
+    # Structs that are built ahead of the aggregate are collected as bytes, not field by field.
+    rows = in_even_tasks(marked, "symbol").select(
+        "symbol",
+        F.struct("trade_date", *_columns_used([spec])).alias("rows"),
+        F.when(F.size("as_of_dates") > 0, request).alias("requests"),
     )
-    results = _per_symbol(rows, fit_tasks.walk_forward, [spec], _WALK_SCHEMA)
+    return rows.groupBy("symbol").agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in rows.columns[1:]))
+
+
+def requested_ends(packed: DataFrame) -> DataFrame:
+    """The marked rows of packed histories, with their dates and sizes."""
+    return packed.select("symbol", F.inline("requests"))
+
+
+def due_on(packed: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Packed histories with only their requests for ``dates``."""
+    return _keep_dates(packed, lambda _, as_of: F.array_contains(date_array(dates), as_of))
+
+
+def summarize_histories(packed: DataFrame, spec: ModelSpec = QUICK_MODEL) -> DataFrame:
+    """The ``walk_forward_summary`` of the requests in histories that were packed for ``spec``.
+
+    A symbol's history reaches its task once for all dates.
+    """
+    eligible = _keep_dates(packed, lambda request, as_of: can_be_modelled(request.trade_date, as_of, request.n_train))
+    results = _run(in_even_tasks(eligible, "symbol"), fit_tasks.walk_forward, [spec], _WALK_SCHEMA, packed=True)
     return latest_actuals(results).select(
         "symbol",
         F.explode("as_of_dates").alias("as_of"),
         *("n_train", "actual_open", "actual_close", "actual_change", "predicted_close", "rmse"),
-        "last_date",
+        F.col("trade_date").alias("last_date"),
     )
 
 
@@ -155,11 +173,27 @@ def _per_symbol(rows: DataFrame, task: fit_tasks.Task, specs: Sequence[ModelSpec
     The window that marks each symbol's end also obliges Spark to keep the symbol in one task. A plain
     repartition would not: after a join, adaptive execution may drop it and read the rows locally.
     """
+    marked = in_even_tasks(rows, "symbol").withColumn("is_last", F.lead("trade_date").over(by_trade_date()).isNull())
+    return _run(marked.sortWithinPartitions(BAR_KEY), task, specs, ddl)
+
+
+def _run(
+    rows: DataFrame, task: fit_tasks.Task, specs: Sequence[ModelSpec], ddl: str, packed: bool = False
+) -> DataFrame:
     schema = StructType.fromDDL(ddl)
     settings = [asdict(spec) for spec in specs]
-    run = partial(fit_tasks.run_partition, task=task, specs=settings, schema=to_arrow_schema(schema))
-    marked = in_even_tasks(rows, "symbol").withColumn("is_last", F.lead("trade_date").over(by_trade_date()).isNull())
-    return marked.sortWithinPartitions(BAR_KEY).mapInArrow(run, schema)
+    run = partial(fit_tasks.run_partition, task=task, specs=settings, schema=to_arrow_schema(schema), packed=packed)
+    return rows.mapInArrow(run, schema)
+
+
+def _keep_dates(packed: DataFrame, keep: Callable[[Column, Column], Column]) -> DataFrame:
+    """Narrow each request to the dates for which ``keep(request, as_of)`` holds; drop it if none is left."""
+
+    def narrowed(request: Column) -> Column:
+        return request.withField("as_of_dates", F.filter(request.as_of_dates, lambda as_of: keep(request, as_of)))
+
+    requests = F.transform("requests", narrowed)
+    return packed.withColumn("requests", F.filter(requests, lambda request: F.size(request.as_of_dates) > 0))
 
 
 def _columns_used(specs: Sequence[ModelSpec]) -> list[str]:

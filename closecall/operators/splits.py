@@ -127,9 +127,10 @@ def history_as_of(features: DataFrame, calendar: Sequence[date]) -> DataFrame:
     return history_ends(mark_history_ends(features, calendar))
 
 
-def can_be_modelled(last_date: Column, as_of: Column) -> Column:
-    """Whether a history has a training row, by its ``n_train``, and has not gone stale."""
-    return (F.col("n_train") >= 1) & (last_date >= F.date_sub(as_of, STALE_DAYS))
+def can_be_modelled(last_date: Column, as_of: Column, n_train: Column | None = None) -> Column:
+    """Whether a history has a training row, by default by the column ``n_train``, and has not gone stale."""
+    n_train = F.col("n_train") if n_train is None else n_train
+    return (n_train >= 1) & (last_date >= F.date_sub(as_of, STALE_DAYS))
 
 
 def history_sizes(marked: DataFrame, universe: DataFrame, calendar: Sequence[date]) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from closecall.operators import backtests, news_scores, picks, splits
 from closecall.operators.date_ranges import range_totals
 from closecall.operators.features import build_features
-from closecall.operators.series_models import summarize_histories, walk_forward_summary
+from closecall.operators.series_models import (
+    due_on,
+    pack_histories,
+    requested_ends,
+    summarize_histories,
+    walk_forward_summary,
+)
 from closecall.plans.market import Market
 from closecall.plans.prices import merge_downloads
 from closecall.session import alongside, materialize
@@ -81,11 +87,10 @@ def daily_pick_reports(
             scores = start(lambda: materialize(market.week_scores(run_date, days, weights)) if sentiment else None)
             history = materialize(market.history(run_date, universe, few=symbol_limit > 0))
             writes = [start(write_bars, history, warehouse.path("histories"))]
-            marked = materialize(splits.mark_history_ends(build_features(history), pending))
-            writes.append(start(_store_unmodelled, warehouse, marked, universe, pending))
+            packed = materialize(pack_histories(splits.mark_history_ends(build_features(history), pending)))
+            writes.append(start(_store_unmodelled, warehouse, requested_ends(packed), universe, pending))
             for dates in batched(pending, math.ceil(len(pending) / instalments)):
-                due = marked.withColumn("as_of_dates", F.array_intersect("as_of_dates", splits.date_array(dates)))
-                summary = picks.with_priority(picks.with_delta(summarize_histories(due)), universe)
+                summary = picks.with_priority(picks.with_delta(summarize_histories(due_on(packed, dates))), universe)
                 signals = materialize(picks.join_signals(summary, scores.result()))
                 for write in writes:
                     write.result()
@@ -192,7 +197,7 @@ def symbol_outlook(
     bars = market.bars(market.named(None if symbol is None else [symbol]), HISTORY_START, few=True)
     ends = requests.selectExpr("symbol", "end_date AS as_of")
     marked = materialize(splits.mark_requested_ends(build_features(bars), ends))
-    summary = picks.with_delta(summarize_histories(marked)).drop("n_train")
+    summary = picks.with_delta(summarize_histories(pack_histories(marked))).drop("n_train")
     outlooks = picks.with_signal(
         news_scores.window_scores(market.daily_news(symbol=symbol), requests, weights)
         .withColumn("as_of", F.col("end_date"))
