@@ -9,7 +9,7 @@ numbers depend on its neighbours.
 """
 
 from collections.abc import Sequence
-from itertools import batched, pairwise
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -44,9 +44,12 @@ class Ensemble(NamedTuple):
 
 
 def fit_ensembles(training_sets: Sequence[tuple[np.ndarray, np.ndarray]], **settings) -> list[Ensemble]:
-    """Fit one model on each pair of inputs (input, row) and labels."""
+    """Fit one model on each pair of inputs (input, row) and the labels of their leading rows.
+
+    Rows without a label take no part. Consecutive pairs with the same array of inputs share its sorting.
+    """
     # Models with the same constant inputs are grown together, so that those inputs can be left out.
-    varying = [(inputs != inputs[:, :1]).any(axis=1).tobytes() for inputs, _ in training_sets]
+    varying = [(inputs[:, : len(label)] != inputs[:, :1]).any(axis=1).tobytes() for inputs, label in training_sets]
     models = {}
     for group in batched(sorted(range(len(varying)), key=varying.__getitem__), _MODELS_AT_ONCE):
         models.update(zip(group, _fit_side_by_side(*zip(*(training_sets[i] for i in group)), **settings)))
@@ -55,7 +58,7 @@ def fit_ensembles(training_sets: Sequence[tuple[np.ndarray, np.ndarray]], **sett
 
 def _fit_side_by_side(inputs, labels, *, n_trees, max_depth, max_bins, step_size):
     n_models, n_inputs = len(inputs), len(inputs[0])
-    edges, bins = zip(*(_bin_inputs(values, max_bins) for values in inputs))
+    edges, bins = zip(*(_bin_inputs(*ranked, max_bins) for ranked in _sort_inputs(inputs, labels)))
     edges, model = np.stack(edges), np.arange(n_models).repeat([len(label) for label in labels])
 
     # Constant inputs, as the flags often are, need no histogram. One is kept so that it is not empty.
@@ -87,12 +90,22 @@ def _fit_side_by_side(inputs, labels, *, n_trees, max_depth, max_bins, step_size
     return map(Ensemble, split_input, threshold, leaf_value, gain * scale[:, None] ** 2)
 
 
-def _bin_inputs(inputs, max_bins):
+def _sort_inputs(inputs, labels):
+    """For each model, the order of its rows by each input (input, rank), and all values in that order."""
+    for _, pairs in groupby(zip(inputs, map(len, labels)), key=lambda pair: id(pair[0])):
+        (shared, *_), lengths = zip(*pairs)
+        order = shared[:, : max(lengths)].argsort(axis=1)
+        values = shared.take(order + shared.shape[1] * np.arange(len(shared))[:, None])
+        for length in lengths:
+            leading = order < length
+            yield order[leading].reshape(-1, length), values[leading]
+
+
+def _bin_inputs(order, values, max_bins):
     """Equal-frequency upper edges (input, bin), and the bin of each value (input, row)."""
-    n_inputs, n_rows = inputs.shape
+    n_inputs, n_rows = order.shape
     bounds = n_rows * np.arange(n_inputs + 1)
-    order = (inputs.argsort(axis=1) + bounds[:-1, None]).ravel()
-    values = inputs.take(order)
+    order = (order + bounds[:-1, None]).ravel()
     opens_bin = np.empty(len(values) + 1, dtype=bool)
     opens_bin[1:-1] = values[1:] > values[:-1] + _RESOLUTION
     opens_bin[bounds] = True
@@ -102,7 +115,7 @@ def _bin_inputs(inputs, max_bins):
     first_gap = gaps.searchsorted(bounds)
     (crowded,) = (first_gap[1:] - first_gap[:-1] > max_bins).nonzero()
     quantiles = bounds[crowded, None] + (np.arange(max_bins) * n_rows + max_bins - 1) // max_bins
-    opens_bin[:-1].reshape(inputs.shape)[crowded] = False
+    opens_bin[:-1].reshape(n_inputs, n_rows)[crowded] = False
     opens_bin[gaps[gaps.searchsorted(quantiles)]] = True
 
     (starts,) = opens_bin.nonzero()
@@ -113,7 +126,7 @@ def _bin_inputs(inputs, max_bins):
     bins[order] = number.astype(bins.dtype).repeat(ends - starts)
     edges, (later,) = np.full((n_inputs, max_bins), np.inf), number.nonzero()
     edges[column[later], number[later] - 1] = (values[starts[later] - 1] + values[starts[later]]) / 2
-    return edges, bins.reshape(inputs.shape)
+    return edges, bins.reshape(n_inputs, n_rows)
 
 
 def _grow_trees(bins, model, target, histograms, depth):

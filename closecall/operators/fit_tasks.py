@@ -96,7 +96,7 @@ def walk_forward(histories: list[History], spec: dict) -> Iterator[dict]:
 
 
 def _fit(leading_rows: list[tuple[History, int | None]], spec: dict) -> list[Ensemble]:
-    training_sets = [(history.inputs[:, :size], history.label[:size]) for history, size in leading_rows]
+    training_sets = [(history.inputs, history.label[:size]) for history, size in leading_rows]
     return fit_ensembles(training_sets, **{name: spec[name] for name in _TREE_SETTINGS})
 
 

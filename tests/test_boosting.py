@@ -101,3 +101,22 @@ def test_nodes_without_two_rows_are_not_searched_for_splits(monkeypatch):
     fitted = fit(inputs, label, n_trees=1)
     assert sum(scored) == 2 * SETTINGS["max_bins"]
     np.testing.assert_allclose(fitted.staged_predictions(inputs), [label])
+
+
+def test_models_of_one_history_share_a_sort_and_see_only_their_own_rows():
+    sorts = []
+
+    class Watched(np.ndarray):
+        def argsort(self, **options):
+            sorts.append(self.shape)
+            return np.asarray(self).argsort(**options)
+
+    rng, lengths = np.random.default_rng(5), [230, 221, 250, 240]
+    near_ties = rng.integers(0, 150, 300) * 0.7e-9
+    inputs = np.array([rng.normal(size=300).cumsum(), rng.integers(0, 66, 300), near_ties, np.arange(300) == 260])
+    label, watched = inputs[0] + rng.normal(size=300), inputs.view(Watched)
+    together = fit_ensembles([(watched, label[:length]) for length in lengths], **SETTINGS)
+    assert sorts == [(4, 250)]
+    for length, model in zip(lengths, together, strict=True):
+        for part_together, part_alone in zip(model, fit(inputs[:, :length], label[:length])):
+            np.testing.assert_array_equal(part_together, part_alone)
