@@ -32,15 +32,20 @@ class Ensemble(NamedTuple):
     gain: np.ndarray  # (input,): squared error removed by splits on the input
 
     def staged_predictions(self, inputs: np.ndarray) -> np.ndarray:
-        """The predictions for ``inputs`` (input, row) after each tree, as (tree, row)."""
-        (n_trees, n_inner), n_rows = self.threshold.shape, inputs.shape[1]
-        values, rows, first_value = inputs.ravel(), np.arange(n_rows), self.split_input * n_rows
-        tree = np.arange(n_trees)[:, None]
+        """The predictions for ``inputs`` (input, row) after each tree, as (tree, row).
+
+        Models that are stacked along a leading axis take and give arrays that are stacked likewise.
+        """
+        (n_trees, n_inner), (n_inputs, n_rows) = self.threshold.shape[-2:], inputs.shape[-2:]
+        tree = np.arange(self.threshold.size // n_inner).reshape(*self.threshold.shape[:-1], 1)
+        values, rows = inputs.ravel(), np.arange(n_rows)
+        first_value = (tree // n_trees * n_inputs + self.split_input) * n_rows
         node = tree * n_inner
-        to_left = 1 - node
+        left_child = node + 2 * np.arange(n_inner) + 1
         for _ in range(n_inner.bit_length()):
-            node = 2 * node + to_left + (values.take(first_value.take(node) + rows) > self.threshold.take(node))
-        return self.leaf_value.take(node + (tree - n_inner)).cumsum(axis=0)
+            goes_right = _look_up(values, _look_up(first_value, node) + rows) > _look_up(self.threshold, node)
+            node = _look_up(left_child, node) + goes_right
+        return _look_up(self.leaf_value, node + (tree - n_inner)).cumsum(axis=-2)
 
 
 def fit_ensembles(training_sets: Sequence[tuple[np.ndarray, np.ndarray]], **settings) -> list[Ensemble]:

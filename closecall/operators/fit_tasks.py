@@ -5,7 +5,7 @@ can be sent along with each task and the package need not be installed on the ex
 """
 
 from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from closecall.operators.boosting import Ensemble, fit_ensembles
 
 _TREE_SETTINGS = ("n_trees", "max_depth", "max_bins", "step_size")
 _REQUESTS_AT_ONCE = 2**10
+_SCORED_AT_ONCE = 12
 
 Columns = pa.Table | dict[str, pa.Array | pa.ChunkedArray]
 
@@ -87,12 +88,22 @@ def walk_forward(histories: list[History], spec: dict) -> Iterator[dict]:
     requests = [(history, one) for history in histories for one in history.rows["request"].drop_null().to_pylist()]
     leading_rows = list(dict.fromkeys((history, request["n_train"]) for history, request in requests))
     models = dict(zip(leading_rows, _fit(leading_rows, spec)))
-    for history, request in requests:
-        holdout = slice(request["n_train"], request["n_rows"])
-        scored = np.column_stack([history.inputs[:, holdout], request["future_inputs"]])
-        predictions = models[history, request["n_train"]].staged_predictions(scored)[-1]
-        rmse = _rmse(predictions[:-1] - history.label[holdout])
-        yield {**request, "symbol": history.symbol, "predicted_close": predictions[-1], "rmse": rmse}
+    for history, pairs in groupby(requests, key=lambda pair: pair[0]):
+        for some in batched((request for _, request in pairs), _SCORED_AT_ONCE):
+            yield from _answer(history, some, [models[history, request["n_train"]] for request in some])
+
+
+def _answer(history: History, requests: tuple[dict, ...], models: list[Ensemble]) -> Iterator[dict]:
+    """Score the requests side by side, each on its forecast's inputs followed by its holdout."""
+    holdouts = [slice(request["n_train"], request["n_rows"]) for request in requests]
+    places = [slice(1, 1 + holdout.stop - holdout.start) for holdout in holdouts]
+    scored = np.zeros((len(requests), len(history.inputs), max(place.stop for place in places)))
+    for inputs, request, holdout, place in zip(scored, requests, holdouts, places):
+        inputs[:, 0], inputs[:, place] = request["future_inputs"], history.inputs[:, holdout]
+    stacked = Ensemble(*map(np.array, zip(*models))).staged_predictions(scored)[:, -1]
+    for predictions, request, holdout, place in zip(stacked, requests, holdouts, places):
+        rmse = _rmse(predictions[place] - history.label[holdout])
+        yield {**request, "symbol": history.symbol, "predicted_close": predictions[0], "rmse": rmse}
 
 
 def _fit(leading_rows: list[tuple[History, int | None]], spec: dict) -> list[Ensemble]:

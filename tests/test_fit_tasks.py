@@ -23,3 +23,16 @@ def test_symbols_with_few_dates_are_fitted_together_and_get_the_same_forecasts(m
     monkeypatch.setattr(fit_tasks, "fit_ensembles", lambda sets, **spec: sizes.append(len(sets)) or fit(sets, **spec))
     assert list(fit_tasks.walk_forward(histories, SPEC)) == alone
     assert sizes == [10]
+
+
+def test_the_dates_of_a_symbol_are_scored_in_one_pass_with_their_own_models(monkeypatch):
+    one, expected = history(1), []
+    for request in one.rows["request"].drop_null().to_pylist():
+        (model,) = fit_tasks._fit([(one, request["n_train"])], SPEC)
+        errors = (model.staged_predictions(one.inputs)[-1] - one.label)[request["n_train"] : request["n_rows"]]
+        forecast = model.staged_predictions(np.transpose([request["future_inputs"]]))[-1, 0]
+        expected.append((forecast, np.sqrt(np.mean(errors**2))))
+    passes, score = [], fit_tasks.Ensemble.staged_predictions
+    monkeypatch.setattr(fit_tasks.Ensemble, "staged_predictions", lambda *given: passes.append(1) or score(*given))
+    assert [(result["predicted_close"], result["rmse"]) for result in fit_tasks.walk_forward([one], SPEC)] == expected
+    assert len(passes) == 1
