@@ -9,7 +9,7 @@ numbers depend on its neighbours.
 """
 
 from collections.abc import Sequence
-from itertools import batched, groupby, pairwise
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +17,9 @@ import numpy as np
 # Derived inputs carry rounding noise; values closer than this are never told apart.
 _RESOLUTION = 1e-9
 
-# From this many cells per bin, adding bin to bin beats cumsum, which is not vectorised.
-_VECTOR_WIDTH = 250
-_MODELS_AT_ONCE = 32
+_MODELS_AT_ONCE = 64
 _CELLS_IN_CACHE = 2**16
+_BUFFER_CELLS = 2**8
 
 
 class Ensemble(NamedTuple):
@@ -185,10 +184,10 @@ class _Histograms:
         most_counted = self._n_models * 2 ** max(depth - 2, 0)
         self._sums, self._sizes = np.empty((2, 2 * most_counted, len(bins), n_bins), dtype=np.float32)
         self._scratch = np.empty((2, 1 + _CELLS_IN_CACHE // self._sums[0].size, len(bins), n_bins), dtype=np.float32)
-        # With an odd width, the bins of one input do not compete for the same lines of the cache.
-        self._tallies = np.empty((n_bins, most_counted * len(bins) | 9), dtype=np.complex64)
-        self._cells = bins.T.astype(np.intp, order="C") * self._tallies.shape[1] + np.arange(len(bins))
-        self._root_cells = self._cells.ravel() + (model * len(bins)).repeat(len(bins))
+        # A node's tallies lie together, so that its rows touch few lines of the cache.
+        self._tallies = np.empty((most_counted, len(bins), n_bins), dtype=np.complex64)
+        self._cells = bins.T.astype(np.intp, order="C") + n_bins * np.arange(len(bins))
+        self._root_cells = self._cells.ravel() + (model * self._tallies[0].size).repeat(len(bins))
         self._tally = np.full(len(model), 1j, dtype=np.complex64)
 
     def count_roots(self, target):
@@ -204,7 +203,7 @@ class _Histograms:
         A larger child's histogram is the remainder.
         """
         n, cells = len(parents), self._cells.take(rows, axis=0).ravel()
-        cells += (slot * self._n_inputs).repeat(self._n_inputs)
+        cells += (slot * self._tallies[0].size).repeat(self._n_inputs)
         counted = self._count(n, cells, self._tally.take(rows))
         for totals, smaller in ((self._sums, counted.real), (self._sizes, counted.imag)):
             whole = totals.take(parents, axis=0)
@@ -215,19 +214,20 @@ class _Histograms:
         """For the first nodes: the input and bin that reduce variance most, that gain, and each side's rows."""
         sums, sizes = self._sums[:n_nodes], self._sizes[:n_nodes]
         size, nodes = sizes[:, :1, -1:].copy(), np.arange(n_nodes)
-        mean = sums[:, :, -1:] / size
         best, gain = np.empty_like(nodes), np.empty(n_nodes, dtype=np.float32)
         with np.errstate(divide="ignore", invalid="ignore"):
+            # For the length of this block, a small buffer keeps NumPy from copying what it broadcasts.
+            np.setbufsize(_BUFFER_CELLS)
             for first in range(0, n_nodes, self._scratch.shape[1]):
                 some = slice(first, first + self._scratch.shape[1])
                 n_left = sizes[some]
                 score, balance = self._scratch[0, : len(n_left)], self._scratch[1, : len(n_left)]
-                # Copying a value along an axis is faster than broadcasting it within the arithmetic.
-                score[:], balance[:] = mean[some], size[some]
+                # Copying a value along a short axis is faster than broadcasting it within the arithmetic.
+                score[:] = sums[some, :, -1:] / size[some]
                 score *= n_left
                 score -= sums[some]
                 score *= score
-                balance -= n_left
+                np.subtract(size[some], n_left, out=balance)
                 balance *= n_left
                 # A true split scores below 1 and has a balance of 1 or more, so fmin only zeroes empty sides.
                 score /= balance
@@ -240,12 +240,7 @@ class _Histograms:
 
     def _count(self, n_nodes, cells, tally):
         """The totals up to each bin. Real parts sum the target and imaginary parts count rows, in one pass."""
-        filled = self._tallies[:, : n_nodes * self._n_inputs]
+        filled = self._tallies[:n_nodes]
         filled.view(np.uint8).fill(0)
-        np.add.at(self._tallies.ravel(), cells, tally.repeat(self._n_inputs))
-        if filled.shape[1] < _VECTOR_WIDTH:
-            filled.cumsum(axis=0, out=filled)
-        else:
-            for below, above in pairwise(filled.view(np.float32)):
-                above += below
-        return filled.T.reshape(n_nodes, self._n_inputs, self.n_bins)
+        np.add.at(filled.ravel(), cells, tally.repeat(self._n_inputs))
+        return filled.cumsum(axis=2, out=filled)

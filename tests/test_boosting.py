@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from closecall.operators.boosting import fit_ensembles
+from closecall.operators.boosting import _Histograms, fit_ensembles
 
 SETTINGS = {"n_trees": 10, "max_depth": 5, "max_bins": 64, "step_size": 0.25}
 
@@ -120,3 +120,14 @@ def test_models_of_one_history_share_a_sort_and_see_only_their_own_rows():
     for length, model in zip(lengths, together, strict=True):
         for part_together, part_alone in zip(model, fit(inputs[:, :length], label[:length])):
             np.testing.assert_array_equal(part_together, part_alone)
+
+
+def test_sixty_models_share_their_passes_and_each_node_is_tallied_in_one_piece(monkeypatch):
+    tallies, count, buffer = [], _Histograms._count, np.getbufsize()
+    monkeypatch.setattr(_Histograms, "_count", lambda *given: tallies.append(count(*given)) or tallies[-1])
+    tables = np.random.default_rng(6).normal(size=(60, 3, 40))
+    fit_ensembles([(inputs, inputs[0]) for inputs in tables], **{**SETTINGS, "n_trees": 1, "max_depth": 1})
+    (roots,) = tallies
+    assert roots.shape == (60, 3, 64) and roots.flags.c_contiguous
+    assert (roots.imag == np.arange(1, 65).clip(max=40)).all()
+    assert np.getbufsize() == buffer
