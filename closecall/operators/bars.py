stream_latest_features: build features from the end of each history

Symptom: A batch that reached far back shuffled the whole stored history of its symbols four times, to keep one row of each.
Evidence: On 0.04 GB the stream wrote 1,017 MB of shuffle and read 1,018 MB; only 118 MB of that reduced the arriving feed.
Fix: Read the month before the date on which the histories usually end, once, and older bars only for symbols with too few in it; versions are stored in date order so that the scan skips the rest.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1077 -> 749 s, shuffle 10.17 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 170 MB; at 6 GB of input CPU 4916 -> 2625 s, shuffle 63.18 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 13.71 -> 13.38 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 978 -> 700 s, shuffle 8.43 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.21 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 236 MB.

@@ -40,8 +40,11 @@ def bar_versions(feed: DataFrame) -> DataFrame:
 
 
 def versions_in_force(feed: DataFrame) -> DataFrame:
-    """The latest fetch of each symbol and date, ties to the greatest ``bar_id``."""
-    return latest_row(bar_versions(feed), BAR_KEY, BAR_VERSION)
+    """The latest fetch of each symbol and date, ties to the greatest ``bar_id``.
+
+    Ranking them date first leaves each task's rows in date order, so once stored they can be skipped by date.
+    """
+    return latest_row(bar_versions(feed), ["trade_date", "symbol"], BAR_VERSION)
 
 
 def drop_incomplete(bars: DataFrame) -> DataFrame:
