@@ -3,6 +3,7 @@
 Every training word has an emission of its own in every state. These grow with the corpus, so their
 counts are a table, cut into *shards* by a hash of the word. Texts are gathered into *blocks* of bounded
 size, which number their words as *symbols*. Each pass sends a block the counts of just those words.
+The blocks and their requests never change, so they are stored in buckets and a pass shuffles only counts.
 """
 
 import math
@@ -13,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closecall.llm.arrays import as_lists, compressed, decompressed, offsets_of, ranges
-from closecall.llm.frames import checkpointed
+from closecall.llm.frames import bucketed, checkpointed
 from closecall.llm.hmm import Hmm, expected_counts, log10_likelihoods
 from closecall.llm.parcels import PARCELS, Route, delivered, packed, route_between
 from closecall.llm.words import bounded_batches, split_words
@@ -36,6 +37,10 @@ _HEAD_WORD_BYTES = 64
 _BLOCK_BYTES = 2**24
 _SHARD_REQUESTS = 2**20
 
+# The requests that a bucket of shards serves, and the most buckets that Spark allows by default.
+_BUCKET_REQUESTS = 2**19
+_MOST_BUCKETS = 100_000
+
 # The shard that sums the starts and transitions. Those of the words follow it.
 _CHAIN = 0
 
@@ -95,11 +100,14 @@ def score_documents(docs: DataFrame, training: Column, spec: LanguageModelSpec =
     n_tokens, n_types, n_requests = (n or 0 for n in counts.selectExpr("sum(n)", "count(*)", "sum(n_blocks)").first())
 
     n_shards = max(math.ceil(n_types / spec.n_symbols), math.ceil(n_requests / _SHARD_REQUESTS), 1)
+    n_blocks = blocks.count()
+    block_buckets, shard_buckets = _bucket_counts(docs.sparkSession, n_blocks, n_shards, n_requests)
     vocabulary = counts.select("word", "n", (1 + F.pmod(F.xxhash64("word"), F.lit(n_shards))).alias("shard"))
     slot = F.row_number().over(Window.partitionBy("shard").orderBy("word")) - 1
-    vocabulary = checkpointed(vocabulary.withColumn("slot", slot))
-    requests = checkpointed(_requests(blocks, vocabulary, spec.head_words))
-    n_blocks = blocks.count()
+    vocabulary = vocabulary.repartition(shard_buckets, "shard").withColumn("slot", slot)
+    vocabulary = bucketed(vocabulary, "shard", shard_buckets)
+    requests = bucketed(_requests(blocks, vocabulary, spec.head_words, shard_buckets), "shard", shard_buckets)
+    blocks = bucketed(blocks.drop("words", "counts"), "block", block_buckets)
     to_blocks, to_shards = route_between(n_shards, n_blocks), route_between(n_blocks, n_shards)
 
     # States start out sticky, which lets them settle on languages and topics quickly.
@@ -115,6 +123,14 @@ def score_documents(docs: DataFrame, training: Column, spec: LanguageModelSpec =
     return supplied.applyInArrow(lambda block, parcels: _scores(block, parcels, totals, spec), _SCORES)
 
 
+def _bucket_counts(spark: SparkSession, n_blocks: int, n_shards: int, n_requests: int) -> tuple[int, int]:
+    """How many buckets the blocks and the shards get. Each is one task, so they grow in number with the corpus."""
+    # Spare buckets make it rarer that several blocks hash to the same task.
+    of_blocks = max(2 * n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    of_shards = max(math.ceil(n_requests / _BUCKET_REQUESTS), min(n_shards, spark.sparkContext.defaultParallelism))
+    return min(of_blocks, _MOST_BUCKETS), min(of_shards, _MOST_BUCKETS)
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, n_bytes = [], 0
     for batch in bounded_batches(batches):
@@ -140,7 +156,7 @@ def _block(texts: pa.Table) -> pa.RecordBatch:
     return pa.record_batch(row | {"symbols": [compressed(symbols[None])]})
 
 
-def _requests(blocks: DataFrame, vocabulary: DataFrame, head_words: int) -> DataFrame:
+def _requests(blocks: DataFrame, vocabulary: DataFrame, head_words: int, n_buckets: int) -> DataFrame:
     """One row per shard, with a column for each word that is ``wanted`` of it: the block, its symbol and the slot."""
     short = vocabulary.where(F.octet_length("word") <= _HEAD_WORD_BYTES)
     fits = F.sum("count").over(Window.orderBy(F.desc("n"))) <= head_words
@@ -148,7 +164,8 @@ def _requests(blocks: DataFrame, vocabulary: DataFrame, head_words: int) -> Data
     head = F.broadcast(short.where(F.col("n") >= F.lit(least)))
     words = blocks.select("block", F.posexplode("words").alias("symbol", "word"))
     found = words.join(head, "word").unionByName(words.join(head, "word", "left_anti").join(vocabulary, "word"))
-    by_shard = found.select("shard", "block", "symbol", "slot").groupBy("shard")
+    # Requests take far more room as rows than bundled, so several tasks share a bucket.
+    by_shard = found.select("shard", "block", "symbol", "slot").repartition(4 * n_buckets, "shard").groupBy("shard")
     return by_shard.applyInArrow(_bundled, "shard long, wanted binary")
 
 
@@ -170,7 +187,9 @@ def _first_shards(vocabulary: DataFrame, spec: LanguageModelSpec) -> DataFrame:
         return _shard(number[0], n, _in_units(n * noise / spec.n_states))
 
     draws = [uniform(draw).alias(f"draw_{draw}") for draw in range(2 * spec.n_states)]
-    return vocabulary.select("shard", "slot", "n", *draws).groupBy("shard").applyInArrow(shard, _SHARDS)
+    # Sorted first, the words do not carry their draws through the sort.
+    in_order = vocabulary.sortWithinPartitions("shard")
+    return in_order.select("shard", "slot", "n", *draws).groupBy("shard").applyInArrow(shard, _SHARDS)
 
 
 def _next_shards(
@@ -219,7 +238,7 @@ def _with_parcels(blocks: DataFrame, requests: DataFrame, shards: DataFrame, rou
 
     asked = shards.where(F.col("shard") != _CHAIN).drop("totals").groupBy("shard").cogroup(requests.groupBy("shard"))
     received = delivered(asked.applyInArrow(parcels, PARCELS), route).groupBy("receiver")
-    return blocks.drop("words", "counts").groupBy("block").cogroup(received)
+    return blocks.groupBy("block").cogroup(received)
 
 
 def _expected(block: pa.Table, parcels: pa.Table, route: Route, totals: _Totals, spec: LanguageModelSpec) -> pa.Table:

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import tracemalloc
 from collections import Counter
 from itertools import pairwise, product
@@ -104,6 +105,37 @@ def test_many_blocks_and_shards_exchange_few_rows_and_give_the_same_scores(spark
     assert len(shards) == len(set(shards)) > 4
 
 
+def shuffle_keys(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return Counter(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
+
+
+def test_a_pass_shuffles_counts_but_neither_texts_nor_requests(spark, monkeypatch):
+    steps, tables = [], spark.catalog.listTables()
+
+    def recorded(step):
+        return lambda *inputs: steps.append(step(*inputs)) or steps[-1]
+
+    for name in ("_first_shards", "_next_shards"):
+        monkeypatch.setattr(language_model, name, recorded(getattr(language_model, name)))
+    spec = LanguageModelSpec(n_symbols=4, iterations=1)
+    steps.append(score_documents(documents(spark, two_languages()), F.expr(TRAINING), spec))
+    assert list(map(shuffle_keys, steps)) == [{}, {"shard": 2, "receiver": 2}, {"shard": 1, "receiver": 1}]
+    assert spark.catalog.listTables() == tables
+
+
+def test_buckets_change_no_score_of_null_empty_or_repeated_rows(spark, monkeypatch):
+    docs, spec = documents(spark, two_languages()), LanguageModelSpec(n_symbols=4, iterations=1)
+    in_buckets = score_documents(docs, F.expr(TRAINING), spec).collect()
+    monkeypatch.setattr(language_model, "bucketed", lambda rows, *_: language_model.checkpointed(rows))
+    assert Counter(score_documents(docs, F.expr(TRAINING), spec).collect()) == Counter(in_buckets)
+
+
+def test_a_larger_corpus_gets_more_buckets(spark):
+    small, large = (language_model._bucket_counts(spark, n, 5 * n, 2**18 * n) for n in (100, 1000))
+    assert large == tuple(10 * n for n in small)
+
+
 @pytest.mark.parametrize("rows", [[], [(5, "never seen"), (10, None)]])
 def test_nothing_to_train_on(spark, rows):
     found = score_documents(documents(spark, rows), F.expr(TRAINING), LanguageModelSpec(iterations=1)).collect()
