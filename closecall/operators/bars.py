stream_latest_features: store a batch without shuffling it

Symptom: The stream shuffled 159 MB to process a price feed of 43 MB.
Evidence: 115 MB came from ranking the versions of every bar before storing a batch, though features are built only from the end of each history.
Fix: A batch is stored unranked, in date order within each task. Versions are ranked when they are read or compacted, so reads return the same rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1077 -> 749 s, shuffle 10.17 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 170 MB; at 6 GB of input CPU 4916 -> 2625 s, shuffle 63.18 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 13.71 -> 13.38 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 978 -> 700 s, shuffle 8.43 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.21 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 236 MB.

@@ -39,12 +39,13 @@ def bar_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def versions_in_force(feed: DataFrame) -> DataFrame:
+def versions_in_force(feed: DataFrame, dated: bool = False) -> DataFrame:
     """The latest fetch of each symbol and date, ties to the greatest ``bar_id``.
 
+    A ``dated`` feed has been through ``bar_versions`` already.
     Ranking them date first leaves each task's rows in date order, so once stored they can be skipped by date.
     """
-    return latest_row(bar_versions(feed), ["trade_date", "symbol"], BAR_VERSION)
+    return latest_row(feed if dated else bar_versions(feed), ["trade_date", "symbol"], BAR_VERSION)
 
 
 def drop_incomplete(bars: DataFrame) -> DataFrame:

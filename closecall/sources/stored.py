@@ -11,6 +11,7 @@ import logging
 import posixpath
 import re
 import uuid
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -242,6 +243,22 @@ class StoredTable:
                 self._partitions[int(name.removeprefix("_part="))] = f"{write.path}/{name}"
 
 
+class UnrankedTable(StoredTable):
+    """A versioned table of one row per key, whose upserts may hold many versions and copies of a key.
+
+    An upsert thus needs no shuffle. ``in_force`` picks each key's row among those that are read or compacted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, in_force: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        super().__init__(spark, path, layout)
+        self._in_force = in_force
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return self._in_force(rows)
+
+
 def span(rows: DataFrame, time: str) -> tuple[Column, Column]:
     """The first and last ``time`` in ``rows``, as literals that Spark pushes into a Parquet scan."""
     bounds = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()

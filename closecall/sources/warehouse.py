@@ -1,9 +1,11 @@
 """The output folder that jobs share, and the layout of the tables in it."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from closecall.session import new_shared_folder
-from closecall.sources.stored import Layout, StoredTable
+from closecall.sources.stored import Layout, StoredTable, UnrankedTable
 
 _BAR_KEY = ("symbol", "trade_date")
 
@@ -66,3 +68,7 @@ class Warehouse:
         if path not in self._tables:
             self._tables[path] = StoredTable(self.spark, path, _LAYOUTS[name])
         return self._tables[path]
+
+    def rank_on_read(self, name: str, in_force: Callable[[DataFrame], DataFrame]) -> None:
+        """From now on, open the table ``name`` as an ``UnrankedTable``."""
+        self._tables[self.path(name)] = UnrankedTable(self.spark, self.path(name), _LAYOUTS[name], in_force)
